@@ -1,0 +1,57 @@
+"""Spreading values through a deep graph that is too large for one task."""
+
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demoyard.operators.walks import settle
+from demoyard.sources.scratch import materialize
+
+_IMPROVED = pa.schema([("node", pa.int64()), ("value", pa.int64()), ("pending", pa.bool_())])
+
+
+def least_values(edges: DataFrame, seeds: DataFrame, step: int, block_size: int) -> DataFrame:
+    """For each `node` that a seed reaches, the least of a seed's `value` plus `step` per edge.
+
+    Nodes are numbers, and `block_size` consecutive ones form a block. In each pass a task carries
+    values all the way through its block, and only those that leave it wait for the next pass. With
+    neighbours numbered closely, the passes follow the number of blocks rather than the depth of
+    the graph. A negative step needs a graph without cycles.
+    """
+
+    def relax(key: tuple, known: pa.Table, links: pa.Table) -> pa.Table:
+        graph = defaultdict(list)
+        for source, target in zip(links["source"].to_pylist(), links["target"].to_pylist()):
+            graph[source].append(target)
+        before = dict(zip(known["node"].to_pylist(), known["value"].to_pylist()))
+        block = key[0].as_py()
+        improved = [
+            {"node": node, "value": value, "pending": node // block_size != block}
+            for node, value in settle(graph, before, min, step).items()
+            if value != before.get(node)
+        ]
+        return pa.Table.from_pylist(improved, _IMPROVED)
+
+    def in_blocks(rows: DataFrame, node: str) -> DataFrame:
+        return rows.withColumn("block", F.expr(f"{node} div {block_size}"))
+
+    values = materialize(seeds.selectExpr("node", "bigint(value) AS value", "true AS pending"))
+    while waiting := in_blocks(values.where("pending"), "node").select("block").distinct().collect():
+        active = F.col("block").isin([row.block for row in waiting])
+        improved = (
+            in_blocks(values, "node")
+            .where(active)
+            .groupBy("block")
+            .cogroup(in_blocks(edges, "source").where(active).groupBy("block"))
+            .applyInArrow(relax, "node bigint, value bigint, pending boolean")
+        )
+        values = materialize(
+            values.withColumn("pending", F.lit(False))
+            .union(improved)
+            .groupBy("node")
+            .agg(F.expr("min((value, pending)) AS least"))
+            .select("node", "least.*")
+        )
+    return values.drop("pending")

@@ -1,0 +1,49 @@
+"""Walks over a graph of bounded size, for use inside one task.
+
+A graph maps each node to the nodes that its edges lead to.
+"""
+
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+
+Graph = Mapping[Hashable, Sequence[Hashable]]
+
+
+def distances(graph: Graph, start: Hashable) -> dict[Hashable, int]:
+    """The fewest edges from `start` to each node that it reaches; 0 for itself."""
+    found, queue = {start: 0}, [start]
+    for node in queue:
+        for neighbour in graph.get(node, ()):
+            if neighbour not in found:
+                found[neighbour] = found[node] + 1
+                queue.append(neighbour)
+    return found
+
+
+def settle(
+    graph: Graph, start: Mapping[Hashable, int], merge: Callable[[int, int], int], step: int = 0
+) -> dict[Hashable, int]:
+    """Pass values along the edges, adding `step` and merging on arrival, until none changes."""
+    values, order, changed = dict(start), _sources_first(graph, start), True
+    while changed:
+        changed = False
+        for node in order:
+            offer = values[node] + step
+            for neighbour in graph.get(node, ()):
+                merged = merge(values.get(neighbour, offer), offer)
+                changed |= merged != values.get(neighbour)
+                values[neighbour] = merged
+    return values
+
+
+def _sources_first(graph: Graph, starts: Iterable[Hashable]) -> list[Hashable]:
+    """The reachable nodes in an order in which only edges that close a cycle lead backwards."""
+    finished, seen, trail = [], set(), [(None, iter(starts))]
+    while trail:
+        _, untried = trail[-1]
+        fresh = next((other for other in untried if other not in seen), None)
+        if fresh is None:
+            finished.append(trail.pop()[0])
+        else:
+            seen.add(fresh)
+            trail.append((fresh, iter(graph.get(fresh, ()))))
+    return finished[-2::-1]
