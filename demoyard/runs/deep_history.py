@@ -1,0 +1,142 @@
+"""Comparing commits with the head in repositories that are too large for one task.
+
+The *spine* is a long chain of parent links from the head, numbered from 0. The history of each
+spine commit holds that of the next, so two numbers describe most of any history:
+
+  level  for a commit in the head's history, the last spine commit that still has it in its own;
+         for any other commit, the least level among its ancestors
+  base   the first spine commit in a commit's history
+
+A commit has everything whose level is at least its base. Of the rest it has only its *extras*:
+the commits of its own side branch. So it lacks the commits with a level below its base, less its
+extras. This is exact for any graph. Only extras are listed in pairs, so the cost is linear in the
+repository and quadratic in the length of a side branch.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demoyard.operators.closure import transitive_closure
+from demoyard.operators.lookup import lookup_join
+from demoyard.operators.propagation import least_values
+from demoyard.operators.running import count_below, number_rows
+from demoyard.plans.concurrency import run_together
+from demoyard.sources.scratch import materialize
+
+BLOCK_COMMITS = 250_000
+
+# The base of a commit whose history never meets the spine.
+_BEYOND_SPINE = 2**62
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("target AS source", "source AS target")
+
+
+def _with_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """The edges whose two ends are in `values`, with `source_value` and `target_value`."""
+    for end in ("source", "target"):
+        named = values.selectExpr(f"node AS {end}", f"value AS {end}_value")
+        edges = lookup_join(edges, named, [end], "inner")
+    return edges
+
+
+def _spine(nodes: DataFrame, edges: DataFrame, heads: DataFrame, block_size: int) -> DataFrame:
+    """The longest chain from each head on which every commit is older than the one before."""
+    older = edges.where("source < target")
+    depths = least_values(older, heads, -1, block_size).selectExpr("node", "-value AS value")
+    way_back = materialize(
+        _with_ends(older, depths)
+        .where("target_value = source_value + 1")
+        .groupBy("target")
+        .agg(F.min("source").alias("source"))
+    )
+    deepest = depths.join(nodes, "node").groupBy("repo_id").agg(F.expr("max((value, node)).node AS node"))
+    chain = least_values(_reversed(way_back), deepest.selectExpr("node", "0 AS value"), 0, block_size)
+    return materialize(depths.join(chain, "node", "left_semi"))
+
+
+def _place_commits(nodes: DataFrame, edges: DataFrame, heads: DataFrame, block_size: int) -> DataFrame:
+    """Add `steps` from the head (null outside its history), `level` and `base` to the nodes."""
+    spread = partial(least_values, block_size=block_size)
+    spine = _spine(nodes, edges, heads, block_size)
+
+    def levels() -> DataFrame:
+        negated = spread(edges, spine.selectExpr("node", "-value AS value"), 0)
+        return spread(_reversed(edges), negated.selectExpr("node", "-value AS value"), 0)
+
+    measures = {
+        "steps": partial(spread, edges, heads, 1),
+        "level": levels,
+        "base": partial(spread, _reversed(edges), spine, 0),
+    }
+    for name, values in zip(measures, run_together(nodes.sparkSession, list(measures.values()))):
+        nodes = nodes.join(values.withColumnRenamed("value", name), "node", "left")
+    return materialize(nodes.withColumn("base", F.coalesce("base", F.lit(_BEYOND_SPINE))))
+
+
+def _extras(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each used commit, as `owner` with its `base`, and every `node` that is one of its extras."""
+    labels = placed.selectExpr("node", "struct(repo_id, node, level, base) AS value")
+    labelled = _with_ends(edges, labels).selectExpr(
+        "source_value.repo_id", "source_value AS source", "target_value AS target"
+    )
+    ancestors = transitive_closure(labelled, "repo_id", keep="target.level < source.base")
+    pairs = ancestors.selectExpr("source.node AS owner", "target.node").union(
+        placed.where("level < base").select("node", "node")
+    )
+    owners = placed.where("used").selectExpr("node AS owner", "base")
+    return pairs.distinct().join(owners, "owner")
+
+
+def compare_deep_histories(commits: DataFrame, block_size: int = BLOCK_COMMITS) -> DataFrame:
+    """The comparison with the head for each commit that has `used` set."""
+    newest_first = ["repo_id", F.desc("committed_at"), F.desc("commit_sha")]
+    nodes = materialize(number_rows(commits, [], newest_first, "node"))
+    links = nodes.selectExpr("repo_id", "node AS source", "explode(parents) AS commit_sha")
+    targets = nodes.selectExpr("repo_id", "commit_sha", "node AS target")
+    edges = materialize(
+        lookup_join(links, targets, ["repo_id", "commit_sha"], "inner").select("source", "target")
+    )
+    heads = nodes.groupBy("repo_id").agg(
+        F.expr("min(node) AS node"), F.expr("min_by(commit_sha, node) AS head_commit")
+    )
+    placed = _place_commits(nodes, edges, heads.selectExpr("node", "0 AS value"), block_size)
+
+    history = placed.where("steps IS NOT NULL").selectExpr(
+        "repo_id", "node", "level", "array_distinct(array_compact(changed_files)) AS files"
+    )
+    touches = history.select("repo_id", "level", F.explode("files").alias("file"))
+    last_touches = touches.groupBy("repo_id", "file").agg(F.min("level").alias("level"))
+    extras = materialize(lookup_join(_extras(placed, edges), history, ["node"], "inner"))
+    extra_commits = extras.groupBy("owner").agg(F.expr("count(*) AS extra_commits"))
+    own_touches = (
+        extras.withColumn("file", F.explode("files"))
+        .groupBy("repo_id", "file", "owner", "base")
+        .agg(F.expr("count(*) AS own"))
+    )
+    # A file isn't behind after all if every change to it below the base is an extra.
+    extra_files = (
+        count_below(own_touches, "base", touches, "level", ["repo_id", "file"], "below")
+        .groupBy("owner")
+        .agg(F.expr("count_if(own = below) AS extra_files"))
+    )
+
+    used = placed.where("used").selectExpr("commit_sha", "repo_id", "node AS owner", "steps", "base")
+    used = lookup_join(used, heads.drop("node"), ["repo_id"])
+    used = count_below(used, "base", history, "level", ["repo_id"], "commits_below")
+    used = count_below(used, "base", last_touches, "level", ["repo_id"], "files_below")
+    return (
+        used.join(extra_commits, "owner", "left")
+        .join(extra_files, "owner", "left")
+        .selectExpr(
+            "commit_sha",
+            "repo_id",
+            "head_commit",
+            "int(steps) AS steps_from_head",
+            "commits_below - zeroifnull(extra_commits) AS commits_behind",
+            "files_below - zeroifnull(extra_files) AS files_changed",
+        )
+    )
