@@ -113,6 +113,7 @@ def segment_engagement(
     data_dir: str,
     output_dir: str | None = None,
     schema: str | None = None,
+    *,
     later_batches: Sequence[Sequence[str]] = (),
 ) -> DataFrame:
     """Count events and customers per segment and event type, by batches of templated SQL.

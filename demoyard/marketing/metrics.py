@@ -92,7 +92,7 @@ def monthly_mail_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.struct(*[F.sum(name).alias(name) for name in changes]).alias("totals"))
         .selectExpr("max(month) AS last", "map_from_entries(collect_list((month, totals))) AS totals")
     )
-    months = seven_months.selectExpr(
+    months = seven_months.where("last IS NOT NULL").selectExpr(
         "totals",
         f"explode(transform(sequence({1 - TREND_MONTHS}, 0), n -> add_months(last, n))) AS month_start",
     )

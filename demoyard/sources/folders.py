@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName
 from demoyard.functions.text import replace_each
-from demoyard.functions.urls import percent_decode
+from demoyard.functions.urls import percent_decode, percent_encode
 from demoyard.sources.filesystem import Location, literal
 from demoyard.sources.records import LINE_FORMATS, parse_records, record_lines
 from demoyard.sources.scratch import consume
@@ -80,18 +80,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def portable_path(path: ColumnOrName) -> Column:
     """A reversible spelling of a path that any file system stores and Spark doesn't hide.
 
-    Letters, digits and `/._-` stay, except a `.` or `_` that starts a segment. Every other
-    byte is written as `~` and two hex digits.
+    Letters, digits and `/._-` stay, and every other byte is written as `~` and two hex digits.
+    A segment that starts with `.` or `_` gets a leading `~`.
     """
-    encoded = replace_each(F.url_encode(path), [("%2F", "/"), ("+", "%20"), ("*", "%2A")])
-    visible = F.regexp_replace(F.regexp_replace(encoded, r"(^|/)\.", "$1%2E"), "(^|/)_", "$1%5F")
-    return F.translate(visible, "%", "~")
+    encoded = replace_each(percent_encode(path), [("%2F", "/"), ("*", "%2A"), ("%", "~")])
+    return F.regexp_replace(encoded, "(?<![^/])[._]", "~$0")
 
 
 def original_path(portable: ColumnOrName) -> Column:
     """The inverse of `portable_path`. Characters that it never writes stand for themselves."""
-    literal_percents = replace_each(portable, [("%", "%25")])
-    return percent_decode(F.regexp_replace(literal_percents, "~(?=[0-9A-F]{2})", "%"))
+    text = F.regexp_replace(replace_each(portable, [("%", "%25")]), "(?<![^/])~(?=[._])", "")
+    return percent_decode(F.regexp_replace(text, "~(?=[0-9A-F]{2})", "%"))
 
 
 def write_files(files: DataFrame, root: str, path: ColumnOrName, content: ColumnOrName) -> None:
