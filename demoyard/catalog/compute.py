@@ -35,14 +35,13 @@ def _default_layer(path: str, layer: str) -> Column:
     return leaves_of(F.col("texts")[path], layer)
 
 
-def cloud_defaults(files: DataFrame) -> Column:
-    """A map from each cloud to the default settings with that cloud's own merged over them."""
+def cloud_defaults(files: DataFrame, general_file: str) -> Column:
+    """A map from each cloud to the settings of a default file with that cloud's merged over them."""
     texts = F.col("texts")
     paths = F.create_map(*[F.lit(part) for pair in CLOUD_DEFAULTS.items() for part in pair])
-    layers = _default_files(files, [CLUSTER_DEFAULTS, *CLOUD_DEFAULTS.values()])
     layers = compute_once(
-        layers,
-        general=_default_layer(CLUSTER_DEFAULTS, "default"),
+        _default_files(files, [general_file, *CLOUD_DEFAULTS.values()]),
+        general=_default_layer(general_file, "default"),
         clouds=F.transform_values(paths, lambda _, path: leaves_of(texts[path], "cloud")),
     )
     merged = F.transform_values("clouds", lambda _, own: overlay("general", own))
@@ -67,7 +66,7 @@ def cluster_settings(catalog: DataFrame, files: DataFrame) -> DataFrame:
     demos = spread(catalog.select("demo_name", "cluster_conf"), "demo_name", 32 << 10)
     return (
         compute_once(demos, own=leaves_of("cluster_conf", "demo"))
-        .withColumn("by_cloud", cloud_defaults(files))
+        .withColumn("by_cloud", cloud_defaults(files, CLUSTER_DEFAULTS))
         .select("demo_name", "own", F.explode("by_cloud").alias("cloud", "defaults"))
         .select(
             "demo_name",

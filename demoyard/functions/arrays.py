@@ -18,11 +18,6 @@ def first_where(items: ColumnOrName, test: Callable[[Column], Column]) -> Column
     return F.get(F.filter(items, test), 0)
 
 
-def count_where(items: ColumnOrName, test: Callable[[Column], Column]) -> Column:
-    """How many elements pass `test`; 0 for a null list."""
-    return F.coalesce(F.array_size(F.filter(items, test)), F.lit(0))
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, however often `body` mentions it."""
     return F.get(F.transform(F.array(value), body), 0)

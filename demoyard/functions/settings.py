@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName, as_column
 from demoyard.functions.arrays import first_where, let
-from demoyard.functions.json_values import members, parse_strict, text_of
+from demoyard.functions.json_values import json_string, members, parse_strict, text_of
+from demoyard.functions.text import joined
 
 LEAVES = "array<struct<path:array<string>,value:string,kind:string,layer:string>>"
 
@@ -84,6 +85,33 @@ def overlay(base: ColumnOrName, top: ColumnOrName) -> Column:
     return let(F.filter(top, lambda upper: ~adds_nothing(upper)), merged)
 
 
+def settings_json(leaves: ColumnOrName) -> Column:
+    """The inverse of `leaves_of`: a list of leaves as a nested JSON object with sorted keys."""
+
+    def add(done: Column, one: Column) -> Column:
+        # `open` holds the keys of the objects that the text so far has left open.
+        path, depth = one["path"], F.array_size(one["path"])
+        same = F.transform(done["open"], lambda key, n: F.equal_null(key, F.get(path, n)))
+        shared = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+        keys = F.transform(F.slice(path, shared + 1, depth), json_string)
+        value = F.when(one["kind"] == "text", json_string(one["value"])).otherwise(one["value"])
+        text = joined(
+            done["text"],
+            F.repeat(F.lit("}"), F.array_size(done["open"]) - shared),
+            F.when(done["text"] == "", "").otherwise(","),
+            F.array_join(keys, ":{"),
+            ":",
+            F.coalesce(value, F.lit("null")),
+        )
+        return F.struct(text.alias("text"), F.slice(path, 1, depth - 1).alias("open"))
+
+    def close(done: Column) -> Column:
+        return joined("{", done["text"], F.repeat(F.lit("}"), F.array_size(done["open"]) + 1))
+
+    nothing = F.expr("CAST(('', array()) AS struct<text:string,open:array<string>>)")
+    return F.aggregate(F.sort_array(leaves), nothing, add, close)
+
+
 def setting_columns(one_leaf: str) -> list[Column]:
     """A leaf as the columns `setting`, its keys joined by slashes, and `setting_value`."""
     return [

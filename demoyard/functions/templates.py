@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
 from demoyard.functions import ColumnOrName
+from demoyard.functions.arrays import let
+from demoyard.functions.json_values import json_string
 from demoyard.functions.text import joined, replace_matches
 
 KEY = r"\{\{([^\n]*?)\}\}"
@@ -31,6 +33,12 @@ def fill_keys(text: ColumnOrName, values: ColumnOrName) -> Column:
     )
 
 
+def fill_json_keys(text: ColumnOrName, values: ColumnOrName) -> Column:
+    """`fill_keys` for JSON text, in whose strings the values must be escaped."""
+    escaped = F.transform_values(values, lambda _, v: F.regexp_extract(json_string(v), '(?s)"(.*)"', 1))
+    return let(escaped, lambda safe: fill_keys(text, safe))
+
+
 def fill_statement(statement: str, values: Mapping[str, str]) -> str:
     """Fill the keys of one statement that is about to be run. An unknown key is an error."""
 

@@ -1,20 +1,26 @@
 """Percent-encoding and query strings."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demoyard.functions import ColumnOrName
-from demoyard.functions.text import joined, non_empty, replace_each
+from demoyard.functions import ColumnOrName, as_column
+from demoyard.functions.arrays import let
+from demoyard.functions.text import joined, replace_each
 
 
 def form_decode(text: ColumnOrName) -> Column:
     """Decode a form value: `+` is a space, and a `%` that starts no escape stands for itself."""
-    return F.try_url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))
+    repaired = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    # Repairing is slow and seldom needed. The decoder fails on a stray `%`, except before a sign.
+    is_plain = ~F.rlike(text, F.lit("[-+](?<=%.)"))
+    return F.coalesce(F.when(is_plain, F.try_url_decode(text)), F.try_url_decode(repaired))
 
 
 def percent_decode(text: ColumnOrName) -> Column:
     """Like `form_decode`, but `+` stands for itself."""
-    return form_decode(replace_each(text, [("+", "%2B")]))
+    return let(_with_pluses_as(text, "%2B"), form_decode)
 
 
 def form_encode(text: ColumnOrName) -> Column:
@@ -24,17 +30,28 @@ def form_encode(text: ColumnOrName) -> Column:
 
 def percent_encode(text: ColumnOrName) -> Column:
     """The inverse of `percent_decode`; a space becomes `%20`."""
-    return replace_each(F.url_encode(text), [("+", "%20")])
+    return _with_pluses_as(F.url_encode(text), "%20")
+
+
+def _with_pluses_as(text: ColumnOrName, escape: str) -> Column:
+    # On long texts this is several times faster than `replace`, which compares byte by byte.
+    return F.array_join(F.split(text, r"\+"), escape)
 
 
 def query_of(url: ColumnOrName) -> Column:
-    """The text between the first `?` and any `#`; empty if the address has no query."""
-    return F.regexp_extract(url, r"\?([^#]*)", 1)
+    """The text between the first `?` and any `#`, behind an `&` so that every pair follows one."""
+    return joined("&", F.get(F.split(F.get(F.split(url, r"\?", 2), 1), "#", 2), 0))
+
+
+def raw_parameter(query: ColumnOrName, name: str) -> Column:
+    """The first value of `name` in a `query_of`, as written; empty if it is missing."""
+    return F.regexp_extract(query, f"&{re.escape(name)}=([^&]*)", 1)
 
 
-def query_parameter(query: Column, name: str) -> Column:
-    """The decoded first value of `name` in a query string; null if it is empty or missing."""
-    return non_empty(form_decode(F.regexp_extract(joined("&", query), rf"\Q&{name}=\E([^&]*)", 1)))
+def parameter_value(raw: ColumnOrName) -> Column:
+    """A `raw_parameter` decoded; null if it is empty."""
+    raw = as_column(raw)
+    return F.when(raw.contains("%") | raw.contains("+"), form_decode(raw)).when(raw != "", raw)
 
 
 def query_string(**parameters: Column) -> Column:

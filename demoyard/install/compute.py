@@ -46,6 +46,14 @@ def has_tags(tags: ColumnOrName, wanted: ColumnOrName) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
+def with_cloud(installs: DataFrame) -> DataFrame:
+    """Add `url_cloud`, as told by the workspace's address, and fill `cloud` where it isn't given."""
+    address = F.lower("workspace_url")
+    url_cloud = F.coalesce(*[F.when(address.contains(host), cloud) for host, cloud in CLOUD_HOSTS])
+    cloud = F.coalesce(non_empty("cloud"), "url_cloud", F.lit(DEFAULT_CLOUD))
+    return installs.withColumn("url_cloud", url_cloud).withColumn("cloud", cloud)
+
+
 def install_cloud_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each install's cloud from its workspace address and pick the demo's node types there.
 
@@ -63,16 +71,12 @@ def install_cloud_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
         by_cloud("node_type_id").alias("workers"),
         by_cloud("driver_node_type_id").alias("heads"),
     )
-    address = F.lower("workspace_url")
-    url_cloud = F.coalesce(*[F.when(address.contains(host), cloud) for host, cloud in CLOUD_HOSTS])
     status = """
         CASE WHEN sets_nodes IS NOT TRUE THEN 'default'
              WHEN workers[cloud] IS NOT NULL AND heads[cloud] IS NOT NULL THEN 'custom'
              ELSE 'cloud_missing' END"""
     return (
-        for_each_install(installs, demos)
-        .withColumn("url_cloud", url_cloud)
-        .withColumn("cloud", F.coalesce(non_empty("cloud"), "url_cloud", F.lit(DEFAULT_CLOUD)))
+        for_each_install(with_cloud(installs), demos)
         .withColumn("node_status", F.expr(status))
         .selectExpr(
             "install_id",

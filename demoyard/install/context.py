@@ -7,6 +7,7 @@ from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import first_where
 from demoyard.functions.text import replace_each, user_name
 from demoyard.operators.lookup import lookup_join
+from demoyard.operators.sizing import spread
 
 # The columns of a demo that decide where its data lives.
 NAMESPACE_COLUMNS = ("custom_schema_supported", "default_catalog", "default_schema")
@@ -19,7 +20,7 @@ DEMO_FOLDER = "current_folder || '/' || demo_name"
 ON_CURRENT_CLUSTER = "(use_current_cluster OR serverless OR startswith(demo_name, 'aibi')) IS TRUE"
 
 # Each install of a demo yields many rows, so a popular demo's installs are split finely.
-INSTALLS_PER_SLICE = 1000
+INSTALLS_PER_SLICE = 250
 
 
 def for_each_install(installs: DataFrame, per_demo: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def for_each_install(installs: DataFrame, per_demo: DataFrame) -> DataFrame:
 
     Whatever depends on the demo alone should be worked out in `per_demo`, before it is multiplied.
     """
-    return lookup_join(installs, per_demo, ["demo_name"], "inner", INSTALLS_PER_SLICE)
+    shared_out = spread(installs, "install_id")
+    return lookup_join(shared_out, per_demo, ["demo_name"], "inner", INSTALLS_PER_SLICE)
 
 
 def template_values() -> Column:

@@ -4,11 +4,12 @@ The functions here apply to rows of an install joined with its demo's `NAMESPACE
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demoyard.functions import ColumnOrName
+from demoyard.functions import ColumnOrName, as_column
 from demoyard.functions.arrays import let
 from demoyard.functions.text import joined, quote_regex, replace_each
 from demoyard.install.context import CATALOG_NAME, SCHEMA_NAME
@@ -37,6 +38,9 @@ NAMESPACE_FORMS = (
     "CREATE SCHEMA IF NOT EXISTS {schema}",
 )
 
+# The arguments with which one notebook passes the two names to another.
+RUN_ARGUMENTS = r"\$catalog=[0-9a-z_]*\s{1,3}\$(schema|db)=[0-9a-z_]*"
+
 _DEFAULT = {"catalog": "coalesce(default_catalog, '')", "schema": "coalesce(default_schema, '')"}
 _TARGET = {"catalog": f"coalesce({CATALOG_NAME}, '')", "schema": f"coalesce({SCHEMA_NAME}, '')"}
 
@@ -51,32 +55,57 @@ def _quoted(names: dict[str, str]) -> list[Column]:
     return [quote_regex(F.expr(expression)) for expression in names.values()]
 
 
-def _if_customizable(text: Column, rewrite) -> Column:
-    return let(text, lambda t: F.when(F.col("custom_schema_supported"), rewrite(t)).otherwise(t))
+def _only_if(
+    text: Column, test: Callable[[Column], Column], rewrite: Callable[[Column], Column]
+) -> Column:
+    return let(text, lambda value: F.when(test(value), rewrite(value)).otherwise(value))
 
 
-def retarget_code(code: ColumnOrName) -> Column:
-    """Code moved from the build catalog to `main`, and on to the install's names if the demo allows."""
+def _is_customizable(_: Column) -> Column:
+    return F.col("custom_schema_supported")
 
-    def in_catalog(form: str, catalog: str) -> Column:
+
+def _from_build_to_main(text: Column) -> Column:
+    def spelled(form: str, catalog: str) -> Column:
         return _spelled(form, {**_DEFAULT, "catalog": quote_text(catalog)})
 
-    def to_target(text: Column) -> Column:
-        catalog, schema = _quoted(_TARGET)
-        for argument in ("schema", "db"):
-            text = F.regexp_replace(
-                text,
-                rf"\$catalog=[0-9a-z_]*\s{{1,3}}\${argument}=[0-9a-z_]*",
-                joined(r"\$catalog=", catalog, rf" \${argument}=", schema),
-            )
-        return replace_each(text, [(_spelled(f, _DEFAULT), _spelled(f, _TARGET)) for f in NAMESPACE_FORMS])
-
-    to_main = [
-        (in_catalog(form, build), in_catalog(form, MAIN_CATALOG))
+    pairs = [
+        (spelled(form, build), spelled(form, MAIN_CATALOG))
         for form in BUILD_FORMS
         for build in BUILD_CATALOGS
     ]
-    return _if_customizable(replace_each(code, to_main), to_target)
+    return replace_each(text, pairs)
+
+
+def _with_target_arguments(text: Column) -> Column:
+    catalog, schema = _quoted(_TARGET)
+    return F.regexp_replace(text, RUN_ARGUMENTS, joined(r"\$catalog=", catalog, r" \$$1=", schema))
+
+
+def _from_default_to_target(text: Column) -> Column:
+    pairs = [(_spelled(form, _DEFAULT), _spelled(form, _TARGET)) for form in NAMESPACE_FORMS]
+    return replace_each(text, pairs)
+
+
+def retarget_code(code: ColumnOrName) -> Column:
+    """Code moved from the build catalog to `main`, then to the install's names if its demo allows.
+
+    Most text needs none of the many replacements, so a quick test comes before each group of them.
+    """
+
+    def mentions_changed_name(text: Column) -> Column:
+        catalog, schema = (
+            F.expr(f"{_DEFAULT[part]} <> {_TARGET[part]}") & text.contains(F.expr(_DEFAULT[part]))
+            for part in _DEFAULT
+        )
+        return _is_customizable(text) & (catalog | schema)
+
+    def has_arguments(text: Column) -> Column:
+        return _is_customizable(text) & text.contains("$catalog=")
+
+    code = _only_if(as_column(code), lambda text: text.contains("_build"), _from_build_to_main)
+    code = _only_if(code, has_arguments, _with_target_arguments)
+    return _only_if(code, mentions_changed_name, _from_default_to_target)
 
 
 def retarget_dashboard(definition: ColumnOrName) -> Column:
@@ -88,5 +117,6 @@ def retarget_dashboard(definition: ColumnOrName) -> Column:
         return F.regexp_replace(text, default, joined("`", catalog, "`.`", schema, "`"))
 
     build = f"(?:{'|'.join(BUILD_CATALOGS)})"
-    text = F.regexp_replace(definition, f"`?{build}`", MAIN_CATALOG)
-    return _if_customizable(F.regexp_replace(text, rf"{build}(?=\.)", MAIN_CATALOG), to_target)
+    unquoted = F.regexp_replace(definition, f"`?{build}`", MAIN_CATALOG)
+    in_main = F.regexp_replace(unquoted, rf"{build}(?=\.)", MAIN_CATALOG)
+    return _only_if(in_main, _is_customizable, to_target)

@@ -30,19 +30,18 @@ def load_once(target: Schema, table_name: str, scan: Callable[[], DataFrame]) ->
 
     Bad records are written first, so a table never exists without them.
     """
-
-    def good_records() -> DataFrame:
-        records = scan()
-        if "bad_record" not in records.columns:
-            return records
-        records = materialize(records.hint("rebalance"))
-        target.replace_table(
-            TableSpec(bad_records_table(table_name), f"Records that don't fit {table_name}"),
-            records.where("bad_record IS NOT NULL").select("file_path", "bad_record"),
-        )
-        return records.where("bad_record IS NULL").drop("file_path", "bad_record")
-
-    return target.create_if_absent(TableSpec(table_name, "Loaded from files"), good_records)
+    good = TableSpec(table_name, "Loaded from files")
+    bad = TableSpec(bad_records_table(table_name), f"Records that don't fit {table_name}")
+    if target.restore(good):
+        target.restore(bad)
+        return target.table(table_name)
+    records = scan()
+    if "bad_record" in records.columns:
+        parsed = materialize(records.hint("rebalance"))
+        is_good = F.isnull("bad_record")
+        target.replace_table(bad, parsed.where(~is_good).select("file_path", "bad_record"))
+        records = parsed.where(is_good).drop("file_path", "bad_record")
+    return target.replace_table(good, records)
 
 
 def load_folder(

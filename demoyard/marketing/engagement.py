@@ -122,10 +122,6 @@ def segment_engagement(
     with the same template values, for instance to tag the tables.
     """
     target = Output(spark, output_dir).schema(schema).ensure()
-    values = {
-        "CATALOG": target.catalog,
-        "SCHEMA": target.name,
-        "DATA_DIR": Location(spark, data_dir).full_path(),
-    }
+    values = {**target.template_values(), "DATA_DIR": Location(spark, data_dir).full_path()}
     run_batches(spark, [*SEGMENT_BATCHES, *later_batches], values)
     return target.table("segment_engagement")

@@ -52,17 +52,25 @@ def counter_columns() -> list[Column]:
     return [F.expr(f"count_if(event_type = '{kind}') AS {name}") for name, kind in COUNTERS.items()]
 
 
-def daily_counters(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The counters per key and date, for a table or a stream of events.
+def occurrences(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The distinct things that happened per key and date, each of which a counter counts once.
 
-    A click is identified by its customer and any other event by its id. One de-duplication then
-    removes both copies and repeated clicks, and plain counts do the rest.
+    A click is identified by its customer and any other counted event by its id. One de-duplication
+    thus removes both copies and repeated clicks.
     """
-    occurrences = dated_events(events).selectExpr(
-        *keys,
-        "date",
-        "IF(event_type = 'click' AND customer_id IS NULL, NULL, event_type) AS event_type",
-        "IF(event_type IN ('sent', 'delivered', 'optout', 'spam'), event_id, NULL) AS event_id",
-        "IF(event_type = 'click', customer_id, NULL) AS clicked_by",
+    return (
+        dated_events(events)
+        .selectExpr(
+            *keys,
+            "date",
+            "IF(event_type = 'click' AND customer_id IS NULL, NULL, event_type) AS event_type",
+            "IF(event_type IN ('sent', 'delivered', 'optout', 'spam'), event_id, NULL) AS event_id",
+            "IF(event_type = 'click', customer_id, NULL) AS clicked_by",
+        )
+        .distinct()
     )
-    return occurrences.distinct().groupBy(*keys, "date").agg(*counter_columns())
+
+
+def daily_counters(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The counters of every key and date that has an event of any type."""
+    return occurrences(events, keys).groupBy(*keys, "date").agg(*counter_columns())

@@ -1,17 +1,19 @@
 """Looking into notebooks: their cells, searches through them and summaries of them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName
+from demoyard.functions.arrays import let
 from demoyard.functions.text import joined, replace_each
 from demoyard.notebooks.pages import (
-    MODEL,
     cells,
     commands,
     markdown_commands,
+    model_text,
     read_exports,
     readable_pages,
     with_model,
@@ -34,7 +36,7 @@ def notebook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (
         F.when(F.expr("array_size(cells) > 0"), "ok")
         .when(F.isnotnull("cells"), "empty")
-        .when(F.col("html").rlike(MODEL), "bad_model")
+        .when(F.isnotnull(model_text("html")), "bad_model")
         .otherwise("no_model")
     )
     return (
@@ -69,14 +71,18 @@ def notebook_search(
     )
 
 
+def _with_headings(level: int, text: Column) -> Column:
+    # A match may begin only where a stretch of white space does, which keeps the search linear.
+    heading = rf"(?=[\s#])(?:\G|(?<!\s))\s*+#{{{level}}}\s*([^\n]*)"
+    tagged = F.regexp_replace(text, heading, f"<h{level}>$1</h{level}>")
+    return F.when(text.contains("#" * level), tagged).otherwise(text)
+
+
 def markdown_to_html(command: ColumnOrName) -> Column:
     """A markdown cell as plain HTML with headings and line breaks. Nothing is escaped."""
     text = F.regexp_replace(command, r"\A(?:%md-sandbox)?(?:%md)?", "")
-    # A match may begin only where a stretch of white space does, which keeps the search linear.
-    leading_space = r"(?:\G|(?<!\s))\s*+"
     for level in range(DEEPEST_HEADING, 0, -1):
-        heading = rf"{leading_space}#{{{level}}}\s*([^\n]*)"
-        text = F.regexp_replace(text, heading, f"<h{level}>$1</h{level}>")
+        text = let(text, partial(_with_headings, level))
     return joined("<div>", replace_each(text, [("\n", "<br/>")]), "</div>")
 
 

@@ -6,6 +6,7 @@ Models are held as VARIANT values, so fields that nobody here knows survive ever
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,13 @@ from pyspark.sql import functions as F
 from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import let
 from demoyard.functions.json_values import members, parse_strict, value_at, with_members
-from demoyard.functions.text import joined, replace_each, replace_first
+from demoyard.functions.text import joined
 from demoyard.functions.urls import percent_decode, percent_encode
 from demoyard.operators.projection import compute_once
 from demoyard.operators.sizing import spread
 from demoyard.sources.tables import read_table
 
 MODEL_OPENING = "__NOTEBOOK_MODEL = '"
-MODEL = MODEL_OPENING + "([^']*)'"
 
 MARKDOWN = "%md"
 DELETE_MARK = "#demos__delete_this_cell"
@@ -31,11 +31,29 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "notebook_exports"), "export_id")
 
 
+def _from_model_on(html: ColumnOrName) -> Column:
+    """The model's text and, if its quote is ever closed, what follows; null without a model."""
+    return F.split(F.get(F.split(html, MODEL_OPENING, 2), 1), "'", 2)
+
+
+def model_text(html: ColumnOrName) -> Column:
+    """The text between the quotes of a page's first model; null if it has none."""
+    return F.try_element_at(_from_model_on(html), F.lit(-2))
+
+
+def _with_model_text(html: ColumnOrName, text: Column | str) -> Column:
+    before = F.substring_index(html, MODEL_OPENING, 1)
+    return joined(before, MODEL_OPENING, text, "'", F.get(_from_model_on(html), 1))
+
+
 def decode_model(html: ColumnOrName) -> Column:
     """The model of a readable page; null for any other page."""
-    raw = F.try_to_binary(F.regexp_extract(html, MODEL, 1), F.lit("base64"))
-    parsed = parse_strict(percent_decode(F.try_validate_utf8(raw.cast("string"))))
-    return let(parsed, lambda model: F.when(F.forall(cells(model, "state string"), F.isnotnull), model))
+
+    def if_readable(model: Column) -> Column:
+        return F.when(F.forall(cells(model, "state string"), F.isnotnull), model)
+
+    raw = F.try_to_binary(model_text(html), F.lit("base64")).cast("string")
+    return let(parse_strict(percent_decode(F.try_validate_utf8(raw))), if_readable)
 
 
 def with_model(pages: DataFrame) -> DataFrame:
@@ -74,13 +92,15 @@ def command_of(cell: Column) -> Column:
 
 
 def rewrite_commands(editable: ColumnOrName, rewrite: Callable[[Column], Column]) -> Column:
-    """Editable cells with `rewrite` applied to their text. Cells without text stay as they are."""
+    """Editable cells with `rewrite` applied to their text. Only those that change are rebuilt."""
 
-    def rewritten(cell: Column) -> Column:
-        text = command_of(cell)
-        return F.when(text == "", cell).otherwise(with_members(cell, command=rewrite(text)))
+    def rewritten(cell: Column, old: Column) -> Column:
+        return let(
+            rewrite(old),
+            lambda new: F.when(new == old, cell).otherwise(with_members(cell, command=new)),
+        )
 
-    return F.transform(editable, rewritten)
+    return F.transform(editable, lambda cell: let(command_of(cell), partial(rewritten, cell)))
 
 
 def without_marked_cells(editable: ColumnOrName) -> Column:
@@ -90,7 +110,7 @@ def without_marked_cells(editable: ColumnOrName) -> Column:
 
 def wrapper_of(html: ColumnOrName) -> Column:
     """The page with nothing between the quotes of its model."""
-    return replace_first(html, MODEL, f"{MODEL_OPENING}'")
+    return _with_model_text(html, "")
 
 
 def encode_page(
@@ -99,5 +119,5 @@ def encode_page(
     """The page with `editable` as its cells, renumbered from 0, and the given model fields set."""
     numbered = F.transform(editable, lambda cell, index: with_members(cell, position=index))
     updated = with_members(members(model), commands=F.to_variant_object(numbered), **fields)
-    one_line = replace_each(F.base64(percent_encode(F.to_json(updated))), [("\r\n", "")])
-    return replace_first(html, MODEL, joined(MODEL_OPENING, one_line, "'"))
+    lines = F.split(F.base64(percent_encode(F.to_json(updated))), "\r\n")
+    return _with_model_text(html, F.array_join(lines, ""))

@@ -18,12 +18,17 @@ def prefix_join(
     """The pairs of rows with equal `keys` whose `text` starts with `prefix`.
 
     A text is cut once per distinct prefix length of its key, however many prefixes there are.
+    The cuts are made in bytes, which needs no counting of characters.
     """
-    lengths = prefixes.groupBy(*keys).agg(F.collect_set(F.length(prefix)).alias("_lengths"))
-    fitting = F.filter("_lengths", lambda length: length <= F.length(text))
-    cuts = F.transform(fitting, lambda length: F.left(text, length))
-    candidates = lookup_join(texts, lengths, keys, "inner").withColumn(prefix, F.explode(cuts))
-    return lookup_join(candidates.drop("_lengths"), prefixes, [*keys, prefix], "inner")
+    wanted = prefixes.withColumn("_start", F.col(prefix).cast("binary"))
+    lengths = wanted.groupBy(*keys).agg(F.collect_set(F.length("_start")).alias("_lengths"))
+    candidates = (
+        lookup_join(texts, lengths, keys, "inner")
+        .withColumn("_length", F.explode("_lengths"))
+        .where(F.col("_length") <= F.octet_length(text))
+        .select(*texts.columns, F.left(F.col(text).cast("binary"), "_length").alias("_start"))
+    )
+    return lookup_join(candidates, wanted, [*keys, "_start"], "inner").drop("_start")
 
 
 def substring_join(texts: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
 # A series is cut into stretches of this many days, which are worked on side by side.
 STRETCH_DAYS = 1024

@@ -23,11 +23,10 @@ def running_total(
         return rows.withColumn(name, F.sum(value).over(_up_to_here(keys, order)))
 
     # Range borders come from a sample. Writing the ranges down fixes them for both readers.
-    ranged = materialize(
-        rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_value": value}
-        )
-    ).withColumn("_key", F.struct(*keys) if keys else F.lit(0))
+    width = shuffle_width(rows.sparkSession)
+    ranges = rows.repartitionByRange(width, *keys, *order)
+    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_value": value}))
+    ranged = ranged.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
     # Only the first key of a range can have begun earlier, so there is at most one row per range.
     carried = (
         ranged.groupBy("_key", "_range")
@@ -38,6 +37,7 @@ def running_total(
     within_range = F.sum("_value").over(_up_to_here([*keys, "_range"], order))
     return (
         ranged.join(F.broadcast(carried), ["_key", "_range"], "left")
+        .repartitionById(width, "_range")
         .withColumn(name, within_range + F.zeroifnull("_carry"))
         .select(*rows.columns, name)
     )

@@ -5,7 +5,7 @@ first and then points the name at them, and dropping one leaves its files alone.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
@@ -78,6 +78,10 @@ class Schema:
         """The full name of the schema, or of one of its tables."""
         return quote_name(self.catalog, self.name, *table)
 
+    def template_values(self) -> dict[str, str]:
+        """The values of the keys by which SQL statements name this schema."""
+        return {"CATALOG": self.catalog, "SCHEMA": self.name}
+
     def ensure(self, create: bool = True) -> "Schema":
         """Create the schema if it is missing, or fail if `create` is off."""
         if create:
@@ -109,17 +113,14 @@ class Schema:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(spec.name)}")
         return self._register(spec, stored, written)
 
-    def create_if_absent(self, spec: TableSpec, build: Callable[[], DataFrame]) -> DataFrame:
-        """Create a table unless it exists, so that the first load wins.
-
-        A load that was written but never reached the catalog is registered, not repeated.
-        """
+    def restore(self, spec: TableSpec) -> bool:
+        """Whether a table exists. One that was written but isn't in the catalog is entered now."""
         if self.has_table(spec.name):
-            return self.table(spec.name)
+            return True
         stored = StoredTable(self.spark, f"{self.folder}/{spec.name}")
         if stored.exists():
-            return self._register(spec, stored, stored.read())
-        return self.replace_table(spec, build())
+            self._register(spec, stored, stored.read())
+        return stored.exists()
 
     def _check_keys(self, spec: TableSpec, rows: DataFrame) -> None:
         checks = [

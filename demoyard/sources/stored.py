@@ -72,26 +72,28 @@ class StoredTable:
         """The table's rows; `build` supplies them only if the table doesn't exist yet."""
         return self.read() if self.exists() else self.replace(build())
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A stream's batch that has been written before is skipped."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows and return them as read back.
+
+        For a stream's batch that has been written before, the rows of that time are returned.
+        """
         if any(write.kind == "upsert" for write in self._live()):
             raise InvalidSpec(f"{self.path} is kept by key; upsert into it instead")
-        if not self.has_batch(batch_id):
-            self._write(rows, "append", batch_id=batch_id)
+        return self._write_once(rows, "append", (), batch_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
+    ) -> DataFrame:
         """Let `rows` take the place of all stored rows with the same `keys`, nulls being equal.
 
-        Only the given rows are written. A stream's batch that has been written before is skipped.
+        Only the given rows are written. They are returned as by `append`.
         """
         pending = [write for write in self._live() if write.kind == "upsert"]
         if pending and pending[0].keys != ".".join(keys):
             raise InvalidSpec(f"{self.path} is kept by the keys {pending[0].keys}")
-        if self.has_batch(batch_id):
-            return
-        self._write(rows, "upsert" if self.exists() else "full", keys, batch_id)
         if len(pending) >= UPSERTS_BEFORE_COMPACTION:
             self.compact()
+        return self._write_once(rows, "upsert" if self.exists() else "full", keys, batch_id)
 
     def compact(self) -> None:
         """Fold appends and upserts into one full write, so that reading is a single scan."""
@@ -113,7 +115,22 @@ class StoredTable:
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{'-'.join(write)}"
 
-    def _write(self, rows, kind, keys=(), batch_id=None, check=None) -> None:
+    def _write_once(
+        self, rows: DataFrame, kind: str, keys: Sequence[str], batch_id: int | None
+    ) -> DataFrame:
+        if self.has_batch(batch_id):
+            return self._scan([write for write in self._writes if write.batch == str(batch_id)])
+        self._write(rows, kind, keys, batch_id)
+        return self._scan(self._writes[-1:])
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        keys: Sequence[str] = (),
+        batch_id: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         number = int(self._writes[-1].number) + 1 if self._writes else 1
         batch = "" if batch_id is None else str(batch_id)
         token = uuid.uuid4().hex[:8]

@@ -2,18 +2,20 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.functions.text import non_empty, normalized
 from demoyard.marketing.customers import identified_records
 from demoyard.marketing.events import (
+    COUNTERS,
     EVENT_TYPES,
-    daily_counters,
+    counter_columns,
+    dated_events,
+    occurrences,
     with_campaign_known,
     with_clean_type,
 )
-from demoyard.marketing.metrics import with_click_windows
 from demoyard.operators.rolling import rolling
 from demoyard.sources.output import Output
 from demoyard.sources.stored import StoredTable
@@ -29,6 +31,16 @@ REJECT_REASON = f"""
          WHEN NOT campaign_known THEN 'unknown_campaign' END AS reject_reason"""
 
 
+def _within_span(rows: DataFrame, column: str) -> Column:
+    """Whether a time lies between the least and the greatest in `rows`.
+
+    A copy has the times of its original. With this filter, looking for originals skips the stored
+    files of all other times.
+    """
+    ends = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    return F.col(column).between(*[F.lit(end).cast(rows.schema[column].dataType) for end in ends])
+
+
 def _ingest(
     silver: StoredTable,
     quarantine: StoredTable,
@@ -41,17 +53,11 @@ def _ingest(
     fresh = judged.selectExpr(*batch.columns, REJECT_REASON).distinct()
     stored = [table.read() for table in (quarantine, silver) if table.exists()]
     if stored:
-        # A copy has its original's time of receipt, so files of other times need not be read.
-        span = batch.selectExpr("string(min(received_at))", "string(max(received_at))").first()
-        in_span = F.col("received_at").between(*[F.lit(end).cast("timestamp_ntz") for end in span])
+        in_span = _within_span(batch, "received_at")
         for rows in stored:
             fresh = fresh.join(rows.where(in_span).select("event_id"), "event_id", "left_anti")
-    fresh.persist()
-    try:
-        quarantine.append(fresh.where("reject_reason IS NOT NULL"), batch_id)
-        silver.append(fresh.where("reject_reason IS NULL").drop("reject_reason"), batch_id)
-    finally:
-        fresh.unpersist()
+    quarantine.append(fresh.where("reject_reason IS NOT NULL"), batch_id)
+    silver.append(fresh.where("reject_reason IS NULL").drop("reject_reason"), batch_id)
 
 
 def mail_ingest_stream(
@@ -70,23 +76,31 @@ def mail_ingest_stream(
     return accepted.unionByName(quarantine.read(), allowMissingColumns=True).drop("received_at")
 
 
-def _upsert_days(table: StoredTable, changed: DataFrame, batch_id: int | None) -> None:
-    """Upsert the changed days, and the following days whose click rate they enter."""
-    changed.persist()
-    try:
-        days = changed.withColumn("changed", F.lit(True))
-        if table.exists():
-            reach = f"sequence(date - {RATE_DAYS - 1}, date + {RATE_DAYS - 1})"
-            nearby = changed.selectExpr("campaign_id", f"explode({reach}) AS date")
-            unchanged = nearby.subtract(changed.select(*CAMPAIGN_DAY))
-            key = F.struct(*CAMPAIGN_DAY).alias("key")
-            stored = table.read().select("*", key).join(unchanged.select(key), "key", "left_semi")
-            days = days.union(stored.select(*changed.columns, F.lit(False)))
-        days = rolling(days, {"affected": (F.max("changed"), RATE_DAYS)}, ["campaign_id"])
-        rated = with_click_windows(days, ["campaign_id"], [RATE_DAYS]).where("affected")
-        table.upsert(rated.select(*changed.columns, f"ctr_t{RATE_DAYS}d"), CAMPAIGN_DAY, batch_id)
-    finally:
-        changed.unpersist()
+def _count_batch(
+    counted: StoredTable, metrics: StoredTable, batch: DataFrame, batch_id: int | None
+) -> None:
+    """Add what is new in a batch to its days, and rate those days and the following ones anew."""
+    fresh = occurrences(batch, ["campaign_id"])
+    if counted.exists():
+        fresh = fresh.subtract(counted.read().where(_within_span(dated_events(batch), "date")))
+    added = counted.append(fresh, batch_id).groupBy(*CAMPAIGN_DAY).agg(*counter_columns())
+    days = added.withColumn("changed", F.lit(True))
+    if metrics.exists():
+        reach = F.expr(f"explode(array(date - {RATE_DAYS - 1}, date + {RATE_DAYS - 1})) AS date")
+        nearby = metrics.read().where(_within_span(added.select(reach), "date"))
+        days = (
+            days.union(nearby.select(*added.columns, F.lit(False)))
+            .groupBy(*CAMPAIGN_DAY)
+            .agg(*[F.sum(name).alias(name) for name in COUNTERS], F.max("changed").alias("changed"))
+        )
+    window = {
+        "affected": (F.max("changed"), RATE_DAYS),
+        "clicks": (F.sum("unique_clicks"), RATE_DAYS),
+        "delivered": (F.sum("total_delivered"), RATE_DAYS),
+    }
+    rate = f"try_divide(clicks, delivered) AS ctr_t{RATE_DAYS}d"
+    rated = rolling(days, window, ["campaign_id"]).where("affected")
+    metrics.upsert(rated.selectExpr(*added.columns, rate), CAMPAIGN_DAY, batch_id)
 
 
 def campaign_metrics_stream(
@@ -94,11 +108,13 @@ def campaign_metrics_stream(
 ) -> DataFrame:
     """Keep every campaign's daily counters and 7-day click rate current in `campaign_metrics`.
 
-    No event is too late: it corrects its own day and the rates of the six days after.
+    No event is too late: it corrects its own day and the rates of the six days after. What has been
+    counted is remembered in `counted_events`.
     """
-    table = Output(spark, output_dir).table("campaign_metrics")
+    output = Output(spark, output_dir)
+    counted, metrics = output.table("counted_events"), output.table("campaign_metrics")
     events = stream_table(spark, data_dir, "mail_events", files_per_batch)
-    return run_available(daily_counters(events, ["campaign_id"]), "update", table, partial(_upsert_days, table))
+    return run_available(events, "append", metrics, partial(_count_batch, counted, metrics))
 
 
 def customer_upsert_stream(

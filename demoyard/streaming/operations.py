@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.functions.times import epoch_micros, utc_date
-from demoyard.release.log import DEMO_IN_RELEASE, evidence, release_states
+from demoyard.operators.lookup import lookup_join
+from demoyard.release.log import DEMO_IN_RELEASE, evidence, merge_evidence, release_states
 from demoyard.runs.history import FAILED_STATES, USED_COMMIT, current_runs, latest_per_job
 from demoyard.sources.output import Output
 from demoyard.sources.scratch import consume
 from demoyard.sources.tables import stream_table
-from demoyard.streaming.runner import run_available, upsert_available
+from demoyard.streaming.runner import run_available
 from demoyard.usage.tracker import EVENTS, with_parameters
 
 LATEST_HIT_HOURS = 24
@@ -20,13 +21,21 @@ def release_status_stream(
 ) -> DataFrame:
     """Keep every demo's release state current in `live_release_status`, however late events come.
 
-    Only the count of fix attempts would suffer from copies, so only attempts are remembered by id.
+    A batch is merged into the evidence that `live_release_evidence` holds for the demos it touches.
+    Merging something twice changes nothing, which makes copies and repeated batches harmless.
     """
-    rows = evidence(stream_table(spark, data_dir, "release_events", files_per_batch))
-    attempts = rows.where("attempt_id IS NOT NULL").dropDuplicates(["attempt_id"])
-    states = release_states(rows.where("attempt_id IS NULL").union(attempts))
-    table = Output(spark, output_dir).table("live_release_status")
-    return upsert_available(states, table, DEMO_IN_RELEASE)
+    output = Output(spark, output_dir)
+    saved, states = output.table("live_release_evidence"), output.table("live_release_status")
+
+    def write(batch: DataFrame, batch_id: int | None) -> None:
+        if saved.exists():
+            touched = batch.select(*DEMO_IN_RELEASE).distinct()
+            batch = batch.unionByName(lookup_join(saved.read(), touched, DEMO_IN_RELEASE, "left_semi"))
+        merged = saved.upsert(merge_evidence(batch), DEMO_IN_RELEASE, batch_id)
+        states.upsert(release_states(merged), DEMO_IN_RELEASE, batch_id)
+
+    events = stream_table(spark, data_dir, "release_events", files_per_batch)
+    return run_available(evidence(events), "append", states, write)
 
 
 def run_history_stream(
@@ -43,9 +52,13 @@ def run_history_stream(
     def write(changed: DataFrame, batch_id: int | None) -> None:
         if runs.has_batch(batch_id):
             consume(changed)
-        runs.upsert(changed, ["run_id"], batch_id)
-        chosen = latest_per_job(runs.read().select("job_id", "start_time", "run_id")).drop("start_time")
-        latest.upsert(chosen.subtract(latest.read()) if latest.exists() else chosen, ["job_id"], batch_id)
+        candidates = changed = runs.upsert(changed, ["run_id"], batch_id)
+        if latest.exists():
+            earlier = latest.read().join(changed, "run_id", "left_semi")
+            touched = changed.select("job_id").union(earlier.select("job_id")).distinct()
+            candidates = lookup_join(runs.read(), touched, ["job_id"], "left_semi")
+        chosen = latest_per_job(candidates.select("job_id", "start_time", "run_id"))
+        latest.upsert(chosen.drop("start_time"), ["job_id"], batch_id)
 
     failed_tasks = f"zeroifnull(array_size(filter(tasks, t -> t.result_state IN {FAILED_STATES})))"
     changes = current_runs(
@@ -73,8 +86,9 @@ def usage_counts_stream(
     timely = f"received_at BETWEEN hit_ts AND hit_ts + INTERVAL {LATEST_HIT_HOURS} HOURS"
     hits = stream_table(spark, data_dir, "usage_hits", files_per_batch).where(timely)
     group = ["day", "category", "event"]
-    # Each hit stands for itself and, if it has one, for its user. Dropping repeats of either kind
-    # in one step leaves rows that only need counting.
+    # Each hit stands for itself and, if it has one, for its user. Merging repeats of either kind in
+    # one step leaves rows that only need counting. Unlike `distinct` on a stream, an aggregate
+    # merges them before the shuffle.
     counts = (
         with_parameters(hits, "category", "event", "user_hash")
         .where(f"event IN {EVENTS}")
@@ -82,7 +96,8 @@ def usage_counts_stream(
         .withWatermark("at", f"{LATEST_HIT_HOURS} hours")
         .withColumn("day", F.window("at", "1 day"))
         .selectExpr(*group, "stack(2, hit_id, NULL, NULL, user_hash) AS (hit_id, user_hash)")
-        .distinct()
+        .groupBy(*group, "hit_id", "user_hash")
+        .count()
         .groupBy(*group)
         .agg(F.expr("count(hit_id) AS hit_count"), F.expr("count(user_hash) AS user_count"))
         .select(utc_date("day.start").alias("hit_date"), "category", "event", "hit_count", "user_count")

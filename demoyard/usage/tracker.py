@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demoyard.functions.text import joined
-from demoyard.functions.urls import query_of, query_parameter, query_string
+from demoyard.functions.urls import parameter_value, query_of, query_string, raw_parameter
 from demoyard.operators.projection import compute_once
 
 # The tracker's address, and the one that older notebooks still use.
@@ -37,6 +37,6 @@ def tracker_url(event: Column, notebook: Column) -> Column:
 
 def with_parameters(hits: DataFrame, *names: str) -> DataFrame:
     """Hits with a column for each named parameter in place of their `url`."""
-    query = F.col("query")
-    parameters = {name: query_parameter(query, name) for name in names}
-    return compute_once(compute_once(hits, query=query_of("url")), **parameters).drop("url", "query")
+    queries = compute_once(hits, query=query_of("url"))
+    raw = compute_once(queries, **{name: raw_parameter("query", name) for name in names})
+    return raw.withColumns({name: parameter_value(name) for name in names}).drop("url", "query")

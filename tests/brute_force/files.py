@@ -92,3 +92,27 @@ def campaign_spend_feedback(t):
         clickers = len({e["customer_id"] for e in clicks if e["campaign_id"] == campaign} - {None})
         mean, per_click = fmean(ratings) if ratings else None, float(total) / clickers if clickers else None
         yield campaign, total, len(feedback[code]), mean, clickers, per_click
+
+
+def is_good_untyped(line, content, file_format):
+    if file_format == "json":
+        return isinstance(load_json(line), dict)
+    header, fields = csv.reader([content.splitlines()[0] or '""', line])
+    return len(fields) == len(header) == len(set(header))
+
+
+def load_demo_data_sets(t):
+    declared = [
+        (spec["source_folder"], spec["source_format"], demo["demo_name"])
+        for demo in t.demo_catalog
+        for spec in present(demo["data_folders"])
+        if spec["target_table_name"] or spec["target_volume_folder"]
+        if spec["source_folder"] and spec["source_format"] in ("csv", "json")
+    ]
+    for (folder, file_format), users in grouped(set(declared), lambda entry: entry[:2]).items():
+        verdicts = [
+            is_good_untyped(line, file["content"], file_format)
+            for file in fetched(t, folder, f".{file_format}")
+            for line in lines(file["content"], skip=int(file_format == "csv"))
+        ]
+        yield folder, file_format, len(users), verdicts.count(True), verdicts.count(False)

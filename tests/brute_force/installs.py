@@ -1,11 +1,16 @@
 import hashlib
+import json
 import re
 from urllib.parse import urlencode
 
-from tests.brute_force.catalog import workflow_lists
-from tests.brute_force.common import dig, entries, first_given, grouped, load_json, present, texts
+from demoyard.plain_sql import statement
+from tests.brute_force.catalog import defaults, merged, packages_of, workflow_lists
+from tests.brute_force.common import compact, dig, entries, first_given, grouped, load_json, present, texts
 from tests.brute_force.pages import TRACKED
+from tests.support import run_sql
 
+NODE_KEYS = ("node_type_id", "driver_node_type_id")
+CLUSTER_ONLY_KEYS = ("new_cluster", "job_cluster_key", "existing_cluster_id", "libraries")
 MARKERS = {
     "dashboard": "/sql/dashboardsv3/",
     "room": "/rooms/",
@@ -159,25 +164,104 @@ def install_notebooks(t):
             yield i["install_id"], export["export_id"], n, re.sub(f'<img width="1px" src="{TRACKED}"', pixel, text)
 
 
+def runs_on(i):
+    if i["serverless"]:
+        return "serverless"
+    return "current_cluster" if on_current_cluster(i) else "job_cluster"
+
+
+def dataflow_keys(i):
+    return {
+        f"DYNAMIC_SDP_ID_{entry['id']}": first_given(*created(i, "dataflow", entry["id"]))
+        for entry in present(i["created"])
+    }
+
+
 def install_workflow_tasks(t):
     for i in t.known_installs():
-        runs_on = "serverless" if i["serverless"] else "current_cluster" if on_current_cluster(i) else "job_cluster"
         folder = {"DEMO_FOLDER": template_values(i)["DEMO_FOLDER"]}
-        flows = {
-            f"DYNAMIC_SDP_ID_{entry['id']}": first_given(*created(i, "dataflow", entry["id"]))
-            for entry in present(i["created"])
-        }
         for w, n, task in workflow_lists(i, "tasks"):
             path, flow = dig(task, "notebook_task", "notebook_path"), dig(task, "dataflow_id")
-            bound = (path and filled(path, folder), flow and filled(flow, flows))
-            yield i["install_id"], w, n, dig(task, "task_key"), *bound, runs_on
+            bound = (path and filled(path, folder), flow and filled(flow, dataflow_keys(i)))
+            yield i["install_id"], w, n, dig(task, "task_key"), *bound, runs_on(i)
 
 
-def install_cloud_nodes(t):
+def clouds(i):
     hosts = {"azurehosted.example": "AZURE", "gcp.hosted.example": "GCP", "hosted.example": "AWS"}
+    address = (i["workspace_url"] or "").lower()
+    seen = first_given(*[cloud for host, cloud in hosts.items() if host in address])
+    return seen, i["cloud"] or seen or "AWS"
+
+
+def install_cloud_nodes(t):
     for i in t.known_installs():
-        seen = first_given(*[c for host, c in hosts.items() if host in (i["workspace_url"] or "").lower()])
-        cloud, conf = i["cloud"] or seen or "AWS", dig(load_json(i["cluster_conf"]), kind=dict) or {}
-        nodes = [dig(conf, key, cloud, kind=str) for key in ("node_type_id", "driver_node_type_id")]
-        status = "default" if "driver_node_type_id" not in conf else "cloud_missing" if None in nodes else "custom"
+        (seen, cloud), conf = clouds(i), dig(load_json(i["cluster_conf"]), kind=dict) or {}
+        nodes = [dig(conf, key, cloud, kind=str) for key in NODE_KEYS]
+        status = "cloud_missing" if None in nodes else "custom"
+        status = status if NODE_KEYS[1] in conf else "default"
         yield i["install_id"], seen, cloud, status, *(nodes if status == "custom" else [None, None])
+
+
+def with_sorted_keys(value, in_lists):
+    if isinstance(value, dict):
+        return {key: with_sorted_keys(value[key], in_lists) for key in sorted(value)}
+    if isinstance(value, list) and in_lists:
+        return [with_sorted_keys(item, in_lists) for item in value]
+    return value
+
+
+def filled_json(value, values, sort_in_lists=False):
+    text = compact(with_sorted_keys(value, sort_in_lists))
+    escaped = {key: v and json.dumps(v, ensure_ascii=False)[1:-1] for key, v in values.items()}
+    return filled(text, escaped)
+
+
+def cluster_of(t, i, cloud):
+    own = dig(load_json(i["cluster_conf"]), kind=dict) or {}
+    cluster = merged(merged(defaults(t, "config"), defaults(t, f"config-{cloud}")), own)
+    if dig(cluster, "spark_conf", "spark.cluster.profile") == "singleNode":
+        cluster = {key: v for key, v in cluster.items() if key != "autoscale"} | {"num_workers": 0}
+    for key in NODE_KEYS:
+        if dig(cluster, key, kind=dict) and cloud in (choices := cluster.pop(key)):
+            cluster[key] = choices[cloud]
+    return cluster | {"cluster_name": "demos-{{DEMO_NAME}}-{{CURRENT_USER_NAME}}"}
+
+
+def install_cluster_definitions(t):
+    for i in t.known_installs():
+        if i["create_cluster"] is not False and not on_current_cluster(i):
+            cluster = cluster_of(t, i, cloud := clouds(i)[1])
+            usable = cloud in ("AWS", "AZURE", "GCP") and "node_type_id" in cluster
+            yield i["install_id"], cloud, filled_json(cluster, template_values(i)) if usable else None
+
+
+def tailored_job(settings, compute, base):
+    tasks = [task for task in settings.get("tasks", []) if isinstance(task, dict)]
+    for holder in tasks + settings.get("job_clusters", []):
+        if dig(holder, "new_cluster", kind=dict) is not None:
+            holder["new_cluster"] = merged(base, holder["new_cluster"])
+    for task in tasks:
+        if compute == "current_cluster" and task.pop("job_cluster_key", None):
+            task["existing_cluster_id"] = "{{DYNAMIC_CURRENT_CLUSTER_ID}}"
+        if compute == "serverless" and packages_of(task):
+            task["environment_key"] = task.get("task_key") and "env_" + task["task_key"]
+            spec = {"client": "2", "dependencies": packages_of(task)}
+            environment = {"environment_key": task["environment_key"], "spec": spec}
+            settings.setdefault("environments", []).append(environment)
+        for key in CLUSTER_ONLY_KEYS if compute == "serverless" else ():
+            task.pop(key, None)
+    return {k: v for k, v in settings.items() if k != "job_clusters" or compute == "job_cluster"}
+
+
+def install_job_definitions(t):
+    picks = run_sql(statement("warehouse_pick"), t.folder).to_pylist()
+    warehouses = {p["install_id"]: p["warehouse_id"] and str(p["warehouse_id"]) for p in picks}
+    for i in t.known_installs():
+        base = merged(defaults(t, "job_config"), defaults(t, f"config-{clouds(i)[1]}"))
+        values = template_values(i) | dataflow_keys(i)
+        values["SHARED_WAREHOUSE_ID"] = warehouses[i["install_id"]]
+        for n, workflow in enumerate(present(i["workflows"])):
+            settings = dig(load_json(workflow["definition"]), "settings", kind=dict)
+            if settings is not None:
+                job = tailored_job(settings, runs_on(i), base)
+                yield i["install_id"], n, runs_on(i), filled_json(job, values, sort_in_lists=True)
