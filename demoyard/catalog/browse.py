@@ -27,7 +27,11 @@ def list_demos(catalog: DataFrame, category: str | None = None) -> DataFrame:
         .select(F.posexplode(F.lit(list(LEADING_CATEGORIES))).alias("place", "category"))
         .selectExpr("category", "bigint(place + 1) AS category_rank")
     )
-    others = listed.where(~F.col("category").isin(*LEADING_CATEGORIES)).select("category").distinct()
+    others = (
+        listed.where(~F.col("category").isin(*LEADING_CATEGORIES))
+        .select("category")
+        .distinct()
+    )
     following = number_rows(others, [], ["category"], "place").selectExpr(
         "category", f"place + {len(LEADING_CATEGORIES)}"
     )
@@ -65,7 +69,9 @@ def find_demos(terms: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(F.expr("min((tier, matches, path)) AS exact"))
     )
     settled = materialize(terms.select("term").distinct().join(best_exact, "term", "left"))
-    texts = catalog.selectExpr("demo_name", "demo_path", "explode(array(demo_name, demo_path)) AS text")
+    texts = catalog.selectExpr(
+        "demo_name", "demo_path", "explode(array(demo_name, demo_path)) AS text"
+    )
     # A name that is part of its own path can add no match.
     texts = texts.where("text = demo_path OR NOT contains(demo_path, demo_name)")
     partial = (

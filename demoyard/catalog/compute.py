@@ -36,7 +36,7 @@ def _default_layer(path: str, layer: str) -> Column:
 
 
 def cloud_defaults(files: DataFrame, general_file: str) -> Column:
-    """A map from each cloud to the settings of a default file with that cloud's merged over them."""
+    """A map from each cloud to its own defaults, merged over those of a general file."""
     texts = F.col("texts")
     paths = F.create_map(*[F.lit(part) for pair in CLOUD_DEFAULTS.items() for part in pair])
     layers = compute_once(
@@ -55,7 +55,10 @@ def _without_workers_if_single_node(settings: Column) -> Column:
 
     others = F.filter(settings, lambda one: ~one["path"][0].isin("autoscale", "num_workers"))
     no_workers = F.array(leaf(F.lit(["num_workers"]), F.lit("0"), "other", "demo"))
-    return F.when(F.exists(settings, is_single_node), F.concat(others, no_workers)).otherwise(settings)
+    return (
+        F.when(F.exists(settings, is_single_node), F.concat(others, no_workers))
+        .otherwise(settings)
+    )
 
 
 def cluster_settings(catalog: DataFrame, files: DataFrame) -> DataFrame:

@@ -86,7 +86,9 @@ def read_configs(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_bundle_configs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scan_bundle_configs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find all bundle configs in the repositories, read them and say which can be used.
 
     Writes `accepted_configs`, and `rejected_configs` with the path and the reason of each config
@@ -128,7 +130,9 @@ def merge_configs(stored: StoredTable, configs: DataFrame) -> DataFrame:
     new = incoming.select("demo_name", F.struct(*DESCRIBING_COLUMNS).alias("new"))
     return old.join(new, "demo_name", "full").selectExpr(
         "demo_name",
-        "CASE WHEN old IS NULL THEN 'create' WHEN new IS NULL THEN 'keep' ELSE 'update' END AS action",
+        """CASE WHEN old IS NULL THEN 'create'
+                WHEN new IS NULL THEN 'keep'
+                ELSE 'update' END AS action""",
         *[f"coalesce(new, old).{name} AS {name}" for name in DESCRIBING_COLUMNS],
     )
 

@@ -28,7 +28,7 @@ def bundled(catalog: DataFrame) -> DataFrame:
 
 
 def workflows(catalog: DataFrame) -> DataFrame:
-    """One row per `workflow` entry with the JSON `settings` of its definition, null if unreadable."""
+    """One row per `workflow` entry with its definition's JSON `settings`, null if unreadable."""
     listed = catalog.select(
         "demo_name", F.posexplode(entries("workflows")).alias("workflow_index", "workflow")
     )

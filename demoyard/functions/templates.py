@@ -35,7 +35,9 @@ def fill_keys(text: ColumnOrName, values: ColumnOrName) -> Column:
 
 def fill_json_keys(text: ColumnOrName, values: ColumnOrName) -> Column:
     """`fill_keys` for JSON text, in whose strings the values must be escaped."""
-    escaped = F.transform_values(values, lambda _, v: F.regexp_extract(json_string(v), '(?s)"(.*)"', 1))
+    escaped = F.transform_values(
+        values, lambda _, v: F.regexp_extract(json_string(v), '(?s)"(.*)"', 1)
+    )
     return let(escaped, lambda safe: fill_keys(text, safe))
 
 

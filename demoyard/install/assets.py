@@ -28,7 +28,9 @@ def upsert_assets(stored: StoredTable, wanted: DataFrame, keys: Sequence[str]) -
     what was created, so nothing is ever doubled.
     """
     existing = stored.read()
-    first = existing.groupBy(*keys).agg(F.min_by(F.struct("*"), F.struct("asset_id")).alias("found"))
+    first = existing.groupBy(*keys).agg(
+        F.min_by(F.struct("*"), F.struct("asset_id")).alias("found")
+    )
     matched = materialize(wanted.join(first, list(keys), "left"))
     columns = [name if name in wanted.columns else f"found.{name}" for name in existing.columns]
     stored.upsert(matched.select(*columns), ASSET_IDENTITY)

@@ -69,7 +69,9 @@ def resolve_installs(installs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def delivered_entries(accepted: DataFrame, catalog: DataFrame) -> DataFrame:
     """The path in the workspace of every entry of every accepted install."""
-    entries = catalog.select("demo_name", F.posexplode(notebook_entries()).alias("entry_index", "entry"))
+    entries = catalog.select(
+        "demo_name", F.posexplode(notebook_entries()).alias("entry_index", "entry")
+    )
     return for_each_install(
         accepted.selectExpr("install_id", "resolved_name AS demo_name", "demo_folder"),
         entries.select("demo_name", "entry_index", clean_path("entry.path").alias("path")),
@@ -99,12 +101,16 @@ def install_demos(
         installs = installs.where(F.col("install_id") == install_id)
     calls = materialize(resolve_installs(installs, catalog))
     accepted = calls.where("status = 'ok'").drop("status")
-    refused = calls.where("status <> 'ok'").selectExpr("install_id", "resolved_name", "status AS reason")
+    refused = calls.where("status <> 'ok'").selectExpr(
+        "install_id", "resolved_name", "status AS reason"
+    )
     tables = {
         "accepted_installs": accepted,
         "refused_installs": refused,
         "installed_entries": delivered_entries(accepted, catalog),
     }
     output = Output(spark, output_dir)
-    run_together(spark, [partial(_record, output.table(n), rows, install_id) for n, rows in tables.items()])
+    run_together(
+        spark, [partial(_record, output.table(n), rows, install_id) for n, rows in tables.items()]
+    )
     return calls

@@ -15,7 +15,9 @@ from demoyard.sources.output import Output
 from demoyard.sources.tables import read_table, read_tables
 
 # Parts of a workspace's address with the cloud that they stand for; the first match counts.
-CLOUD_HOSTS = (("azurehosted.example", "AZURE"), ("gcp.hosted.example", "GCP"), ("hosted.example", "AWS"))
+CLOUD_HOSTS = (
+    ("azurehosted.example", "AZURE"), ("gcp.hosted.example", "GCP"), ("hosted.example", "AWS")
+)
 DEFAULT_CLOUD = "AWS"
 
 LIVE_STATES = ("RUNNING", "PENDING", "RESIZING", "RESTARTING")
@@ -47,7 +49,7 @@ def has_tags(tags: ColumnOrName, wanted: ColumnOrName) -> Column:
 
 
 def with_cloud(installs: DataFrame) -> DataFrame:
-    """Add `url_cloud`, as told by the workspace's address, and fill `cloud` where it isn't given."""
+    """Add `url_cloud`, as told by the workspace's address, and fill `cloud` if it isn't given."""
     address = F.lower("workspace_url")
     url_cloud = F.coalesce(*[F.when(address.contains(host), cloud) for host, cloud in CLOUD_HOSTS])
     cloud = F.coalesce(non_empty("cloud"), "url_cloud", F.lit(DEFAULT_CLOUD))
@@ -89,18 +91,25 @@ def install_cloud_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def install_cluster_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def install_cluster_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Create or update each user's demo cluster by name in their workspace.
 
     When several installs want one cluster, the settings of the last win. The stored table `assets`
     starts as a copy of the workspaces' assets, and all its other rows stay as they are.
     """
-    installs, catalog, assets = read_tables(spark, data_dir, "installs", "demo_catalog", "workspace_assets")
+    installs, catalog, assets = read_tables(
+        spark, data_dir, "installs", "demo_catalog", "workspace_assets"
+    )
     demos = catalog.where("create_cluster IS NOT FALSE").select("demo_name", "cluster_conf")
     wanted = (
         for_each_install(installs.where(f"NOT {ON_CURRENT_CLUSTER}"), demos)
         .groupBy("org_id", cluster_name().alias("asset_name"))
-        .agg(F.expr("count(*) AS install_count"), F.expr("max((install_id, demo_name, cluster_conf)) AS last"))
+        .agg(
+            F.expr("count(*) AS install_count"),
+            F.expr("max((install_id, demo_name, cluster_conf)) AS last"),
+        )
         .select(
             "org_id",
             F.lit("cluster").alias("kind"),
@@ -133,14 +142,17 @@ def cluster_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*named, "demo_name")
         .agg(F.expr("min(asset_id) AS cluster_id"))
     )
-    calls = installs.select("install_id", "org_id", "demo_name", cluster_name().alias("cluster_name"))
-    return lookup_join(lookup_join(calls, same_name, named), tagged, [*named, "demo_name"]).selectExpr(
+    calls = installs.select(
+        "install_id", "org_id", "demo_name", cluster_name().alias("cluster_name")
+    )
+    counted = lookup_join(calls, same_name, named)
+    return lookup_join(counted, tagged, [*named, "demo_name"]).selectExpr(
         "install_id", "cluster_name", "zeroifnull(matches) AS name_matches", "cluster_id"
     )
 
 
 def cluster_listing(spark: SparkSession, data_dir: str, pattern: str = "retail") -> DataFrame:
-    """List each workspace's user clusters, live ones first, and pick one whose name holds `pattern`.
+    """List each workspace's user clusters, live ones first, and pick one by a part of its name.
 
     The pick is the first running match, or else the first match; case is ignored.
     """
@@ -161,8 +173,12 @@ def cluster_listing(spark: SparkSession, data_dir: str, pattern: str = "retail")
         .groupBy("org_id")
         .agg(F.expr("min((is_idle, state_group, asset_id)).asset_id AS pick"))
     )
-    listing = number_rows(clusters.drop("is_idle"), ["org_id"], ["state_group", "asset_id"], "list_rank")
-    return lookup_join(listing, picks, ["org_id"]).selectExpr(*listing.columns, "asset_id <=> pick AS is_pick")
+    listing = number_rows(
+        clusters.drop("is_idle"), ["org_id"], ["state_group", "asset_id"], "list_rank"
+    )
+    return lookup_join(listing, picks, ["org_id"]).selectExpr(
+        *listing.columns, "asset_id <=> pick AS is_pick"
+    )
 
 
 def pick_warehouses(installs: DataFrame, assets: DataFrame) -> DataFrame:
@@ -190,5 +206,5 @@ def pick_warehouses(installs: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def warehouse_pick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick for each install the SQL warehouse to use, by the name given or by order of preference."""
+    """Pick each install's SQL warehouse, by the name given or by order of preference."""
     return pick_warehouses(*read_tables(spark, data_dir, "installs", "workspace_assets"))

@@ -24,12 +24,16 @@ DASHBOARD_ENDING = ".lvdash.json"
 ROOM_SLOT = r'"overrideId"\s*:\s*""'
 
 
-def install_code_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def install_code_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite each demo's Python and SQL files for the catalog and schema of every install.
 
     Writes `installed_code_files`, one row per install and file.
     """
-    installs, catalog, files = read_tables(spark, data_dir, "installs", "demo_catalog", "stored_files")
+    installs, catalog, files = read_tables(
+        spark, data_dir, "installs", "demo_catalog", "stored_files"
+    )
     in_folders = code_files(files).select(
         "file_path", "content", F.explode(lineage(parent_of("file_path"))).alias("demo_path")
     )
@@ -41,26 +45,37 @@ def install_code_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Output(spark, output_dir).publish("installed_code_files", tailored)
 
 
-def install_dashboards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def install_dashboards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tailor each dashboard to every install: its catalog and schema, its room and a legal name.
 
-    Writes `installed_dashboards`, and `missing_dashboards` for definitions that the repository lacks.
+    Writes `installed_dashboards`, and `missing_dashboards` for definitions that the repository
+    lacks.
     """
-    installs, catalog, files = read_tables(spark, data_dir, "installs", "demo_catalog", "stored_files")
+    installs, catalog, files = read_tables(
+        spark, data_dir, "installs", "demo_catalog", "stored_files"
+    )
+    path = joined(F.col("demo_path"), DASHBOARD_FOLDER, F.col("board.id"), DASHBOARD_ENDING)
     listed = catalog.select(
         "demo_name",
         "demo_path",
         *NAMESPACE_COLUMNS,
         F.posexplode(entries("dashboards")).alias("dashboard_index", "board"),
-    ).selectExpr("*", f"demo_path || '{DASHBOARD_FOLDER}' || board.id || '{DASHBOARD_ENDING}' AS file_path")
+    ).withColumn("file_path", path)
     stored = store_objects(files, "repo").where(F.col("file_path").endswith(DASHBOARD_ENDING))
     boards = lookup_join(listed, by_path(stored, "content"), ["file_path"])
     pairs = compute_once(
         for_each_install(installs, boards),
-        room_uid=F.expr("get(filter(created, c -> c.kind = 'room' AND c.id = board.room_id), 0).uid"),
+        room_uid=F.expr(
+            "get(filter(created, c -> c.kind = 'room' AND c.id = board.room_id), 0).uid"
+        ),
         retargeted=retarget_dashboard("content"),
     )
-    with_room = replace_first("retargeted", ROOM_SLOT, joined('"overrideId": "', F.col("room_uid"), '"'))
+    with_room = replace_first(
+        "retargeted", ROOM_SLOT, joined('"overrideId": "', F.col("room_uid"), '"')
+    )
+    definition = F.when(F.expr("room_uid <> ''"), with_room).otherwise(F.col("retargeted"))
     output = Output(spark, output_dir)
     tailored = output.publish(
         "installed_dashboards",
@@ -69,11 +84,13 @@ def install_dashboards(spark: SparkSession, data_dir: str, output_dir: str | Non
             "dashboard_index",
             F.expr("replace(board.name, '/', '') AS display_name"),
             "room_uid",
-            F.when(F.expr("room_uid <> ''"), with_room).otherwise(F.col("retargeted")).alias("definition"),
+            definition.alias("definition"),
             "file_path",
         ),
     )
-    missing = tailored.where("definition IS NULL").select("install_id", "dashboard_index", "file_path")
+    missing = tailored.where("definition IS NULL").select(
+        "install_id", "dashboard_index", "file_path"
+    )
     output.publish("missing_dashboards", missing)
     return tailored.drop("file_path")
 
@@ -85,7 +102,11 @@ def render_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     installs, catalog = read_tables(spark, data_dir, "installs", "demo_catalog")
     statements = (
-        catalog.select("demo_name", *NAMESPACE_COLUMNS, F.posexplode(entries("sql_queries")).alias("batch_index", "batch"))
+        catalog.select(
+            "demo_name",
+            *NAMESPACE_COLUMNS,
+            F.posexplode(entries("sql_queries")).alias("batch_index", "batch"),
+        )
         .select("*", F.posexplode(entries("batch")).alias("statement_index", "statement"))
         .drop("batch")
     )
@@ -107,4 +128,6 @@ def tracker_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     events = catalog.select("demo_name", "category", F.explode(notebooks).alias("notebook"))
     events = events.withColumn("event", F.expr("IF(notebook = '', 'INSTALL', 'VIEW')"))
     url = tracker_url(F.col("event"), F.col("notebook"))
-    return for_each_install(installs, events).select("install_id", "event", "notebook", url.alias("url"))
+    return for_each_install(installs, events).select(
+        "install_id", "event", "notebook", url.alias("url")
+    )

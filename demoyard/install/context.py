@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import first_where
 from demoyard.functions.text import replace_each, user_name
-from demoyard.operators.lookup import lookup_join
+from demoyard.operators.lookup import fan_out_join
 from demoyard.operators.sizing import spread
 
 # The columns of a demo that decide where its data lives.
@@ -19,17 +19,13 @@ DEMO_FOLDER = "current_folder || '/' || demo_name"
 # Demos whose name starts with 'aibi' consist of dashboards and never get a cluster of their own.
 ON_CURRENT_CLUSTER = "(use_current_cluster OR serverless OR startswith(demo_name, 'aibi')) IS TRUE"
 
-# Each install of a demo yields many rows, so a popular demo's installs are split finely.
-INSTALLS_PER_SLICE = 250
-
 
 def for_each_install(installs: DataFrame, per_demo: DataFrame) -> DataFrame:
     """Pair every install with the rows of the demo that it names exactly.
 
     Whatever depends on the demo alone should be worked out in `per_demo`, before it is multiplied.
     """
-    shared_out = spread(installs, "install_id")
-    return lookup_join(shared_out, per_demo, ["demo_name"], "inner", INSTALLS_PER_SLICE)
+    return fan_out_join(spread(installs, "install_id"), per_demo, ["demo_name"])
 
 
 def template_values() -> Column:
@@ -47,8 +43,10 @@ def template_values() -> Column:
 
 
 def asset_name(template: ColumnOrName) -> Column:
-    """The name of a job or dataflow of an install, with the user's and the demo's name filled in."""
-    names = [("{{CURRENT_USER_NAME}}", user_name("user_email")), ("{{DEMO_NAME}}", F.col("demo_name"))]
+    """A job's or dataflow's name with the install's user and demo filled in."""
+    names = [
+        ("{{CURRENT_USER_NAME}}", user_name("user_email")), ("{{DEMO_NAME}}", F.col("demo_name"))
+    ]
     return replace_each(template, names)
 
 

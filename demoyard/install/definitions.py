@@ -91,14 +91,19 @@ def _with_cluster_defaults(fields: Column) -> Column:
     def filled(name: Column, value: Column) -> Column:
         own = leaves_of(F.to_json(value), "workflow")
         merged = F.parse_json(settings_json(let(own, lambda top: overlay("defaults", top))))
-        return F.when((name == "new_cluster") & F.isnotnull(members(value)), merged).otherwise(value)
+        return (
+            F.when((name == "new_cluster") & F.isnotnull(members(value)), merged)
+            .otherwise(value)
+        )
 
     return F.transform_values(fields, filled)
 
 
 def _on_serverless(task: Column) -> Column:
     whole = F.to_variant_object(task)
-    bare = without_members(task, "new_cluster", "job_cluster_key", "existing_cluster_id", "libraries")
+    bare = without_members(
+        task, "new_cluster", "job_cluster_key", "existing_cluster_id", "libraries"
+    )
     with_environment = with_members(bare, environment_key=environment_key(whole))
     return F.when(F.size(task_packages(whole)) > 0, with_environment).otherwise(bare)
 
@@ -121,7 +126,7 @@ def _environments(settings: Column) -> Column:
 
 
 def job_templates(jobs: DataFrame) -> DataFrame:
-    """Add `template` to rows of JSON `settings`, cluster `defaults` and the compute it `runs_on`."""
+    """Add `template`: the JSON `settings` fitted to cluster `defaults` and to `runs_on`."""
     runs_on = F.col("runs_on")
 
     def placed(task: Column) -> Column:
@@ -167,7 +172,9 @@ def install_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
         workflows(catalog)
         .where(F.isnotnull(members("settings")))
         .join(calls.select(*variant).distinct(), "demo_name")
-        .withColumn("defaults", entries(cloud_defaults(files, JOB_CLUSTER_DEFAULTS)[F.col("cloud")]))
+        .withColumn(
+            "defaults", entries(cloud_defaults(files, JOB_CLUSTER_DEFAULTS)[F.col("cloud")])
+        )
     )
     templates = job_templates(jobs).select(*variant, "workflow_index", "template")
     calls = for_each_install(calls, catalog.select("demo_name", *NAMESPACE_COLUMNS)).join(

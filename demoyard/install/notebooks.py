@@ -50,9 +50,13 @@ CLUSTER_CELL = "%md\n### A cluster has been created for this demo"
 
 
 def tagged_links(model: ColumnOrName) -> Column:
-    """The links of a page to resources, in order, as `kind`, `link_id` and the build's `old_uid`."""
+    """A page's links to resources, in order, as `kind`, `link_id` and the build's `old_uid`."""
     uid_patterns = F.create_map(
-        *[F.lit(part) for kind, marker in UID_MARKERS.items() for part in (kind, rf"\Q{marker}\E([\w-]*)")]
+        *[
+            F.lit(part)
+            for kind, marker in UID_MARKERS.items()
+            for part in (kind, rf"\Q{marker}\E([\w-]*)")
+        ]
     )
 
     def parts(tag: Column) -> Column:
@@ -60,7 +64,9 @@ def tagged_links(model: ColumnOrName) -> Column:
         old_uid = F.call_function("regexp_extract", href, uid_patterns[kind])
         return F.struct(kind.alias("kind"), link_id.alias("link_id"), old_uid.alias("old_uid"))
 
-    tags = F.transform(commands(model), lambda text: F.regexp_extract_all(text, F.lit(TAGGED_LINK), 0))
+    tags = F.transform(
+        commands(model), lambda text: F.regexp_extract_all(text, F.lit(TAGGED_LINK), 0)
+    )
     return F.filter(F.transform(F.flatten(tags), parts), lambda link: link["old_uid"] != "")
 
 
@@ -119,7 +125,10 @@ def _prepared_pages(exports: DataFrame, catalog: DataFrame) -> DataFrame:
 def _with_cluster_cell(cells: Column) -> Column:
     cell = F.create_map(F.lit("command"), F.lit(CLUSTER_CELL).cast("variant"))
     after_first = F.array_insert(cells, F.least(F.array_size(cells) + 1, F.lit(2)), cell)
-    return F.when(F.expr(f"wants_cluster_cell AND NOT {ON_CURRENT_CLUSTER}"), after_first).otherwise(cells)
+    return (
+        F.when(F.expr(f"wants_cluster_cell AND NOT {ON_CURRENT_CLUSTER}"), after_first)
+        .otherwise(cells)
+    )
 
 
 def _with_new_uids(text: Column) -> Column:
@@ -144,7 +153,9 @@ def tailor_pages(installs: DataFrame, catalog: DataFrame, exports: DataFrame) ->
     cells = _with_cluster_cell(F.col("shipped"))
     cells = rewrite_commands(cells, lambda text: retarget_code(_with_new_uids(text)))
     cells = without_marked_cells(cells)
-    cells = rewrite_commands(cells, lambda text: F.regexp_replace(text, PIXEL_ADDRESS, F.col("view_url")))
+    cells = rewrite_commands(
+        cells, lambda text: F.regexp_replace(text, PIXEL_ADDRESS, F.col("view_url"))
+    )
     return compute_once(pairs, cells=cells).select(
         "install_id",
         "export_id",
@@ -155,7 +166,9 @@ def tailor_pages(installs: DataFrame, catalog: DataFrame, exports: DataFrame) ->
     )
 
 
-def install_notebooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def install_notebooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tailor a demo's notebooks to each install, and list their cells.
 
     A page gets the note about its cluster, links to the install's own resources, its catalog and
@@ -165,7 +178,9 @@ def install_notebooks(spark: SparkSession, data_dir: str, output_dir: str | None
     installs, catalog = read_tables(spark, data_dir, "installs", "demo_catalog")
     installs = spread(installs, "install_id", bytes_per_task=8 << 10)
     output = Output(spark, output_dir)
-    pages = output.publish("installed_pages", tailor_pages(installs, catalog, read_exports(spark, data_dir)))
+    pages = output.publish(
+        "installed_pages", tailor_pages(installs, catalog, read_exports(spark, data_dir))
+    )
     page = ("install_id", "export_id")
     output.publish_all(
         unreadable_pages=pages.where("unmatched_links IS NULL").select(*page, "notebook_path"),

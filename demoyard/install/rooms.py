@@ -13,17 +13,23 @@ from demoyard.sources.schemas import quote_name
 from demoyard.sources.tables import read_table, read_tables
 
 # The first digit of the ids in each section of a room's definition.
-SECTION_DIGITS = {"questions": "1", "examples": "2", "texts": "3", "functions": "4", "benchmarks": "5"}
+SECTION_DIGITS = {
+    "questions": "1", "examples": "2", "texts": "3", "functions": "4", "benchmarks": "5"
+}
 ID_LENGTH = 32
 
 PLACEHOLDER_MARK = "mock_table"
 
 
-def _section(name: str, items: Column | str, fields: Callable[[Column], dict[str, Column]]) -> Column:
+def _section(
+    name: str, items: Column | str, fields: Callable[[Column], dict[str, Column]]
+) -> Column:
     """A JSON list of one object per item, whose id depends only on its section and its place."""
 
     def entry(item: Column, index: Column) -> Column:
-        entry_id = joined(SECTION_DIGITS[name], F.lpad((index + 1).cast("string"), ID_LENGTH - 1, "0"))
+        entry_id = joined(
+            SECTION_DIGITS[name], F.lpad((index + 1).cast("string"), ID_LENGTH - 1, "0")
+        )
         return F.struct(entry_id.alias("id"), *[v.alias(key) for key, v in fields(item).items()])
 
     return json_text(F.transform(entries(items), entry))
@@ -39,14 +45,19 @@ def room_payload(room: Column) -> Column:
         return {"question": F.array(item["title"]), "sql": F.array(item["content"])}
 
     def benchmark(item: Column) -> dict[str, Column]:
-        answer = F.struct(F.lit("SQL").alias("format"), F.array(item["answer_text"]).alias("content"))
+        answer = F.struct(
+            F.lit("SQL").alias("format"), F.array(item["answer_text"]).alias("content")
+        )
         return {"question": F.array(item["question_text"]), "answer": F.array(answer)}
 
     tables = F.transform(
-        F.sort_array(entries(room["table_identifiers"])), lambda name: F.struct(name.alias("identifier"))
+        F.sort_array(entries(room["table_identifiers"])),
+        lambda name: F.struct(name.alias("identifier")),
     )
     questions = _section("questions", room["curated_questions"], lambda q: {"question": F.array(q)})
-    texts = _section("texts", F.array(non_empty(room["instructions"])), lambda t: {"content": F.array(t)})
+    texts = _section(
+        "texts", F.array(non_empty(room["instructions"])), lambda t: {"content": F.array(t)}
+    )
     examples = _section("examples", room["sql_instructions"], example)
     functions = _section("functions", room["function_names"], lambda name: {"identifier": name})
     benchmarks = _section("benchmarks", room["benchmarks"], benchmark)
@@ -82,9 +93,13 @@ def placeholder_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     A room can name only tables that exist, but is created before the demo's jobs have filled them.
     Placeholders are dropped afterwards, also those left by an earlier install; real tables never.
     """
-    installs, catalog, assets = read_tables(spark, data_dir, "installs", "demo_catalog", "workspace_assets")
+    installs, catalog, assets = read_tables(
+        spark, data_dir, "installs", "demo_catalog", "workspace_assets"
+    )
     identifiers = F.array_distinct(entries(F.flatten(entries("rooms.table_identifiers"))))
-    listed = catalog.select("demo_name", *NAMESPACE_COLUMNS, F.explode(identifiers).alias("identifier"))
+    listed = catalog.select(
+        "demo_name", *NAMESPACE_COLUMNS, F.explode(identifiers).alias("identifier")
+    )
     # A key without a value makes the name null, but only if the identifier holds that key.
     values = [
         (key, F.expr(f"IF(contains(identifier, '{key}'), {value}, '{key}')"))

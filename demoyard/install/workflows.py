@@ -71,19 +71,30 @@ def declared_assets(catalog: DataFrame) -> DataFrame:
     )
     flows = catalog.select("demo_name", F.posexplode(entries("dataflows")).alias("place", "flow"))
     flows = flows.selectExpr(
-        "demo_name", "'dataflow'", "place", "flow.id", "flow.name", "flow.run_after_creation", "to_json(flow)"
+        "demo_name",
+        "'dataflow'",
+        "place",
+        "flow.id",
+        "flow.name",
+        "flow.run_after_creation",
+        "to_json(flow)",
     )
     start_now = F.expr(f"(start_now OR entry_id = '{INIT_JOB}') IS TRUE")
     return jobs.union(flows).withColumn("start_now", start_now)
 
 
-def install_workflow_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def install_workflow_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Create or update the jobs and dataflows of every install by name, and mark those to start.
 
     When several installs want one asset, the last wins. Upserts into `assets`, which starts as a
-    copy of the workspaces' assets, and lists entries without a readable name in `unreadable_entries`.
+    copy of the workspaces' assets, and lists entries without a readable name in
+    `unreadable_entries`.
     """
-    installs, catalog, assets = read_tables(spark, data_dir, "installs", "demo_catalog", "workspace_assets")
+    installs, catalog, assets = read_tables(
+        spark, data_dir, "installs", "demo_catalog", "workspace_assets"
+    )
     declared, keys = declared_assets(catalog), ["org_id", "kind", "asset_name"]
     wishes = for_each_install(installs, declared.where("name IS NOT NULL")).select(
         "org_id",
@@ -114,8 +125,12 @@ def install_status_check(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "installs", "demo_catalog", "workspace_assets", "job_runs"
     )
     definition = F.expr(f"get(filter(workflows, entry -> entry.id = '{INIT_JOB}'), 0).definition")
-    names = catalog.select("demo_name", value_at(parse_strict(definition), "$.settings.name").alias("name"))
-    calls = for_each_install(installs, names).select("install_id", "org_id", asset_name("name").alias("job_name"))
+    names = catalog.select(
+        "demo_name", value_at(parse_strict(definition), "$.settings.name").alias("name")
+    )
+    calls = for_each_install(installs, names).select(
+        "install_id", "org_id", asset_name("name").alias("job_name")
+    )
     jobs = (
         assets.where("kind = 'job'")
         .groupBy("org_id", F.col("asset_name").alias("job_name"))
@@ -140,7 +155,8 @@ def require_successful_setup(statuses: DataFrame) -> None:
     """Raise `GateFailed` unless every given install that has a set-up job ran it successfully."""
     problems = statuses.where("status NOT IN ('ok', 'no_init_job')").orderBy("install_id")
     lines = [
-        f"install {row.install_id}: {row.status}, job {row.job_name!r} ({row.job_id}), run {row.run_id}"
+        f"install {row.install_id}: {row.status}, "
+        f"job {row.job_name!r} ({row.job_id}), run {row.run_id}"
         for row in problems.take(PROBLEMS_SHOWN)
     ]
     if lines:

@@ -10,7 +10,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("catalog", "install", "loading", "marketing", "notebooks", "release", "runs", "streaming", "usage")
+PACKAGES = (
+    "catalog",
+    "install",
+    "loading",
+    "marketing",
+    "notebooks",
+    "release",
+    "runs",
+    "streaming",
+    "usage",
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

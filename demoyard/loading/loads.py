@@ -98,7 +98,10 @@ def load_summary(target: Schema, files: DataFrame, specs: Sequence[FolderSpec])
     tallies = []
     for spec in specs:
         if name := spec.table_name:
-            tallies += [tally(source_files(files, spec), name, "file"), tally(target.table(name), name, "row")]
+            tallies += [
+                tally(source_files(files, spec), name, "file"),
+                tally(target.table(name), name, "row"),
+            ]
             if target.has_table(bad_records_table(name)):
                 tallies.append(tally(target.table(bad_records_table(name)), name, "bad"))
     totals = [f"sum(IF(measure = '{m}', amount, 0)) AS {m}_count" for m in ("file", "row", "bad")]

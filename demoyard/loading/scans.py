@@ -15,7 +15,8 @@ from demoyard.sources.tables import read_table
 
 def available_files(files: DataFrame, folder: str) -> DataFrame:
     """The files directly in a folder of the origin that could be fetched, whatever their ending."""
-    return origin_files(files).where("http_status = 200").where(lies_directly_in("file_path", folder))
+    fetched = origin_files(files).where("http_status = 200")
+    return fetched.where(lies_directly_in("file_path", folder))
 
 
 def source_files(files: DataFrame, spec: FolderSpec) -> DataFrame:

@@ -71,7 +71,11 @@ def clean_campaigns(campaigns: DataFrame) -> DataFrame:
 def usable_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each event that has a time and a known campaign, once."""
     timed = with_clean_type(events.where("event_ts IS NOT NULL"))
-    return lookup_join(timed, campaigns, ["campaign_id"], "left_semi").select(events.columns).distinct()
+    return (
+        lookup_join(timed, campaigns, ["campaign_id"], "left_semi")
+        .select(events.columns)
+        .distinct()
+    )
 
 
 def set_aside_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -152,7 +156,9 @@ def gold_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         primary_key_violations("pk_campaigns", campaigns, "campaign_id"),
         primary_key_violations("pk_customers", customers, "id"),
         primary_key_violations("pk_events", events, "event_id"),
-        foreign_key_violations("fk_events_campaign", events, "campaign_id", campaigns, "campaign_id"),
+        foreign_key_violations(
+            "fk_events_campaign", events, "campaign_id", campaigns, "campaign_id"
+        ),
         foreign_key_violations("fk_events_customer", events, "customer_id", customers, "id"),
     ]
     return reduce(DataFrame.union, checks)

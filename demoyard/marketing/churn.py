@@ -114,7 +114,9 @@ def churn_scores(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     output = Output(spark, output_dir)
     model_path = output.path(f"churn_models/{uuid.uuid4().hex}")
-    features = materialize(churn_features(*read_tables(spark, data_dir, "raw_customers", "mail_events")))
+    features = materialize(
+        churn_features(*read_tables(spark, data_dir, "raw_customers", "mail_events"))
+    )
     train_model(features, model_path)
     scores = output.publish("churn_scores", score_customers(features, model_path))
     output.publish("churn_quality", score_quality(scores).withColumn("model", F.lit(model_path)))

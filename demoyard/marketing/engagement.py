@@ -92,7 +92,7 @@ ENGAGEMENT_CHAIN = Chain(
 
 
 def rebuild_engagement(target: Schema, events: DataFrame) -> DataFrame:
-    """Drop the schema, rebuild the engagement chain in it from `events` and return its gold table."""
+    """Drop the schema, rebuild the engagement chain from `events` and return its gold table."""
     refresh_fully(target, [ENGAGEMENT_CHAIN], {"mail_events": events})
     return target.table(GOLD_ENGAGEMENT.name)
 

@@ -55,9 +55,13 @@ def backtest(volume: DataFrame) -> DataFrame:
     per_metric = Window.partitionBy("metric")
     per_weekday = Window.partitionBy("metric", F.dayofweek("date"))
     series = (
-        volume.withColumn("baseline", F.expr(f"avg(IF({just_before}, actual, NULL))").over(per_metric))
+        volume.withColumn(
+            "baseline", F.expr(f"avg(IF({just_before}, actual, NULL))").over(per_metric)
+        )
         .withColumn("active", F.expr(f"avg(IF({before}, int(actual > 0), NULL))").over(per_weekday))
-        .withColumn("known", F.expr(f"IF({before} AND (actual > 0 OR active < 0.75), actual, NULL)"))
+        .withColumn(
+            "known", F.expr(f"IF({before} AND (actual > 0 OR active < 0.75), actual, NULL)")
+        )
     )
     return (
         seasonal_forecast(series, "known", "date", ["metric"])
@@ -66,7 +70,9 @@ def backtest(volume: DataFrame) -> DataFrame:
     )
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn trend and weekly rhythm of mail volume, and test the forecast on the last four weeks.
 
     Writes `volume_backtest`, and `volume_backtest_errors` with the mean absolute error of the

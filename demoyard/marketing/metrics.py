@@ -60,7 +60,8 @@ def rolling_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different customers got mail in the last 7, 28 and 91 days.
 
     Daily counts can't be summed for this, since one customer gets mail on many days. Each day is
-    sketched instead, so that only sketches are shuffled, and the windows merge them.
+    sketched instead, so that only sketches are shuffled. Days merge into the week that ends on
+    each date, and a window merges the whole weeks that end on its own weekday.
     """
     delivered = dated_events(read_table(spark, data_dir, "mail_events"), "delivered")
     daily = (
@@ -68,9 +69,15 @@ def rolling_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("date")
         .agg(distinct_sketch("customer_id").alias("customers"))
     )
-    merged = {f"reach_t{days}d": (F.hll_union_agg("customers"), days) for days in WINDOW_DAYS}
+    weeks = (
+        daily.withColumn("later", F.expr("explode(sequence(0, 6))"))
+        .groupBy(F.expr("date + later AS date"))
+        .agg(F.hll_union_agg("customers").alias("week"), F.expr("min(later) = 0 AS has_mail"))
+        .withColumn("weekday", F.dayofweek("date"))
+    )
+    merged = {f"reach_t{days}d": (F.hll_union_agg("week"), days) for days in WINDOW_DAYS}
     estimates = [distinct_estimate(name).alias(name) for name in merged]
-    return rolling(daily, merged).select("date", *estimates)
+    return rolling(weeks, merged, ["weekday"]).where("has_mail").select("date", *estimates)
 
 
 def monthly_mail_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,21 +97,21 @@ def monthly_mail_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         daily_counters(events.where(F.to_date("event_ts") >= cutoff.scalar()))
         .groupBy(F.trunc("date", "MM").alias("month"))
         .agg(F.struct(*[F.sum(name).alias(name) for name in changes]).alias("totals"))
-        .selectExpr("max(month) AS last", "map_from_entries(collect_list((month, totals))) AS totals")
-    )
-    months = seven_months.where("last IS NOT NULL").selectExpr(
-        "totals",
-        f"explode(transform(sequence({1 - TREND_MONTHS}, 0), n -> add_months(last, n))) AS month_start",
+        .selectExpr(
+            "max(month) AS last", "map_from_entries(collect_list((month, totals))) AS totals"
+        )
     )
-
-    def total(name: str, month: str) -> str:
-        return f"zeroifnull(totals[{month}].{name})"
-
-    return months.selectExpr(
-        "month_start",
-        *[f"{total(name, 'month_start')} AS {name}" for name in changes],
-        *[
-            f"{total(name, 'month_start')} - {total(name, 'add_months(month_start, -1)')} AS {change}"
-            for name, change in changes.items()
-        ],
+    return (
+        seven_months.where("last IS NOT NULL")
+        .withColumn("back", F.expr(f"explode(sequence({TREND_MONTHS - 1}, 0))"))
+        .selectExpr(
+            "add_months(last, -back) AS month_start",
+            "totals[add_months(last, -back)] AS now",
+            "totals[add_months(last, -back - 1)] AS before",
+        )
+        .selectExpr(
+            "month_start",
+            *[f"zeroifnull(now.{name}) AS {name}" for name in changes],
+            *[f"{name} - zeroifnull(before.{name}) AS {alias}" for name, alias in changes.items()],
+        )
     )

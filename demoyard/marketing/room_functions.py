@@ -28,14 +28,11 @@ CREATE OR REPLACE FUNCTION `{{CATALOG}}`.`{{SCHEMA}}`.forecast_counter(
 RETURNS DOUBLE
 COMMENT 'The expected value of a daily mail counter on a given day, by its linear trend'
 RETURN
-    SELECT mean_amount + slope * (unix_date(on_date) - mean_day)
-    FROM (
-        SELECT regr_slope(amount, unix_date(date)) AS slope,
-               avg(amount) AS mean_amount,
-               avg(unix_date(date)) AS mean_day
-        FROM `{{CATALOG}}`.`{{SCHEMA}}`.gold_daily_counters
-        WHERE counter = counter_name
-    )
+    (SELECT regr_intercept(amount, unix_date(date))
+     FROM `{{CATALOG}}`.`{{SCHEMA}}`.gold_daily_counters WHERE counter = counter_name)
+    + unix_date(on_date) *
+    (SELECT regr_slope(amount, unix_date(date))
+     FROM `{{CATALOG}}`.`{{SCHEMA}}`.gold_daily_counters WHERE counter = counter_name)
 """
 
 
@@ -52,7 +49,9 @@ def forecast_function(
     """
     target = Output(spark, output_dir).schema(schema).ensure()
     daily = daily_counters(read_table(spark, data_dir, "mail_events"))
-    gold = target.replace_table(GOLD_DAILY_COUNTERS, daily.unpivot("date", None, "counter", "amount"))
+    gold = target.replace_table(
+        GOLD_DAILY_COUNTERS, daily.unpivot("date", None, "counter", "amount")
+    )
     run_batches(spark, [[CREATE_FORECAST_FUNCTION]], target.template_values())
     call = f"{target.sql_name('forecast_counter')}(counter, forecast_date)"
     return (

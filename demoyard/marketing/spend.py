@@ -33,7 +33,9 @@ def _distinct_records(files: DataFrame, spec: FolderSpec) -> DataFrame:
 
 def spend_and_feedback(campaigns: DataFrame, events: DataFrame, files: DataFrame) -> DataFrame:
     """One row per campaign. Each source is reduced to one row per campaign before the joins."""
-    spend = _distinct_records(files, SPEND).groupBy("campaign_code").agg(F.expr("sum(amount) AS spent"))
+    spend = _distinct_records(files, SPEND).groupBy("campaign_code").agg(
+        F.expr("sum(amount) AS spent")
+    )
     feedback = (
         _distinct_records(files, FEEDBACK)
         .groupBy("campaign_code")

@@ -21,7 +21,9 @@ from demoyard.notebooks.pages import (
 from demoyard.operators.projection import compute_once
 
 # Names that belong to the build or are out of date, and shouldn't reach users.
-BUILD_ONLY_TERMS = ("00-global-setup", "main__build", "main_build", "demos__build", "UNCOMMENT_FOR_DEMO")
+BUILD_ONLY_TERMS = (
+    "00-global-setup", "main__build", "main_build", "demos__build", "UNCOMMENT_FOR_DEMO"
+)
 
 DEEPEST_HEADING = 5
 

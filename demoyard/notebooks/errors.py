@@ -55,7 +55,9 @@ def error_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = readable_pages(read_exports(spark, data_dir).where("run_id IS NOT NULL"))
     faults = (
         pages.select("run_id", "demo_name", "exported_at", F.inline(page_errors("model")))
-        .groupBy("error_name", F.regexp_replace("error_message", "[0-9]+", "#").alias("message_pattern"))
+        .groupBy(
+            "error_name", F.regexp_replace("error_message", "[0-9]+", "#").alias("message_pattern")
+        )
         .agg(
             F.expr("count(*) AS error_count"),
             F.expr("count(DISTINCT run_id) AS run_count"),

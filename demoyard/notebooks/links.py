@@ -39,7 +39,9 @@ def with_site_links(command: ColumnOrName) -> Column:
 
 
 def _without_mark(href: Column) -> Column:
-    unmarked = [F.when(href.contains(m), replace_first(href, rf"\Q{m}\E", "")) for m in NOTEBOOK_MARKS]
+    unmarked = [
+        F.when(href.contains(m), replace_first(href, rf"\Q{m}\E", "")) for m in NOTEBOOK_MARKS
+    ]
     return F.regexp_replace(F.coalesce(*unmarked), r"\A\./", "")
 
 
@@ -50,7 +52,10 @@ def resolve_links(links: DataFrame, exports: DataFrame) -> DataFrame:
         resolve_beside("notebook_path", rest)
     )
     resolved = compute_once(links, rest=_without_mark(F.col("href"))).withColumn("target", target)
-    existing = exports.selectExpr("demo_name", "notebook_path AS target", "true AS found").distinct()
+    existing = (
+        exports.selectExpr("demo_name", "notebook_path AS target", "true AS found")
+        .distinct()
+    )
     return lookup_join(resolved, existing, ["demo_name", "target"]).selectExpr(
         *links.columns,
         """CASE WHEN contains(href, '$') THEN 'internal'
@@ -67,7 +72,9 @@ def relative_links(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `site_linked_pages`: the pages with their notebook links pointing at site pages.
     """
     markdown = markdown_commands(commands("model"))
-    hrefs = F.flatten(F.transform(markdown, lambda text: F.regexp_extract_all(text, F.lit(HREF), 0)))
+    hrefs = F.flatten(
+        F.transform(markdown, lambda text: F.regexp_extract_all(text, F.lit(HREF), 0))
+    )
     relinked = rewrite_commands(editable_cells("model"), with_site_links)
     page = ("export_id", "demo_name", "notebook_path")
     pages = readable_pages(read_exports(spark, data_dir)).select(
@@ -92,10 +99,15 @@ def notebook_include_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = readable_pages(read_exports(spark, data_dir).where("run_id IS NULL")).select(
         "demo_name", "notebook_path", "exported_at", "export_id", includes.alias("includes")
     )
-    notebooks = materialize(keep_greatest(pages, ["demo_name", "notebook_path"], ["exported_at", "export_id"]))
-    edges = notebooks.selectExpr("demo_name", "notebook_path AS source", "explode(includes) AS target")
+    notebooks = materialize(
+        keep_greatest(pages, ["demo_name", "notebook_path"], ["exported_at", "export_id"])
+    )
+    edges = notebooks.selectExpr(
+        "demo_name", "notebook_path AS source", "explode(includes) AS target"
+    )
     present = notebooks.selectExpr("demo_name", "notebook_path AS target", "true AS found")
-    return lookup_join(transitive_closure(edges, "demo_name"), present, ["demo_name", "target"]).selectExpr(
+    needed = transitive_closure(edges, "demo_name")
+    return lookup_join(needed, present, ["demo_name", "target"]).selectExpr(
         "demo_name",
         "source AS notebook_path",
         "target AS included_path",

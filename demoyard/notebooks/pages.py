@@ -16,8 +16,10 @@ from demoyard.functions.arrays import let
 from demoyard.functions.json_values import members, parse_strict, value_at, with_members
 from demoyard.functions.text import joined
 from demoyard.functions.urls import percent_decode, percent_encode
+from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
 from demoyard.operators.sizing import spread
+from demoyard.sources.scratch import materialize
 from demoyard.sources.tables import read_table
 
 MODEL_OPENING = "__NOTEBOOK_MODEL = '"
@@ -31,6 +33,17 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "notebook_exports"), "export_id")
 
 
+def with_page(rows: DataFrame, exports: DataFrame) -> DataFrame:
+    """Add the `html` of each row's `export_id`, which is null or an id that `exports` has.
+
+    As long as the chosen rows are few, they go to the pages and no html is shuffled.
+    """
+    chosen = materialize(rows)
+    pages = spread(exports.select("export_id", "html"), "export_id")
+    found = lookup_join(pages, chosen, ["export_id"], "inner")
+    return found.unionByName(chosen.where("export_id IS NULL"), allowMissingColumns=True)
+
+
 def _from_model_on(html: ColumnOrName) -> Column:
     """The model's text and, if its quote is ever closed, what follows; null without a model."""
     return F.split(F.get(F.split(html, MODEL_OPENING, 2), 1), "'", 2)
@@ -73,7 +86,9 @@ def cells(model: ColumnOrName, fields: str) -> Column:
 
 def commands(model: ColumnOrName) -> Column:
     """The text of every cell; a cell without one has the empty text."""
-    return F.transform(cells(model, "command string"), lambda c: F.coalesce(c["command"], F.lit("")))
+    return F.transform(
+        cells(model, "command string"), lambda c: F.coalesce(c["command"], F.lit(""))
+    )
 
 
 def markdown_commands(texts: ColumnOrName) -> Column:

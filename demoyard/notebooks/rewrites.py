@@ -36,7 +36,9 @@ LINK_OUTPUT = "Data exploration notebook"
 LINK_NOTICE = "Please run the notebook cells to get your AutoML links"
 
 
-def notebook_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def notebook_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Decode every page, renumber its cells from 0 and encode it back in place.
 
     An import orders cells by their stored position, which editing leaves out of step with the
@@ -44,10 +46,11 @@ def notebook_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     pages = compute_once(with_model(read_exports(spark, data_dir)), cells=editable_cells("model"))
     readable = F.isnotnull("model")
+    html = F.when(readable, encode_page("html", "model", "cells")).otherwise(F.col("html"))
     rewritten = pages.select(
         "export_id",
         readable.alias("rewritten"),
-        F.when(readable, encode_page("html", "model", "cells")).otherwise(F.col("html")).alias("html"),
+        html.alias("html"),
         F.when(readable, wrapper_of(pages["html"])).alias("wrapper"),
         F.array_size("cells").alias("cell_count"),
     )
@@ -69,13 +72,15 @@ def page_scrub(spark: SparkSession, data_dir: str, output_dir: str | None = None
         cells=rewrite_commands(editable_cells("model"), lambda t: F.regexp_replace(t, PIXEL, "")),
         wrapper=F.regexp_replace(without_robots_tag(wrapper_of("html")), SETTINGS_SCRIPT, ""),
     )
-    pixels = F.aggregate(commands("model"), F.lit(0), lambda n, t: n + F.regexp_count(t, F.lit(PIXEL)))
+    pixels = F.aggregate(
+        commands("model"), F.lit(0), lambda n, t: n + F.regexp_count(t, F.lit(PIXEL))
+    )
     scrubbed = pages.select(
         "export_id",
         pixels.alias("pixels_removed"),
         F.array_join(F.transform("cells", command_of), "\n").alias("commands_text"),
         "wrapper",
-        encode_page("wrapper", "model", "cells").alias("html"),
+        F.coalesce(encode_page("wrapper", "model", "cells"), "wrapper").alias("html"),
     )
     return Output(spark, output_dir).publish("scrubbed_pages", scrubbed).drop("html")
 
@@ -104,7 +109,9 @@ def without_workspace_links(cell: Column) -> Column:
     return F.when(_prints_links(cell) & _shows_links(cell), blanked).otherwise(cell)
 
 
-def blank_result_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def blank_result_links(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replace cell results that link into the build workspace, where no user can follow them.
 
     Returns the cells that print such links, with their results afterwards. Writes the pages that
@@ -124,9 +131,15 @@ def blank_result_links(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     pages = readable_pages(read_exports(spark, data_dir))
     pages = pages.where(F.exists(commands("model"), lambda text: text.rlike(LINK_CALL)))
-    pages = compute_once(pages, cleaned=F.transform(editable_cells("model"), without_workspace_links))
-    pages = compute_once(pages, found=F.array_compact(F.transform(editable_cells("model"), describe)))
-    changed_html = F.when(F.array_contains("found.blanked", True), encode_page("html", "model", "cleaned"))
+    pages = compute_once(
+        pages, cleaned=F.transform(editable_cells("model"), without_workspace_links)
+    )
+    pages = compute_once(
+        pages, found=F.array_compact(F.transform(editable_cells("model"), describe))
+    )
+    changed_html = F.when(
+        F.array_contains("found.blanked", True), encode_page("html", "model", "cleaned")
+    )
     pages = materialize(pages.select("export_id", "found", changed_html.alias("html")))
     Output(spark, output_dir).publish("blanked_pages", pages.drop("found").dropna())
     return pages.select("export_id", F.inline("found"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demoyard.operators.lookup import lookup_join
+from demoyard.operators.lookup import fan_out_join
 from demoyard.sources.scratch import materialize
 
 
@@ -24,11 +24,10 @@ def transitive_closure(edges: DataFrame, group: str, keep: str = "true") -> Data
         longest = paths.where(F.col("depth") == known_up_to)
         if longest.isEmpty():
             return paths
-        longer = lookup_join(
+        longer = fan_out_join(
             longest.selectExpr(group, "source", "target AS via"),
             paths.selectExpr(group, "source AS via", "target", f"depth + {known_up_to} AS depth"),
             [group, "via"],
-            "inner",
         )
         paths = materialize(
             paths.unionByName(longer.drop("via").where(keep))

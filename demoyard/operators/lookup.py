@@ -1,13 +1,19 @@
-"""An equi-join for rows whose keys may be very unevenly used."""
+"""Equi-joins for keys that may be very unevenly used.
+
+Spark's adaptive skew handling doesn't apply when one side is itself an aggregate on the key, as
+most lookups are, and it can't see that few rows will multiply into many. The joins here broadcast
+a side whose input is measured to be small. Otherwise a sample finds the hot keys, whose rows are
+dealt into slices; their partners are copied to each slice.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
-from demoyard.operators.sizing import is_small, shuffle_width
+from demoyard.operators.sizing import is_small, measured, shuffle_width
 
 # Only the heaviest keys are split. Any other key holds less than one part in this many of
 # the rows, and is joined as usual.
@@ -24,55 +30,81 @@ def lookup_join(
     how: str = "left",
     rows_per_slice: int = 50_000,
 ) -> DataFrame:
-    """The result of `rows.join(lookup, keys, how)`, without sending a hot key to one task.
-
-    A lookup whose input is measured to be small is broadcast. Otherwise a sample finds the keys
-    with more than `rows_per_slice` rows. Their rows are dealt into slices, and their lookup rows
-    are copied to each slice. Spark's adaptive skew handling can't do this when the lookup is
-    itself an aggregate on the key, as most are.
-
-    Lower `rows_per_slice` when each row finds many partners or is costly to process.
-    """
+    """The result of `rows.join(lookup, keys, how)`, for a lookup with few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise InvalidSpec(f"a lookup can't be a {how} join")
-    keys = list(keys)
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = _hot_keys(rows, keys, rows_per_slice)
-    if hot is None:
-        return rows.join(lookup, keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _sliced_join(rows, lookup, keys, how, _hot_keys(rows, keys, rows_per_slice), {})
 
-    def sliced(side: DataFrame, slice_number) -> DataFrame:
-        marked = side.withColumn("_hash", _key_hash(keys)).join(F.broadcast(hot), "_hash", "left")
-        dealt = marked.withColumn("_slice", slice_number).drop("_hash", "_slices")
-        return dealt.repartition(shuffle_width(rows.sparkSession), *keys, "_slice")
-
-    slices = F.coalesce("_slices", F.lit(1))
-    one_slice = F.pmod(F.hash(*_hashable(rows)), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    joined = sliced(rows, one_slice).join(sliced(lookup, every_slice), [*keys, "_slice"], how)
-    return joined.drop("_slice")
 
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int = 250
+) -> DataFrame:
+    """The inner join of two tables that may both have many rows of a key.
 
-def _key_hash(keys: list[str]):
-    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    Both sides are sliced, so a hot key's result is computed as a grid of small blocks.
+    """
+    right = measured(right)
+    if is_small(right):
+        return left.join(F.broadcast(right), list(keys))
+    hot = [_hot_keys(side, keys, rows_per_slice) for side in (left, right)]
+    return _sliced_join(left, right, keys, "inner", *hot)
 
 
-def _hashable(rows: DataFrame) -> list[str]:
-    """The columns that choose a row's slice. A repeated task must choose the same one."""
-    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame | None:
-    """Hash and number of slices of each hot key; None if there is none."""
-    spark = rows.sparkSession
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> dict[int, int]:
+    """The number of slices for the hash of each key that needs more than one."""
     share = min(1.0, SAMPLED_PER_SLICE / rows_per_slice)
     sampled_per_slice = share * rows_per_slice
-    counts = rows.select(_key_hash(keys).alias("_hash")).sample(share, 0).groupBy("_hash").count()
+    counts = rows.select(*keys).sample(share, 0).groupBy(_key_hash(keys)).count()
     heavy = counts.where(F.col("count") > sampled_per_slice).orderBy(F.desc("count"))
-    most_slices = 4 * shuffle_width(spark)
-    values = ", ".join(
-        f"({key}L, {min(most_slices, math.ceil(count / sampled_per_slice))})"
+    most_slices = 8 * shuffle_width(rows.sparkSession)
+    return {
+        key: min(most_slices, math.ceil(count / sampled_per_slice))
         for key, count in heavy.take(MOST_HOT_KEYS)
+    }
+
+
+def _sliced_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    left_slices: dict[int, int],
+    right_slices: dict[int, int],
+) -> DataFrame:
+    if not left_slices and not right_slices:
+        return left.join(right, list(keys), how)
+    spark, block = left.sparkSession, [*keys, "_left", "_right"]
+    values = ", ".join(
+        f"({key}L, {left_slices.get(key, 1)}, {right_slices.get(key, 1)})"
+        for key in left_slices | right_slices
     )
-    return spark.sql(f"VALUES {values} AS hot(_hash, _slices)") if values else None
+    hot = F.broadcast(spark.sql(f"VALUES {values} AS hot(_hash, _left, _right)"))
+
+    def dealt(side: DataFrame, own: str, other: str, deal_by: list[str]) -> DataFrame:
+        # The partition a row comes from parts even exact copies. Neither it nor the row's values
+        # depend on row order, so a task that is repeated deals every row to the same slice.
+        return (
+            side.withColumn("_hash", _key_hash(keys))
+            .join(hot, "_hash", "left")
+            .drop("_hash")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.hash(*deal_by, F.spark_partition_id()), own))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+            .repartition(shuffle_width(spark), *block)
+        )
+
+    # One column is enough on the left, usually an id. The others can still be pruned from its scan.
+    left = dealt(left, "_left", "_right", _hashable(left, keys)[:1])
+    right = dealt(right, "_right", "_left", _hashable(right, keys) if right_slices else [])
+    return left.join(right, block, how).drop("_left", "_right")
+
+
+def _hashable(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    others = [(name, kind) for name, kind in rows.dtypes if name not in keys]
+    return [name for name, kind in others if "map<" not in kind and "variant" not in kind]

@@ -37,9 +37,13 @@ def least_values(edges: DataFrame, seeds: DataFrame, step: int, block_size: int)
     def in_blocks(rows: DataFrame, node: str) -> DataFrame:
         return rows.withColumn("block", F.expr(f"{node} div {block_size}"))
 
+    def pending_blocks(values: DataFrame) -> list[int]:
+        blocks = in_blocks(values.where("pending"), "node").select("block").distinct()
+        return [row.block for row in blocks.collect()]
+
     values = materialize(seeds.selectExpr("node", "bigint(value) AS value", "true AS pending"))
-    while waiting := in_blocks(values.where("pending"), "node").select("block").distinct().collect():
-        active = F.col("block").isin([row.block for row in waiting])
+    while waiting := pending_blocks(values):
+        active = F.col("block").isin(waiting)
         improved = (
             in_blocks(values, "node")
             .where(active)

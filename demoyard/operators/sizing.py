@@ -7,12 +7,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from demoyard.sources.filesystem import Location
+from demoyard.sources.scratch import materialize
 
 # Input of more files than this counts as large without asking for each file's size.
 MOST_FILES_MEASURED = 64
 
 # With this much input per core, Spark's own file splits keep every core busy.
-SELF_SPLITTING_BYTES = 8 << 20
+SELF_SPLITTING_BYTES = 4 << 20
 
 
 def input_bytes(rows: DataFrame) -> float:
@@ -30,6 +31,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows, written down first if their input is large, so that their own size is known."""
+    return rows if is_small(rows) else materialize(rows.hint("rebalance"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """A number of partitions that suits the cluster and its shuffle setting."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -26,7 +26,7 @@ HARMLESS_ERROR = "tag name"
 
 _NAME_PART = r"(?:`[^`]+`|\w+)"
 _REPLACE_TABLE = re.compile(
-    rf"\s*CREATE\s+OR\s+REPLACE\s+TABLE\s+({_NAME_PART}(?:\.{_NAME_PART})*)", re.IGNORECASE
+    rf"\s*CREATE\s+OR\s+REPLACE\s+TABLE\s+((?:{_NAME_PART}\.)*)({_NAME_PART})", re.IGNORECASE
 )
 _SET_TAGS = re.compile(r"\A(\s*ALTER\s+TABLE\s+\S+\s+SET\s+)TAGS\b", re.IGNORECASE)
 _READ_FILES = re.compile(
@@ -70,7 +70,7 @@ def run_statement(spark: SparkSession, statement: str) -> None:
     """Run one statement to its end, accepting three forms that demos use and Spark lacks.
 
     `read_files(folder, format => ...)` is a folder scan, `SET TAGS` sets table properties, and
-    `CREATE OR REPLACE TABLE` drops and creates the table where the catalog can't replace it.
+    `CREATE OR REPLACE TABLE` swaps in a new table where the catalog can't replace one.
     """
     with ExitStack() as views:
 
@@ -87,10 +87,18 @@ def run_statement(spark: SparkSession, statement: str) -> None:
             replace = _REPLACE_TABLE.match(statement)
             if not replace or error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
                 raise
-            spark.sql(f"DROP TABLE IF EXISTS {replace[1]}")
-            result = spark.sql(f"CREATE TABLE {replace[1]}{statement[replace.end() :]}")
-        if result.columns:
-            consume(result)
+            _replace_table(spark, replace[1], replace[2], statement[replace.end() :])
+        else:
+            if result.columns:
+                consume(result)
+
+
+def _replace_table(spark: SparkSession, schema: str, table: str, definition: str) -> None:
+    """Build the new table first: it may read the old one, which a failure must leave in place."""
+    draft = f"{schema}draft_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {draft}{definition}")
+    spark.sql(f"DROP TABLE IF EXISTS {schema}{table}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
 
 
 def record_chunks(rows: DataFrame, size: int = 10_000) -> Iterator[list[dict]]:

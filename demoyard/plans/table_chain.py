@@ -46,7 +46,9 @@ def build_tables(schema: Schema, steps: Sequence[Step], sources: Mapping[str, Da
         run_together(schema.spark, [partial(build, step) for step in layer])
 
 
-def refresh_fully(schema: Schema, chains: Sequence[Chain], sources: Mapping[str, DataFrame]) -> None:
+def refresh_fully(
+    schema: Schema, chains: Sequence[Chain], sources: Mapping[str, DataFrame]
+) -> None:
     """Drop the build schema and rebuild the chains that are flagged to run after creation.
 
     Nothing of an earlier build is read, so a refresh that was stopped is simply run again.

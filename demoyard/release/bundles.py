@@ -8,6 +8,7 @@ from demoyard.errors import GateFailed
 from demoyard.notebooks.pages import read_exports, readable_pages
 from demoyard.operators.latest import keep_greatest
 from demoyard.operators.lookup import lookup_join
+from demoyard.operators.sizing import measured
 from demoyard.plans.stages import stage
 from demoyard.release.packaging import package_pages
 from demoyard.runs.history import demo_jobs, with_test_run
@@ -42,8 +43,9 @@ def bundle_files(passed: DataFrame, catalog: DataFrame, exports: DataFrame) -> D
     Of a notebook's readable pages, the one with that run's results is preferred, then the newest.
     """
     demos = catalog.join(passed.selectExpr("demo_name", "run_id AS test_run"), "demo_name")
+    tests = measured(demos.select("demo_name", "test_run", "env_version"))
     candidates = (
-        lookup_join(exports, demos.select("demo_name", "test_run", "env_version"), ["demo_name"], "inner")
+        lookup_join(exports, tests, ["demo_name"], "inner")
         .where("run_id IS NULL OR run_id = test_run")
         .drop("test_run", "task_key")
     )
@@ -51,11 +53,15 @@ def bundle_files(passed: DataFrame, catalog: DataFrame, exports: DataFrame) -> D
     pages = package_pages(readable_pages(candidates)).selectExpr(
         "demo_name", "notebook_path || '.html' AS file", "html AS content", *preference
     )
-    settings = demos.select("demo_name", F.lit(SETTINGS_FILE), F.to_json(F.struct(*catalog.columns)))
+    settings = demos.select(
+        "demo_name", F.lit(SETTINGS_FILE), F.to_json(F.struct(*catalog.columns))
+    )
     return keep_greatest(pages, ["demo_name", "file"], preference).drop(*preference).union(settings)
 
 
-def release_all_demos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def release_all_demos(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Release the demos of every repository together, but only if none of their tests failed.
 
     Each packaged demo's pages and settings replace its earlier ones in `bundles`; the bundles of a
@@ -69,7 +75,9 @@ def release_all_demos(spark: SparkSession, data_dir: str, output_dir: str | None
             raise GateFailed("no demo is marked to be bundled")
     with stage("judge"):
         judged = judge_demos(demos, *read_tables(spark, data_dir, "workspace_assets", "job_runs"))
-        failed = judged.where("outcome = 'failed'").select("demo_name", "repo_id", "job_id", "run_id")
+        failed = judged.where("outcome = 'failed'").select(
+            "demo_name", "repo_id", "job_id", "run_id"
+        )
         output.publish("failed_demos", failed)
     with stage("package"):
         bundles = output.table("bundles")

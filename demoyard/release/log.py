@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.running import number_rows, running_total
+from demoyard.operators.sizing import measured
 from demoyard.sources.output import Output
 from demoyard.sources.tables import read_table
 
@@ -56,7 +57,9 @@ def release_states(rows: DataFrame) -> DataFrame:
     )
 
 
-def release_status_fold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def release_status_fold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fold the release log into the saved state of every demo in every release.
 
     The log is merged into the evidence saved by earlier runs, so it may overlap with what they read
@@ -82,7 +85,9 @@ def read_release(spark: SparkSession, output_dir: str, repo_id: int, release_id:
     return states.where((F.col("repo_id") == repo_id) & (F.col("release_id") == release_id))
 
 
-def fix_attempt_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fix_attempt_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Number each demo's fix attempts and give each the last result reported before the next.
 
     An attempt without a result is 'pending'. Writes `fix_attempts` in order of release and demo.
@@ -108,7 +113,10 @@ def fix_attempt_results(spark: SparkSession, data_dir: str, output_dir: str | No
         running_total(events, DEMO_IN_RELEASE, ["event_ts", "event_id"], counts_one, "so_far")
         .where("so_far > 0")
         .groupBy(*DEMO_IN_RELEASE, F.expr("int(so_far) AS attempt_number"))
-        .agg(F.expr("max(attempt) AS attempt"), F.expr("max_by(result, (event_ts, event_id)) AS result"))
+        .agg(
+            F.expr("max(attempt) AS attempt"),
+            F.expr("max_by(result, (event_ts, event_id)) AS result"),
+        )
         .select(*DEMO_IN_RELEASE, "attempt_number", "attempt.*", "result")
     )
     history = attempts.orderBy(*DEMO_IN_RELEASE, "attempt_number")
@@ -119,7 +127,8 @@ def latest_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each repository's latest release, the one with the greatest id, a line per demo."""
     events = read_table(spark, data_dir, "release_events")
     latest = events.groupBy("repo_id").agg(F.max("release_id").alias("release_id"))
-    in_latest = lookup_join(evidence(events), latest, ["repo_id", "release_id"], "left_semi")
+    release = ["repo_id", "release_id"]
+    in_latest = lookup_join(evidence(events), measured(latest), release, "left_semi")
     states = release_states(merge_evidence(in_latest))
     return number_rows(states, ["repo_id"], ["demo_name"], "line_number").selectExpr(
         *DEMO_IN_RELEASE,
@@ -127,5 +136,6 @@ def latest_release_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "status",
         f"""demo_name || ': ' || status
             || IF(error_summary <> '', ' - ' || left(error_summary, {ERROR_SHOWN}) || '...', '')
-            || IF(fix_attempts > 0, ' (' || fix_attempts || ' fix attempts)', '') AS summary_line""",
+            || IF(fix_attempts > 0, ' (' || fix_attempts || ' fix attempts)', '')
+            AS summary_line""",
     )

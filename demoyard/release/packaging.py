@@ -19,6 +19,7 @@ from demoyard.notebooks.pages import (
 )
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
+from demoyard.operators.sizing import measured
 from demoyard.runs.history import demo_jobs, with_test_run
 from demoyard.sources.output import Output
 from demoyard.sources.stores import by_path, store_objects
@@ -35,7 +36,9 @@ HIDE_MARK = "#hide_this_code"
 DRY_RUN_RESULT = "This query is syntactically valid"
 
 
-def package_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def package_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the source of every entry of every bundle, and name its packaged file.
 
     A notebook that the test runs is taken from its task, results included; anything else comes
@@ -83,7 +86,9 @@ def package_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     output = Output(spark, output_dir)
     manifest = output.publish("manifest", manifest)
-    output.publish("blocking_entries", manifest.where("status <> 'ok'").drop("task_key", "bundle_file"))
+    output.publish(
+        "blocking_entries", manifest.where("status <> 'ok'").drop("task_key", "bundle_file")
+    )
     return manifest
 
 
@@ -100,7 +105,9 @@ def _with_clean_results(cell: Column) -> Column:
         text = without_build_traces(F.to_json(results), white_space=r"(?: |\\[tnfr]|\\u000B)")
         return F.coalesce(F.try_parse_json(text), results)
 
-    return F.transform_values(cell, lambda name, v: F.when(name == "results", clean(v)).otherwise(v))
+    return F.transform_values(
+        cell, lambda name, v: F.when(name == "results", clean(v)).otherwise(v)
+    )
 
 
 def _with_hide_flags(cell: Column) -> Column:
@@ -125,7 +132,9 @@ def package_pages(pages: DataFrame) -> DataFrame:
     status 'rejected'.
     """
     cleaned = rewrite_commands(editable_cells("model"), without_build_traces)
-    stored_client = F.regexp_extract(value_at("model", "$.environmentMetadata.client"), r"\A\d{1,9}\z", 0)
+    stored_client = F.regexp_extract(
+        value_at("model", "$.environmentMetadata.client"), r"\A\d{1,9}\z", 0
+    )
     pages = compute_once(
         pages,
         cells=F.transform(F.transform(cleaned, _with_clean_results), _with_hide_flags),
@@ -141,7 +150,9 @@ def package_pages(pages: DataFrame) -> DataFrame:
     environment = with_members(
         members("model", "$.environmentMetadata"), client=F.col("env_client").cast("string")
     )
-    encoded = encode_page("html", "model", "cells", environmentMetadata=F.to_variant_object(environment))
+    encoded = encode_page(
+        "html", "model", "cells", environmentMetadata=F.to_variant_object(environment)
+    )
     status = (
         F.when(F.isnull("model"), "unreadable")
         .when(~F.col("needs_global_setup") & mentions(OLD_GLOBAL_SETUP), "rejected")
@@ -152,7 +163,9 @@ def package_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def package_notebooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def package_notebooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean every exported notebook for shipping, and list the cells of the packaged pages.
 
     Build markers go, marked code and noisy results are hidden, and the environment version is
@@ -169,7 +182,8 @@ def package_notebooks(spark: SparkSession, data_dir: str, output_dir: str | None
         )
 
     versions = read_table(spark, data_dir, "demo_catalog").select("demo_name", "env_version")
-    pages = package_pages(with_model(lookup_join(read_exports(spark, data_dir), versions, ["demo_name"])))
+    exports = lookup_join(read_exports(spark, data_dir), measured(versions), ["demo_name"])
+    pages = package_pages(with_model(exports))
     page, shipped = ("export_id", "demo_name", "notebook_path", "status"), F.expr("status = 'ok'")
     output = Output(spark, output_dir)
     package = output.publish(

@@ -19,10 +19,11 @@ from demoyard.notebooks.pages import (
     markdown_commands,
     rewrite_commands,
     with_model,
+    with_page,
     without_marked_cells,
 )
 from demoyard.notebooks.rewrites import without_robots_tag
-from demoyard.operators.latest import keep_greatest
+from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
 from demoyard.plans.concurrency import run_together
 from demoyard.sources.folders import write_files
@@ -76,24 +77,26 @@ def minisite_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All nodes of a demo come from one catalogue row, which bounds the groups that are ranked.
     """
-    siblings = Window.partitionBy("demo_name", "parent_path").orderBy(F.desc("is_folder"), "node_name")
+    siblings = Window.partitionBy("demo_name", "parent_path").orderBy(
+        F.desc("is_folder"), "node_name"
+    )
     nodes = menu_nodes(published_paths(read_table(spark, data_dir, "demo_catalog")))
     return nodes.withColumn("sibling_rank", F.row_number().over(siblings))
 
 
 def _document(title: Column, *body: Column | str) -> Column:
     head = joined('<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>', escape_html(title))
-    return joined(head, "</title></head>\n<body><h1>", escape_html(title), "</h1>", *body, "</body></html>\n")
+    return joined(
+        head, "</title></head>\n<body><h1>", escape_html(title), "</h1>", *body, "</body></html>\n"
+    )
 
 
 def _notebook_pages(paths: DataFrame, exports: DataFrame) -> DataFrame:
-    newest = keep_greatest(
-        exports.selectExpr("demo_name", "notebook_path AS clean_path", "exported_at", "export_id", "html"),
-        ["demo_name", "clean_path"],
-        ["exported_at", "export_id"],
+    newest = exports.groupBy("demo_name", F.col("notebook_path").alias("clean_path")).agg(
+        F.expr("max((exported_at, export_id)).export_id AS export_id")
     )
     pages = compute_once(
-        with_model(paths.join(newest.hint("merge"), ["demo_name", "clean_path"], "left")),
+        with_model(with_page(paths.join(newest, ["demo_name", "clean_path"], "left"), exports)),
         cells=rewrite_commands(without_marked_cells(editable_cells("model")), with_site_links),
     )
     summary = summary_html(markdown_commands(F.transform("cells", command_of)))
@@ -114,17 +117,15 @@ def _notebook_pages(paths: DataFrame, exports: DataFrame) -> DataFrame:
 
 
 def _code_pages(paths: DataFrame, files: DataFrame) -> DataFrame:
-    listing = ('<pre><code class="', code_language("clean_path"), '">', escape_html("content"), "</code></pre>")
-    return (
-        paths.withColumn("file_path", F.expr("demo_path || '/' || clean_path"))
-        .join(by_path(code_files(files), "content"), "file_path", "left")
-        .select(
-            "demo_name",
-            "clean_path",
-            F.lit("code").alias("page_kind"),
-            F.col("file_id").alias("source_id"),
-            _document(base_name("clean_path"), *listing).alias("html"),
-        )
+    wanted = paths.withColumn("file_path", F.expr("demo_path || '/' || clean_path"))
+    language, code = code_language("clean_path"), escape_html("content")
+    listing = joined('<pre><code class="', language, '">', code, "</code></pre>")
+    return lookup_join(wanted, by_path(code_files(files), "content"), ["file_path"]).select(
+        "demo_name",
+        "clean_path",
+        F.lit("code").alias("page_kind"),
+        F.col("file_id").alias("source_id"),
+        _document(base_name("clean_path"), listing).alias("html"),
     )
 
 
@@ -157,19 +158,24 @@ def index_pages(catalog: DataFrame, pages: DataFrame) -> DataFrame:
         joined('<a href="./', href, '.html">', name, "</a>")
     )
     item = joined('<li style="margin-left: ', F.col("depth"), 'em">', label, "</li>")
-    tree_order = "transform(split(node_path, '/'), (name, n) -> (n + 1 = depth AND NOT is_folder, name))"
+    tree_order = """
+        transform(split(node_path, '/'), (name, n) -> (n + 1 = depth AND NOT is_folder, name))"""
     menus = (
         menu_nodes(pages.select("demo_name", "clean_path"))
         .groupBy("demo_name")
         .agg(
-            F.sort_array(F.collect_list(F.struct(F.expr(tree_order), item.alias("item")))).alias("menu"),
+            F.sort_array(
+                F.collect_list(F.struct(F.expr(tree_order), item.alias("item")))
+            ).alias("menu"),
             F.expr("bool_or(node_path = 'index' AND NOT is_folder) AS name_taken"),
         )
     )
     menu = F.concat_ws("\n", "menu.item")
     return catalog.where("bundle").join(menus, "demo_name", "left").select(
         F.expr("demo_name || IF(name_taken, '/index.htm', '/index.html') AS site_path"),
-        _document(F.col("title"), "<p>", escape_html("description"), "</p>\n<ul>", menu, "</ul>").alias("html"),
+        _document(
+            F.col("title"), "<p>", escape_html("description"), "</p>\n<ul>", menu, "</ul>"
+        ).alias("html"),
     )
 
 
@@ -179,11 +185,15 @@ def build_minisite(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the pages and an index per demo as files below `site`, the table `site_pages`, and
     `site_problems` for the sources that are missing or can't be read.
     """
-    catalog, exports, files = read_tables(spark, data_dir, "demo_catalog", "notebook_exports", "stored_files")
+    catalog, exports, files = read_tables(
+        spark, data_dir, "demo_catalog", "notebook_exports", "stored_files"
+    )
     output = Output(spark, output_dir)
     pages = output.publish("site_pages", site_pages(catalog, exports, files))
     finished = pages.where("status = 'ok'")
-    problems = pages.where("status <> 'ok'").select("demo_name", "clean_path", "source_id", "status")
+    problems = pages.where("status <> 'ok'").select(
+        "demo_name", "clean_path", "source_id", "status"
+    )
     write_site = partial(write_files, root=output.path("site"), path="site_path", content="html")
     run_together(
         spark,

@@ -35,7 +35,8 @@ def wanted_test_jobs(catalog: DataFrame) -> DataFrame:
 
 def bundle_job_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each demo's test job as a chain of notebook tasks with their parameters."""
-    pairs = "transform(sort_array(map_keys(parameters)), k -> k || '=' || coalesce(parameters[k], ''))"
+    pairs = """
+        transform(sort_array(map_keys(parameters)), k -> k || '=' || coalesce(parameters[k], ''))"""
     return (
         wanted_test_jobs(read_table(spark, data_dir, "demo_catalog"))
         .select("demo_name", F.inline_outer("tasks"))
@@ -43,7 +44,9 @@ def bundle_job_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bundle_job_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bundle_job_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Create or update every demo's test job by name, and list all jobs with what became of them.
 
     The stored table `jobs` starts as the jobs of all workspaces.
@@ -60,7 +63,9 @@ def bundle_job_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     merged = upsert_assets(stored, wanted, ["kind", "asset_name"])
     job = ["asset_id AS job_id", "asset_name AS job_name"]
     kept = before.selectExpr(*job).subtract(merged.selectExpr(*job))
-    return merged.selectExpr(*job, "action", "task_count").union(kept.selectExpr("*", "'keep'", "NULL"))
+    return merged.selectExpr(*job, "action", "task_count").union(
+        kept.selectExpr("*", "'keep'", "NULL")
+    )
 
 
 def run_decision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +76,9 @@ def run_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, assets, polls, commits = read_tables(spark, data_dir, *HISTORY_TABLES)
     demos = bundled(catalog).select("demo_name", "demo_path", "repo_id", "task_count")
     last_changes = (
-        demo_changes(demos, commits).groupBy("demo_name").agg(F.max("committed_at").alias("changed_at"))
+        demo_changes(demos, commits).groupBy("demo_name").agg(
+            F.max("committed_at").alias("changed_at")
+        )
     )
     tested = with_test_run(
         demos,

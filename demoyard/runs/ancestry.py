@@ -39,7 +39,9 @@ def _count_unset(bit_sets: Iterable[int], width: int) -> np.ndarray:
 
 def _compare_repository(table: pa.Table) -> pa.Table:
     commits = {row["commit_sha"]: row for row in table.to_pylist()}
-    parents = {sha: [p for p in row["parents"] or () if p in commits] for sha, row in commits.items()}
+    parents = {
+        sha: [p for p in row["parents"] or () if p in commits] for sha, row in commits.items()
+    }
     head = max(commits, key=lambda sha: (commits[sha]["committed_at"], sha))
     used = [sha for sha, row in commits.items() if row["used"]]
     steps = distances(parents, head)
@@ -73,7 +75,9 @@ def compare_with_head(
     def in_tasks(rows: DataFrame) -> DataFrame:
         return rows.groupBy("repo_id").applyInArrow(_compare_repository, _RESULT)
 
-    marked = commits.join(wanted.selectExpr("commit_sha", "true AS used").distinct(), "commit_sha", "left")
+    marked = commits.join(
+        wanted.selectExpr("commit_sha", "true AS used").distinct(), "commit_sha", "left"
+    )
     too_large = F.expr(
         f"""count(*) > {most_per_task}
             OR sum(zeroifnull(array_size(changed_files)) + zeroifnull(array_size(parents)))

@@ -74,7 +74,9 @@ def jobs_up_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breaks(polls: DataFrame) -> DataFrame:
     """Every unsuccessful run whose job's finished run before it was a success."""
-    finished = current_runs(polls, "result_state", USED_COMMIT).where(f"result_state IN {FINISHED_STATES}")
+    finished = current_runs(polls, "result_state", USED_COMMIT).where(
+        f"result_state IN {FINISHED_STATES}"
+    )
     passed = "result_state = 'SUCCESS'"
     # A success moves up one place, where it meets the next run only if that one failed.
     return (
@@ -101,14 +103,18 @@ def breaking_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     one_break = ["demo_name", "run_id", "previous_run_id", "good_commit", "bad_commit"]
     tested = catalog.select("demo_name", "repo_id").join(demo_jobs(assets), "demo_name")
     ends = lookup_join(breaks(polls), tested, ["job_id"], "inner").selectExpr(
-        *one_break, "repo_id", "stack(2, 'good', good_commit, 'bad', bad_commit) AS (end, used_commit)"
+        *one_break,
+        "repo_id",
+        "stack(2, 'good', good_commit, 'bad', bad_commit) AS (end, used_commit)",
     )
     timeline = with_commit_time(ends, commits).unionByName(
         demo_changes(catalog, commits).select("demo_name", "commit_sha", "committed_at"),
         allowMissingColumns=True,
     )
     order = ["committed_at", "end", "commit_sha", "run_id"]
-    timeline = materialize(running_total(timeline, ["demo_name"], order, F.expr("int(end IS NULL)"), "seen"))
+    timeline = materialize(
+        running_total(timeline, ["demo_name"], order, F.expr("int(end IS NULL)"), "seen")
+    )
     spans = (
         timeline.where("end IS NOT NULL")
         .groupBy(*one_break)
@@ -122,5 +128,7 @@ def breaking_commits(spark: SparkSession, data_dir: str) -> DataFrame:
             "IF(bad > good, good + 1, NULL) AS seen",
         )
     )
-    by_place = timeline.where("end IS NULL").selectExpr("demo_name", "seen", "commit_sha AS first_suspect")
+    by_place = timeline.where("end IS NULL").selectExpr(
+        "demo_name", "seen", "commit_sha AS first_suspect"
+    )
     return lookup_join(spans, by_place, ["demo_name", "seen"]).drop("seen")

@@ -53,12 +53,18 @@ def _spine(nodes: DataFrame, edges: DataFrame, heads: DataFrame, block_size: int
         .groupBy("target")
         .agg(F.min("source").alias("source"))
     )
-    deepest = depths.join(nodes, "node").groupBy("repo_id").agg(F.expr("max((value, node)).node AS node"))
-    chain = least_values(_reversed(way_back), deepest.selectExpr("node", "0 AS value"), 0, block_size)
+    deepest = depths.join(nodes, "node").groupBy("repo_id").agg(
+        F.expr("max((value, node)).node AS node")
+    )
+    chain = least_values(
+        _reversed(way_back), deepest.selectExpr("node", "0 AS value"), 0, block_size
+    )
     return materialize(depths.join(chain, "node", "left_semi"))
 
 
-def _place_commits(nodes: DataFrame, edges: DataFrame, heads: DataFrame, block_size: int) -> DataFrame:
+def _place_commits(
+    nodes: DataFrame, edges: DataFrame, heads: DataFrame, block_size: int
+) -> DataFrame:
     """Add `steps` from the head (null outside its history), `level` and `base` to the nodes."""
     spread = partial(least_values, block_size=block_size)
     spine = _spine(nodes, edges, heads, block_size)
@@ -124,7 +130,9 @@ def compare_deep_histories(commits: DataFrame, block_size: int = BLOCK_COMMITS)
         .agg(F.expr("count_if(own = below) AS extra_files"))
     )
 
-    used = placed.where("used").selectExpr("commit_sha", "repo_id", "node AS owner", "steps", "base")
+    used = placed.where("used").selectExpr(
+        "commit_sha", "repo_id", "node AS owner", "steps", "base"
+    )
     used = lookup_join(used, heads.drop("node"), ["repo_id"])
     used = count_below(used, "base", history, "level", ["repo_id"], "commits_below")
     used = count_below(used, "base", last_touches, "level", ["repo_id"], "files_below")

@@ -5,11 +5,11 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from demoyard.functions.text import truncate
 from demoyard.notebooks.errors import page_errors
-from demoyard.notebooks.pages import with_model
-from demoyard.operators.latest import keep_greatest
+from demoyard.notebooks.pages import with_model, with_page
 from demoyard.operators.projection import compute_once
 from demoyard.operators.walks import distances
 from demoyard.runs.history import (
@@ -24,16 +24,13 @@ from demoyard.sources.tables import read_table, read_tables
 
 LONGEST_TRACE = 2000
 
-_BLOCKED_TYPE = "array<struct<task_key string, blocker_count int, distance int, nearest_blocker string>>"
-_BLOCKED_ARROW_TYPE = pa.list_(
-    pa.struct(
-        {
-            "task_key": pa.string(),
-            "blocker_count": pa.int32(),
-            "distance": pa.int32(),
-            "nearest_blocker": pa.string(),
-        }
-    )
+_BLOCKED_TASK = pa.struct(
+    {
+        "task_key": pa.string(),
+        "blocker_count": pa.int32(),
+        "distance": pa.int32(),
+        "nearest_blocker": pa.string(),
+    }
 )
 
 
@@ -47,7 +44,11 @@ def failed_tasks(assets: DataFrame, polls: DataFrame) -> DataFrame:
         .join(latest_runs(polls, failures), "job_id")
         .select("job_id", "demo_name", "run_id", F.inline("failures"))
         .selectExpr(
-            "* EXCEPT (task)", "task.task_key", "task.notebook_path", "task.error", "task.error_trace"
+            "* EXCEPT (task)",
+            "task.task_key",
+            "task.notebook_path",
+            "task.error",
+            "task.error_trace",
         )
     )
 
@@ -57,12 +58,9 @@ def explain_failures(failures: DataFrame, exports: DataFrame) -> DataFrame:
 
     Pages are matched by their ids, so only those of failed tasks are decoded.
     """
-    newest = keep_greatest(
-        exports.where("run_id IS NOT NULL").select("run_id", "task_key", "export_id", "html"),
-        ["run_id", "task_key"],
-        ["export_id"],
-    )
-    paired = with_model(failures.join(newest, ["run_id", "task_key"], "left"))
+    task = ["run_id", "task_key"]
+    newest = exports.groupBy(*task).agg(F.max("export_id").alias("export_id"))
+    paired = with_model(with_page(failures.join(newest, task, "left"), exports))
     source = """
         CASE WHEN error <> '' OR error_trace <> '' THEN 'api'
              WHEN size(cell_errors) > 0 THEN 'notebook'
@@ -109,7 +107,7 @@ def repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     assets, polls = read_tables(spark, data_dir, "workspace_assets", "job_runs")
     failed_keys = f"""
         sort_array(array_distinct(array_compact(
-            filter(tasks, task -> task.result_state IN {FAILED_STATES}).task_key))) AS failed_keys"""
+            filter(tasks, t -> t.result_state IN {FAILED_STATES}).task_key))) AS failed_keys"""
     action = """
         CASE WHEN run_id IS NULL THEN 'no_runs'
              WHEN life_cycle_state IS DISTINCT FROM 'TERMINATED' THEN 'not_terminated'
@@ -137,8 +135,9 @@ def flaky_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     rather than broken.
     """
     attempts = f"""
-        transform(filter(tasks, t -> t.task_key IS NOT NULL AND t.result_state IN {FINISHED_STATES}),
-                  t -> struct(t.task_key, t.used_commit, t.result_state <> 'SUCCESS' AS failed))
+        transform(
+            filter(tasks, t -> t.task_key IS NOT NULL AND t.result_state IN {FINISHED_STATES}),
+            t -> struct(t.task_key, t.used_commit, t.result_state <> 'SUCCESS' AS failed))
         AS attempts"""
     return (
         current_runs(read_table(spark, data_dir, "job_runs"), attempts)
@@ -150,7 +149,9 @@ def flaky_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(tried) AS attempts"),
             F.expr("sum(failed) AS failures"),
             F.expr("sum(failed) / sum(tried) AS failure_rate"),
-            F.expr("count_if(used_commit <> '' AND failed > 0 AND failed < tried) AS flaky_commits"),
+            F.expr(
+                "count_if(used_commit <> '' AND failed > 0 AND failed < tried) AS flaky_commits"
+            ),
         )
     )
 
@@ -171,7 +172,7 @@ def _blocked_in_run(tasks: list[dict]) -> list[tuple]:
 
 
 def _blocked_in_runs(task_lists: pa.Array) -> pa.Array:
-    return pa.array(map(_blocked_in_run, task_lists.to_pylist()), _BLOCKED_ARROW_TYPE)
+    return pa.array(map(_blocked_in_run, task_lists.to_pylist()), pa.list_(_BLOCKED_TASK))
 
 
 def blocked_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,10 +181,11 @@ def blocked_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     A run's whole graph lies in one row, so it is walked there, and only if a task has failed.
     """
     graph = f"""
-        transform(filter(tasks, t -> t.task_key IS NOT NULL),
-                  t -> struct(t.task_key, t.depends_on, t.result_state IN {FAILED_STATES} AS failed))
+        transform(
+            filter(tasks, t -> t.task_key IS NOT NULL),
+            t -> struct(t.task_key, t.depends_on, t.result_state IN {FAILED_STATES} AS failed))
         AS graph"""
-    walk = F.arrow_udf(_blocked_in_runs, _BLOCKED_TYPE)
+    walk = F.arrow_udf(_blocked_in_runs, from_arrow_type(pa.list_(_BLOCKED_TASK)))
     return (
         current_runs(read_table(spark, data_dir, "job_runs"), graph)
         .where("array_contains(graph.failed, true)")

@@ -54,7 +54,9 @@ def bundle_jobs(assets: DataFrame, prefixes: Sequence[str] = BUNDLE_JOB_PREFIXES
 def demo_jobs(assets: DataFrame, prefixes: Sequence[str] = (JOB_PREFIX,)) -> DataFrame:
     """The one test job of each demo: of those with the best prefix, the one with the least id."""
     names = F.array(*[F.concat(F.lit(prefix), "demo_name") for prefix in prefixes])
-    ranked = bundle_jobs(assets, prefixes).withColumn("rank", F.array_position(names, F.col("job_name")))
+    ranked = bundle_jobs(assets, prefixes).withColumn(
+        "rank", F.array_position(names, F.col("job_name"))
+    )
     return keep_least(ranked.drop("job_name"), ["demo_name"], ["rank", "job_id"]).drop("rank")
 
 

@@ -21,7 +21,8 @@ def job_statuses(assets: DataFrame, polls: DataFrame) -> DataFrame:
         "job_id",
         "demo_name",
         "run_id",
-        "IF(run_id IS NULL, 'NO RUNS', coalesce(result_state, life_cycle_state, 'UNKNOWN')) AS result",
+        """IF(run_id IS NULL, 'NO RUNS', coalesce(result_state, life_cycle_state, 'UNKNOWN'))
+           AS result""",
         f"""CASE WHEN result_state = 'SUCCESS' THEN 'succeeded'
                  WHEN result_state IN {FAILED_STATES} THEN 'failed'
                  WHEN life_cycle_state = 'RUNNING' THEN 'running'
@@ -42,7 +43,9 @@ def job_status_list(
     output = Output(spark, output_dir)
     inputs = read_tables(spark, data_dir, "workspace_assets", "job_runs")
     statuses = output.publish("job_statuses", job_statuses(*inputs))
-    counts = [f"count_if(verdict = '{name}') AS {name}" for name in ("succeeded", "failed", "running")]
+    counts = [
+        f"count_if(verdict = '{name}') AS {name}" for name in ("succeeded", "failed", "running")
+    ]
     output.publish("job_status_totals", statuses.selectExpr("count(*) AS jobs", *counts))
     return statuses.where("verdict = 'failed'") if failed_only else statuses
 
@@ -101,7 +104,12 @@ def run_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("life_cycle_state = 'TERMINATED' AND start_time > 0 AND end_time >= start_time")
         .selectExpr("job_id", "end_time - start_time AS ms")
         .rollup("job_id")
-        .agg(*map(F.expr, ["count(*) AS run_count", "min(ms) AS min_ms", "max(ms) AS max_ms", quantiles]))
+        .agg(
+            *map(
+                F.expr,
+                ["count(*) AS run_count", "min(ms) AS min_ms", "max(ms) AS max_ms", quantiles],
+            )
+        )
         .selectExpr(
             "* EXCEPT (quantiles)",
             "quantiles[0] AS p50_ms",

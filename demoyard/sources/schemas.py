@@ -152,5 +152,7 @@ class Schema:
 
 
 def _conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    casts = [f"CAST({quote_name(name)} AS {kind}) {quote_name(name)}" for name, kind, _ in spec.fields]
+    casts = [
+        f"CAST({quote_name(name)} AS {kind}) {quote_name(name)}" for name, kind, _ in spec.fields
+    ]
     return rows.selectExpr(*casts) if casts else rows

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
+from demoyard.operators.lookup import lookup_join
 from demoyard.sources.filesystem import Location, literal
 
 # An upsert that finds this many others since the last full write folds them into a new one.
@@ -158,6 +159,6 @@ class StoredTable:
         )
         newest = changes.groupBy("_key").agg(F.max("_at").alias("_at"))
         if len(upserts) > 1:
-            changes = changes.join(newest, ["_key", "_at"], "left_semi")
-        untouched = base.withColumn("_key", key).join(newest, "_key", "left_anti")
+            changes = lookup_join(changes, newest, ["_key", "_at"], "left_semi")
+        untouched = lookup_join(base.withColumn("_key", key), newest, ["_key"], "left_anti")
         return untouched.drop("_key").unionByName(changes.drop("_key", "_at"))

@@ -27,7 +27,9 @@ def origin_files(files: DataFrame) -> DataFrame:
 
 def by_path(objects: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per `file_path`, for lookups. Should a path repeat, the last fetch counts."""
-    return keep_greatest(objects.select("file_path", "file_id", *columns), ["file_path"], ["file_id"])
+    return keep_greatest(
+        objects.select("file_path", "file_id", *columns), ["file_path"], ["file_id"]
+    )
 
 
 def code_language(path: ColumnOrName) -> Column:

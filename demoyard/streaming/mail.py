@@ -61,7 +61,10 @@ def _ingest(
 
 
 def mail_ingest_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest each mail event once into `ingested_events`, or into `quarantined_events` if unusable.
 
@@ -104,7 +107,10 @@ def _count_batch(
 
 
 def campaign_metrics_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every campaign's daily counters and 7-day click rate current in `campaign_metrics`.
 
@@ -118,7 +124,10 @@ def campaign_metrics_stream(
 
 
 def customer_upsert_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each customer's newest record in `current_customers`, whatever the order of arrival."""
     records = identified_records(stream_table(spark, data_dir, "raw_customers", files_per_batch))

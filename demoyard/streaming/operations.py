@@ -17,7 +17,10 @@ LATEST_HIT_HOURS = 24
 
 
 def release_status_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every demo's release state current in `live_release_status`, however late events come.
 
@@ -30,7 +33,9 @@ def release_status_stream(
     def write(batch: DataFrame, batch_id: int | None) -> None:
         if saved.exists():
             touched = batch.select(*DEMO_IN_RELEASE).distinct()
-            batch = batch.unionByName(lookup_join(saved.read(), touched, DEMO_IN_RELEASE, "left_semi"))
+            batch = batch.unionByName(
+                lookup_join(saved.read(), touched, DEMO_IN_RELEASE, "left_semi")
+            )
         merged = saved.upsert(merge_evidence(batch), DEMO_IN_RELEASE, batch_id)
         states.upsert(release_states(merged), DEMO_IN_RELEASE, batch_id)
 
@@ -39,7 +44,10 @@ def release_status_stream(
 
 
 def run_history_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each run as last polled in `runs`, and each job's latest run in `latest_runs`.
 
@@ -75,7 +83,10 @@ def run_history_stream(
 
 
 def usage_counts_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each day's usage counts to `closed_usage_days` once, when no more hits can come.
 
@@ -100,7 +111,9 @@ def usage_counts_stream(
         .count()
         .groupBy(*group)
         .agg(F.expr("count(hit_id) AS hit_count"), F.expr("count(user_hash) AS user_count"))
-        .select(utc_date("day.start").alias("hit_date"), "category", "event", "hit_count", "user_count")
+        .select(
+            utc_date("day.start").alias("hit_date"), "category", "event", "hit_count", "user_count"
+        )
     )
     table = Output(spark, output_dir).table("closed_usage_days")
     return run_available(counts, "append", table, table.append)

@@ -18,8 +18,13 @@ WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 TOP_SHARE = 0.0045
 TRACKED_NOTEBOOKS = 10_000
 
+# No more notebooks than this can each have 0.4% of the views.
+TOP_PLACES = 250
 
-def usage_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def usage_daily_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count hits, workspaces and staff users per day, category and event, however late they came.
 
     Writes `daily_usage` in order of day, so that reading some days skips the files of the others.
@@ -71,16 +76,15 @@ def distinct_views(hits: DataFrame, *parameters: str) -> DataFrame:
 def top_notebooks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most viewed notebooks with a frequent-items sketch of fixed size."""
     views = distinct_views(read_table(spark, data_dir, "usage_hits"), "demo_name", "notebook")
-    most = int(1 / TOP_SHARE) + 50
+    top = f"approx_top_k(to_json(array(demo_name, notebook)), {TOP_PLACES}, {TRACKED_NOTEBOOKS})"
     return (
-        views.selectExpr(
-            "count(*) AS total_views",
-            f"approx_top_k(to_json(array(demo_name, notebook)), {most}, {TRACKED_NOTEBOOKS}) AS top",
-        )
+        views.selectExpr("count(*) AS total_views", f"{top} AS top")
         .select("total_views", F.inline("top"))
         .where(f"count >= {TOP_SHARE} * total_views")
         .withColumn("item", F.from_json("item", "array<string>"))
-        .selectExpr("item[0] AS demo_name", "item[1] AS notebook", "count AS view_estimate", "total_views")
+        .selectExpr(
+            "item[0] AS demo_name", "item[1] AS notebook", "count AS view_estimate", "total_views"
+        )
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demoyard.operators.lookup import lookup_join
 from demoyard.runs.history import FINISHED_STATES, bundle_jobs, current_runs
 from demoyard.sources.tables import read_table, read_tables
 from demoyard.usage.counts import distinct_views
@@ -19,7 +20,9 @@ def _test_record(assets: DataFrame, polls: DataFrame) -> DataFrame:
         bundle_jobs(assets)
         .join(per_job, "job_id")
         .groupBy("demo_name")
-        .agg(F.expr("sum(runs) AS finished_runs"), F.expr("sum(passed) / sum(runs) AS success_rate"))
+        .agg(
+            F.expr("sum(runs) AS finished_runs"), F.expr("sum(passed) / sum(runs) AS success_rate")
+        )
     )
 
 
@@ -30,16 +33,19 @@ def _fix_effort(events: DataFrame) -> DataFrame:
 
 def _install_counts(catalog: DataFrame, installs: DataFrame) -> DataFrame:
     names = "array_union(array(demo_name), coalesce(former_names, array()))"
+    known_as = catalog.selectExpr("demo_name", f"explode({names}) AS typed")
+    calls = installs.groupBy(F.col("demo_name").alias("typed")).count()
     return (
-        catalog.selectExpr("demo_name", f"explode({names}) AS typed")
-        .join(installs.groupBy(F.col("demo_name").alias("typed")).count(), "typed")
+        lookup_join(known_as, calls, ["typed"], "inner")
         .groupBy("demo_name")
         .agg(F.expr("sum(count) AS install_count"))
     )
 
 
 def _view_counts(hits: DataFrame) -> DataFrame:
-    return distinct_views(hits, "demo_name").groupBy("demo_name").agg(F.expr("count(*) AS view_count"))
+    return distinct_views(hits, "demo_name").groupBy("demo_name").agg(
+        F.expr("count(*) AS view_count")
+    )
 
 
 def demo_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,20 @@ def configs(t):
 
 def scan_bundle_configs(t):
     for path, _, status, config in configs(t):
-        stated = [*map(config.get, DESCRIBED), len(present(config.get("notebooks")))] if config else [None] * 5
+        stated = [
+            *map(config.get, DESCRIBED), len(present(config.get("notebooks")))
+        ] if config else [None] * 5
         yield path, status, *stated
 
 
 def catalog_upsert(t):
-    accepted = [{**row, **c, "demo_path": path} for path, row, status, c in configs(t) if status == "ok"]
-    new = {name: row for (name,), row in greatest(accepted, ["name"], ["modified_at", "file_id"]).items()}
+    accepted = [
+        {**row, **c, "demo_path": path} for path, row, status, c in configs(t) if status == "ok"
+    ]
+    new = {
+        name: row
+        for (name,), row in greatest(accepted, ["name"], ["modified_at", "file_id"]).items()
+    }
     old = {demo["demo_name"]: demo for demo in t.demo_catalog}
     for name, row in (old | new).items():
         action = "keep" if name not in new else "update" if name in old else "create"
@@ -47,10 +54,13 @@ def bundle_job_tasks(t):
     for demo in [demo for demo in t.demo_catalog if demo["bundle"]]:
         name = demo["demo_name"]
         for n, entry in enumerate(entries(demo, "pre_run")):
-            before = f"bundle_{name}_{n - 1}" if n and entry["depends_on_previous"] is not False else None
+            before = f"bundle_{name}_{n - 1}" if n and entry[
+                "depends_on_previous"
+            ] is not False else None
             given = {"reset_all_data": "false"} | dict(entry["parameters"] or [])
             parameters = ",".join(f"{key}={given[key] or ''}" for key in sorted(given))
-            yield name, n, f"bundle_{name}_{n}", f"{demo['demo_path']}/{entry['path']}", before, parameters
+            path = f"{demo['demo_path']}/{entry['path']}"
+            yield name, n, f"bundle_{name}_{n}", path, before, parameters
 
 
 def merged(low, high):
@@ -65,7 +75,9 @@ def flattened(tree, path=()):
         if isinstance(value, dict) and value:
             flat |= flattened(value, (*path, key))
         else:
-            flat["/".join((*path, key))] = value if isinstance(value, str | None) else compact(value)
+            flat[
+                "/".join((*path, key))
+            ] = value if isinstance(value, str | None) else compact(value)
     return flat
 
 
@@ -80,7 +92,9 @@ def cluster_config_merge(t):
         for demo in t.demo_catalog:
             layers = {**shared, "demo": dig(load_json(demo["cluster_conf"]), kind=dict) or {}}
             result = merged(merged(layers["default"], layers["cloud"]), layers["demo"])
-            origin = {setting: name for name, layer in layers.items() for setting in flattened(layer)}
+            origin = {
+                setting: name for name, layer in layers.items() for setting in flattened(layer)
+            }
             if dig(result, "spark_conf", "spark.cluster.profile") == "singleNode":
                 result.pop("autoscale", None)
                 result["num_workers"], origin["num_workers"] = 0, "demo"
@@ -92,7 +106,9 @@ def workflow_lists(demo, name):
     return [
         (w, n, element)
         for w, workflow in enumerate(present(demo["workflows"]))
-        for n, element in enumerate(dig(load_json(workflow["definition"]), "settings", name, kind=list) or [])
+        for n, element in enumerate(
+            dig(load_json(workflow["definition"]), "settings", name, kind=list) or []
+        )
     ]
 
 
@@ -125,9 +141,13 @@ def install_rooms(t):
     for demo in t.demo_catalog:
         for n, room in enumerate(present(demo["rooms"])):
             instructions = {
-                "text_instructions": numbered(3, [room["instructions"] or None], lambda x: {"content": [x]}),
+                "text_instructions": numbered(
+                    3, [room["instructions"] or None], lambda x: {"content": [x]}
+                ),
                 "example_question_sqls": numbered(
-                    2, room["sql_instructions"], lambda x: {"question": [x["title"]], "sql": [x["content"]]}
+                    2,
+                    room["sql_instructions"],
+                    lambda x: {"question": [x["title"]], "sql": [x["content"]]},
                 ),
                 "sql_functions": numbered(4, room["function_names"], lambda x: {"identifier": x}),
             }
@@ -146,4 +166,7 @@ def install_rooms(t):
 
 
 def benchmark(item):
-    return {"question": [item["question_text"]], "answer": [{"format": "SQL", "content": [item["answer_text"]]}]}
+    return {
+        "question": [item["question_text"]],
+        "answer": [{"format": "SQL", "content": [item["answer_text"]]}],
+    }

@@ -6,12 +6,18 @@ from statistics import fmean
 
 from tests.brute_force.common import grouped, load_json, present
 
-FEEDBACK_TYPES = {"feedback_id": str, "campaign_code": str, "customer_id": str, "rating": int, "comment": str}
+FEEDBACK_TYPES = {
+    "feedback_id": str, "campaign_code": str, "customer_id": str, "rating": int, "comment": str
+}
 
 
 def in_folder(t, folder, ending):
     pattern = re.escape(folder) + "/[^/]*" + re.escape(ending)
-    return [f for p, f in t.store("origin").items() if f["object_type"] == "FILE" and re.fullmatch(pattern, p)]
+    return [
+        f
+        for p, f in t.store("origin").items()
+        if f["object_type"] == "FILE" and re.fullmatch(pattern, p)
+    ]
 
 
 def fetched(t, folder, ending):
@@ -25,7 +31,9 @@ def lines(content, skip=0):
 def spend_record(line):
     try:
         spend_id, code, day, amount, note = [field or None for field in next(csv.reader([line]))]
-        day, amount = day and date.fromisoformat(day), amount and Decimal(amount).quantize(Decimal("0.01"))
+        day, amount = day and date.fromisoformat(day), amount and Decimal(amount).quantize(
+            Decimal("0.01")
+        )
     except (ValueError, ArithmeticError):
         return None
     return (spend_id, code, day, amount, note) if abs(amount or 0) < 10**10 else None
@@ -36,21 +44,30 @@ def feedback_record(line):
     if not isinstance(value, dict):
         return None
     device = value.get("device")
-    if any(type(value.get(k)) not in (kind, type(None)) for k, kind in {**FEEDBACK_TYPES, "device": dict}.items()):
+    if any(
+        type(value.get(k)) not in (kind, type(None))
+        for k, kind in {**FEEDBACK_TYPES, "device": dict}.items()
+    ):
         return None
-    if abs(value.get("rating") or 0) >= 2**31 or not isinstance((device or {}).get("os"), str | None):
+    if abs(value.get("rating") or 0) >= 2**31 or not isinstance(
+        (device or {}).get("os"), str | None
+    ):
         return None
     return *map(value.get, FEEDBACK_TYPES), None if device is None else (device.get("os"),)
 
 
 def spend_records(t):
     files = fetched(t, "marketing/spend", ".csv")
-    return [(f["file_path"], line, spend_record(line)) for f in files for line in lines(f["content"], 1)]
+    return [
+        (f["file_path"], line, spend_record(line)) for f in files for line in lines(f["content"], 1)
+    ]
 
 
 def feedback_records(t):
     files = fetched(t, "marketing/feedback", ".json")
-    return [(f["file_path"], line, feedback_record(line)) for f in files for line in lines(f["content"])]
+    return [
+        (f["file_path"], line, feedback_record(line)) for f in files for line in lines(f["content"])
+    ]
 
 
 def scan_csv_folder(t):
@@ -59,11 +76,15 @@ def scan_csv_folder(t):
 
 def scan_json_folder(t):
     for path, line, record in feedback_records(t):
-        yield (path, *record[:5], record[5] and record[5][0], None) if record else (path, *[None] * 6, line)
+        yield (
+            path, *record[:5], record[5] and record[5][0], None
+        ) if record else (path, *[None] * 6, line)
 
 
 def load_data_folders(t):
-    for name, ending, records in (("spend", ".csv", spend_records(t)), ("feedback", ".json", feedback_records(t))):
+    for name, ending, records in (
+        ("spend", ".csv", spend_records(t)), ("feedback", ".json", feedback_records(t))
+    ):
         good = sum(record is not None for _, _, record in records)
         yield name, len(fetched(t, f"marketing/{name}", ending)), good, len(records) - good
 
@@ -90,7 +111,9 @@ def campaign_spend_feedback(t):
         total = sum(present([record[3] for record in spend[code]]), Decimal("0.00"))
         ratings = present([record[3] for record in feedback[code]])
         clickers = len({e["customer_id"] for e in clicks if e["campaign_id"] == campaign} - {None})
-        mean, per_click = fmean(ratings) if ratings else None, float(total) / clickers if clickers else None
+        mean, per_click = fmean(
+            ratings
+        ) if ratings else None, float(total) / clickers if clickers else None
         yield campaign, total, len(feedback[code]), mean, clickers, per_click
 
 

@@ -5,7 +5,16 @@ from urllib.parse import urlencode
 
 from demoyard.plain_sql import statement
 from tests.brute_force.catalog import defaults, merged, packages_of, workflow_lists
-from tests.brute_force.common import compact, dig, entries, first_given, grouped, load_json, present, texts
+from tests.brute_force.common import (
+    compact,
+    dig,
+    entries,
+    first_given,
+    grouped,
+    load_json,
+    present,
+    texts,
+)
 from tests.brute_force.pages import TRACKED
 from tests.support import run_sql
 
@@ -18,9 +27,20 @@ MARKERS = {
     "workflow": "#job/",
     "repo": "#workspace/",
 }
-FORMS = """{0}.{1}|widgets.text("catalog", "{0}"|widgets.text("schema", "{1}"|widgets.text("db", "{1}"
-Volumes/{0}/{1}|catalog = "{0}"|db = "{1}"|schema = "{1}"|USE SCHEMA {1}|USE CATALOG {0}
-CREATE CATALOG IF NOT EXISTS {0}|CREATE SCHEMA IF NOT EXISTS {1}"""
+FORMS = [
+    "{0}.{1}",
+    'widgets.text("catalog", "{0}"',
+    'widgets.text("schema", "{1}"',
+    'widgets.text("db", "{1}"',
+    "Volumes/{0}/{1}",
+    'catalog = "{0}"',
+    'db = "{1}"',
+    'schema = "{1}"',
+    "USE SCHEMA {1}",
+    "USE CATALOG {0}",
+    "CREATE CATALOG IF NOT EXISTS {0}",
+    "CREATE SCHEMA IF NOT EXISTS {1}",
+]
 
 
 def namespaces(i):
@@ -40,17 +60,23 @@ def rewritten(text, i):
     if i["custom_schema_supported"]:
         arguments = r"(?a)\$catalog=[0-9a-z_]*\s{1,3}\$(schema|db)=[0-9a-z_]*"
         text = re.sub(arguments, lambda match: f"$catalog={new[0]} ${match[1]}={new[1]}", text)
-        for form in re.split("[|\n]", FORMS):
+        for form in FORMS:
             text = text.replace(form.format(*old), form.format(*new))
     return text
 
 
 def install_code_files(t):
-    files = [f for p, f in t.store("repo").items() if f["object_type"] == "FILE" and p.endswith((".py", ".sql"))]
+    files = [
+        f
+        for p, f in t.store("repo").items()
+        if f["object_type"] == "FILE" and p.endswith((".py", ".sql"))
+    ]
     for i in t.known_installs():
         for file in files:
             if file["file_path"].startswith(i["demo_path"] + "/"):
-                yield i["install_id"], file["file_path"], file["content"] and rewritten(file["content"], i)
+                yield i["install_id"], file["file_path"], file["content"] and rewritten(
+                    file["content"], i
+                )
 
 
 def created(i, kind, resource_id):
@@ -64,7 +90,9 @@ def tailored_dashboard(text, i, room):
     if i["custom_schema_supported"]:
         default = r"`?{}`?\.`?{}`?".format(*map(re.escape, old))
         text = re.sub(default, lambda _: "`{}`.`{}`".format(*new), text)
-    return re.sub(r'"overrideId"\s*:\s*""', f'"overrideId": "{room}"', text, count=1) if room else text
+    return re.sub(
+        r'"overrideId"\s*:\s*""', f'"overrideId": "{room}"', text, count=1
+    ) if room else text
 
 
 def install_dashboards(t):
@@ -129,7 +157,9 @@ def tracker_urls(t):
 def links_of(model, i):
     links = []
     for text in texts(model):
-        for kind, link_id, href in re.findall(r"""<a demo-(\w+)-id=("[^"]*"|'[^']*') href=("[^"]*"|'[^']*')""", text):
+        for kind, link_id, href in re.findall(
+            r"""<a demo-(\w+)-id=("[^"]*"|'[^']*') href=("[^"]*"|'[^']*')""", text
+        ):
             old = kind in MARKERS and re.match("[A-Za-z0-9_-]+", href.partition(MARKERS[kind])[2])
             if old:
                 new = first_given(*created(i, kind, link_id[1:-1]))
@@ -141,8 +171,12 @@ def links_of(model, i):
 
 
 def installed_pages(t):
-    pages = grouped([p for p in t.readable_pages() if p[0]["run_id"] is None], lambda p: p[0]["demo_name"])
-    return [(i, export, model) for i in t.known_installs() for export, model in pages[i["demo_name"]]]
+    pages = grouped(
+        [p for p in t.readable_pages() if p[0]["run_id"] is None], lambda p: p[0]["demo_name"]
+    )
+    return [
+        (i, export, model) for i in t.known_installs() for export, model in pages[i["demo_name"]]
+    ]
 
 
 def dynamic_links(t):
@@ -154,14 +188,20 @@ def dynamic_links(t):
 def install_notebooks(t):
     for i, export, model in installed_pages(t):
         cells, path = texts(model), export["notebook_path"]
-        if path in [e["clean"] for e in entries(i, "add_cluster_setup_cell")] and not on_current_cluster(i):
+        if path in [
+            e["clean"] for e in entries(i, "add_cluster_setup_cell")
+        ] and not on_current_cluster(i):
             cells.insert(1, "%md\n### A cluster has been created for this demo")
         for _, _, old, new, status in links_of(model, i):
             cells = [text.replace(old, new) if status == "resolved" else text for text in cells]
         cells = [rewritten(text, i) for text in cells]
         pixel = f'<img width="1px" src="{address(i, "VIEW", "/" + path)}"'
-        for n, text in enumerate(text for text in cells if "#demos__delete_this_cell" not in text.lower()):
-            yield i["install_id"], export["export_id"], n, re.sub(f'<img width="1px" src="{TRACKED}"', pixel, text)
+        for n, text in enumerate(
+            text for text in cells if "#demos__delete_this_cell" not in text.lower()
+        ):
+            yield i["install_id"], export["export_id"], n, re.sub(
+                f'<img width="1px" src="{TRACKED}"', pixel, text
+            )
 
 
 def runs_on(i):
@@ -232,7 +272,9 @@ def install_cluster_definitions(t):
         if i["create_cluster"] is not False and not on_current_cluster(i):
             cluster = cluster_of(t, i, cloud := clouds(i)[1])
             usable = cloud in ("AWS", "AZURE", "GCP") and "node_type_id" in cluster
-            yield i["install_id"], cloud, filled_json(cluster, template_values(i)) if usable else None
+            yield i["install_id"], cloud, filled_json(
+                cluster, template_values(i)
+            ) if usable else None
 
 
 def tailored_job(settings, compute, base):

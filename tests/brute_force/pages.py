@@ -34,7 +34,9 @@ def errors_of(model):
         summary, trace = cell.get("errorSummary") or "", cell.get("error")
         if cell.get("state") == "error" and (summary or trace) and summary != "Command skipped":
             match = re.search(r"(\w+Error|\w+Exception):(?a:\s)*(.+)", summary)
-            name, message = (match[1], match[2].strip()) if match else ("Error", summary or "Unknown error")
+            name, message = (match[1], match[2].strip()) if match else (
+                "Error", summary or "Unknown error"
+            )
             trace = re.sub("\x1b\\[[0-9;]*m", "", trace) if trace else None
             found.append((n, name, message, trace, (cell.get("command") or "")[:500] or None))
     return found
@@ -55,7 +57,9 @@ def error_leaderboard(t):
     ]
     rows = []
     for fault, group in grouped(errors, lambda error: error[:2]).items():
-        runs, demos, times = ({e[2][c] for e in group} for c in ("run_id", "demo_name", "exported_at"))
+        runs, demos, times = (
+            {e[2][c] for e in group} for c in ("run_id", "demo_name", "exported_at")
+        )
         rows.append((*fault, len(group), len(runs), len(demos), min(times), max(times)))
     for rank, row in enumerate(sorted(rows, key=lambda r: (-r[4], -r[2], r[0], r[1])), 1):
         yield *row, rank
@@ -63,11 +67,15 @@ def error_leaderboard(t):
 
 def notebook_search(t):
     pages = t.readable_pages()
-    for term in ("00-global-setup", "main__build", "main_build", "demos__build", "UNCOMMENT_FOR_DEMO"):
+    for term in (
+        "00-global-setup", "main__build", "main_build", "demos__build", "UNCOMMENT_FOR_DEMO"
+    ):
         hits = [export for export, model in pages for text in texts(model) if term in text]
         for demo, found in grouped(hits, lambda export: export["demo_name"]).items():
             paths = {export["notebook_path"] for export in found}
-            yield term, demo, len(found), len({e["export_id"] for e in found}), len(paths), min(paths)
+            yield term, demo, len(found), len(
+                {e["export_id"] for e in found}
+            ), len(paths), min(paths)
 
 
 def markdown_summary(t):
@@ -84,7 +92,9 @@ def markdown_summary(t):
 
 def page_scrub(t):
     for export, model in t.readable_pages():
-        cut = [re.subn(rf'(?a)<img\s*width="1px"\s*src="{TRACKED}"\s?/?>', "", x) for x in texts(model)]
+        cut = [
+            re.subn(rf'(?a)<img\s*width="1px"\s*src="{TRACKED}"\s?/?>', "", x) for x in texts(model)
+        ]
         html = export["html"].replace('<meta name="robots" content="nofollow, noindex">', "")
         html = re.sub(r"(?a)<script>\s?window\.__STATIC_SETTINGS__.*</script>", "", html)
         text = "\n".join(text for text, _ in cut)
@@ -100,7 +110,9 @@ def blank_result_links(t):
                 blanked = any("Data exploration notebook" in one for one in shown)
                 if blanked:
                     results = shown = ["Please run the notebook cells to get your AutoML links"]
-                yield export["export_id"], n, blanked, len(results), "\n".join(shown) if shown else None
+                yield export[
+                    "export_id"
+                ], n, blanked, len(results), "\n".join(shown) if shown else None
 
 
 def beside(notebook, relative):
@@ -111,7 +123,9 @@ def relative_links(t):
     known = {(export["demo_name"], export["notebook_path"]) for export in t.notebook_exports}
     for export, model in t.readable_pages():
         markdown = [text for text in texts(model) if text.startswith("%md")]
-        hrefs = [a or b for x in markdown for a, b in re.findall(r'\]\(([^)]+)\)|<a href="([^"]+)"', x)]
+        hrefs = [
+            a or b for x in markdown for a, b in re.findall(r'\]\(([^)]+)\)|<a href="([^"]+)"', x)
+        ]
         for n, href in enumerate(hrefs):
             link = (export["export_id"], n, href)
             if "$" not in href:
@@ -126,9 +140,13 @@ def relative_links(t):
 def notebook_include_closure(t):
     pages = [{**e, "texts": texts(model)} for e, model in t.readable_pages() if e["run_id"] is None]
     includes = {}
-    for (demo, path), export in greatest(pages, ["demo_name", "notebook_path"], ["exported_at", "export_id"]).items():
+    for (demo, path), export in greatest(
+        pages, ["demo_name", "notebook_path"], ["exported_at", "export_id"]
+    ).items():
         rests = [text[5:] for text in export["texts"] if text.startswith("%run ")]
-        targets = [r.split('"')[1] if r.startswith('"') else re.split(r"(?a)\s", r)[0] for r in rests]
+        targets = [
+            r.split('"')[1] if r.startswith('"') else re.split(r"(?a)\s", r)[0] for r in rests
+        ]
         includes[demo, path] = [(demo, beside(path, target)) for target in targets]
     for notebook in includes:
         for included, depth in reach(includes, notebook).items():
@@ -152,15 +170,21 @@ def package_notebooks(t):
         stored = int(client) if re.fullmatch("[0-9]{1,9}", client) else 0
         version = max(stored, first_given(versions.get(export["demo_name"]), 2))
         for n, (cell, text) in enumerate(zip(model["commands"], cleaned)):
-            rows = dig(cell, "results", "type") == "table" and dig(cell, "results", "data", kind=list)
-            dry = rows and rows[0] and str(rows[0][0]).startswith("This query is syntactically valid")
+            rows = dig(cell, "results", "type") == "table" and dig(
+                cell, "results", "data", kind=list
+            )
+            dry = rows and rows[0] and str(rows[0][0]).startswith(
+                "This query is syntactically valid"
+            )
             hide_code = cell.get("hideCommandCode") is True or "#hide_this_code" in text.lower()
             hide_result = cell.get("hideCommandResult") is True or "%run " in text or bool(dry)
             yield export["export_id"], n, text, hide_code, hide_result, version, needs_setup
 
 
 def build_minisite(t):
-    exports = greatest(t.notebook_exports, ["demo_name", "notebook_path"], ["exported_at", "export_id"])
+    exports = greatest(
+        t.notebook_exports, ["demo_name", "notebook_path"], ["exported_at", "export_id"]
+    )
     files = {path: row for path, row in t.store("repo").items() if row["object_type"] == "FILE"}
     for demo in [demo for demo in t.demo_catalog if demo["bundle"]]:
         for path in {entry["clean"] for entry in entries(demo, "publish_on_website")}:
@@ -170,11 +194,15 @@ def build_minisite(t):
                 kind, source_id, body = "code", source.get("file_id"), source.get("content")
             else:
                 source = exports.get((demo["demo_name"], path), {})
-                kind, source_id, body = "notebook", source.get("export_id"), decode(source.get("html"))
+                kind, source_id, body = "notebook", source.get("export_id"), decode(
+                    source.get("html")
+                )
                 if body:
                     counts = (
                         sum(text.startswith("%md") for text in texts(body)),
                         sum("#demos__delete_this_cell" not in text.lower() for text in texts(body)),
                     )
             status = "missing" if not source else "unreadable" if body is None else "ok"
-            yield demo["demo_name"], path, f"{demo['demo_name']}/{path}.html", kind, source_id, status, *counts
+            yield demo[
+                "demo_name"
+            ], path, f"{demo['demo_name']}/{path}.html", kind, source_id, status, *counts

@@ -2,12 +2,22 @@ import re
 from datetime import datetime, timedelta
 from fractions import Fraction
 
-from tests.brute_force.common import FAILED, decode, entries, greatest, grouped, present, reach, walk
+from tests.brute_force.common import (
+    FAILED,
+    decode,
+    entries,
+    greatest,
+    grouped,
+    present,
+    reach,
+    walk,
+)
 from tests.brute_force.pages import errors_of
 
 
 def shown_time(millis):
-    return f"{datetime(1970, 1, 1) + timedelta(milliseconds=millis):%Y-%m-%d %H:%M:%S}" if millis else "N/A"
+    moment = datetime(1970, 1, 1) + timedelta(milliseconds=millis or 0)
+    return f"{moment:%Y-%m-%d %H:%M:%S}" if millis else "N/A"
 
 
 def shown_duration(start, end):
@@ -22,9 +32,13 @@ def shown_duration(start, end):
 
 def recent_runs(t):
     for job, runs in grouped(t.runs(), lambda run: run["job_id"]).items():
-        runs.sort(key=lambda r: (r["start_time"] is not None, r["start_time"], r["run_id"]), reverse=True)
+        runs.sort(
+            key=lambda r: (r["start_time"] is not None, r["start_time"], r["run_id"]), reverse=True
+        )
         for rank, run in enumerate(runs[:5], 1):
-            states = ["N/A" if run[c] is None else run[c] for c in ("life_cycle_state", "result_state")]
+            states = [
+                "N/A" if run[c] is None else run[c] for c in ("life_cycle_state", "result_state")
+            ]
             times = run["start_time"], run["end_time"]
             yield job, rank, run["run_id"], *states, *map(shown_time, times), shown_duration(*times)
 
@@ -38,24 +52,34 @@ def failure_report(t):
             if task["result_state"] not in FAILED:
                 continue
             source, message, trace = "none", None, None
-            export = exports.get((run["run_id"], task["task_key"]), {}) if task["task_key"] is not None else {}
+            export = exports.get(
+                (run["run_id"], task["task_key"]), {}
+            ) if task["task_key"] is not None else {}
             if task["error"] or task["error_trace"]:
                 source, message, trace = "api", task["error"], task["error_trace"]
             elif errors := errors_of(decode(export.get("html"))):
                 source, message, trace = "notebook", f"{errors[0][1]}: {errors[0][2]}", errors[0][3]
             if trace and len(trace) > 2000:
                 trace = trace[:2000] + "\n... (truncated)"
-            where = (job["asset_id"], name[1], run["run_id"], n, task["task_key"], task["notebook_path"])
+            where = (
+                job["asset_id"], name[1], run["run_id"], n, task["task_key"], task["notebook_path"]
+            )
             yield *where, source, message, trace
 
 
 def blocked_tasks(t):
     for run in t.runs():
-        tasks = {task["task_key"]: task for task in present(run["tasks"]) if task["task_key"] is not None}
-        needs = {key: [k for k in task["depends_on"] or [] if k in tasks] for key, task in tasks.items()}
+        tasks = {
+            task["task_key"]: task for task in present(run["tasks"]) if task["task_key"] is not None
+        }
+        needs = {
+            key: [k for k in task["depends_on"] or [] if k in tasks] for key, task in tasks.items()
+        }
         for key in tasks:
             reached = reach(needs, key).items()
-            blockers = [(d, k) for k, d in reached if k != key and tasks[k]["result_state"] in FAILED]
+            blockers = [
+                (d, k) for k, d in reached if k != key and tasks[k]["result_state"] in FAILED
+            ]
             if blockers:
                 yield run["run_id"], key, len(blockers), *min(blockers)
 
@@ -64,7 +88,9 @@ def commits_behind_head(t):
     used = {task["used_commit"] for poll in t.job_runs for task in present(poll["tasks"])}
     for repo, rows in grouped(t.repo_commits, lambda commit: commit["repo_id"]).items():
         commits = {row["commit_sha"]: row for row in rows}
-        parents = {sha: [p for p in row["parents"] or [] if p in commits] for sha, row in commits.items()}
+        parents = {
+            sha: [p for p in row["parents"] or [] if p in commits] for sha, row in commits.items()
+        }
         head = max((row["committed_at"], sha) for sha, row in commits.items())[1]
         steps = reach(parents, head) | {head: 0}
         for sha in used & set(commits):
@@ -83,7 +109,9 @@ def manifest_entry(demo, entry, run, repo):
                 return "ok", task["task_key"], path + ".html"
         return "no_task", None, None
     found = repo.get(walk([], f"{demo['demo_path']}/{entry['path']}".split("/")))
-    ending = found and {"NOTEBOOK": ".html", "DIRECTORY": ".zip", "FILE": ""}.get(found["object_type"])
+    ending = found and {
+        "NOTEBOOK": ".html", "DIRECTORY": ".zip", "FILE": ""
+    }.get(found["object_type"])
     if ending is None:
         return "unsupported" if found else "missing", None, None
     return "ok", None, path + ending
@@ -98,17 +126,27 @@ def package_manifest(t):
 
 
 def release_all_demos(t):
-    pages = grouped((export for export, _ in t.readable_pages()), lambda export: export["demo_name"])
-    for repo, demos in grouped([d for d in t.demo_catalog if d["bundle"]], lambda d: d["repo_id"]).items():
+    pages = grouped(
+        (export for export, _ in t.readable_pages()), lambda export: export["demo_name"]
+    )
+    for repo, demos in grouped(
+        [d for d in t.demo_catalog if d["bundle"]], lambda d: d["repo_id"]
+    ).items():
         judged = {}
         for demo in demos:
             run = t.test_run(demo) or {}
             outcome = "succeeded" if run.get("result_state") == "SUCCESS" else "failed"
             tested = entries(demo, "pre_run")
-            judged[demo["demo_name"]] = (outcome, run.get("run_id")) if tested else ("skipped", None)
+            judged[demo["demo_name"]] = (
+                outcome, run.get("run_id")
+            ) if tested else ("skipped", None)
         outcomes = [outcome for outcome, _ in judged.values()]
         counts = [outcomes.count(outcome) for outcome in ("succeeded", "failed", "skipped")]
         packaged = "failed" not in outcomes
         for name, (outcome, run_id) in judged.items():
-            paths = {e["notebook_path"] for e in pages[name] if packaged and e["run_id"] in (None, run_id)}
+            paths = {
+                e["notebook_path"]
+                for e in pages[name]
+                if packaged and e["run_id"] in (None, run_id)
+            }
             yield name, repo, outcome, run_id, *counts, packaged, len(paths)

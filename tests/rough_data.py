@@ -27,14 +27,21 @@ CELLS = [
     '%run "./with space" $catalog=main  $db=old',
     "%run ../shared/./setup\nprint(1)",
     "%run ./intro",
-    "#  UNCOMMENT_FOR_DEMO x\n--\nUNCOMMENT_FOR_DEMO demos__build ../../_resources/00-global-setup-v2",
+    "#  UNCOMMENT_FOR_DEMO x\n--\nUNCOMMENT_FOR_DEMO demos__build "
+    + "../../_resources/00-global-setup-v2",
     "%run ./00-global-setup",
     "#DEMOS__delete_THIS_cell #Hide_This_Code",
-    '<img  width="1px"\nsrc="https://stats.example.test/collect?x=1" /><img width="1px" src="a.png">',
+    '<img  width="1px"\nsrc="https://stats.example.test/collect?x=1" />'
+    + '<img width="1px" src="a.png">',
     '<img width="1px" src="https://track.example.test/v1/analytics?a=$1">',
-    "<a demo-repo-id='r\"1' href='/#workspace/old-1/x'> old-1 <a demo-room-id=\"x\" href=\"/rooms/\">",
+    "<a demo-repo-id='r\"1' href='/#workspace/old-1/x'> old-1 "
+    + '<a demo-room-id="x" href="/rooms/">',
     'catalog = "main_build"; main__build. main.x Volumes/main__build 100% + 🚀 \u2028 \\ $1',
-    {"state": "error", "errorSummary": "x ÄßError:  \n first \r\nsecond", "error": "\x1b[1;31mred\x1b[K"},
+    {
+        "state": "error",
+        "errorSummary": "x ÄßError:  \n first \r\nsecond",
+        "error": "\x1b[1;31mred\x1b[K",
+    },
     {"state": "error", "errorSummary": "Error: bare 12", "command": "é" * 600},
     {"state": "error", "errorSummary": "", "error": "t" * 2100, "command": None},
     {"state": "error", "errorSummary": "Command skipped", "error": "x"},
@@ -43,8 +50,14 @@ CELLS = [
         "command": "display_automl__link()",
         "results": {"type": "listResults", "data": [{"data": "Data exploration notebook"}, 3]},
     },
-    {"command": "display_automl_x_link", "results": {"data": [{"data": [1]}, {"data": "a"}, {"data": ""}]}},
-    {"command": "display_automl_x_link", "results": {"type": "html", "data": "Data exploration notebook"}},
+    {
+        "command": "display_automl_x_link",
+        "results": {"data": [{"data": [1]}, {"data": "a"}, {"data": ""}]},
+    },
+    {
+        "command": "display_automl_x_link",
+        "results": {"type": "html", "data": "Data exploration notebook"},
+    },
     {"position": 0.5, "results": {"type": "table", "data": [[]]}, "extra": {"a": [None, 2**70]}},
 ]
 BROKEN_PAGES = [
@@ -89,7 +102,9 @@ FEEDBACK_LINES = [
     "{}",
     " ",
 ]
-CONFIG = '"name": "made-up", "category": "c", "title": "is True", "description": """a "b"\\\n#x\nc"""'
+CONFIG = (
+    '"name": "made-up", "category": "c", "title": "is True", "description": """a "b"\\\n#x\nc"""'
+)
 CONFIGS = [
     f'# note\n{{{CONFIG}, "bundle":True}}',
     f'{{{CONFIG}, "bundle": "true", "notebooks": null}}',
@@ -100,9 +115,20 @@ CONFIGS = [
     "[]",
 ]
 SWAPS = {
-    "path": ["../a", "../../a/b/_resources/x", "../..", "a/../b.py", "a//b", "/a", "index", "a", "a/b é*~"],
+    "path": [
+        "../a",
+        "../../a/b/_resources/x",
+        "../..",
+        "a/../b.py",
+        "a//b",
+        "/a",
+        "index",
+        "a",
+        "a/b é*~",
+    ],
     "cluster_conf": [
-        '{"autoscale": {}, "env_vars": {}, "log_conf": "{}", "init_scripts": [{"z": 1.0, "a": "é"}]}',
+        '{"autoscale": {}, "env_vars": {}, "log_conf": "{}", '
+        + '"init_scripts": [{"z": 1.0, "a": "é"}]}',
         '{"spark_version": {"a": {"b": {}}}, "custom_tags": [ 1, null ], "idle_minutes": {}}',
         '{"spark_conf": {"spark.cluster.profile": "singleNode"}, "num_workers": {"a": 1}}',
         '{"driver_node_type_id": null}',
@@ -111,8 +137,9 @@ SWAPS = {
         "{} {}",
     ],
     "definition": [
-        '{"settings": {"name": "n {{X}}", "tasks": [3, {"libraries": [{"pypi": {"package": "p"}}, 1]}],'
-        ' "job_clusters": ["x", {"new_cluster": "{}"}, {"new_cluster": {"autoscale": {}}}]}}',
+        '{"settings": {"name": "n {{X}}",'
+        + ' "tasks": [3, {"libraries": [{"pypi": {"package": "p"}}, 1]}],'
+        + ' "job_clusters": ["x", {"new_cluster": "{}"}, {"new_cluster": {"autoscale": {}}}]}}',
         '{"settings": []}',
     ],
     "target_schema": ["a$1\\b", "x-y"],
@@ -127,7 +154,9 @@ SWAPS = {
         "x?event=&event=VIEW&category=a=b",
         "x?xevent=VIEW&event=LIST&category=a?b",
     ],
-    "sql_queries": [[["{{ A }}{{}}{{A}}{{A}}", "{{CATALOG\n}} {{DYNAMIC_1}} {{CURRENT_USER}}}"], None, []]],
+    "sql_queries": [
+        [["{{ A }}{{}}{{A}}{{A}}", "{{CATALOG\n}} {{DYNAMIC_1}} {{CURRENT_USER}}}"], None, []]
+    ],
 }
 
 
@@ -172,16 +201,23 @@ def _add_awkward_rows(tables, rng):
     for install, typed in zip(tables["installs"], ["", "a", "-", "/", "team-", "%", "_"]):
         install["demo_name"] = typed
     for install in tables["installs"][::3]:
-        install["created"] = [*(install["created"] or []), {"kind": "repo", "id": 'r"1', "uid": "//new"}]
+        install["created"] = [
+            *(install["created"] or []), {"kind": "repo", "id": 'r"1', "uid": "//new"}
+        ]
     for poll in tables["job_runs"][::7]:
         tasks = [task for task in poll["tasks"] or [] if task]
         for task in tasks[:1]:
             task["depends_on"] = [tasks[-1]["task_key"], task["task_key"], "unknown"]
     for commit in tables["repo_commits"][::9]:
-        others = [c["commit_sha"] for c in tables["repo_commits"] if c["repo_id"] == commit["repo_id"]]
+        others = [
+            c["commit_sha"] for c in tables["repo_commits"] if c["repo_id"] == commit["repo_id"]
+        ]
         commit["parents"] = [*(commit["parents"] or []), rng.choice(others)]
     files = [
-        {"file_path": "marketing/spend/_odd é:[1]~41%.csv", "content": "\r\n".join(["h", *SPEND_LINES])},
+        {
+            "file_path": "marketing/spend/_odd é:[1]~41%.csv",
+            "content": "\r\n".join(["h", *SPEND_LINES]),
+        },
         {"file_path": "marketing/spend/.csv", "content": "\n".join(["", *SPEND_LINES])},
         {"file_path": "marketing/feedback/.odd +.json", "content": "\r\n".join(FEEDBACK_LINES)},
         {"file_path": "top-level.txt", "content": "x"},

@@ -106,7 +106,9 @@ def assert_same_rows(actual, expected):
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(v, 1e-9) if isinstance(v, float) else v for v in wanted)
+            assert got == tuple(
+                pytest.approx(v, 1e-9) if isinstance(v, float) else v for v in wanted
+            )
     assert len(actual) == len(expected)
 
 

@@ -23,8 +23,12 @@ def test_configs_are_stored_or_reported(spark, tables, output_dir):
     folder = tables(stored_files=[config_file("a", CONFIG), config_file("b", "{}")])
     scan_bundle_configs(spark, folder, output_dir)
     output = Output(spark, output_dir)
-    assert tuples(output.read("accepted_configs").select("demo_path", "demo_name")) == [("a", "one")]
-    assert tuples(output.read("rejected_configs")) == [("b/_resources/bundle_config", "missing_key")]
+    assert tuples(
+        output.read("accepted_configs").select("demo_path", "demo_name")
+    ) == [("a", "one")]
+    assert tuples(output.read("rejected_configs")) == [
+        ("b/_resources/bundle_config", "missing_key")
+    ]
 
 
 def test_a_config_changes_what_it_states_and_nothing_else(spark, tables, output_dir):
@@ -34,7 +38,9 @@ def test_a_config_changes_what_it_states_and_nothing_else(spark, tables, output_
     )
     catalog_upsert(spark, folder, output_dir)
     (demo,) = Output(spark, output_dir).read("demo_catalog").collect()
-    assert (demo.demo_path, demo.category, demo.repo_id, demo.former_names) == ("moved", "new", 7, ["old"])
+    assert (
+        demo.demo_path, demo.category, demo.repo_id, demo.former_names
+    ) == ("moved", "new", 7, ["old"])
     assert (demo.notebooks[0].pre_run, demo.notebooks[0].parameters) == (True, {"n": "1"})
 
 

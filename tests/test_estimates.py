@@ -25,7 +25,9 @@ def exact(sql, helper, folder):
 
 
 def assert_close_counts(estimates, truths, key_width):
-    estimates, truths = ({row[:key_width]: row[key_width:] for row in t} for t in (estimates, truths))
+    estimates, truths = (
+        {row[:key_width]: row[key_width:] for row in t} for t in (estimates, truths)
+    )
     assert estimates.keys() == truths.keys()
     for key, counts in truths.items():
         for estimate, truth in zip(estimates[key], counts):
@@ -33,7 +35,9 @@ def assert_close_counts(estimates, truths, key_width):
 
 
 def test_rolling_reach(spark, folder):
-    windows = ", ".join(f"count(DISTINCT customer_id) FILTER (day - date < {n})" for n in (7, 28, 91))
+    windows = ", ".join(
+        f"count(DISTINCT customer_id) FILTER (day - date < {n})" for n in (7, 28, 91)
+    )
     truths = exact(
         f""", got AS (FROM clean_events WHERE event_type = 'delivered' AND customer_id IS NOT NULL)
         SELECT day, {windows} FROM (SELECT DISTINCT date AS day FROM got) JOIN got ON date <= day
@@ -46,7 +50,11 @@ def test_rolling_reach(spark, folder):
 
 def test_reach_of_many_customers_is_unchanged_by_copies_and_order(spark, tables):
     events = [
-        {"event_type": "delivered", "customer_id": f"c{n}", "event_ts": NOON + timedelta(n // 30_000)}
+        {
+            "event_type": "delivered",
+            "customer_id": f"c{n}",
+            "event_ts": NOON + timedelta(n // 30_000),
+        }
         for n in range(30_100)
     ]
     once = tuples(rolling_reach_approx(spark, tables(mail_events=events)))
@@ -107,7 +115,9 @@ def test_the_forecast_beats_the_baseline(spark, data_dir, output_dir):
     tested = tuples(forecast_backtest(spark, data_dir, output_dir))
     sent = dict(exact("SELECT date, total_sent FROM mail_days", "mail_days", data_dir))
     holdout = [max(sent) - timedelta(back) for back in range(28)]
-    assert {row[1]: row[2] for row in tested if row[0] == "sent"} == {d: sent.get(d, 0) for d in holdout}
+    assert {row[1]: row[2] for row in tested if row[0] == "sent"} == {
+        d: sent.get(d, 0) for d in holdout
+    }
     errors = Output(spark, output_dir).read("volume_backtest_errors").collect()
     assert len(errors) == 2
     assert all(row.model_error <= 0.8 * row.baseline_error for row in errors)
@@ -116,9 +126,14 @@ def test_the_forecast_beats_the_baseline(spark, data_dir, output_dir):
 def test_the_forecast_never_sees_the_holdout(spark, tiny_dir, tables):
     events = read_rows(tiny_dir, "mail_events")
     last = max(event["event_ts"] for event in events if event["event_ts"])
-    more = [{"event_id": -n, "event_type": "sent", "event_ts": last - timedelta(n % 28)} for n in range(300)]
+    more = [
+        {"event_id": -n, "event_type": "sent", "event_ts": last - timedelta(n % 28)}
+        for n in range(300)
+    ]
     before = tuples(forecast_backtest(spark, tiny_dir).drop("actual"))
-    assert tuples(forecast_backtest(spark, tables(mail_events=events + more)).drop("actual")) == before
+    assert tuples(
+        forecast_backtest(spark, tables(mail_events=events + more)).drop("actual")
+    ) == before
 
 
 def test_a_forecast_without_history_is_zero(spark, tables, empty_dir):
@@ -140,9 +155,13 @@ def test_churn_is_predicted_without_seeing_test_labels(spark, data_dir, output_d
     records = read_rows(data_dir, "raw_customers")
     for record in records:
         if (record["id"] or "").strip().endswith(("0", "5")):
-            record["customer_segment"] = "New" if record["customer_segment"] == "Churned" else "Churned"
+            record[
+                "customer_segment"
+            ] = "New" if record["customer_segment"] == "Churned" else "Churned"
     flipped = tables(raw_customers=records, mail_events=read_rows(data_dir, "mail_events"))
-    assert {row[0]: row[3] for row in tuples(churn_scores(spark, flipped))} == {row[0]: row[3] for row in scores}
+    assert {row[0]: row[3] for row in tuples(churn_scores(spark, flipped))} == {
+        row[0]: row[3] for row in scores
+    }
 
 
 def test_every_customer_gets_a_score_even_without_labels(spark, tables, rough_dir):

@@ -69,7 +69,13 @@ def batches_of(values):
         ),
         (
             lambda c: urls.parameter_value(urls.raw_parameter(urls.query_of(c), "a")),
-            {"x?a=1&a=2": "1", "x?ba=1": None, "x?a=&a=2": None, "x?b=1#&a=2": None, "x?a=b+%": "b %"},
+            {
+                "x?a=1&a=2": "1",
+                "x?ba=1": None,
+                "x?a=&a=2": None,
+                "x?b=1#&a=2": None,
+                "x?a=b+%": "b %",
+            },
         ),
     ],
 )

@@ -5,7 +5,11 @@ from demoyard.install.calls import install_demos
 from demoyard.install.compute import cluster_listing, install_cluster_upsert
 from demoyard.install.content import install_dashboards
 from demoyard.install.rooms import create_placeholders, drop_placeholders
-from demoyard.install.workflows import install_status_check, install_workflow_upsert, require_successful_setup
+from demoyard.install.workflows import (
+    install_status_check,
+    install_workflow_upsert,
+    require_successful_setup,
+)
 from demoyard.sources.output import Output
 from tests.support import tuples
 
@@ -17,7 +21,9 @@ def test_a_single_install_replaces_only_its_own_records(spark, tables, output_di
     def install(first_call, install_id):
         catalog = [{**ONE, "notebooks": [{"path": "../a"}]}]
         folder = tables(demo_catalog=catalog, installs=[first_call, ONE])
-        assert install_demos(spark, folder, output_dir, install_id).count() == (1 if install_id else 2)
+        assert install_demos(
+            spark, folder, output_dir, install_id
+        ).count() == (1 if install_id else 2)
         output = Output(spark, output_dir)
         entries, refused = output.read("installed_entries"), output.read("refused_installs")
         assert output.read("accepted_installs").count() == entries.count()
@@ -41,8 +47,15 @@ def test_clusters_are_upserted_and_other_assets_left_alone(spark, tables, output
     for actions in (["create", "update"], ["update", "update"]):
         merged = install_cluster_upsert(spark, folder, output_dir)
         assert sorted(row.action for row in merged.collect()) == actions
-    assets = Output(spark, output_dir).read("assets").select("asset_id", "asset_state", "definition")
-    assert tuples(assets) == [(1, "RUNNING", None), (2, "RUNNING", '{"a": 1}'), (3, "RUNNING", None), (None, None, '{"a": 1}')]
+    assets = Output(spark, output_dir).read("assets").select(
+        "asset_id", "asset_state", "definition"
+    )
+    assert tuples(assets) == [
+        (1, "RUNNING", None),
+        (2, "RUNNING", '{"a": 1}'),
+        (3, "RUNNING", None),
+        (None, None, '{"a": 1}'),
+    ]
 
 
 def test_workflows_are_upserted_and_unreadable_ones_reported(spark, tables, output_dir):
@@ -68,7 +81,9 @@ def test_the_gate_names_job_and_run(spark, tables):
         folder = tables(
             demo_catalog=[{**ONE, "workflows": [INIT_JOB]}, {"demo_name": "plain"}],
             installs=[ONE, {"demo_name": "plain"}],
-            workspace_assets=[{"asset_id": 7, "kind": "job", "asset_name": "init ann"}] if result else [],
+            workspace_assets=[
+                {"asset_id": 7, "kind": "job", "asset_name": "init ann"}
+            ] if result else [],
             job_runs=[{"run_id": 70, "job_id": 7, "result_state": result}],
         )
         require_successful_setup(install_status_check(spark, folder))
@@ -98,7 +113,12 @@ def test_missing_dashboards_are_reported(spark, tables, output_dir):
 
 def test_a_running_match_is_picked_before_an_earlier_one(spark, tables):
     clusters = [
-        {"kind": "cluster", "cluster_source": "UI", "asset_name": "My 100% Lab", "asset_state": state}
+        {
+            "kind": "cluster",
+            "cluster_source": "UI",
+            "asset_name": "My 100% Lab",
+            "asset_state": state,
+        }
         for state in ("PENDING", "RUNNING")
     ]
     listing = cluster_listing(spark, tables(workspace_assets=clusters), pattern="0% LAB")

@@ -29,7 +29,9 @@ def test_the_first_load_wins(spark, tmp_path, output_dir):
 
 def test_a_rerun_loads_only_missing_tables_and_keeps_bad_records(spark, tables, output_dir):
     schema = Output(spark, output_dir).schema()
-    load_folders(schema, read_table(spark, tables(stored_files=[SPEND_FILE]), "stored_files"), [SPEND])
+    load_folders(
+        schema, read_table(spark, tables(stored_files=[SPEND_FILE]), "stored_files"), [SPEND]
+    )
     schema.drop()
     changed = tables(stored_files=[{**SPEND_FILE, "content": "header"}, FEEDBACK_FILE])
     summary = load_data_folders(spark, changed, output_dir)
@@ -82,7 +84,9 @@ def test_landing_prefers_the_mirror_and_overwrites(spark, tables, output_dir, ca
 
 
 def test_a_second_load_through_the_landing_zone_changes_no_table(spark, tables, output_dir):
-    assert tuples(land_then_table(spark, tables(stored_files=[FEEDBACK_FILE]), output_dir)) == [(None, 1, 1, 4.0)]
+    assert tuples(
+        land_then_table(spark, tables(stored_files=[FEEDBACK_FILE]), output_dir)
+    ) == [(None, 1, 1, 4.0)]
     changed = tables(stored_files=[{**FEEDBACK_FILE, "content": "{}"}])
     assert tuples(land_then_table(spark, changed, output_dir)) == [(None, 1, 1, 4.0)]
     assert Path(output_dir, "landing/raw_feedback/a.json").read_text() == "{}"

@@ -5,7 +5,12 @@ import re
 
 from demoyard.install.notebooks import install_notebooks
 from demoyard.notebooks.links import relative_links
-from demoyard.notebooks.rewrites import LINK_NOTICE, blank_result_links, notebook_roundtrip, page_scrub
+from demoyard.notebooks.rewrites import (
+    LINK_NOTICE,
+    blank_result_links,
+    notebook_roundtrip,
+    page_scrub,
+)
 from demoyard.release.packaging import package_notebooks
 from demoyard.sources.output import Output
 from tests.brute_force.common import MODEL, decode, texts
@@ -19,7 +24,10 @@ BLANKED = {"type": "listResults", "data": [{"type": "ansi", "data": LINK_NOTICE}
 
 
 def stored_models(spark, output_dir, table):
-    return [decode(row.html) for row in Output(spark, output_dir).read(table).orderBy("export_id").collect()]
+    return [
+        decode(row.html)
+        for row in Output(spark, output_dir).read(table).orderBy("export_id").collect()
+    ]
 
 
 def test_encoding_loses_nothing_and_is_stable(spark, rough_dir, tables):
@@ -56,7 +64,9 @@ def test_scrubbed_and_relinked_pages_are_stored(spark, tables, output_dir):
     page_scrub(spark, folder, output_dir)
     relative_links(spark, folder, output_dir)
     assert texts(*stored_models(spark, output_dir, "scrubbed_pages")) == ["%md [a]($./x/y)"]
-    assert texts(*stored_models(spark, output_dir, "site_linked_pages")) == [f"%md [a](./x/y.html){pixel}"]
+    assert texts(
+        *stored_models(spark, output_dir, "site_linked_pages")
+    ) == [f"%md [a](./x/y.html){pixel}"]
 
 
 def test_only_pages_with_blanked_results_are_stored(spark, tables, output_dir):
@@ -67,7 +77,11 @@ def test_only_pages_with_blanked_results_are_stored(spark, tables, output_dir):
 
 
 def test_packaging_cleans_results_keeps_other_fields_and_reports(spark, tables, output_dir):
-    cell = {"command": "%run x", "results": {"data": [["--\nUNCOMMENT_FOR_DEMO on build-lab"]]}, "x": None}
+    cell = {
+        "command": "%run x",
+        "results": {"data": [["--\nUNCOMMENT_FOR_DEMO on build-lab"]]},
+        "x": None,
+    }
     pages = [page(cell, environmentMetadata={"base": "b"}, name="n"), page("00-global-setup"), None]
     package_notebooks(spark, tables(notebook_exports=[{"html": page("old")}] * 5), output_dir)
     package_notebooks(spark, tables(notebook_exports=[{"html": p} for p in pages]), output_dir)
@@ -81,9 +95,13 @@ def test_packaging_cleans_results_keeps_other_fields_and_reports(spark, tables,
 def test_installed_pages_are_stored_with_their_reports(spark, tables, output_dir):
     links = '<a demo-room-id="a" href="/rooms/old"> old <a demo-room-id="b" href="/rooms/x9">'
     folder = tables(
-        demo_catalog=[{"demo_name": "one", "notebooks": [{"path": "intro", "add_cluster_setup_cell": True}]}],
+        demo_catalog=[
+            {"demo_name": "one", "notebooks": [{"path": "intro", "add_cluster_setup_cell": True}]}
+        ],
         installs=[{"demo_name": "one", "created": [{"kind": "room", "id": "a", "uid": "new"}]}],
-        notebook_exports=[{"html": page(links, LINKING_CELL, name="n")}, {"html": "<html>"}, {"html": page()}],
+        notebook_exports=[
+            {"html": page(links, LINKING_CELL, name="n")}, {"html": "<html>"}, {"html": page()}
+        ],
     )
     install_notebooks(spark, folder, output_dir)
     model, unreadable, empty = stored_models(spark, output_dir, "installed_pages")

@@ -9,7 +9,7 @@ from demoyard.errors import InvalidSpec
 from demoyard.operators.closure import transitive_closure
 from demoyard.operators.forecast import forecast, seasonal_forecast
 from demoyard.operators.latest import keep_greatest
-from demoyard.operators.lookup import lookup_join
+from demoyard.operators.lookup import fan_out_join, lookup_join
 from demoyard.operators.matching import prefix_join, substring_join
 from demoyard.operators.rolling import STRETCH_DAYS, rolling
 from demoyard.operators.running import count_below, number_rows, running_total
@@ -35,7 +35,9 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, hot_rows, as_if_large, how):
-    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (18, "c"), (None, "d")], "key int, v string")
+    lookup = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (18, "c"), (None, "d")], "key int, v string"
+    )
     joined = lookup_join(hot_rows, lookup, ["key"], how, rows_per_slice=500)
     assert tuples(joined) == tuples(hot_rows.join(lookup, "key", how))
 
@@ -45,6 +47,21 @@ def test_lookup_spreads_a_hot_key(spark, hot_rows, as_if_large):
     assert largest_share(lookup_join(hot_rows, counts, ["key"], "inner", 500)) < 0.3
 
 
+def test_lookup_spreads_exact_copies(spark, as_if_large):
+    copies = spark.range(0, 20_000, 1, 64).selectExpr("1 + id div 20000 AS key", "'same' AS value")
+    assert largest_share(
+        lookup_join(copies, spark.range(3).toDF("key"), ["key"], "left", 500)
+    ) < 0.4
+
+
+def test_a_key_that_is_hot_on_either_side_is_spread(spark, as_if_large):
+    left = spark.range(700).selectExpr("id AS a", "IF(id < 300, 0, id) AS key")
+    right = spark.range(60_000).selectExpr("id AS b", "IF(id < 200, 0, 500) AS key")
+    pairs = fan_out_join(left, right, ["key"], rows_per_slice=50)
+    assert tuples(pairs) == tuples(left.join(right, "key"))
+    assert largest_share(pairs) < 0.3
+
+
 def test_only_measured_input_counts_as_small(spark, tiny_dir):
     events = read_table(spark, tiny_dir, "mail_events")
     assert is_small(events)
@@ -121,14 +138,20 @@ def test_rolling_windows_cross_stretches_and_gaps(spark):
     epoch = date(1970, 1, 1)
     daily = spark.createDataFrame([(epoch + timedelta(n), n) for n in days], "date date, v int")
     summed = rolling(daily, {"short": (F.sum("v"), 7), "long": (F.sum("v"), 1500)})
-    expected = [(n, *(sum(m for m in days if 0 <= n - m < size) for size in (7, 1500))) for n in days]
+    expected = [
+        (n, *(sum(m for m in days if 0 <= n - m < size) for size in (7, 1500))) for n in days
+    ]
     assert_same_rows(tuples(summed.drop("date")), expected)
 
 
 def test_closure_of_a_long_chain_with_cycles(spark):
     edges = [(n, n + 1) for n in range(70)] + [(30, 10), (5, 5), (0, 3), (0, 3)]
-    frame = spark.createDataFrame([("g", *edge) for edge in edges] + [("other", 70, 0)], "g string, source int, target int")
-    graph = {node: [t for _, t in out] for node, out in grouped(edges, lambda edge: edge[0]).items()}
+    frame = spark.createDataFrame(
+        [("g", *edge) for edge in edges] + [("other", 70, 0)], "g string, source int, target int"
+    )
+    graph = {
+        node: [t for _, t in out] for node, out in grouped(edges, lambda edge: edge[0]).items()
+    }
     expected = [("g", node, *found) for node in graph for found in reach(graph, node).items()]
     assert_same_rows(tuples(transitive_closure(frame, "g")), [*expected, ("other", 70, 0, 1)])
 

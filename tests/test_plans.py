@@ -36,6 +36,14 @@ def test_batches_run_in_order_and_can_run_again(spark, schema, tmp_path):
     assert ("tier", "gold") in tuples(spark.sql(f"SHOW TBLPROPERTIES {schema.sql_name('gold')}"))
 
 
+def test_a_table_can_be_replaced_from_itself_and_survives_a_failure(spark, schema):
+    batches = [[create("t")], [create("t", f"SELECT n + 1 AS n FROM {HERE}.t")]]
+    failing = [[create("t", f"SELECT int(raise_error(string(n))) AS n FROM {HERE}.t")]]
+    with pytest.raises(StatementFailed):
+        run_batches(spark, batches + failing, schema.template_values())
+    assert tuples(schema.table("t")) == [(2,)]
+
+
 def test_an_error_about_a_tag_name_is_only_a_warning(spark, schema):
     batches = [["SELECT raise_error('bad TAG Name here')"], [create("after")]]
     (warning,) = run_batches(spark, batches, schema.template_values())
@@ -90,7 +98,9 @@ def test_a_refresh_rebuilds_only_flagged_chains_in_dependency_order(spark, schem
 def test_a_stopped_refresh_can_be_run_again(spark, schema):
     bronze, sources = Step(TableSpec("bronze"), ["raw"]), {"raw": spark.range(2)}
     with pytest.raises(ZeroDivisionError):
-        refresh_fully(schema, [Chain([bronze, Step(TableSpec("gold"), ["bronze"], lambda _: 1 / 0)])], sources)
+        refresh_fully(
+            schema, [Chain([bronze, Step(TableSpec("gold"), ["bronze"], lambda _: 1 / 0)])], sources
+        )
     refresh_fully(schema, [Chain([bronze, Step(TableSpec("gold"), ["bronze"])])], sources)
     assert schema.table("gold").count() == 2
 

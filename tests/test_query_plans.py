@@ -24,7 +24,9 @@ def test_prefix_and_substring_matches_are_equi_joins(spark, tiny_dir, as_if_larg
         assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(used)
 
 
-@pytest.mark.parametrize("name", ["notebook_cells", "cell_errors", "markdown_summary", "dynamic_links"])
+@pytest.mark.parametrize(
+    "name", ["notebook_cells", "cell_errors", "markdown_summary", "dynamic_links"]
+)
 def test_a_page_is_decoded_once_and_in_the_jvm(spark, tiny_dir, capsys, name):
     plan = plan_of(JOBS[name](spark, tiny_dir), capsys)
     assert plan.count("unbase64(") == 1
@@ -32,7 +34,8 @@ def test_a_page_is_decoded_once_and_in_the_jvm(spark, tiny_dir, capsys, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["first_notebook", "install_rooms", "bundle_job_tasks", "code_viewer_pages", "cell_errors"]
+    "name",
+    ["first_notebook", "install_rooms", "bundle_job_tasks", "code_viewer_pages", "cell_errors"],
 )
 def test_work_on_single_rows_needs_no_shuffle(spark, tiny_dir, capsys, name):
     assert "Exchange" not in operators(plan_of(JOBS[name](spark, tiny_dir), capsys))

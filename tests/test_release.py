@@ -33,7 +33,9 @@ def test_merging_test_jobs_twice_doubles_none(spark, tables, output_dir):
     again = bundle_job_upsert(spark, folder, output_dir)
     assert sorted(row.action for row in again.collect()) == ["keep", "keep", "update", "update"]
     stored = dict(tuples(Output(spark, output_dir).read("jobs").select("asset_id", "definition")))
-    tasks = {key: text and len(json.loads(text)["settings"]["tasks"]) for key, text in stored.items()}
+    tasks = {
+        key: text and len(json.loads(text)["settings"]["tasks"]) for key, text in stored.items()
+    }
     assert tasks == {1: 2, 2: None, 3: None, None: 1}
 
 
@@ -47,7 +49,12 @@ def test_a_release_replaces_its_bundles_only_if_nothing_failed(spark, tables, ou
                 {"run_id": 20, "job_id": 2, "result_state": second_result},
             ],
             notebook_exports=[
-                {"demo_name": name, "notebook_path": path, "run_id": run, "html": page(f"demos__build {run}")}
+                {
+                    "demo_name": name,
+                    "notebook_path": path,
+                    "run_id": run,
+                    "html": page(f"demos__build {run}"),
+                }
                 for name in ("one", "three")
                 for path in paths
                 for run in (10, None)
@@ -71,13 +78,17 @@ def test_a_release_without_bundles_fails_in_its_first_stage(spark, empty_dir):
 
 def test_entries_that_block_packaging_are_reported(spark, tables, output_dir):
     package_manifest(spark, tables(demo_catalog=[demo("one", "a")]), output_dir)
-    assert tuples(Output(spark, output_dir).read("blocking_entries")) == [("one", 0, "a", "run_not_ok")]
+    assert tuples(
+        Output(spark, output_dir).read("blocking_entries")
+    ) == [("one", 0, "a", "run_not_ok")]
 
 
 def test_the_site_is_written_as_files(spark, tables, output_dir):
     robots = '<meta name="robots" content="nofollow, noindex">'
     folder = tables(
-        demo_catalog=[demo("one", "intro", "z/code é.py", "gone", title="R&D"), demo("two", "index")],
+        demo_catalog=[
+            demo("one", "intro", "z/code é.py", "gone", title="R&D"), demo("two", "index")
+        ],
         notebook_exports=[
             {"html": robots + page("%md # Hi\n[n]($./next)", "%md #demos__delete_this_cell")},
             {"demo_name": "two", "notebook_path": "index", "html": page("x").replace("<body>", "")},
@@ -87,15 +98,25 @@ def test_the_site_is_written_as_files(spark, tables, output_dir):
     build_minisite(spark, folder, output_dir)
     root = Path(output_dir, "site")
     site = {str(file.relative_to(root)): file.read_text() for file in root.rglob("*.htm*")}
-    assert set(site) == {"one/index.html", "one/intro.html", "one/z/code é.py.html", "two/index.html", "two/index.htm"}
+    assert set(site) == {
+        "one/index.html",
+        "one/intro.html",
+        "one/z/code é.py.html",
+        "two/index.html",
+        "two/index.htm",
+    }
     intro, index = site["one/intro.html"], site["one/index.html"]
     assert texts(decode(intro)) == ["%md # Hi\n[n](./next.html)"]
     assert "robots" not in intro and "delete_this" not in intro
     assert '<body><section id="summary" hidden><div><h1>Hi</h1>' in intro
     assert "a&lt;b" in site["one/z/code é.py.html"]
     assert "R&amp;D" in index and "Description" in index
-    assert index.index("z/<") < index.index("./z/code%20%C3%A9.py.html") < index.index("./intro.html")
-    assert tuples(Output(spark, output_dir).read("site_problems")) == [("one", "gone", None, "missing")]
+    assert index.index("z/<") < index.index(
+        "./z/code%20%C3%A9.py.html"
+    ) < index.index("./intro.html")
+    assert tuples(Output(spark, output_dir).read("site_problems")) == [
+        ("one", "gone", None, "missing")
+    ]
 
 
 def test_the_fold_goes_on_from_its_saved_state(spark, data_dir, tables, output_dir, capsys):

@@ -29,7 +29,9 @@ def history(rng, repo_id, size, disorder):
                 "repo_id": repo_id,
                 "parents": [f"{repo_id}-{parent}" for parent in parents],
                 "committed_at": NOON + timedelta(minutes=minute // 2),
-                "changed_files": rng.choices([None, *map(str, range(size // 2))], k=rng.randint(0, 3)),
+                "changed_files": rng.choices(
+                    [None, *map(str, range(size // 2))], k=rng.randint(0, 3)
+                ),
             }
         )
     return commits
@@ -42,8 +44,12 @@ def test_both_ways_of_comparing_with_the_head(spark, tables, most_per_task):
     commits = [commit for n, shape in enumerate(shapes) for commit in history(rng, n, *shape)]
     used = [{"used_commit": commit["commit_sha"]} for commit in commits if rng.random() < 0.8]
     folder = tables(repo_commits=commits, job_runs=[{"run_id": 1, "job_id": 1, "tasks": used}])
-    wanted = read_table(spark, folder, "job_runs").selectExpr("explode(tasks.used_commit) AS commit_sha")
-    result = compare_with_head(read_table(spark, folder, "repo_commits"), wanted, most_per_task, block_size=50)
+    wanted = read_table(spark, folder, "job_runs").selectExpr(
+        "explode(tasks.used_commit) AS commit_sha"
+    )
+    result = compare_with_head(
+        read_table(spark, folder, "repo_commits"), wanted, most_per_task, block_size=50
+    )
     assert_same_rows(tuples(result), brute_force.commits_behind_head(Tables(folder)))
 
 

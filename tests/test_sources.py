@@ -52,7 +52,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, pairs, tmp_path):
     folder = str(tmp_path / "odd [name] 100%")
     StoredTable(spark, folder).replace(pairs((1, "a")))
     with pytest.raises(PySparkException):
-        StoredTable(spark, folder).replace(pairs((2, "b")).withColumn("v", F.expr("string(raise_error(v))")))
+        StoredTable(spark, folder).replace(
+            pairs((2, "b")).withColumn("v", F.expr("string(raise_error(v))"))
+        )
     assert tuples(StoredTable(spark, folder).read()) == [(1, "a")]
 
 
@@ -65,7 +67,9 @@ def test_working_tables_lie_in_the_shared_folder(spark):
 def test_a_table_is_published_with_types_comments_and_keys(spark, pairs, output_dir):
     schema = Output(spark, output_dir).schema().ensure()
     fields = [Field("k", "bigint", "It's the key"), Field("v", "string", "The value")]
-    table = schema.replace_table(TableSpec("t", "About t", {"a": "b"}, fields, "k"), pairs((1, "x")))
+    table = schema.replace_table(
+        TableSpec("t", "About t", {"a": "b"}, fields, "k"), pairs((1, "x"))
+    )
     name = schema.sql_name("t")
     assert table.dtypes == [("k", "bigint"), ("v", "string")]
     assert [c.description for c in spark.catalog.listColumns(name)] == ["It's the key", "The value"]

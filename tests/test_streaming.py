@@ -74,7 +74,9 @@ def test_many_batches_and_a_stop_in_the_middle_of_one(spark, rough_dir, arrive,
 def test_a_late_event_rewrites_only_its_day_and_the_next_six(spark, arrive, output_dir):
     days = [{"event_type": "delivered", "event_ts": NOON + timedelta(n)} for n in range(20)]
     campaign_metrics_stream(spark, arrive("mail_events", days), output_dir)
-    late = {"event_id": 99, "event_type": "click", "customer_id": "c", "event_ts": NOON + timedelta(8)}
+    late = {
+        "event_id": 99, "event_type": "click", "customer_id": "c", "event_ts": NOON + timedelta(8)
+    }
     metrics = campaign_metrics_stream(spark, arrive("mail_events", [late]), output_dir)
     rates = [row.ctr_t7d for row in metrics.orderBy("date").collect()]
     assert rates == [0] * 8 + [1 / 7] * 7 + [0] * 5
