@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demoyard.catalog.entries import workflow_tasks, workflows
 from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import entries, let
-from demoyard.functions.json_values import elements, members, node_at, value_at
+from demoyard.functions.json_values import elements, member, members, value_at
 from demoyard.functions.settings import leaf, leaves_of, overlay, setting_columns
 from demoyard.functions.text import joined
 from demoyard.operators.projection import compute_once
@@ -110,7 +110,7 @@ def job_cluster_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
             as_written["settings"]["job_clusters"].alias("texts"),
             F.posexplode(elements("settings", "$.job_clusters")).alias("cluster_index", "cluster"),
         )
-        .where(F.isnotnull(members(node_at("cluster", "$.new_cluster"))))
+        .where(F.isnotnull(members(member("cluster", "new_cluster"))))
     )
     text = F.expr("from_json(get(texts, cluster_index), 'new_cluster string').new_cluster")
     own = compute_once(compute_once(clusters, text=text), own=leaves_of("text", "workflow"))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demoyard.functions import ColumnOrName
+from demoyard.functions.arrays import let
 from demoyard.functions.json_values import (
     elements,
     is_absent,
     is_true,
     json_string,
+    member,
     members,
-    node_at,
     parse_strict,
     value_at,
 )
@@ -45,8 +46,8 @@ def config_to_json(content: ColumnOrName) -> Column:
     lines = F.filter(F.split(content, "\n"), lambda line: (line != "") & ~line.startswith("#"))
     text = F.array_join(lines, "\n")
     for word in ("True", "False"):
-        text = F.regexp_replace(text, rf"(?<=[:*\s]){word}", word.lower())
-    return replace_matches(text, '(?s)"""(.*?)"""', json_string)
+        text = F.regexp_replace(text, rf"{word}(?<=[:*\s]{word})", word.lower())
+    return let(text, lambda whole: replace_matches(whole, '(?s)"""(.*?)"""', json_string))
 
 
 def _lacks_any(value: Column, keys: tuple[str, ...]) -> Column:
@@ -66,7 +67,7 @@ def read_configs(files: DataFrame) -> DataFrame:
     status = (
         F.when(F.isnull(members(config)), "bad_json")
         .when(_lacks_any(config, DEMO_KEYS) | incomplete_entry, "missing_key")
-        .when(is_true(node_at(config, "$.bundle")), "ok")
+        .when(is_true(member(config, "bundle")), "ok")
         .otherwise("skipped")
     )
     usable = F.expr("status IN ('ok', 'skipped')")

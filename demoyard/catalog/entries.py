@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demoyard.functions.arrays import entries
-from demoyard.functions.json_values import elements, node_at, parse_strict
+from demoyard.functions.json_values import elements, member, parse_strict
 from demoyard.functions.paths import clean_path
 from demoyard.operators.projection import compute_once
 
@@ -32,7 +32,7 @@ def workflows(catalog: DataFrame) -> DataFrame:
     listed = catalog.select(
         "demo_name", F.posexplode(entries("workflows")).alias("workflow_index", "workflow")
     )
-    return compute_once(listed, settings=node_at(parse_strict("workflow.definition"), "$.settings"))
+    return compute_once(listed, settings=member(parse_strict("workflow.definition"), "$.settings"))
 
 
 def workflow_tasks(catalog: DataFrame) -> DataFrame:

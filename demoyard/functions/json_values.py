@@ -17,12 +17,15 @@ def parse_strict(text: ColumnOrName) -> Column:
     elements makes anything that trails it an error.
     """
     pair = F.try_parse_json(joined("[", as_column(text), f',"{_END_MARK}"]'))
-    return let(pair, lambda p: F.when(value_at(p, "$[1]") == _END_MARK, node_at(p, "$[0]")))
+    return let(
+        pair, lambda p: F.when(value_at(p, "$[1]") == _END_MARK, value_at(p, "$[0]", "variant"))
+    )
 
 
-def node_at(value: ColumnOrName, path: str) -> Column:
-    """The JSON value at `path`; null if there is none."""
-    return F.try_variant_get(value, path, "variant")
+def member(value: ColumnOrName, name: str) -> Column:
+    """The JSON value that an object has under `name`; null if there is none."""
+    # Reading it as a struct field is much faster than by path when the name is often missing.
+    return F.try_variant_get(value, "$", f"struct<`{name}` variant>")[name]
 
 
 def value_at(value: ColumnOrName, path: str = "$", as_type: str = "string") -> Column:

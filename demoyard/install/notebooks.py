@@ -1,11 +1,13 @@
 """Tailoring a demo's notebooks to each install."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.catalog.entries import clean_paths
 from demoyard.functions import ColumnOrName
-from demoyard.functions.text import joined, quote_regex
+from demoyard.functions.text import joined
 from demoyard.install.context import (
     NAMESPACE_COLUMNS,
     ON_CURRENT_CLUSTER,
@@ -14,8 +16,8 @@ from demoyard.install.context import (
 )
 from demoyard.install.namespaces import retarget_code
 from demoyard.notebooks.pages import (
-    command_of,
     commands,
+    editable_cell,
     editable_cells,
     encode_page,
     read_exports,
@@ -45,7 +47,7 @@ UID_MARKERS = {
 _QUOTED = r"""["']((?<=")[^"]*(?=")|(?<=')[^']*(?='))["']"""
 TAGGED_LINK = f"<a demo-({'|'.join(UID_MARKERS)})-id={_QUOTED} href={_QUOTED}"
 
-PIXEL_ADDRESS = f'(?<=<img width="1px" src="){TRACKER_URL}(?=")'
+PIXEL_OPENING = '<img width="1px" src="'
 CLUSTER_CELL = "%md\n### A cluster has been created for this demo"
 
 
@@ -123,7 +125,7 @@ def _prepared_pages(exports: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _with_cluster_cell(cells: Column) -> Column:
-    cell = F.create_map(F.lit("command"), F.lit(CLUSTER_CELL).cast("variant"))
+    cell = editable_cell(F.parse_json(F.lit(json.dumps({"command": CLUSTER_CELL}))))
     after_first = F.array_insert(cells, F.least(F.array_size(cells) + 1, F.lit(2)), cell)
     return (
         F.when(F.expr(f"wants_cluster_cell AND NOT {ON_CURRENT_CLUSTER}"), after_first)
@@ -138,6 +140,11 @@ def _with_new_uids(text: Column) -> Column:
     return F.aggregate("links", text, swap)
 
 
+def _with_own_pixel(text: Column) -> Column:
+    # The address is form-encoded, so nothing in it is special in a replacement.
+    return F.regexp_replace(text, f'{PIXEL_OPENING}{TRACKER_URL}"', F.col("pixel"))
+
+
 def tailor_pages(installs: DataFrame, catalog: DataFrame, exports: DataFrame) -> DataFrame:
     """One row per install and page with its `html`, its `commands` and its `unmatched_links`.
 
@@ -147,21 +154,19 @@ def tailor_pages(installs: DataFrame, catalog: DataFrame, exports: DataFrame) ->
     pairs = compute_once(
         for_each_install(installs, _prepared_pages(exports, catalog)),
         links=resolved_links("tagged"),
-        view_url=quote_regex(view_url),
+        pixel=joined(PIXEL_OPENING, view_url, '"'),
         shipped=F.transform(editable_cells("model"), without_workspace_links),
     )
     cells = _with_cluster_cell(F.col("shipped"))
     cells = rewrite_commands(cells, lambda text: retarget_code(_with_new_uids(text)))
     cells = without_marked_cells(cells)
-    cells = rewrite_commands(
-        cells, lambda text: F.regexp_replace(text, PIXEL_ADDRESS, F.col("view_url"))
-    )
+    cells = rewrite_commands(cells, _with_own_pixel)
     return compute_once(pairs, cells=cells).select(
         "install_id",
         "export_id",
         "notebook_path",
         F.when(F.isnotnull("model"), encode_page("wrapper", "model", "cells")).alias("html"),
-        F.transform("cells", command_of).alias("commands"),
+        F.col("cells.text").alias("commands"),
         F.expr("filter(links, link -> link.status = 'unmatched') AS unmatched_links"),
     )
 

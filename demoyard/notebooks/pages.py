@@ -6,14 +6,13 @@ Models are held as VARIANT values, so fields that nobody here knows survive ever
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import let
-from demoyard.functions.json_values import members, parse_strict, value_at, with_members
+from demoyard.functions.json_values import elements, members, parse_strict, value_at, with_members
 from demoyard.functions.text import joined
 from demoyard.functions.urls import percent_decode, percent_encode
 from demoyard.operators.lookup import lookup_join
@@ -63,7 +62,7 @@ def decode_model(html: ColumnOrName) -> Column:
     """The model of a readable page; null for any other page."""
 
     def if_readable(model: Column) -> Column:
-        return F.when(F.forall(cells(model, "state string"), F.isnotnull), model)
+        return F.when(F.forall(cells(model, "state variant"), F.isnotnull), model)
 
     raw = F.try_to_binary(model_text(html), F.lit("base64")).cast("string")
     return let(parse_strict(percent_decode(F.try_validate_utf8(raw))), if_readable)
@@ -96,31 +95,39 @@ def markdown_commands(texts: ColumnOrName) -> Column:
     return F.filter(texts, lambda text: text.startswith(MARKDOWN))
 
 
-def editable_cells(model: ColumnOrName) -> Column:
-    """The cells as maps of all their fields, for rewriting."""
-    return value_at(model, "$.commands", "array<map<string,variant>>")
+def editable_cell(source: Column) -> Column:
+    """A JSON cell made ready for rewriting: its `text` beside the whole `source` object."""
 
+    def opened(text: Column) -> Column:
+        return F.struct(text.alias("text"), text.alias("text_as_read"), source.alias("source"))
 
-def command_of(cell: Column) -> Column:
-    """The text of an editable cell."""
-    return F.coalesce(value_at(cell["command"]), F.lit(""))
+    return let(F.coalesce(value_at(source, "$.command"), F.lit("")), opened)
 
 
-def rewrite_commands(editable: ColumnOrName, rewrite: Callable[[Column], Column]) -> Column:
-    """Editable cells with `rewrite` applied to their text. Only those that change are rebuilt."""
+def editable_cells(model: ColumnOrName) -> Column:
+    """All cells of a model as by `editable_cell`."""
+    return F.transform(elements(model, "$.commands"), editable_cell)
+
+
+def with_fields(cell: Column, **values: Column) -> Column:
+    """An editable cell with fields other than its text set."""
+    fields = with_members(members(cell["source"]), **values)
+    return cell.withField("source", F.to_variant_object(fields))
 
-    def rewritten(cell: Column, old: Column) -> Column:
-        return let(
-            rewrite(old),
-            lambda new: F.when(new == old, cell).otherwise(with_members(cell, command=new)),
-        )
 
-    return F.transform(editable, lambda cell: let(command_of(cell), partial(rewritten, cell)))
+def rewrite_commands(editable: ColumnOrName, rewrite: Callable[[Column], Column]) -> Column:
+    """Editable cells with `rewrite` applied to their text."""
+    return F.transform(editable, lambda cell: cell.withField("text", rewrite(cell["text"])))
 
 
 def without_marked_cells(editable: ColumnOrName) -> Column:
     """Editable cells less those that their author marked for deletion, in any case."""
-    return F.filter(editable, lambda cell: ~command_of(cell).rlike(f"(?i){DELETE_MARK}"))
+    return F.filter(editable, lambda cell: ~holds_mark(cell["text"], DELETE_MARK))
+
+
+def holds_mark(text: Column, mark: str) -> Column:
+    """Whether a cell's text holds one of the `#` marks of its author, in any case."""
+    return text.contains("#") & text.rlike(f"(?i){mark}")
 
 
 def wrapper_of(html: ColumnOrName) -> Column:
@@ -132,7 +139,14 @@ def encode_page(
     html: ColumnOrName, model: ColumnOrName, editable: ColumnOrName, **fields: Column
 ) -> Column:
     """The page with `editable` as its cells, renumbered from 0, and the given model fields set."""
-    numbered = F.transform(editable, lambda cell, index: with_members(cell, position=index))
-    updated = with_members(members(model), commands=F.to_variant_object(numbered), **fields)
+
+    def closed(cell: Column, index: Column) -> Column:
+        stored = members(cell["source"])
+        renumbered = with_members(stored, position=index)
+        rewritten = with_members(stored, position=index, command=cell["text"])
+        return F.when(cell["text"] == cell["text_as_read"], renumbered).otherwise(rewritten)
+
+    new_cells = F.to_variant_object(F.transform(editable, closed))
+    updated = with_members(members(model), commands=new_cells, **fields)
     lines = F.split(F.base64(percent_encode(F.to_json(updated))), "\r\n")
     return _with_model_text(html, F.array_join(lines, ""))

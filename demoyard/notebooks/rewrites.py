@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName
-from demoyard.functions.json_values import elements, members, node_at, text_of, with_members
+from demoyard.functions.json_values import elements, member, members, text_of, with_members
 from demoyard.functions.text import replace_each
 from demoyard.notebooks.pages import (
-    command_of,
     commands,
     editable_cells,
     encode_page,
     read_exports,
     readable_pages,
     rewrite_commands,
+    with_fields,
     with_model,
     wrapper_of,
 )
@@ -72,13 +72,12 @@ def page_scrub(spark: SparkSession, data_dir: str, output_dir: str | None = None
         cells=rewrite_commands(editable_cells("model"), lambda t: F.regexp_replace(t, PIXEL, "")),
         wrapper=F.regexp_replace(without_robots_tag(wrapper_of("html")), SETTINGS_SCRIPT, ""),
     )
-    pixels = F.aggregate(
-        commands("model"), F.lit(0), lambda n, t: n + F.regexp_count(t, F.lit(PIXEL))
-    )
+    counts = F.transform("cells.text_as_read", lambda text: F.regexp_count(text, F.lit(PIXEL)))
+    pixels = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
     scrubbed = pages.select(
         "export_id",
         pixels.alias("pixels_removed"),
-        F.array_join(F.transform("cells", command_of), "\n").alias("commands_text"),
+        F.array_join("cells.text", "\n").alias("commands_text"),
         "wrapper",
         F.coalesce(encode_page("wrapper", "model", "cells"), "wrapper").alias("html"),
     )
@@ -86,15 +85,15 @@ def page_scrub(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def _results(cell: Column) -> Column:
-    return elements(cell["results"], "$.data")
+    return elements(cell["source"], "$.results.data")
 
 
 def _result_texts(cell: Column) -> Column:
-    return F.array_compact(F.transform(_results(cell), lambda one: text_of(node_at(one, "$.data"))))
+    return F.array_compact(F.transform(_results(cell), lambda one: text_of(member(one, "data"))))
 
 
 def _prints_links(cell: Column) -> Column:
-    return command_of(cell).rlike(LINK_CALL)
+    return cell["text"].rlike(LINK_CALL)
 
 
 def _shows_links(cell: Column) -> Column:
@@ -104,8 +103,8 @@ def _shows_links(cell: Column) -> Column:
 def without_workspace_links(cell: Column) -> Column:
     """An editable cell with a notice in place of results that link into the build workspace."""
     notice = F.array(F.struct(F.lit("ansi").alias("type"), F.lit(LINK_NOTICE).alias("data")))
-    results = with_members(members(cell["results"]), data=F.to_variant_object(notice))
-    blanked = with_members(cell, results=F.to_variant_object(results))
+    results = with_members(members(cell["source"], "$.results"), data=F.to_variant_object(notice))
+    blanked = with_fields(cell, results=F.to_variant_object(results))
     return F.when(_prints_links(cell) & _shows_links(cell), blanked).otherwise(cell)
 
 

@@ -1,20 +1,24 @@
 """Turning a demo's sources into what is shipped."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.catalog.entries import notebook_entries
-from demoyard.functions import ColumnOrName
+from demoyard.functions import ColumnOrName, as_column
 from demoyard.functions.arrays import let
-from demoyard.functions.json_values import is_true, members, value_at, with_members
+from demoyard.functions.json_values import is_true, member, members, value_at, with_members
 from demoyard.functions.paths import clean_path, collapse_climbs
 from demoyard.functions.text import replace_each
 from demoyard.notebooks.pages import (
-    command_of,
     editable_cells,
     encode_page,
+    holds_mark,
     read_exports,
     rewrite_commands,
+    with_fields,
     with_model,
 )
 from demoyard.operators.lookup import lookup_join
@@ -32,6 +36,7 @@ BUILD_NAMES = (("demos__build", "demos"), ("build-lab", "xxxx"))
 
 OLD_GLOBAL_SETUP = "00-global-setup"
 GLOBAL_SETUP = "00-global-setup-v2"
+UNCOMMENT_MARK = "UNCOMMENT_FOR_DEMO"
 HIDE_MARK = "#hide_this_code"
 DRY_RUN_RESULT = "This query is syntactically valid"
 
@@ -94,33 +99,38 @@ def package_manifest(
 
 def without_build_traces(text: ColumnOrName, white_space: str = r"\s") -> Column:
     """Text with the demo's lines uncommented, build names replaced and the shared set-up local."""
-    uncommented = F.regexp_replace(text, rf"[#-]{{1,2}}{white_space}*+UNCOMMENT_FOR_DEMO ?", "")
+    text = as_column(text)
+    uncomment = rf"[#-]{{1,2}}{white_space}*+{UNCOMMENT_MARK} ?"
+    is_marked = text.contains(UNCOMMENT_MARK)
+    uncommented = F.when(is_marked, F.regexp_replace(text, uncomment, "")).otherwise(text)
     renamed = replace_each(uncommented, BUILD_NAMES)
-    return F.regexp_replace(renamed, rf"(?:\.\./)*+_resources/{GLOBAL_SETUP}", f"./{GLOBAL_SETUP}")
+    cleaned = F.regexp_replace(renamed, rf"(?:\.\./)*+_resources/({GLOBAL_SETUP})", "./$1")
+    # Most text has none of these words, and looking for them is far cheaper than rewriting.
+    traces = [text.contains(word) for word in (*dict(BUILD_NAMES), GLOBAL_SETUP)]
+    return F.when(reduce(or_, traces, is_marked), cleaned).otherwise(text)
 
 
 def _with_clean_results(cell: Column) -> Column:
     def clean(results: Column) -> Column:
         # Results nest freely, so they are rewritten as JSON text, where line breaks are escapes.
-        text = without_build_traces(F.to_json(results), white_space=r"(?: |\\[tnfr]|\\u000B)")
-        return F.coalesce(F.try_parse_json(text), results)
+        text = without_build_traces(results, white_space=r"(?: |\\[tnfr]|\\u000B)")
+        changed = let(text, lambda new: F.when(new != results, F.try_parse_json(new)))
+        return let(changed, lambda new: F.when(F.isnotnull(new), with_fields(cell, results=new)))
 
-    return F.transform_values(
-        cell, lambda name, v: F.when(name == "results", clean(v)).otherwise(v)
-    )
+    return F.coalesce(let(F.to_json(member(cell["source"], "results")), clean), cell)
 
 
 def _with_hide_flags(cell: Column) -> Column:
-    text, results = command_of(cell), cell["results"]
-    first_value = value_at(results, "$.data[0][0]")
-    is_dry_run = (value_at(results, "$.type") == "table") & first_value.startswith(DRY_RUN_RESULT)
+    text, results = cell["text"], member(cell["source"], "results")
+    says_valid = value_at(results, "$.data[0][0]").startswith(DRY_RUN_RESULT)
+    is_dry_run = (value_at(member(results, "type")) == "table") & says_valid
 
-    def flagged(fields: Column, flag: str, wanted: Column) -> Column:
-        return F.when(wanted, with_members(fields, **{flag: F.lit(True)})).otherwise(fields)
+    def flagged(one: Column, flag: str, wanted: Column) -> Column:
+        return F.when(wanted, with_fields(one, **{flag: F.lit(True)})).otherwise(one)
 
     return let(
-        flagged(cell, "hideCommandCode", text.rlike(f"(?i){HIDE_MARK}")),
-        lambda fields: flagged(fields, "hideCommandResult", text.contains("%run ") | is_dry_run),
+        flagged(cell, "hideCommandCode", holds_mark(text, HIDE_MARK)),
+        lambda one: flagged(one, "hideCommandResult", text.contains("%run ") | is_dry_run),
     )
 
 
@@ -145,7 +155,7 @@ def package_pages(pages: DataFrame) -> DataFrame:
     )
 
     def mentions(name: str) -> Column:
-        return F.exists("cells", lambda cell: command_of(cell).contains(name))
+        return F.exists("cells.text", lambda text: text.contains(name))
 
     environment = with_members(
         members("model", "$.environmentMetadata"), client=F.col("env_client").cast("string")
@@ -176,9 +186,9 @@ def package_notebooks(
     def summary(cell: Column, index: Column) -> Column:
         return F.struct(
             index.alias("cell_index"),
-            command_of(cell).alias("command"),
-            is_true(cell["hideCommandCode"]).alias("hide_code"),
-            is_true(cell["hideCommandResult"]).alias("hide_result"),
+            cell["text"].alias("command"),
+            is_true(member(cell["source"], "hideCommandCode")).alias("hide_code"),
+            is_true(member(cell["source"], "hideCommandResult")).alias("hide_result"),
         )
 
     versions = read_table(spark, data_dir, "demo_catalog").select("demo_name", "env_version")

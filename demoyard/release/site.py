@@ -12,7 +12,6 @@ from demoyard.functions.urls import percent_encode
 from demoyard.notebooks.contents import summary_html
 from demoyard.notebooks.links import with_site_links
 from demoyard.notebooks.pages import (
-    command_of,
     commands,
     editable_cells,
     encode_page,
@@ -99,7 +98,7 @@ def _notebook_pages(paths: DataFrame, exports: DataFrame) -> DataFrame:
         with_model(with_page(paths.join(newest, ["demo_name", "clean_path"], "left"), exports)),
         cells=rewrite_commands(without_marked_cells(editable_cells("model")), with_site_links),
     )
-    summary = summary_html(markdown_commands(F.transform("cells", command_of)))
+    summary = summary_html(markdown_commands("cells.text"))
     page = replace_first(
         encode_page(without_robots_tag("html"), "model", "cells"),
         r"<body>|\z",
