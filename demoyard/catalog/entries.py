@@ -32,7 +32,7 @@ def workflows(catalog: DataFrame) -> DataFrame:
     listed = catalog.select(
         "demo_name", F.posexplode(entries("workflows")).alias("workflow_index", "workflow")
     )
-    return compute_once(listed, settings=member(parse_strict("workflow.definition"), "$.settings"))
+    return compute_once(listed, settings=member(parse_strict("workflow.definition"), "settings"))
 
 
 def workflow_tasks(catalog: DataFrame) -> DataFrame:

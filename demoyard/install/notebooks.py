@@ -20,7 +20,6 @@ from demoyard.notebooks.pages import (
     editable_cell,
     editable_cells,
     encode_page,
-    read_exports,
     readable_pages,
     rewrite_commands,
     with_model,
@@ -32,7 +31,7 @@ from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
 from demoyard.operators.sizing import spread
 from demoyard.sources.output import Output
-from demoyard.sources.tables import read_table, read_tables
+from demoyard.sources.tables import read_exports, read_table, read_tables
 from demoyard.usage.tracker import tracker_url
 
 # The kinds of resource that a notebook can link to, with the text that precedes the uid in a link.

@@ -1,0 +1,69 @@
+"""Getting an installed demo going."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from demoyard.install.context import created_uid, for_each_install
+from demoyard.install.workflows import declared_assets
+from demoyard.loading.data_sets import DATA_SET, declared_data_sets, load_data_sets
+from demoyard.operators.lookup import lookup_join
+from demoyard.plans.concurrency import run_together
+from demoyard.sources.output import Output
+from demoyard.sources.tables import read_tables
+
+
+def start_requests(installs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One request per install and job or dataflow that is to start with it.
+
+    A job is run and a dataflow is refreshed fully. `uid` is null if the install never created it.
+    """
+    to_start = declared_assets(catalog).where("start_now AND name IS NOT NULL")
+    created_kind = F.expr("IF(kind = 'job', 'workflow', kind)")
+    return for_each_install(installs, to_start.drop("name", "definition")).select(
+        "install_id",
+        "org_id",
+        "kind",
+        "entry_index",
+        "entry_id",
+        F.expr("IF(kind = 'job', 'run_now', 'full_refresh') AS request"),
+        created_uid(created_kind, F.col("entry_id")).alias("uid"),
+    )
+
+
+def run_demo_init_jobs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the data sets of every installed demo, and request the runs that finish its set-up.
+
+    The csv and JSON data sets go to `data_set_records`, each once however often it is installed.
+    The set-up job and the dataflows are not executed here, since only the workspace has their code:
+    they are listed in `start_requests`. Returns what was loaded and requested for each install, and
+    how many runs can't start because their job or dataflow wasn't created.
+    """
+    installs, catalog, files = read_tables(
+        spark, data_dir, "installs", "demo_catalog", "stored_files"
+    )
+    output = Output(spark, output_dir)
+    installed = catalog.join(installs.select("demo_name").distinct(), "demo_name", "left_semi")
+    declared = declared_data_sets(installed)
+    loaded, requests = run_together(
+        spark,
+        [
+            lambda: load_data_sets(declared, files, output),
+            lambda: output.publish("start_requests", start_requests(installs, catalog)),
+        ],
+    )
+    per_demo = (
+        lookup_join(declared, loaded, DATA_SET)
+        .groupBy("demo_name")
+        .agg(F.expr("count(*) AS data_sets"), F.expr("sum(row_count) AS rows_loaded"))
+    )
+    per_install = requests.groupBy("install_id").agg(
+        F.expr("count(uid) AS runs_requested"), F.expr("count_if(uid IS NULL) AS runs_blocked")
+    )
+    demos = catalog.select("demo_name").join(per_demo, "demo_name", "left")
+    return (
+        lookup_join(installs.select("install_id", "demo_name"), demos, ["demo_name"], "inner")
+        .join(per_install, "install_id", "left")
+        .fillna(0)
+    )

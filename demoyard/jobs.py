@@ -30,7 +30,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         package = importlib.import_module(f"demoyard.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for job_name, member in vars(importlib.import_module(found.name)).items():
-                if _is_job(member, found.name) and not job_name.startswith(("_", "read_")):
+                if _is_job(member, found.name) and not job_name.startswith("_"):
                     jobs[job_name] = member
     return jobs
 

@@ -8,10 +8,13 @@ from demoyard.functions.text import non_empty
 from demoyard.loading.inventory import files_by_ending, folder_routes
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
+from demoyard.operators.sizing import measured
 from demoyard.sources.output import Output
 from demoyard.sources.records import LINE_FORMATS
 from demoyard.sources.tables import read_tables
 
+DATA_SET = ["folder", "source_format"]
+
 # One csv field with the comma before it, either in double quotes or free of commas.
 CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?![^,])|[^,]*)'
 
@@ -48,33 +51,41 @@ def untyped_records(files: DataFrame) -> DataFrame:
     )
 
 
-def load_demo_data_sets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load the csv and JSON folders that any demo declares into one bronze table, in one pass.
-
-    A load per folder would take a Spark job for each of thousands of small folders, and would read
-    a shared folder once per demo. Replaces `data_set_records` and returns what each folder gave.
-    """
-    catalog, files = read_tables(spark, data_dir, "demo_catalog", "stored_files")
-    data_set = ["folder", "source_format"]
-    declared = (
+def declared_data_sets(catalog: DataFrame) -> DataFrame:
+    """Each demo with every distinct csv or JSON folder for which it names a target."""
+    return (
         folder_routes(catalog)
         .where(f"target IS NOT NULL AND folder IS NOT NULL AND source_format IN {LINE_FORMATS}")
-        .groupBy(*data_set)
-        .agg(F.expr("count(DISTINCT demo_name) AS demo_count"))
+        .select("demo_name", *DATA_SET)
+        .distinct()
     )
+
+
+def load_data_sets(declared: DataFrame, files: DataFrame, output: Output) -> DataFrame:
+    """Replace `data_set_records` by the records of the declared folders, and count them."""
+    wanted = declared.groupBy(*DATA_SET).agg(F.expr("count(*) AS demo_count"))
     available = files_by_ending(files.where("http_status = 200")).selectExpr(
         "folder", "substr(ending, 2) AS source_format", "file_path", "content"
     )
-    records = untyped_records(lookup_join(available, declared, data_set, "left_semi"))
+    records = untyped_records(lookup_join(available, measured(wanted), DATA_SET, "left_semi"))
     counts = (
-        Output(spark, output_dir)
-        .publish("data_set_records", records)
-        .groupBy(*data_set)
+        output.publish("data_set_records", records)
+        .groupBy(*DATA_SET)
         .agg(
             F.expr("count(*) - count(bad_record) AS row_count"),
             F.expr("count(bad_record) AS bad_count"),
         )
     )
-    return declared.join(counts, data_set, "left").fillna(0)
+    return wanted.join(counts, DATA_SET, "left").fillna(0)
+
+
+def load_demo_data_sets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the csv and JSON folders that any demo declares into one bronze table, in one pass.
+
+    A load per folder would take a Spark job for each of thousands of small folders, and would read
+    a shared folder once per demo. Replaces `data_set_records` and returns what each folder gave.
+    """
+    catalog, files = read_tables(spark, data_dir, "demo_catalog", "stored_files")
+    return load_data_sets(declared_data_sets(catalog), files, Output(spark, output_dir))

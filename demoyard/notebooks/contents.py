@@ -14,11 +14,11 @@ from demoyard.notebooks.pages import (
     commands,
     markdown_commands,
     model_text,
-    read_exports,
     readable_pages,
     with_model,
 )
 from demoyard.operators.projection import compute_once
+from demoyard.sources.tables import read_exports
 
 # Names that belong to the build or are out of date, and shouldn't reach users.
 BUILD_ONLY_TERMS = (

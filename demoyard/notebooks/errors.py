@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName
 from demoyard.functions.text import non_empty, strip_colours, stripped
-from demoyard.notebooks.pages import cells, read_exports, readable_pages
+from demoyard.notebooks.pages import cells, readable_pages
 from demoyard.operators.running import number_rows
+from demoyard.sources.tables import read_exports
 
 # An exception's name and the first line of its message. The name starts where a word does.
 EXCEPTION = r"(?<![\p{L}\p{N}_])([\p{L}\p{N}_]+(?:Error|Exception)):\s*([^\n]+)"

@@ -11,7 +11,6 @@ from demoyard.notebooks.pages import (
     editable_cells,
     encode_page,
     markdown_commands,
-    read_exports,
     readable_pages,
     rewrite_commands,
 )
@@ -21,7 +20,7 @@ from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
 from demoyard.sources.output import Output
 from demoyard.sources.scratch import materialize
-from demoyard.sources.tables import read_table
+from demoyard.sources.tables import read_exports, read_table
 
 # The address of a markdown link or of an HTML anchor.
 HREF = r'(?<=\]\()[^)]+(?=\))|(?<=<a href=")[^"]+(?=")'

@@ -12,7 +12,6 @@ from demoyard.notebooks.pages import (
     commands,
     editable_cells,
     encode_page,
-    read_exports,
     readable_pages,
     rewrite_commands,
     with_fields,
@@ -22,6 +21,7 @@ from demoyard.notebooks.pages import (
 from demoyard.operators.projection import compute_once
 from demoyard.sources.output import Output
 from demoyard.sources.scratch import materialize
+from demoyard.sources.tables import read_exports
 from demoyard.usage.tracker import TRACKER_ADDRESSES
 
 TRACKER_URL = "(?:" + "|".join(map(re.escape, TRACKER_ADDRESSES)) + ')[^"]*'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from demoyard.catalog.entries import bundled
 from demoyard.errors import GateFailed
-from demoyard.notebooks.pages import read_exports, readable_pages
+from demoyard.notebooks.pages import readable_pages
 from demoyard.operators.latest import keep_greatest
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.sizing import measured
@@ -14,7 +14,7 @@ from demoyard.release.packaging import package_pages
 from demoyard.runs.history import demo_jobs, with_test_run
 from demoyard.sources.output import Output
 from demoyard.sources.scratch import materialize
-from demoyard.sources.tables import read_table, read_tables
+from demoyard.sources.tables import read_exports, read_table, read_tables
 
 OUTCOMES = ("succeeded", "failed", "skipped")
 SETTINGS_FILE = "settings.json"

@@ -16,7 +16,6 @@ from demoyard.notebooks.pages import (
     editable_cells,
     encode_page,
     holds_mark,
-    read_exports,
     rewrite_commands,
     with_fields,
     with_model,
@@ -27,7 +26,7 @@ from demoyard.operators.sizing import measured
 from demoyard.runs.history import demo_jobs, with_test_run
 from demoyard.sources.output import Output
 from demoyard.sources.stores import by_path, store_objects
-from demoyard.sources.tables import read_table, read_tables
+from demoyard.sources.tables import read_exports, read_table, read_tables
 
 DEFAULT_ENV_VERSION = 2
 

@@ -40,6 +40,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session leaves unset."""

@@ -10,8 +10,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._text = path
-        self._path = self._hadoop_path(path)
+        self._text = str(path)
+        self._path = self._hadoop_path(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def full_path(self) -> str:

@@ -6,6 +6,7 @@ that is still empty. Timestamps carry no zone and mean UTC.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demoyard.operators.sizing import spread
 from demoyard.session import prepare
 
 SCHEMAS = {
@@ -85,6 +86,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported notebook pages, shared out so that decoding them uses every core."""
+    return spread(read_table(spark, data_dir, "notebook_exports"), "export_id")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

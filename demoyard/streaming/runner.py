@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from demoyard.session import fallback_settings
+from demoyard.session import fallback_settings, is_local
 from demoyard.sources.scratch import consume
 from demoyard.sources.stored import StoredTable
 
@@ -37,7 +37,9 @@ def run_available(stream: DataFrame, mode: str, table: StoredTable, write: Write
 
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(availableNow=True)
-    with fallback_settings(spark, STATE_SETTINGS):
+    # Each shuffle partition opens a store, and Spark's default of 200 is too many for one machine.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with fallback_settings(spark, STATE_SETTINGS | (one_per_core if is_local(spark) else {})):
         query = writer.start(checkpointLocation=f"{table.path}_progress")
     try:
         query.awaitTermination()

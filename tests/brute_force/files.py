@@ -1,5 +1,6 @@
 import csv
 import re
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from statistics import fmean
@@ -124,18 +125,21 @@ def is_good_untyped(line, content, file_format):
     return len(fields) == len(header) == len(set(header))
 
 
-def load_demo_data_sets(t):
-    declared = [
-        (spec["source_folder"], spec["source_format"], demo["demo_name"])
-        for demo in t.demo_catalog
+def data_sets_of(demo):
+    return {
+        (spec["source_folder"], spec["source_format"])
         for spec in present(demo["data_folders"])
         if spec["target_table_name"] or spec["target_volume_folder"]
         if spec["source_folder"] and spec["source_format"] in ("csv", "json")
-    ]
-    for (folder, file_format), users in grouped(set(declared), lambda entry: entry[:2]).items():
+    }
+
+
+def load_demo_data_sets(t):
+    declared = Counter(data_set for demo in t.demo_catalog for data_set in data_sets_of(demo))
+    for (folder, file_format), users in declared.items():
         verdicts = [
             is_good_untyped(line, file["content"], file_format)
             for file in fetched(t, folder, f".{file_format}")
             for line in lines(file["content"], skip=int(file_format == "csv"))
         ]
-        yield folder, file_format, len(users), verdicts.count(True), verdicts.count(False)
+        yield folder, file_format, users, verdicts.count(True), verdicts.count(False)

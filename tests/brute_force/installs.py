@@ -4,6 +4,7 @@ import re
 from urllib.parse import urlencode
 
 from demoyard.plain_sql import statement
+from tests.brute_force import files
 from tests.brute_force.catalog import defaults, merged, packages_of, workflow_lists
 from tests.brute_force.common import (
     compact,
@@ -66,13 +67,10 @@ def rewritten(text, i):
 
 
 def install_code_files(t):
-    files = [
-        f
-        for p, f in t.store("repo").items()
-        if f["object_type"] == "FILE" and p.endswith((".py", ".sql"))
-    ]
+    stored = [file for file in t.store("repo").values() if file["object_type"] == "FILE"]
+    code = [file for file in stored if file["file_path"].endswith((".py", ".sql"))]
     for i in t.known_installs():
-        for file in files:
+        for file in code:
             if file["file_path"].startswith(i["demo_path"] + "/"):
                 yield i["install_id"], file["file_path"], file["content"] and rewritten(
                     file["content"], i
@@ -307,3 +305,22 @@ def install_job_definitions(t):
             if settings is not None:
                 job = tailored_job(settings, runs_on(i), base)
                 yield i["install_id"], n, runs_on(i), filled_json(job, values, sort_in_lists=True)
+
+
+def run_demo_init_jobs(t):
+    rows = {row[:2]: row[3] for row in files.load_demo_data_sets(t)}
+    for i in t.known_installs():
+        declared = [
+            ("workflow", job["id"], job["start_on_install"])
+            for job in present(i["workflows"])
+            if dig(load_json(job["definition"]), "settings", "name") is not None
+        ] + [
+            ("dataflow", flow["id"], flow["run_after_creation"])
+            for flow in present(i["dataflows"])
+            if flow["name"] is not None
+        ]
+        started = [(kind, key) for kind, key, flag in declared if flag or key == "init-job"]
+        blocked = [first_given(*created(i, *entry)) for entry in started].count(None)
+        loaded = [rows[data_set] for data_set in files.data_sets_of(i)]
+        runs = (len(started) - blocked, blocked)
+        yield i["install_id"], i["demo_name"], len(loaded), sum(loaded), *runs
