@@ -18,7 +18,7 @@ def least_values(edges: DataFrame, seeds: DataFrame, step: int, block_size: int)
     Nodes are numbers, and `block_size` consecutive ones form a block. In each pass a task carries
     values all the way through its block, and only those that leave it wait for the next pass. With
     neighbours numbered closely, the passes follow the number of blocks rather than the depth of
-    the graph. A negative step needs a graph without cycles.
+    the graph. `step` must not be negative.
     """
 
     def relax(key: tuple, known: pa.Table, links: pa.Table) -> pa.Table:

@@ -43,42 +43,42 @@ def _with_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     return edges
 
 
-def _spine(nodes: DataFrame, edges: DataFrame, heads: DataFrame, block_size: int) -> DataFrame:
-    """The longest chain from each head on which every commit is older than the one before."""
-    older = edges.where("source < target")
-    depths = least_values(older, heads, -1, block_size).selectExpr("node", "-value AS value")
-    way_back = materialize(
-        _with_ends(older, depths)
-        .where("target_value = source_value + 1")
-        .groupBy("target")
-        .agg(F.min("source").alias("source"))
-    )
-    deepest = depths.join(nodes, "node").groupBy("repo_id").agg(
-        F.expr("max((value, node)).node AS node")
-    )
-    chain = least_values(
-        _reversed(way_back), deepest.selectExpr("node", "0 AS value"), 0, block_size
+def _spine(
+    edges: DataFrame, heads: DataFrame, farthest: DataFrame, block_size: int
+) -> DataFrame:
+    """The way from each head to its farthest ancestor, always by the first parent that leads there.
+
+    That is the main branch, except where a gap in it has to be bridged by a side branch.
+    """
+    leading_there = least_values(_reversed(edges), farthest, 0, block_size)
+    next_steps = (
+        lookup_join(edges, leading_there.selectExpr("node AS target"), ["target"], "left_semi")
+        .groupBy("source")
+        .agg(F.min_by("target", "parent_index").alias("target"))
     )
-    return materialize(depths.join(chain, "node", "left_semi"))
+    return least_values(materialize(next_steps), heads, 1, block_size)
 
 
 def _place_commits(
     nodes: DataFrame, edges: DataFrame, heads: DataFrame, block_size: int
 ) -> DataFrame:
     """Add `steps` from the head (null outside its history), `level` and `base` to the nodes."""
-    spread = partial(least_values, block_size=block_size)
-    spine = _spine(nodes, edges, heads, block_size)
-
-    def levels() -> DataFrame:
-        negated = spread(edges, spine.selectExpr("node", "-value AS value"), 0)
-        return spread(_reversed(edges), negated.selectExpr("node", "-value AS value"), 0)
-
-    measures = {
-        "steps": partial(spread, edges, heads, 1),
-        "level": levels,
-        "base": partial(spread, _reversed(edges), spine, 0),
-    }
-    for name, values in zip(measures, run_together(nodes.sparkSession, list(measures.values()))):
+    propagate = partial(least_values, block_size=block_size)
+    steps = propagate(edges, heads, 1)
+    farthest = (
+        steps.join(nodes, "node")
+        .groupBy("repo_id")
+        .agg(F.expr("max((value, node)).node AS node"), F.expr("0 AS value"))
+    )
+    spine = _spine(edges, heads, farthest, block_size)
+
+    def find_levels() -> DataFrame:
+        negated = propagate(edges, spine.selectExpr("node", "-value AS value"), 0)
+        return propagate(_reversed(edges), negated.selectExpr("node", "-value AS value"), 0)
+
+    find_bases = partial(propagate, _reversed(edges), spine, 0)
+    levels, bases = run_together(nodes.sparkSession, [find_levels, find_bases])
+    for name, values in {"steps": steps, "level": levels, "base": bases}.items():
         nodes = nodes.join(values.withColumnRenamed("value", name), "node", "left")
     return materialize(nodes.withColumn("base", F.coalesce("base", F.lit(_BEYOND_SPINE))))
 
@@ -101,10 +101,14 @@ def compare_deep_histories(commits: DataFrame, block_size: int = BLOCK_COMMITS)
     """The comparison with the head for each commit that has `used` set."""
     newest_first = ["repo_id", F.desc("committed_at"), F.desc("commit_sha")]
     nodes = materialize(number_rows(commits, [], newest_first, "node"))
-    links = nodes.selectExpr("repo_id", "node AS source", "explode(parents) AS commit_sha")
+    links = nodes.selectExpr(
+        "repo_id", "node AS source", "posexplode(parents) AS (parent_index, commit_sha)"
+    )
     targets = nodes.selectExpr("repo_id", "commit_sha", "node AS target")
     edges = materialize(
-        lookup_join(links, targets, ["repo_id", "commit_sha"], "inner").select("source", "target")
+        lookup_join(links, targets, ["repo_id", "commit_sha"], "inner")
+        .where("source <> target")
+        .select("source", "target", "parent_index")
     )
     heads = nodes.groupBy("repo_id").agg(
         F.expr("min(node) AS node"), F.expr("min_by(commit_sha, node) AS head_commit")

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from demoyard.operators.closure import transitive_closure
+from demoyard.runs import deep_history
 from demoyard.runs.ancestry import compare_with_head
 from demoyard.runs.failures import blocked_tasks, failure_report
 from demoyard.runs.status import job_status_list
@@ -53,6 +55,20 @@ def test_both_ways_of_comparing_with_the_head(spark, tables, most_per_task):
     assert_same_rows(tuples(result), brute_force.commits_behind_head(Tables(folder)))
 
 
+def test_a_deep_history_with_tied_times_is_not_listed_in_pairs(spark, tables, monkeypatch):
+    def counting_closure(*arguments, **options):
+        pairs = transitive_closure(*arguments, **options)
+        assert pairs.count() == 0
+        return pairs
+
+    monkeypatch.setattr(deep_history, "transitive_closure", counting_closure)
+    chain = ["head", *map(str, random.Random(5).sample(range(3000), 3000))]
+    commits = [{"commit_sha": sha, "parents": chain[n + 1 : n + 2]} for n, sha in enumerate(chain)]
+    table = read_table(spark, tables(repo_commits=commits), "repo_commits")
+    result = compare_with_head(table, table, most_per_task=100)
+    assert_same_rows(tuples(result), [(sha, 1, "head", n, n, 0) for n, sha in enumerate(chain)])
+
+
 def test_a_failure_blocks_a_chain_of_any_length(spark, tables):
     tasks = [{"task_key": str(n), "depends_on": [str(n - 1)]} for n in range(3000)]
     tasks[0] |= {"result_state": "FAILED", "depends_on": ["2999"]}
