@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demoyard.functions.paths import base_name, lies_directly_in
-from demoyard.functions.text import joined
+from demoyard.functions.paths import lies_directly_in
 from demoyard.loading.specs import FEEDBACK, SPEND, FolderSpec
-from demoyard.sources.folders import original_path, portable_path, scan_folder, write_files
+from demoyard.operators.lookup import lookup_join
+from demoyard.operators.sizing import measured
+from demoyard.sources.folders import scan_folder, write_files
 from demoyard.sources.records import parse_records, record_lines
 from demoyard.sources.scratch import scratch_folder
 from demoyard.sources.stores import origin_files
@@ -39,14 +40,16 @@ def fetch_and_scan(files: DataFrame, spec: FolderSpec) -> DataFrame:
     """
     spark = files.sparkSession
     folder = scratch_folder(spark)
-    name = joined(F.col("file_id"), "_", portable_path(base_name("file_path")))
-    write_files(available_files(files, spec.source_folder), folder, name, "content")
+    available = available_files(files, spec.source_folder)
+    # Copies are named by id and ending, since Spark hides or misreads some names that stores allow.
+    name = F.concat("file_id", F.regexp_extract("file_path", r"\.\w+\z", 0))
+    write_files(available, folder, name, "content")
     records = scan_folder(spark, folder, spec.source_format, spec.layout)
     if "bad_record" not in records.columns:
         return records
-    stored_name = original_path(F.regexp_replace("file_name", r"^-?\d+_", ""))
-    stored_path = joined(spec.source_folder, "/", stored_name).alias("file_path")
-    return records.select(stored_path, "*").drop("file_name")
+    paths = measured(available.select(name.alias("file_name"), "file_path"))
+    named = lookup_join(records, paths, ["file_name"])
+    return named.select("file_path", *records.drop("file_name").columns)
 
 
 def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from demoyard.sources.scratch import materialize
 from demoyard.sources.tables import read_exports, read_table
 
 # The address of a markdown link or of an HTML anchor.
-HREF = r'(?<=\]\()[^)]+(?=\))|(?<=<a href=")[^"]+(?=")'
+HREF = r'(?<=\]\()[^)]++(?=\))|(?<=<a href=")[^"]++(?=")'
 
 # The marks of a link to another notebook; the first that an address holds is taken out.
 NOTEBOOK_MARKS = ("/$./", "$./", "$")

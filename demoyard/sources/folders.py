@@ -1,5 +1,7 @@
 """Reading and writing folders of plain files."""
 
+import errno
+import hashlib
 import posixpath
 import re
 import uuid
@@ -21,6 +23,9 @@ from demoyard.sources.scratch import consume
 # Csv files up to this size are read in one piece; larger ones are split between tasks.
 WHOLE_FILE_BYTES = 32 << 20
 
+# What a disk says to a name that is too long, or that is both a file and a folder.
+UNUSABLE_PATH_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
+
 
 def scan_folder(
     spark: SparkSession, folder: str, file_format: str, layout: str | None = None
@@ -98,6 +103,7 @@ def write_files(files: DataFrame, root: str, path: ColumnOrName, content: Column
 
     The executors do the writing, and a task that is repeated writes the same bytes again.
     Empty, `.` and `..` segments get a leading `~`, so that no path can lead out of `root`.
+    A file whose path the disk can't hold is put into `root` under the hash of that path.
     """
     target = Location(files.sparkSession, root)
     target.make_folder()
@@ -111,18 +117,31 @@ def write_files(files: DataFrame, root: str, path: ColumnOrName, content: Column
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = pyarrow.fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            try:
+                _put(store, f"{root}/{path}", content.as_buffer())
+            except OSError as error:
+                if error.errno not in UNUSABLE_PATH_ERRORS:
+                    raise
+                ending = posixpath.splitext(path)[1][:16]
+                stand_in = f"~{hashlib.sha256(path.encode()).hexdigest()}{ending}"
+                _put(store, f"{root}/{stand_in}", content.as_buffer())
+        yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
+
+
+def _put(store: pyarrow.fs.FileSystem, path: str, content: pa.Buffer) -> None:
     # Object stores have no folders and show a file only when it is whole. Elsewhere a file
     # is written under a hidden name first.
     has_folders = store.type_name in ("local", "hdfs")
-    for batch in batches:
-        paths = [posixpath.join(root, path) for path in batch["path"].to_pylist()]
-        if has_folders:
-            for folder in set(map(posixpath.dirname, paths)):
-                store.create_dir(folder)
-        for path, content in zip(paths, batch["content"], strict=True):
-            draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}" if has_folders else path
-            with store.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            if has_folders:
-                store.move(draft, path)
-        yield pa.record_batch({"files": pa.array([len(paths)], pa.int64())})
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}" if has_folders else path
+    if has_folders:
+        store.create_dir(posixpath.dirname(path))
+    with store.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if has_folders:
+        try:
+            store.move(draft, path)
+        except OSError:
+            store.delete_file(draft)
+            raise

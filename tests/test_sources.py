@@ -138,3 +138,10 @@ def test_written_files_stay_below_their_root(spark, tmp_path, capsys):
     listing = list_files(spark, str(Path(root, "a")))
     assert tuples(listing.select("file_name", "size")) == [("b.txt.gz", 2)]
     assert "content" not in plan_of(listing, capsys)
+
+
+def test_no_file_is_lost_to_a_path_that_the_disk_refuses(spark, tmp_path):
+    paths = ["x" * 300 + ".json", "a", "a/b", "a/b/c", "d/e", "d"]
+    write_files(spark.createDataFrame(zip(paths), "p string").coalesce(1), str(tmp_path), "p", "p")
+    assert sorted(f.read_text() for f in tmp_path.rglob("*") if f.is_file()) == sorted(paths)
+    assert len(list(tmp_path.glob("*.json"))) == 1
