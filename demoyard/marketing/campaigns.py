@@ -82,8 +82,8 @@ def set_aside_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each event that `usable_events` leaves out, with its `reason`."""
     reason = """CASE WHEN event_ts IS NULL THEN 'no_time'
                      WHEN NOT campaign_known THEN 'unknown_campaign' END AS reason"""
-    judged = with_campaign_known(events, campaigns).selectExpr(*events.columns, reason)
-    return judged.where("reason IS NOT NULL").distinct()
+    classified = with_campaign_known(events, campaigns).selectExpr(*events.columns, reason)
+    return classified.where("reason IS NOT NULL").distinct()
 
 
 def campaign_effectiveness(

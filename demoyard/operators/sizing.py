@@ -25,7 +25,10 @@ def input_bytes(rows: DataFrame) -> float:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all input of a DataFrame is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the files behind a DataFrame are within `spark.sql.autoBroadcastJoinThreshold`.
+
+    This bounds the rows only if they all come from those files and aren't multiplied by a join.
+    """
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return input_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit or " ")

@@ -1,4 +1,4 @@
-"""A whole release: gather the bundles, judge their tests and package them."""
+"""A whole release: gather the bundles, assess their tests and package them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +20,22 @@ OUTCOMES = ("succeeded", "failed", "skipped")
 SETTINGS_FILE = "settings.json"
 
 
-def judge_demos(demos: DataFrame, assets: DataFrame, polls: DataFrame) -> DataFrame:
+def assess_demos(demos: DataFrame, assets: DataFrame, polls: DataFrame) -> DataFrame:
     """Each bundled demo with its `outcome`, and the outcomes of its whole release."""
     outcome = """
         CASE WHEN task_count = 0 THEN 'skipped'
              WHEN result_state = 'SUCCESS' THEN 'succeeded'
              ELSE 'failed' END AS outcome"""
-    judged = materialize(
+    assessed = materialize(
         with_test_run(demos, demo_jobs(assets), polls, "result_state").selectExpr(
             "demo_name", "repo_id", outcome, "job_id", "IF(task_count > 0, run_id, NULL) AS run_id"
         )
     )
     counts = [F.expr(f"count_if(outcome = '{name}') AS release_{name}") for name in OUTCOMES]
-    return lookup_join(judged, judged.groupBy("repo_id").agg(*counts), ["repo_id"]).selectExpr(
-        *judged.columns, *[f"release_{name}" for name in OUTCOMES], "release_failed = 0 AS packaged"
+    return lookup_join(assessed, assessed.groupBy("repo_id").agg(*counts), ["repo_id"]).selectExpr(
+        *assessed.columns,
+        *[f"release_{name}" for name in OUTCOMES],
+        "release_failed = 0 AS packaged",
     )
 
 
@@ -73,17 +75,19 @@ def release_all_demos(
         demos = bundled(catalog).select("demo_name", "repo_id", "task_count")
         if demos.isEmpty():
             raise GateFailed("no demo is marked to be bundled")
-    with stage("judge"):
-        judged = judge_demos(demos, *read_tables(spark, data_dir, "workspace_assets", "job_runs"))
-        failed = judged.where("outcome = 'failed'").select(
+    with stage("assess"):
+        assessed = assess_demos(
+            demos, *read_tables(spark, data_dir, "workspace_assets", "job_runs")
+        )
+        failed = assessed.where("outcome = 'failed'").select(
             "demo_name", "repo_id", "job_id", "run_id"
         )
         output.publish("failed_demos", failed)
     with stage("package"):
         bundles = output.table("bundles")
-        files = bundle_files(judged.where("packaged"), catalog, read_exports(spark, data_dir))
+        files = bundle_files(assessed.where("packaged"), catalog, read_exports(spark, data_dir))
         bundles.upsert(files, ["demo_name"])
     pages = bundles.read().where(F.col("file") != SETTINGS_FILE).groupBy("demo_name").count()
-    return judged.join(pages, "demo_name", "left").selectExpr(
+    return assessed.join(pages, "demo_name", "left").selectExpr(
         "* EXCEPT (job_id, count)", "IF(packaged, zeroifnull(count), 0) AS page_count"
     )

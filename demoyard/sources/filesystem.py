@@ -22,6 +22,10 @@ class Location:
         """The absolute path as a percent-encoded address."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._fs.exists(self._path)
+
     def size(self) -> int:
         """The length of the file in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
@@ -36,7 +40,7 @@ class Location:
 
     def make_temporary_folder(self) -> None:
         """Create a folder that must be new and that goes away when the application ends."""
-        if self._fs.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._text)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

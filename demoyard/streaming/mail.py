@@ -49,8 +49,8 @@ def _ingest(
     batch_id: int | None,
 ) -> None:
     """Append the events of a batch that neither table has yet."""
-    judged = with_campaign_known(with_clean_type(batch), campaigns)
-    fresh = judged.selectExpr(*batch.columns, REJECT_REASON).distinct()
+    classified = with_campaign_known(with_clean_type(batch), campaigns)
+    fresh = classified.selectExpr(*batch.columns, REJECT_REASON).distinct()
     stored = [table.read() for table in (quarantine, silver) if table.exists()]
     if stored:
         in_span = _within_span(batch, "received_at")

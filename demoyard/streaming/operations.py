@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from demoyard.functions.times import epoch_micros, utc_date
 from demoyard.operators.lookup import lookup_join
+from demoyard.operators.sizing import measured
 from demoyard.release.log import DEMO_IN_RELEASE, evidence, merge_evidence, release_states
 from demoyard.runs.history import FAILED_STATES, USED_COMMIT, current_runs, latest_per_job
 from demoyard.sources.output import Output
@@ -32,10 +33,9 @@ def release_status_stream(
 
     def write(batch: DataFrame, batch_id: int | None) -> None:
         if saved.exists():
-            touched = batch.select(*DEMO_IN_RELEASE).distinct()
-            batch = batch.unionByName(
-                lookup_join(saved.read(), touched, DEMO_IN_RELEASE, "left_semi")
-            )
+            touched = measured(batch.select(*DEMO_IN_RELEASE).distinct())
+            earlier = lookup_join(saved.read(), touched, DEMO_IN_RELEASE, "left_semi")
+            batch = batch.unionByName(earlier)
         merged = saved.upsert(merge_evidence(batch), DEMO_IN_RELEASE, batch_id)
         states.upsert(release_states(merged), DEMO_IN_RELEASE, batch_id)
 

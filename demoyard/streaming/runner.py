@@ -4,7 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from demoyard.errors import InvalidSpec
 from demoyard.session import fallback_settings, is_local
+from demoyard.sources.filesystem import Location
 from demoyard.sources.scratch import consume
 from demoyard.sources.stored import StoredTable
 
@@ -35,12 +37,14 @@ def run_available(stream: DataFrame, mode: str, table: StoredTable, write: Write
         else:
             write(batch, batch_id)
 
-    spark = stream.sparkSession
+    spark, progress = stream.sparkSession, f"{table.path}_progress"
+    if table.exists() and not Location(spark, progress).exists():
+        raise InvalidSpec(f"{progress} is gone, so the stream can't tell what the table holds")
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(availableNow=True)
     # Each shuffle partition opens a store, and Spark's default of 200 is too many for one machine.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with fallback_settings(spark, STATE_SETTINGS | (one_per_core if is_local(spark) else {})):
-        query = writer.start(checkpointLocation=f"{table.path}_progress")
+        query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:

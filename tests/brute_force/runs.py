@@ -132,18 +132,18 @@ def release_all_demos(t):
     for repo, demos in grouped(
         [d for d in t.demo_catalog if d["bundle"]], lambda d: d["repo_id"]
     ).items():
-        judged = {}
+        results = {}
         for demo in demos:
             run = t.test_run(demo) or {}
             outcome = "succeeded" if run.get("result_state") == "SUCCESS" else "failed"
             tested = entries(demo, "pre_run")
-            judged[demo["demo_name"]] = (
+            results[demo["demo_name"]] = (
                 outcome, run.get("run_id")
             ) if tested else ("skipped", None)
-        outcomes = [outcome for outcome, _ in judged.values()]
+        outcomes = [outcome for outcome, _ in results.values()]
         counts = [outcomes.count(outcome) for outcome in ("succeeded", "failed", "skipped")]
         packaged = "failed" not in outcomes
-        for name, (outcome, run_id) in judged.items():
+        for name, (outcome, run_id) in results.items():
             paths = {
                 e["notebook_path"]
                 for e in pages[name]

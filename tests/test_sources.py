@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from demoyard.sources.folders import list_files, scan_folder, write_files
 from demoyard.sources.output import Output
 from demoyard.sources.records import parse_records
 from demoyard.sources.schemas import Field, ForeignKey, Schema, TableSpec
-from demoyard.sources.scratch import materialize
+from demoyard.sources.scratch import materialize, shared_folder
 from demoyard.sources.stored import StoredTable
 from tests.support import assert_same_rows, plan_of, settings, tuples
 
@@ -64,6 +65,14 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert Output(spark).folder.startswith(shared)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(InvalidSpec, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_a_table_is_published_with_types_comments_and_keys(spark, pairs, output_dir):
     schema = Output(spark, output_dir).schema().ensure()
     fields = [Field("k", "bigint", "It's the key"), Field("v", "string", "The value")]

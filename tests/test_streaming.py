@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from demoyard.errors import InvalidSpec
 from demoyard.jobs import all_jobs
 from demoyard.plain_sql import statement
 from demoyard.sources.output import Output
@@ -106,3 +107,9 @@ def test_a_day_closes_exactly_a_day_after_its_end(spark, arrive, output_dir):
     assert deliver(4, second, third) == [(date(2025, 3, 1), 1)]
     assert deliver(5, fourth, fourth) == [(date(2025, 3, 1), 1), (date(2025, 3, 2), 2)]
     assert Path(output_dir, "closed_usage_days_progress", "state").is_dir()
+
+
+def test_a_table_without_saved_progress_is_refused(spark, tiny_dir, output_dir):
+    Output(spark, output_dir).table("campaign_metrics").append(spark.range(1), batch_id=0)
+    with pytest.raises(InvalidSpec, match="progress"):
+        campaign_metrics_stream(spark, tiny_dir, output_dir)
