@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from demoyard.catalog.entries import workflow_tasks, workflows
 from demoyard.functions import ColumnOrName
-from demoyard.functions.arrays import entries, let
+from demoyard.functions.arrays import entries, let, map_of
 from demoyard.functions.json_values import elements, member, members, value_at
 from demoyard.functions.settings import leaf, leaves_of, overlay, setting_columns
 from demoyard.functions.text import joined
 from demoyard.operators.projection import compute_once
-from demoyard.operators.sizing import spread
+from demoyard.operators.sizing import HEAVY_WORK_BYTES, spread
 from demoyard.sources.stores import by_path, store_objects
 from demoyard.sources.tables import read_table, read_tables
 
@@ -38,7 +38,7 @@ def _default_layer(path: str, layer: str) -> Column:
 def cloud_defaults(files: DataFrame, general_file: str) -> Column:
     """A map from each cloud to its own defaults, merged over those of a general file."""
     texts = F.col("texts")
-    paths = F.create_map(*[F.lit(part) for pair in CLOUD_DEFAULTS.items() for part in pair])
+    paths = map_of(CLOUD_DEFAULTS)
     layers = compute_once(
         _default_files(files, [general_file, *CLOUD_DEFAULTS.values()]),
         general=_default_layer(general_file, "default"),
@@ -66,7 +66,7 @@ def cluster_settings(catalog: DataFrame, files: DataFrame) -> DataFrame:
 
     The defaults are a single row, so each demo is merged where it is read, without a shuffle.
     """
-    demos = spread(catalog.select("demo_name", "cluster_conf"), "demo_name", 32 << 10)
+    demos = spread(catalog.select("demo_name", "cluster_conf"), "demo_name", HEAVY_WORK_BYTES)
     return (
         compute_once(demos, own=leaves_of("cluster_conf", "demo"))
         .withColumn("by_cloud", cloud_defaults(files, CLUSTER_DEFAULTS))
@@ -101,9 +101,10 @@ def job_cluster_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     defaults = _default_files(files, [JOB_CLUSTER_DEFAULTS]).select(
         _default_layer(JOB_CLUSTER_DEFAULTS, "default")
     )
+    # Settings are taken from the text, as parsed values forget the order of keys inside lists.
     as_written = F.from_json("workflow.definition", "settings struct<job_clusters array<string>>")
     clusters = (
-        workflows(spread(catalog, "demo_name", 32 << 10))
+        workflows(spread(catalog, "demo_name", HEAVY_WORK_BYTES))
         .select(
             "demo_name",
             "workflow_index",

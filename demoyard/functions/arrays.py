@@ -1,6 +1,6 @@
-"""Lists as the tables use them: a null list is empty and a null element is no entry."""
+"""Lists and maps. As in the tables, a null list is empty and a null element is no entry."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def first_where(items: ColumnOrName, test: Callable[[Column], Column]) -> Column
     return F.get(F.filter(items, test), 0)
 
 
+def map_of(values: Mapping[str, Column | str]) -> Column:
+    """A map with fixed keys, whose values are columns or literal strings."""
+    return F.create_map(*[F.lit(part) for pair in values.items() for part in pair])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, however often `body` mentions it."""
     return F.get(F.transform(F.array(value), body), 0)

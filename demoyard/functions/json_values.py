@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName, as_column
-from demoyard.functions.arrays import let
+from demoyard.functions.arrays import let, map_of
 from demoyard.functions.text import joined
 
 _END_MARK = "end of input 6f1c9a"
@@ -65,9 +65,8 @@ def without_members(fields: ColumnOrName, *names: str) -> Column:
 
 def with_members(fields: ColumnOrName, **values: Column) -> Column:
     """A map from `members` with some values set. They are scalars, lists or JSON values."""
-    pairs = [part for name, new in values.items() for part in (F.lit(name), new.cast("variant"))]
     others = F.coalesce(without_members(fields, *values), F.create_map())
-    return F.map_concat(others, F.create_map(*pairs))
+    return F.map_concat(others, map_of({name: new.cast("variant") for name, new in values.items()}))
 
 
 def json_text(value: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demoyard.catalog.entries import clean_paths
 from demoyard.functions import ColumnOrName
+from demoyard.functions.arrays import map_of
 from demoyard.functions.text import joined
 from demoyard.install.context import (
     NAMESPACE_COLUMNS,
@@ -29,7 +30,7 @@ from demoyard.notebooks.pages import (
 from demoyard.notebooks.rewrites import TRACKER_URL, without_workspace_links
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
-from demoyard.operators.sizing import spread
+from demoyard.operators.sizing import HEAVY_WORK_BYTES, measured
 from demoyard.sources.output import Output
 from demoyard.sources.tables import read_exports, read_table, read_tables
 from demoyard.usage.tracker import tracker_url
@@ -52,13 +53,7 @@ CLUSTER_CELL = "%md\n### A cluster has been created for this demo"
 
 def tagged_links(model: ColumnOrName) -> Column:
     """A page's links to resources, in order, as `kind`, `link_id` and the build's `old_uid`."""
-    uid_patterns = F.create_map(
-        *[
-            F.lit(part)
-            for kind, marker in UID_MARKERS.items()
-            for part in (kind, rf"\Q{marker}\E([\w-]*)")
-        ]
-    )
+    uid_patterns = map_of({kind: rf"\Q{mark}\E([\w-]*)" for kind, mark in UID_MARKERS.items()})
 
     def parts(tag: Column) -> Column:
         kind, link_id, href = (F.regexp_extract(tag, TAGGED_LINK, group) for group in (1, 2, 3))
@@ -111,7 +106,7 @@ def _prepared_pages(exports: DataFrame, catalog: DataFrame) -> DataFrame:
         *NAMESPACE_COLUMNS,
         clean_paths("add_cluster_setup_cell").alias("with_cluster_cell"),
     )
-    pages = lookup_join(exports.where("run_id IS NULL"), demos, ["demo_name"], "inner")
+    pages = lookup_join(exports.where("run_id IS NULL"), measured(demos), ["demo_name"], "inner")
     return with_model(pages).select(
         *demos.drop("with_cluster_cell").columns,
         "export_id",
@@ -151,7 +146,7 @@ def tailor_pages(installs: DataFrame, catalog: DataFrame, exports: DataFrame) ->
     """
     view_url = tracker_url(F.lit("VIEW"), joined("/", F.col("notebook_path")))
     pairs = compute_once(
-        for_each_install(installs, _prepared_pages(exports, catalog)),
+        for_each_install(installs, _prepared_pages(exports, catalog), HEAVY_WORK_BYTES),
         links=resolved_links("tagged"),
         pixel=joined(PIXEL_OPENING, view_url, '"'),
         shipped=F.transform(editable_cells("model"), without_workspace_links),
@@ -180,7 +175,6 @@ def install_notebooks(
     and the reports `unreadable_pages` and `unmatched_links`.
     """
     installs, catalog = read_tables(spark, data_dir, "installs", "demo_catalog")
-    installs = spread(installs, "install_id", bytes_per_task=8 << 10)
     output = Output(spark, output_dir)
     pages = output.publish(
         "installed_pages", tailor_pages(installs, catalog, read_exports(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demoyard.functions.arrays import map_of
 from demoyard.functions.text import normalized, trimmed
 from demoyard.functions.times import iso_date
 from demoyard.operators.latest import keep_greatest
@@ -43,8 +44,7 @@ def identified_records(records: DataFrame) -> DataFrame:
 
 
 def _segment(text: str) -> Column:
-    spellings = [F.lit(part) for name in SEGMENTS for part in (name.lower(), name)]
-    return F.element_at(F.create_map(*spellings), normalized(text))
+    return F.element_at(map_of({name.lower(): name for name in SEGMENTS}), normalized(text))
 
 
 def _plain_number(text: str) -> Column:

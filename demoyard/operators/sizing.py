@@ -15,6 +15,10 @@ MOST_FILES_MEASURED = 64
 # With this much input per core, Spark's own file splits keep every core busy.
 SELF_SPLITTING_BYTES = 4 << 20
 
+# How much compressed input is worth a task of its own, for costly and for very costly rows.
+WORK_BYTES = 128 << 10
+HEAVY_WORK_BYTES = 16 << 10
+
 
 def input_bytes(rows: DataFrame) -> float:
     """The size of the files behind a DataFrame; infinite if they are many or unknown."""
@@ -45,7 +49,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, unique_key: str, bytes_per_task: int = 128 << 10) -> DataFrame:
+def spread(rows: DataFrame, unique_key: str, bytes_per_task: int = WORK_BYTES) -> DataFrame:
     """Share a few compact files among the cores ahead of heavy work on each row.
 
     Large input already has enough splits and is never shuffled.

@@ -2,20 +2,17 @@
 
 import logging
 import re
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack
 from functools import partial
 from itertools import islice
 
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from demoyard.errors import StatementFailed
 from demoyard.functions.templates import fill_statement
 from demoyard.plans.concurrency import run_together
-from demoyard.sources.folders import scan_folder
-from demoyard.sources.scratch import consume
+from demoyard.plans.statements import run_statement
 
 log = logging.getLogger(__name__)
 
@@ -24,17 +21,6 @@ STATEMENTS_AT_ONCE = 5
 # A workspace may forbid the tags that a demo sets. The demo works without them.
 HARMLESS_ERROR = "tag name"
 
-_NAME_PART = r"(?:`[^`]+`|\w+)"
-_REPLACE_TABLE = re.compile(
-    rf"\s*CREATE\s+OR\s+REPLACE\s+TABLE\s+((?:{_NAME_PART}\.)*)({_NAME_PART})", re.IGNORECASE
-)
-_SET_TAGS = re.compile(r"\A(\s*ALTER\s+TABLE\s+\S+\s+SET\s+)TAGS\b", re.IGNORECASE)
-_READ_FILES = re.compile(
-    r"read_files\(\s*'([^']+)'\s*,\s*format\s*=>\s*'(\w+)'"
-    r"(?:\s*,\s*pathGlobFilter\s*=>\s*'\*\.\2')?\s*\)",
-    re.IGNORECASE,
-)
-
 
 def run_batches(
     spark: SparkSession, batches: Sequence[Sequence[str]], values: Mapping[str, str]
@@ -43,7 +29,7 @@ def run_batches(
 
     All templates are filled first, so an unknown key stops the run before anything has changed.
     An error about a tag name is a warning; the warnings are returned. Any other error lets its
-    batch finish and then raises `StatementFailed`.
+    batch finish and then raises `StatementFailed`, or `KeyViolation` for a broken key.
     """
     filled = [[fill_statement(statement, values) for statement in batch] for batch in batches]
     warnings = []
@@ -66,41 +52,6 @@ def _attempt(spark: SparkSession, statement: str) -> str | None:
     return None
 
 
-def run_statement(spark: SparkSession, statement: str) -> None:
-    """Run one statement to its end, accepting three forms that demos use and Spark lacks.
-
-    `read_files(folder, format => ...)` is a folder scan, `SET TAGS` sets table properties, and
-    `CREATE OR REPLACE TABLE` swaps in a new table where the catalog can't replace one.
-    """
-    with ExitStack() as views:
-
-        def folder_view(call: re.Match) -> str:
-            name = f"folder_{uuid.uuid4().hex}"
-            scan_folder(spark, call[1], call[2]).createTempView(name)
-            views.callback(spark.catalog.dropTempView, name)
-            return name
-
-        statement = _SET_TAGS.sub(r"\1TBLPROPERTIES", _READ_FILES.sub(folder_view, statement))
-        try:
-            result = spark.sql(statement)
-        except AnalysisException as error:
-            replace = _REPLACE_TABLE.match(statement)
-            if not replace or error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
-                raise
-            _replace_table(spark, replace[1], replace[2], statement[replace.end() :])
-        else:
-            if result.columns:
-                consume(result)
-
-
-def _replace_table(spark: SparkSession, schema: str, table: str, definition: str) -> None:
-    """Build the new table first: it may read the old one, which a failure must leave in place."""
-    draft = f"{schema}draft_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE TABLE {draft}{definition}")
-    spark.sql(f"DROP TABLE IF EXISTS {schema}{table}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
-
-
 def record_chunks(rows: DataFrame, size: int = 10_000) -> Iterator[list[dict]]:
     """Hand out rows as name-value records, `size` at a time, fetching partition by partition."""
     if len(set(rows.columns)) < len(rows.columns):

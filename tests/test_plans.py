@@ -2,7 +2,7 @@ import threading
 
 import pytest
 
-from demoyard.errors import InvalidSpec, StatementFailed
+from demoyard.errors import InvalidSpec, KeyViolation, StatementFailed
 from demoyard.plans import sql_batches
 from demoyard.plans.sql_batches import record_chunks, run_batches
 from demoyard.plans.table_chain import Chain, Step, refresh_fully
@@ -44,6 +44,25 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failure(spark, schem
     assert tuples(schema.table("t")) == [(2,)]
 
 
+def test_a_table_can_declare_its_columns_and_its_key(spark, schema):
+    def declare(rows):
+        statement = f"""
+            CREATE OR REPLACE TABLE {HERE}.gold (
+                note STRING COMMENT 'as, it is (no) PRIMARY KEY',
+                code DECIMAL(5, 0) COMMENT 'The key, as given' PRIMARY KEY
+            ) TBLPROPERTIES (layer.checked = TRUE) COMMENT 'Known as gold'
+            AS SELECT 'x' AS note, explode(array({rows})) AS code;"""
+        run_batches(spark, [[statement]], schema.template_values())
+
+    declare("1, 2")
+    with pytest.raises(KeyViolation, match="pk_code '3'"):
+        declare("3, 3")
+    assert tuples(schema.table("gold")) == [("x", 1), ("x", 2)]
+    comments = [column.description for column in spark.catalog.listColumns(schema.sql_name("gold"))]
+    assert comments == ["as, it is (no) PRIMARY KEY", "The key, as given"]
+    assert len(spark.catalog.listTables(schema.name)) == 1
+
+
 def test_an_error_about_a_tag_name_is_only_a_warning(spark, schema):
     batches = [["SELECT raise_error('bad TAG Name here')"], [create("after")]]
     (warning,) = run_batches(spark, batches, schema.template_values())
