@@ -23,29 +23,27 @@ JOB_CLUSTER_DEFAULTS = "resources/default_cluster_job_config.json"
 SERVERLESS_CLIENT = "2"
 
 
-def _default_files(files: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """A single row whose map `texts` has the content of those of the named files that exist."""
+def _default_layers(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """A single row whose map `layers` has the leaves of those of the named files that exist."""
     named = store_objects(files, "repo").where(F.col("file_path").isin(*paths))
-    return by_path(named, "content").selectExpr(
-        "map_from_entries(collect_list((file_path, content))) AS texts"
+    layer = F.when(F.col("file_path").isin(*CLOUD_DEFAULTS.values()), "cloud").otherwise("default")
+    return (
+        by_path(named, "content")
+        .withColumn("leaves", leaves_of("content", layer))
+        .selectExpr("map_from_entries(collect_list((file_path, leaves))) AS layers")
     )
 
 
-def _default_layer(path: str, layer: str) -> Column:
-    return leaves_of(F.col("texts")[path], layer)
+def _layer(path: Column | str) -> Column:
+    return entries(F.col("layers")[path])
 
 
 def cloud_defaults(files: DataFrame, general_file: str) -> Column:
     """A map from each cloud to its own defaults, merged over those of a general file."""
-    texts = F.col("texts")
-    paths = map_of(CLOUD_DEFAULTS)
-    layers = compute_once(
-        _default_files(files, [general_file, *CLOUD_DEFAULTS.values()]),
-        general=_default_layer(general_file, "default"),
-        clouds=F.transform_values(paths, lambda _, path: leaves_of(texts[path], "cloud")),
+    merged = F.transform_values(
+        map_of(CLOUD_DEFAULTS), lambda _, path: overlay(_layer(general_file), _layer(path))
     )
-    merged = F.transform_values("clouds", lambda _, own: overlay("general", own))
-    return layers.select(merged).scalar()
+    return _default_layers(files, [general_file, *CLOUD_DEFAULTS.values()]).select(merged).scalar()
 
 
 def _without_workers_if_single_node(settings: Column) -> Column:
@@ -98,9 +96,7 @@ def job_cluster_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     What the workflow sets itself always stays, even an explicit null.
     """
     catalog, files = read_tables(spark, data_dir, "demo_catalog", "stored_files")
-    defaults = _default_files(files, [JOB_CLUSTER_DEFAULTS]).select(
-        _default_layer(JOB_CLUSTER_DEFAULTS, "default")
-    )
+    defaults = _default_layers(files, [JOB_CLUSTER_DEFAULTS]).select(_layer(JOB_CLUSTER_DEFAULTS))
     # Settings are taken from the text, as parsed values forget the order of keys inside lists.
     as_written = F.from_json("workflow.definition", "settings struct<job_clusters array<string>>")
     clusters = (

@@ -15,6 +15,7 @@ from demoyard.marketing.events import (
 )
 from demoyard.operators.keys import foreign_key_violations, primary_key_violations
 from demoyard.operators.lookup import lookup_join
+from demoyard.operators.sizing import spread
 from demoyard.plans.table_chain import Step, build_tables
 from demoyard.sources.output import Output
 from demoyard.sources.schemas import Field, ForeignKey, TableSpec
@@ -58,9 +59,10 @@ GOLD_CAMPAIGNS = TableSpec(
 
 
 def bronze_step(source: str) -> Step:
-    """The step that keeps a raw source as it arrived."""
+    """The step that keeps a raw source as it arrived, in enough files to be read in parallel."""
     properties = {"layer": "bronze", "source": source}
-    return Step(TableSpec(BRONZE_NAMES[source], f"{source} as received", properties), [source])
+    table = TableSpec(BRONZE_NAMES[source], f"{source} as received", properties)
+    return Step(table, [source], lambda rows: spread(rows, rows.columns[0]))
 
 
 def clean_campaigns(campaigns: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 from demoyard.catalog.browse import catalog_listing
+from demoyard.catalog.compute import cluster_config_merge
 from demoyard.catalog.configs import catalog_upsert, scan_bundle_configs
 from demoyard.sources.output import Output
 from tests.support import tuples
@@ -50,3 +51,24 @@ def test_merging_the_same_configs_again_changes_nothing(spark, data_dir, output_
     assert tuples(once.select(merged.columns)) == tuples(merged)
     assert catalog_upsert(spark, data_dir, output_dir).where("action = 'create'").isEmpty()
     assert tuples(Output(spark, output_dir).read("demo_catalog")) == tuples(once)
+
+
+def test_missing_or_broken_default_files_are_empty_layers(spark, tables):
+    defaults = {"-AWS": '{"a": {"b": 1, "c": 2}}', "-GCP": "[]"}
+    folder = tables(
+        demo_catalog=[{"demo_name": "one", "cluster_conf": '{"a": {"b": null}}'}],
+        stored_files=[
+            {
+                "store": "repo",
+                "file_path": f"resources/default_cluster_config{n}.json",
+                "content": text,
+            }
+            for n, text in defaults.items()
+        ],
+    )
+    assert tuples(cluster_config_merge(spark, folder).drop("demo_name")) == [
+        ("AWS", "a/b", None, "demo"),
+        ("AWS", "a/c", "2", "cloud"),
+        ("AZURE", "a/b", None, "demo"),
+        ("GCP", "a/b", None, "demo"),
+    ]
