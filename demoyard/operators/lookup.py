@@ -2,8 +2,9 @@
 
 Spark's adaptive skew handling doesn't apply when one side is itself an aggregate on the key, as
 most lookups are, and it can't see that few rows will multiply into many. The joins here broadcast
-a side whose input is measured to be small. Otherwise a sample finds the hot keys, whose rows are
-dealt into slices; their partners are copied to each slice.
+a side that is measured to be small and carries no pages or files. Otherwise rows without a partner
+are sieved out before the shuffle, and a sample finds the hot keys, whose rows are dealt into
+slices; their partners are copied to each slice.
 """
 
 import math
@@ -13,10 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
-from demoyard.operators.sizing import is_small, measured, shuffle_width
+from demoyard.operators.sieve import sieve
+from demoyard.operators.sizing import is_bulky, is_small, reusable, shuffle_width
+from demoyard.sources.scratch import materialize
 
-# Only the heaviest keys are split. Any other key holds less than one part in this many of
-# the rows, and is joined as usual.
+# How many rows of a key one task takes from a side, if they find few partners or many.
+LOOKUP_SLICE_ROWS = 50_000
+FAN_OUT_SLICE_ROWS = 250
+
+# Only the heaviest keys are split. Any other key makes less than one part in this many of
+# the result, and is joined as usual.
 MOST_HOT_KEYS = 2000
 
 # A slice is recognised from about this many sampled rows.
@@ -28,45 +35,78 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    rows_per_slice: int = 50_000,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """The result of `rows.join(lookup, keys, how)`, for a lookup with few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise InvalidSpec(f"a lookup can't be a {how} join")
-    if is_small(lookup):
+    if not is_bulky(lookup) and (is_small(lookup) or is_small(lookup := reusable(lookup))):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _sliced_join(rows, lookup, keys, how, _hot_keys(rows, keys, rows_per_slice), {})
+
+    rows = reusable(rows)
+    drops_unmatched = how in ("inner", "left_semi")
+    candidates = sieve(rows, lookup, keys) if drops_unmatched or is_bulky(rows) else rows
+    partners = sieve(lookup, rows, keys) if is_bulky(lookup) else lookup
+    slices = _hot_keys([candidates], keys, rows_per_slice or LOOKUP_SLICE_ROWS)
+    joined = _sliced_join(candidates, partners, keys, how, slices)
+    if drops_unmatched or not is_bulky(rows):
+        return joined
+    return joined.unionByName(sieve(rows, lookup, keys, passing=False), allowMissingColumns=True)
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int = 250
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int | None = None
 ) -> DataFrame:
     """The inner join of two tables that may both have many rows of a key.
 
     Both sides are sliced, so a hot key's result is computed as a grid of small blocks.
     """
-    right = measured(right)
-    if is_small(right):
+    if not is_bulky(right) and (is_small(right) or is_small(right := reusable(right))):
         return left.join(F.broadcast(right), list(keys))
-    hot = [_hot_keys(side, keys, rows_per_slice) for side in (left, right)]
-    return _sliced_join(left, right, keys, "inner", *hot)
+    left, right = reusable(left), reusable(right)
+    if is_bulky(left):
+        left = sieve(left, right, keys)
+    slices = _hot_keys([left, right], keys, rows_per_slice or FAN_OUT_SLICE_ROWS)
+    return _sliced_join(left, right, keys, "inner", slices)
+
+
+def attach(rows: DataFrame, bulky: DataFrame, key: str) -> DataFrame:
+    """Give each row the columns of `bulky` that its `key` names, which is null or one found there.
+
+    Choosing by id and attaching afterwards keeps unchosen text out of every shuffle. As long as
+    the rows are few they go to the text, and none of it is shuffled.
+    """
+    chosen = materialize(rows)
+    found = fan_out_join(bulky, chosen.dropna(subset=[key]), [key])
+    return found.unionByName(chosen.where(F.isnull(key)), allowMissingColumns=True)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> dict[int, int]:
-    """The number of slices for the hash of each key that needs more than one."""
+def _hot_keys(
+    sides: Sequence[DataFrame], keys: Sequence[str], rows_per_slice: int
+) -> list[tuple[int, int, int]]:
+    """The hash of each key that needs slices, with their number on the left and on the right."""
     share = min(1.0, SAMPLED_PER_SLICE / rows_per_slice)
     sampled_per_slice = share * rows_per_slice
-    counts = rows.select(*keys).sample(share, 0).groupBy(_key_hash(keys)).count()
-    heavy = counts.where(F.col("count") > sampled_per_slice).orderBy(F.desc("count"))
-    most_slices = 8 * shuffle_width(rows.sparkSession)
-    return {
-        key: min(most_slices, math.ceil(count / sampled_per_slice))
-        for key, count in heavy.take(MOST_HOT_KEYS)
-    }
+    left, *right = (
+        side.select(_key_hash(keys).alias("key"), F.lit(place).alias("side")).sample(share, 0)
+        for place, side in enumerate(sides)
+    )
+    heavy = (
+        (left.union(*right) if right else left)
+        .groupBy("key")
+        .agg(*[F.expr(f"greatest(count_if(side = {place}), 1) AS rows{place}") for place in (0, 1)])
+        .where(F.greatest("rows0", "rows1") > sampled_per_slice)
+        .orderBy(F.expr("double(rows0) * rows1").desc())
+    )
+    most_slices = 8 * shuffle_width(left.sparkSession)
+    return [
+        (key, *[min(most_slices, math.ceil(count / sampled_per_slice)) for count in counts])
+        for key, *counts in heavy.take(MOST_HOT_KEYS)
+    ]
 
 
 def _sliced_join(
@@ -74,16 +114,14 @@ def _sliced_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    left_slices: dict[int, int],
-    right_slices: dict[int, int],
+    slices: list[tuple[int, int, int]],
 ) -> DataFrame:
-    if not left_slices and not right_slices:
-        return left.join(right, list(keys), how)
+    # Left to itself, Spark would broadcast a bulky side whose files are small.
+    if not slices:
+        left = left.repartition(shuffle_width(left.sparkSession), *keys)
+        return left.join(right.hint("merge"), list(keys), how)
     spark, block = left.sparkSession, [*keys, "_left", "_right"]
-    values = ", ".join(
-        f"({key}L, {left_slices.get(key, 1)}, {right_slices.get(key, 1)})"
-        for key in left_slices | right_slices
-    )
+    values = ", ".join("({}L, {}, {})".format(*key_slices) for key_slices in slices)
     hot = F.broadcast(spark.sql(f"VALUES {values} AS hot(_hash, _left, _right)"))
 
     def dealt(side: DataFrame, own: str, other: str, deal_by: list[str]) -> DataFrame:
@@ -101,8 +139,9 @@ def _sliced_join(
 
     # One column is enough on the left, usually an id. The others can still be pruned from its scan.
     left = dealt(left, "_left", "_right", _hashable(left, keys)[:1])
-    right = dealt(right, "_right", "_left", _hashable(right, keys) if right_slices else [])
-    return left.join(right, block, how).drop("_left", "_right")
+    right_is_sliced = any(on_right > 1 for _, _, on_right in slices)
+    right = dealt(right, "_right", "_left", _hashable(right, keys) if right_is_sliced else [])
+    return left.join(right.hint("merge"), block, how).drop("_left", "_right")
 
 
 def _hashable(rows: DataFrame, keys: Sequence[str]) -> list[str]:

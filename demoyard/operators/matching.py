@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demoyard.operators.lookup import lookup_join
+from demoyard.operators.sieve import sieve
 
 
 def prefix_join(
@@ -36,6 +37,7 @@ def substring_join(texts: DataFrame, text: str, terms: DataFrame, term: str) ->
 
     A term's anchor is its longest start whose length is 0 or a power of two. Texts are cut into
     pieces of those few lengths; a piece that is an anchor tells which term lengths to try there.
+    Nearly all other pieces are dropped in the task that cuts them.
     """
     length = F.length(term)
     anchor_length = F.when(length > 0, F.expr(f"shiftleft(1, length(bin(length({term}))) - 1)"))
@@ -55,7 +57,7 @@ def substring_join(texts: DataFrame, text: str, terms: DataFrame, term: str) ->
         .select(*texts.columns, "_at", piece("_size").alias("_anchor"))
     )
     candidates = (
-        lookup_join(pieces, anchors, ["_anchor"], "inner")
+        lookup_join(sieve(pieces, anchors, ["_anchor"]), anchors, ["_anchor"], "inner")
         .withColumn("_size", F.explode("_lengths"))
         .where(f"_at + _size - 1 <= length({text})")
         .select(*texts.columns, piece("_size").alias(term))

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 FILTER_WORDS = 1 << 20
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sieve(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], passing: bool = True
+) -> DataFrame:
     """The rows whose keys are in `wanted`, and a few others; an exact join must follow.
 
     Only a Bloom filter of fixed size is broadcast. Beyond some ten million wanted keys it lets
-    ever more rows through, but it never drops a wanted one. Keys must agree in type.
+    ever more rows through, but it never drops a wanted one. `passing=False` gives the other rows.
     """
     word, bits = _position(keys)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    alike = wanted.select([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    words = alike.toDF(*keys).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     present = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), present, "left_semi")
+    return rows.join(F.broadcast(words), present, "left_semi" if passing else "left_anti")
 
 
 def _position(keys: Sequence[str]) -> tuple[Column, Column]:

@@ -15,6 +15,10 @@ MOST_FILES_MEASURED = 64
 # With this much input per core, Spark's own file splits keep every core busy.
 SELF_SPLITTING_BYTES = 4 << 20
 
+# Columns that hold whole pages or files. They compress so well that the size of their files says
+# nothing about their own.
+BULKY_COLUMNS = {"html", "model", "wrapper", "content"}
+
 # How much compressed input is worth a task of its own, for costly and for very costly rows.
 WORK_BYTES = 128 << 10
 HEAVY_WORK_BYTES = 16 << 10
@@ -38,6 +42,18 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether the rows carry pages or files, which are never broadcast."""
+    return not BULKY_COLUMNS.isdisjoint(rows.columns)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows, written down first if reading them twice would cost more than a second scan."""
+    plan = rows._jdf.queryExecution().analyzed().treeString()
+    costly = re.search(r"(?m)^[ :+-]*(Join|Aggregate|Deduplicate|Generate|Window) ", plan)
+    return materialize(rows) if costly else rows
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """The rows, written down first if their input is large, so that their own size is known."""
     return rows if is_small(rows) else materialize(rows.hint("rebalance"))
