@@ -2,7 +2,7 @@
 
 A leaf is any value but a non-empty object. It is a struct of
   path   the keys that lead to it
-  value  a string's text, null for JSON null, else compact JSON
+  value  a string's text, null for JSON null, else compact JSON with numbers as written
   kind   'text', 'object' (an empty one) or 'other'
   layer  the name of the layer that it came from
 """
@@ -10,8 +10,9 @@ A leaf is any value but a non-empty object. It is a struct of
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demoyard.functions import ColumnOrName, as_column
+from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import first_where, let
+from demoyard.functions.exact_json import NUMBER_MARK, WHOLE_NUMBER, unmarked, with_marked_numbers
 from demoyard.functions.json_values import json_string, members, parse_strict, text_of
 from demoyard.functions.text import joined
 
@@ -30,8 +31,7 @@ def _is_branch(node: Column) -> Column:
 
 
 def _children(node: Column) -> Column:
-    # The texts keep key order and number spelling inside lists; the typed values tell the
-    # string "{}" from an object.
+    # The texts keep key order inside lists; the typed values tell the string "{}" from an object.
     texts = F.map_entries(F.from_json(node["value"], "map<string,string>"))
 
     def child(key: Column, typed: Column, last_first: Column) -> Column:
@@ -52,7 +52,7 @@ def _children(node: Column) -> Column:
 
 def leaves_of(text: ColumnOrName, layer: Column | str) -> Column:
     """The leaves of a JSON object at any depth. Anything else is a layer without leaves."""
-    root = leaf(F.array(), as_column(text), "object", layer)
+    root = leaf(F.array(), with_marked_numbers(text, but=WHOLE_NUMBER), "object", layer)
     start = F.when(F.isnotnull(members(parse_strict(text))), F.array(root)).otherwise(F.array())
     deepest = F.coalesce(F.regexp_count(text, F.lit(r"\{")), F.lit(0))
 
@@ -62,7 +62,14 @@ def leaves_of(text: ColumnOrName, layer: Column | str) -> Column:
         )
 
     nodes = F.aggregate(F.array_repeat(F.lit(0), deepest), start.cast(LEAVES), open_one_level)
-    return F.filter(nodes, lambda node: F.array_size(node["path"]) > 0)
+    return F.transform(F.filter(nodes, lambda node: F.array_size(node["path"]) > 0), _as_written)
+
+
+def _as_written(node: Column) -> Column:
+    value = node["value"]
+    number = leaf(node["path"], F.replace(value, F.lit(NUMBER_MARK)), "other", node["layer"])
+    in_list = node.withField("value", unmarked(value))
+    return F.when(value.startswith(NUMBER_MARK), number).otherwise(in_list)
 
 
 def _within(inner: Column, outer: Column) -> Column:

@@ -33,7 +33,7 @@ def notebook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page without cells gives a single row whose `page_status` says why.
     """
-    fields = "command string, position double, state string, results struct<type string>"
+    fields = "command string, position string, state string, results struct<type string>"
     pages = compute_once(with_model(read_exports(spark, data_dir)), cells=cells("model", fields))
     status = (
         F.when(F.expr("array_size(cells) > 0"), "ok")
@@ -47,7 +47,7 @@ def notebook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             "* EXCEPT (cell)",
             "IF(page_status = 'ok', coalesce(cell.command, ''), NULL) AS command",
-            "cell.position AS stored_position",
+            "try_cast(cell.position AS double) AS stored_position",
             "cell.state",
             "cell.results.type AS result_type",
         )

@@ -2,23 +2,26 @@
 
 A page embeds its notebook as a *model*: JSON, percent-encoded, then base64-encoded. A page is
 *readable* if the model is an object with a `commands` list of objects, which are its *cells*.
-Models are held as VARIANT values, so fields that nobody here knows survive every rewrite.
+Models are held as VARIANT values, as by `parse_exact`, so fields that nobody here knows survive
+every rewrite with the value that they had.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import let
-from demoyard.functions.json_values import elements, members, parse_strict, value_at, with_members
+from demoyard.functions.exact_json import parse_exact, plain_text, unmarked
+from demoyard.functions.json_values import elements, members, value_at, with_members
 from demoyard.functions.text import joined
 from demoyard.functions.urls import percent_decode, percent_encode
-from demoyard.operators.lookup import lookup_join
+from demoyard.operators.lookup import attach
 from demoyard.operators.projection import compute_once
 from demoyard.operators.sizing import spread
-from demoyard.sources.scratch import materialize
 
 MODEL_OPENING = "__NOTEBOOK_MODEL = '"
 
@@ -27,14 +30,8 @@ DELETE_MARK = "#demos__delete_this_cell"
 
 
 def with_page(rows: DataFrame, exports: DataFrame) -> DataFrame:
-    """Add the `html` of each row's `export_id`, which is null or an id that `exports` has.
-
-    As long as the chosen rows are few, they go to the pages and no html is shuffled.
-    """
-    chosen = materialize(rows)
-    pages = spread(exports.select("export_id", "html"), "export_id")
-    found = lookup_join(pages, chosen, ["export_id"], "inner")
-    return found.unionByName(chosen.where("export_id IS NULL"), allowMissingColumns=True)
+    """Add the `html` of each row's `export_id`, which is null or an id that `exports` has."""
+    return attach(rows, spread(exports.select("export_id", "html"), "export_id"), "export_id")
 
 
 def _from_model_on(html: ColumnOrName) -> Column:
@@ -56,10 +53,11 @@ def decode_model(html: ColumnOrName) -> Column:
     """The model of a readable page; null for any other page."""
 
     def if_readable(model: Column) -> Column:
-        return F.when(F.forall(cells(model, "state variant"), F.isnotnull), model)
+        objects = value_at(model, "$.commands", "array<struct<state variant>>")
+        return F.when(F.forall(objects, F.isnotnull), model)
 
     raw = F.try_to_binary(model_text(html), F.lit("base64")).cast("string")
-    return let(parse_strict(percent_decode(F.try_validate_utf8(raw))), if_readable)
+    return let(parse_exact(percent_decode(F.try_validate_utf8(raw))), if_readable)
 
 
 def with_model(pages: DataFrame) -> DataFrame:
@@ -74,7 +72,12 @@ def readable_pages(pages: DataFrame) -> DataFrame:
 
 def cells(model: ColumnOrName, fields: str) -> Column:
     """The cells as structs of the given fields, for reading. A field that doesn't fit is null."""
-    return value_at(model, "$.commands", f"array<struct<{fields}>>")
+    texts = [field.name for field in StructType.fromDDL(fields) if field.dataType == StringType()]
+
+    def with_plain_texts(cell: Column) -> Column:
+        return reduce(lambda new, name: new.withField(name, plain_text(cell[name])), texts, cell)
+
+    return F.transform(value_at(model, "$.commands", f"array<struct<{fields}>>"), with_plain_texts)
 
 
 def commands(model: ColumnOrName) -> Column:
@@ -95,7 +98,7 @@ def editable_cell(source: Column) -> Column:
     def opened(text: Column) -> Column:
         return F.struct(text.alias("text"), text.alias("text_as_read"), source.alias("source"))
 
-    return let(F.coalesce(value_at(source, "$.command"), F.lit("")), opened)
+    return let(let(F.coalesce(value_at(source, "$.command"), F.lit("")), plain_text), opened)
 
 
 def editable_cells(model: ColumnOrName) -> Column:
@@ -142,5 +145,5 @@ def encode_page(
 
     new_cells = F.to_variant_object(F.transform(editable, closed))
     updated = with_members(members(model), commands=new_cells, **fields)
-    lines = F.split(F.base64(percent_encode(F.to_json(updated))), "\r\n")
+    lines = F.split(F.base64(percent_encode(unmarked(F.to_json(updated)))), "\r\n")
     return _with_model_text(html, F.array_join(lines, ""))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName
-from demoyard.functions.json_values import elements, member, members, text_of, with_members
+from demoyard.functions.exact_json import exact_text_of
+from demoyard.functions.json_values import elements, member, members, with_members
 from demoyard.functions.text import replace_each
 from demoyard.notebooks.pages import (
     commands,
@@ -89,7 +90,8 @@ def _results(cell: Column) -> Column:
 
 
 def _result_texts(cell: Column) -> Column:
-    return F.array_compact(F.transform(_results(cell), lambda one: text_of(member(one, "data"))))
+    texts = F.transform(_results(cell), lambda one: exact_text_of(member(one, "data")))
+    return F.array_compact(texts)
 
 
 def _prints_links(cell: Column) -> Column:

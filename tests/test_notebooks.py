@@ -2,8 +2,13 @@
 
 import base64
 import re
+from urllib.parse import quote, unquote
+
+import pytest
+from pyspark.errors import PySparkException
 
 from demoyard.install.notebooks import install_notebooks
+from demoyard.notebooks.contents import notebook_cells
 from demoyard.notebooks.links import relative_links
 from demoyard.notebooks.rewrites import (
     LINK_NOTICE,
@@ -14,7 +19,7 @@ from demoyard.notebooks.rewrites import (
 from demoyard.release.packaging import package_notebooks
 from demoyard.sources.output import Output
 from tests.brute_force.common import MODEL, decode, texts
-from tests.support import page, read_rows, tuples
+from tests.support import page, page_around, read_rows, tuples
 
 LINKING_CELL = {
     "command": "display_automl_link()\ndisplay_automl_churn_link()",
@@ -58,6 +63,33 @@ def test_a_long_page_is_processed_whole_and_only_its_first_model_changes(spark,
     assert html.endswith(second)
 
 
+def test_a_string_too_long_for_the_parser_is_read_and_kept(spark, tables):
+    long = 'é"\\' * 1000 + "x" * 3_996_999 + "🚀" + "x" * 21_000_000
+    cells = [{"command": "first", "results": {"type": "text", "data": long}}, long[:5_000_000]]
+    folder = tables(notebook_exports=[{"html": page(*cells)}])
+    listed = notebook_cells(spark, folder).select("page_status", "command", "result_type")
+    assert listed.collect() == [("ok", "first", "text"), ("ok", cells[1], None)]
+    first, second = decode(notebook_roundtrip(spark, folder).first().html)["commands"]
+    assert first["results"]["data"] == long and second["command"] == cells[1]
+
+
+def test_unusual_numbers_and_half_pairs_keep_their_spelling(spark, tables):
+    values = r'[1234567890123456789012345678901234567890123,1e400,-1.50E-7,"\ud83d 1e5","\\ud83d"]'
+    model = rf'{{"commands":[{{"command":"a\udc00","position":25e-1,"x":{values}}}]}}'
+    folder = tables(notebook_exports=[{"html": page_around(quote(model))}])
+    html = notebook_roundtrip(spark, folder).first().html
+    assert unquote(base64.b64decode(MODEL.search(html)[0]).decode()) == model.replace("25e-1", "0")
+    assert notebook_cells(spark, folder).first()[3:5] == ("a\ufffd", 2.5)
+
+
+def test_a_model_beyond_the_parser_is_an_error_and_not_a_bad_page(spark, tables):
+    model = '{"commands": [], "x": ' + "[" * 2000 + "]" * 2000 + "}"
+    with pytest.raises(PySparkException, match="too deeply nested"):
+        notebook_cells(spark, tables(notebook_exports=[{"html": page_around(model)}])).collect()
+    cut = tables(notebook_exports=[{"html": page_around(model[:-9])}])
+    assert notebook_cells(spark, cut).first().page_status == "bad_model"
+
+
 def test_scrubbed_and_relinked_pages_are_stored(spark, tables, output_dir):
     pixel = '<img width="1px" src="https://stats.example.test/collect?a">'
     folder = tables(notebook_exports=[{"html": page(f"%md [a]($./x/y){pixel}")}])
