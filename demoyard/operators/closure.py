@@ -7,17 +7,14 @@ from demoyard.operators.lookup import fan_out_join
 from demoyard.sources.scratch import materialize
 
 
-def transitive_closure(edges: DataFrame, group: str, keep: str = "true") -> DataFrame:
+def transitive_closure(edges: DataFrame, group: str) -> DataFrame:
     """Each `source` with every `target` that one or more edges of its group lead to.
 
     `depth` is the fewest edges needed, and a node on a cycle reaches itself. With all shortest
     paths up to length n known, those up to 2n are a path of exactly n followed by a known one,
     so the number of passes is the logarithm of the longest path.
-
-    `keep` is a condition on `source` and `target` that prunes pairs as they are found. If it holds
-    for the ends of a path, it must hold for the ends of every part of that path.
     """
-    direct = edges.where(keep).select(group, "source", "target", F.lit(1).alias("depth"))
+    direct = edges.select(group, "source", "target", F.lit(1).alias("depth"))
     paths = materialize(direct.distinct())
     known_up_to = 1
     while True:
@@ -30,7 +27,7 @@ def transitive_closure(edges: DataFrame, group: str, keep: str = "true") -> Data
             [group, "via"],
         )
         paths = materialize(
-            paths.unionByName(longer.drop("via").where(keep))
+            paths.unionByName(longer.drop("via"))
             .groupBy(group, "source", "target")
             .agg(F.min("depth").alias("depth"))
         )

@@ -50,19 +50,6 @@ def number_rows(
     return running_total(rows, keys, order, F.lit(1), name)
 
 
-def count_below(
-    probes: DataFrame, bound: str, items: DataFrame, value: str, keys: Sequence[str], name: str
-) -> DataFrame:
-    """Add `name` to each probe: how many items of its key have a `value` less than its `bound`.
-
-    Probes and items are sorted into one line, which avoids pairing them.
-    """
-    tallies = items.groupBy(*keys, F.col(value).alias(bound)).agg(F.count("*").alias("_items"))
-    line = probes.withColumn("_items", F.lit(0)).unionByName(tallies, allowMissingColumns=True)
-    counted = running_total(line, keys, [bound, "_items"], F.col("_items"), name)
-    return counted.where("_items = 0").drop("_items")
-
-
 def _up_to_here(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

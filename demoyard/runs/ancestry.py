@@ -1,102 +1,220 @@
 """How far the commits that runs used lie behind the head of their repository.
 
-Listing each commit's history takes space quadratic in the size of a repository, so neither method
-here does. A repository of ordinary size is worked out in one task with bit sets. Larger ones go to
-`deep_history`, which spreads a single repository over the cluster.
-"""
+Listing each commit's history would take space quadratic in the size of a repository. Instead, first
+parents cut the commits into *chains*, along which `depth` grows and histories are nested. The head's
+chain is the *spine*, and two numbers describe most of any history:
+
+  merged  for a commit in the head's history, the least depth at which the spine has it
+  base    the greatest depth of the spine that a commit has
 
-from collections import Counter
-from collections.abc import Iterable
-from operator import or_
+A commit has everything that was merged up to its base. Whatever else it has of the head's history
+lies on side chains. That is found once per chain, as intervals of depth, and counted by running
+sums along the chain. The result is exact for any graph, also with gaps and cycles.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demoyard.operators.forests import UNREACHED, cut_into_chains, least_values
 from demoyard.operators.lookup import lookup_join
-from demoyard.operators.walks import distances, settle
-from demoyard.runs.deep_history import BLOCK_COMMITS, compare_deep_histories
+from demoyard.operators.running import number_rows, running_total
 from demoyard.sources.scratch import materialize
 from demoyard.sources.tables import read_tables
 
-# The largest repository that one task takes on. Its bit sets need at most about 120 MB.
-MOST_COMMITS_PER_TASK = 30_000
-MOST_LIST_ENTRIES_PER_TASK = 1_000_000
+# Four values are found at once, each on its own copy of the graph. The last is known for the
+# commits whose history meets that of the head.
+_LAYERS = ("steps", "merged", "minus_base", "meets")
 
-_RESULT = """commit_sha string, repo_id bigint, head_commit string, steps_from_head int,
-             commits_behind bigint, files_changed bigint"""
+_LAYERED_EDGES = """
+    stack(5, 4 * node,       4 * parent,     1L,
+             4 * node + 1,   4 * parent + 1, 0L,
+             4 * parent + 2, 4 * node + 2,   0L,
+             4 * parent + 3, 4 * node + 3,   0L,
+             4 * parent + 1, 4 * node + 3,   0L) AS (source, target, cost)"""
 
+_FIRST_GUESS = """
+    stack(4, 4 * node,     child,                     1L, IF(on_spine, head_depth - depth, NULL),
+             4 * node + 1, IF(on_spine, NULL, child), 0L, IF(on_spine, depth, NULL),
+             4 * node + 2, IF(on_spine, NULL, up),    0L, IF(on_spine, -depth, NULL),
+             4 * node + 3, IF(on_spine, NULL, up),    0L, IF(on_spine, 0L, NULL))
+    AS (node, up, cost, known)"""
 
-def _count_unset(bit_sets: Iterable[int], width: int) -> np.ndarray:
-    """For each of `width` bits, the number of bit sets that lack it."""
-    totals = np.zeros(width, np.int64)
-    for bits, repeats in Counter(bit_sets).items():
-        packed = np.frombuffer(bits.to_bytes(width // 8 + 1, "little"), np.uint8)
-        totals += np.unpackbits(~packed, count=width, bitorder="little") * np.int64(repeats)
-    return totals
 
+def commits_behind_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every commit that a run used with the head, following parent links through merges.
 
-def _compare_repository(table: pa.Table) -> pa.Table:
-    commits = {row["commit_sha"]: row for row in table.to_pylist()}
-    parents = {
-        sha: [p for p in row["parents"] or () if p in commits] for sha, row in commits.items()
-    }
-    head = max(commits, key=lambda sha: (commits[sha]["committed_at"], sha))
-    used = [sha for sha, row in commits.items() if row["used"]]
-    steps = distances(parents, head)
-    # Bit n of a commit says that the nth used commit has it in its history, and bit n of a file
-    # that it has every change to that file.
-    known_to = settle(parents, {sha: 1 << n for n, sha in enumerate(used)}, or_)
-    file_known_to = {}
-    for sha in steps:
-        for path in set(commits[sha]["changed_files"] or ()) - {None}:
-            file_known_to[path] = file_known_to.get(path, -1) & known_to.get(sha, 0)
-    return pa.table(
-        {
-            "commit_sha": pa.array(used, pa.string()),
-            "repo_id": pa.repeat(table["repo_id"][0], len(used)),
-            "head_commit": pa.repeat(head, len(used)),
-            "steps_from_head": pa.array(map(steps.get, used), pa.int32()),
-            "commits_behind": _count_unset((known_to.get(sha, 0) for sha in steps), len(used)),
-            "files_changed": _count_unset(file_known_to.values(), len(used)),
-        }
-    )
+    Gives the fewest links from the head, the number of commits that the head has and this commit
+    lacks, and the number of files that those changed.
+    """
+    commits, polls = read_tables(spark, data_dir, "repo_commits", "job_runs")
+    used = polls.selectExpr("explode(array_distinct(tasks.used_commit)) AS commit_sha")
+    return compare_with_head(commits, used)
 
 
-def compare_with_head(
-    commits: DataFrame,
-    wanted: DataFrame,
-    most_per_task: int = MOST_COMMITS_PER_TASK,
-    block_size: int = BLOCK_COMMITS,
-) -> DataFrame:
+def compare_with_head(commits: DataFrame, wanted: DataFrame) -> DataFrame:
     """Compare each commit whose `commit_sha` is in `wanted` with its repository's newest commit."""
+    marks = wanted.selectExpr("commit_sha", "true AS used").distinct()
+    marked = commits.join(marks, "commit_sha", "left")
+    repositories = marked.where("used").select("repo_id").distinct()
+    relevant = lookup_join(marked, repositories, ["repo_id"], "left_semi")
+    nodes = materialize(number_rows(relevant, [], ["committed_at", "commit_sha"], "node"))
+    links = nodes.selectExpr("repo_id", "node", "posexplode(parents) AS (place, commit_sha)")
+    parents = nodes.selectExpr("repo_id", "commit_sha", "node AS parent")
+    edges = materialize(
+        lookup_join(links, parents, ["repo_id", "commit_sha"], "inner")
+        .where("node <> parent")
+        .select("node", "parent", "place")
+    )
+
+    placed = _placed(nodes, edges)
+    history = placed.where("steps IS NOT NULL").select("repo_id", "node", "merged")
+    files = nodes.selectExpr("node", "explode(array_distinct(array_compact(changed_files))) file")
+    latest_first = [F.desc("merged"), "node"]
+    touches = materialize(
+        number_rows(history.join(files, "node"), ["repo_id", "file"], latest_first, "rank")
+    )
+    lacking = _lacking(placed.where("used"), history, touches, side_commits(placed, edges))
+    return lacking.join(nodes.select("node", "commit_sha"), "node").selectExpr(
+        "commit_sha",
+        "repo_id",
+        "head_commit",
+        "int(steps) AS steps_from_head",
+        "commits_behind",
+        "files_changed",
+    )
+
 
-    def in_tasks(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("repo_id").applyInArrow(_compare_repository, _RESULT)
+def side_commits(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each chain as a `branch`, with every `node` that its used commits have beyond their base.
 
-    marked = commits.join(
-        wanted.selectExpr("commit_sha", "true AS used").distinct(), "commit_sha", "left"
+    `arrival` is the base and depth of the first of them that has the node, so a node is listed
+    once per chain, not once per commit. A *stretch* is the part of a chain that was merged at
+    once; a branch that enters it at some depth has the interval from there to its bottom.
+    """
+    stretch, entry = ["chain", "merged"], ["branch", "chain", "merged", "bottom", "depth"]
+    side = placed.where("NOT on_spine AND coalesce(steps, meets) IS NOT NULL")
+    bottoms = side.groupBy(*stretch).agg(F.min("depth").alias("bottom"))
+    side = materialize(lookup_join(side, bottoms, stretch, "inner"))
+    exits = (
+        edges.join(side.selectExpr("node", "up", "depth > bottom AS stays"), "node")
+        .where("NOT (stays AND parent <=> up)")
+        .join(side.selectExpr("node AS parent", *entry[1:]), "parent")
+        .select("node", *entry[1:])
+    )
+    downwards = Window.partitionBy("branch", *stretch).orderBy(F.desc("depth"))
+    low = F.coalesce(F.lead("depth").over(downwards) + 1, "bottom")
+
+    offered = side.where("used").selectExpr("*", "chain AS branch", "(base, depth) AS arrival")
+    entries = offered.where("merged > base").select(*entry, "arrival")
+    while True:
+        covered = materialize(
+            entries.withColumns({"low": low, "arrival": F.min("arrival").over(downwards)})
+            .selectExpr("branch", "arrival", "chain", "explode(sequence(low, depth)) AS depth")
+            .join(side.select("chain", "depth", "node"), ["chain", "depth"])
+            .select("branch", "arrival", "node")
+        )
+        offered = covered.join(exits, "node").where("merged > arrival.base")
+        entries = materialize(
+            entries.selectExpr(*entry, "arrival", "false AS new")
+            .union(offered.selectExpr(*entry, "arrival", "true"))
+            .groupBy(*entry)
+            .agg(F.expr("min((arrival, new)) AS first"))
+            .select(*entry, "first.*")
+        )
+        if not entries.where("new").count():
+            return covered
+
+
+def _placed(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each commit with its place on a chain, its repository's head and the values of `_LAYERS`."""
+    first_parents = edges.groupBy("node").agg(F.min_by("parent", "place").alias("up"))
+    chains = cut_into_chains(nodes.select("node").join(first_parents, "node", "left"))
+    children = chains.dropna().selectExpr("up AS node", "chain", "node AS child")
+    chained = chains.join(nodes.select("node", "repo_id", "commit_sha", "used"), "node")
+    heads = chained.groupBy("repo_id").agg(
+        F.expr("max(node) AS head"),
+        F.expr("max_by(depth, node) AS head_depth"),
+        F.expr("max_by(commit_sha, node) AS head_commit"),
     )
-    too_large = F.expr(
-        f"""count(*) > {most_per_task}
-            OR sum(zeroifnull(array_size(changed_files)) + zeroifnull(array_size(parents)))
-               > {MOST_LIST_ENTRIES_PER_TASK} AS too_large"""
+    chained = materialize(
+        lookup_join(chained.join(children, ["node", "chain"], "left"), heads, ["repo_id"])
+        .withColumn("on_spine", F.expr("chain = head"))
+        .drop("commit_sha")
     )
-    large = commits.groupBy("repo_id").agg(too_large).where("too_large").select("repo_id")
-    if large.isEmpty():
-        return in_tasks(marked)
-    large, marked = materialize(large), materialize(marked)
-    deep = compare_deep_histories(lookup_join(marked, large, ["repo_id"], "left_semi"), block_size)
-    return in_tasks(lookup_join(marked, large, ["repo_id"], "left_anti")).unionByName(deep)
 
+    value = f"coalesce(known, {UNREACHED})"
+    guess = chained.selectExpr(_FIRST_GUESS).selectExpr(
+        "node",
+        "4 * up + node % 4 AS up",
+        f"IF(up IS NULL, {value}, cost) AS cost",
+        f"{value} AS value",
+    )
+    layers = [f"max(IF(layer = {n}, value, NULL)) AS {name}" for n, name in enumerate(_LAYERS)]
+    values = (
+        least_values(edges.selectExpr(_LAYERED_EDGES), guess)
+        .selectExpr("node div 4 AS node", "node % 4 AS layer", "value")
+        .groupBy("node")
+        .agg(*map(F.expr, layers))
+    )
+    unknown_as_extremes = {
+        "merged": F.expr(f"coalesce(merged, {UNREACHED})"),
+        "base": F.expr("coalesce(-minus_base, -1)"),
+    }
+    return materialize(chained.join(values, "node", "left").withColumns(unknown_as_extremes))
 
-def commits_behind_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every commit that a run used with the head, following parent links through merges.
 
-    Gives the fewest links from the head, the number of commits that the head has and this commit
-    lacks, and the number of files that those changed.
+def _lacking(used: DataFrame, history: DataFrame, touches: DataFrame, side: DataFrame) -> DataFrame:
+    """Add `commits_behind` and `files_changed` to the used commits.
+
+    A commit or a file is lacking below the base at which it is wholly merged. On a branch that
+    gets all of it earlier, that is taken back for the span in between.
     """
-    commits, polls = read_tables(spark, data_dir, "repo_commits", "job_runs")
-    used = polls.selectExpr("explode(array_distinct(tasks.used_commit)) AS commit_sha")
-    return compare_with_head(commits, used)
+
+    def spans(rows: DataFrame, line: str, measure: str, start: str, sign: int) -> DataFrame:
+        return rows.selectExpr(
+            f"'{line}' AS scope",
+            f"{line} AS line",
+            f"'{measure}' AS measure",
+            f"stack(2, {start}, {sign}, merged, -1L, {-sign}) AS (base, depth, change)",
+        )
+
+    always, on_arrival = "-1L, -1L", "arrival.base, arrival.depth"
+    line, place = ["scope", "line", "measure"], ["base", "depth"]
+    changes = (
+        spans(history, "repo_id", "commits", always, 1)
+        .union(spans(touches.where("rank = 1"), "repo_id", "files", always, 1))
+        .union(spans(side.join(history, "node"), "branch", "commits", on_arrival, -1))
+        .union(spans(_side_files(side, touches), "branch", "files", on_arrival, -1))
+        .groupBy(*line, *place)
+        .agg(F.sum("change").alias("change"))
+    )
+    commit = ["node", "repo_id", "head_commit", "steps"]
+    probes = used.selectExpr(
+        *commit, *place, "stack(2, 'repo_id', repo_id, 'branch', chain) AS (scope, line)"
+    ).selectExpr("*", "0L AS change", "explode(array('commits', 'files')) AS measure")
+    in_line = probes.unionByName(changes, allowMissingColumns=True)
+    summed = running_total(in_line, line, [*place, "node"], F.col("change"), "lacking")
+    return (
+        summed.where("node IS NOT NULL")
+        .groupBy(*commit)
+        .agg(
+            F.expr("sum(IF(measure = 'commits', lacking, 0)) AS commits_behind"),
+            F.expr("sum(IF(measure = 'files', lacking, 0)) AS files_changed"),
+        )
+    )
+
+
+def _side_files(side: DataFrame, touches: DataFrame) -> DataFrame:
+    """The `arrival` from which a branch has every change to a file, if it has the last merged one.
+
+    It gets the changes that are not on its side chains when its base passes the latest of them.
+    """
+    own = number_rows(side.join(touches, "node"), ["branch", "file"], ["rank"], "own_rank")
+    files = own.groupBy("branch", "repo_id", "file").agg(
+        F.expr("count_if(rank = own_rank) + 1 AS rank"),
+        F.expr("max(arrival) AS arrival"),
+        F.expr("max(merged) AS merged"),
+    )
+    others = touches.selectExpr("repo_id", "file", "rank", "(merged AS base, -1L AS depth) AS other")
+    completed = files.where("rank > 1").join(others, ["repo_id", "file", "rank"], "left")
+    return completed.withColumn("arrival", F.greatest("arrival", "other"))

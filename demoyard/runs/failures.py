@@ -1,17 +1,12 @@
 """Why runs fail, and what it takes to repair them."""
 
-from collections import Counter, defaultdict
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from demoyard.functions.text import truncate
 from demoyard.notebooks.errors import page_errors
 from demoyard.notebooks.pages import with_model, with_page
 from demoyard.operators.projection import compute_once
-from demoyard.operators.walks import distances
 from demoyard.runs.history import (
     FAILED_STATES,
     FINISHED_STATES,
@@ -24,15 +19,6 @@ from demoyard.sources.tables import read_table, read_tables
 
 LONGEST_TRACE = 2000
 
-_BLOCKED_TASK = pa.struct(
-    {
-        "task_key": pa.string(),
-        "blocker_count": pa.int32(),
-        "distance": pa.int32(),
-        "nearest_blocker": pa.string(),
-    }
-)
-
 
 def failed_tasks(assets: DataFrame, polls: DataFrame) -> DataFrame:
     """The failed tasks of each bundle job's latest run, with their place among all its tasks."""
@@ -156,38 +142,53 @@ def flaky_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _blocked_in_run(tasks: list[dict]) -> list[tuple]:
-    last_entries = {task["task_key"]: task for task in tasks}
-    dependents = defaultdict(list)
-    for key, task in last_entries.items():
-        for needed in task["depends_on"] or ():
-            dependents[needed].append(key)
-    blockers, nearest = Counter(), {}
-    for blocker in [key for key, task in last_entries.items() if task["failed"]]:
-        for key, distance in distances(dependents, blocker).items():
-            if key != blocker:
-                blockers[key] += 1
-                nearest[key] = min(nearest.get(key, (distance, blocker)), (distance, blocker))
-    return [(key, count, *nearest[key]) for key, count in blockers.items()]
+def _downstream(graph: Column, start: Column) -> Column:
+    """The keys of the tasks that depend on `start`, as one list for each distance from 0."""
+
+    def widen(search: Column, _: Column) -> Column:
+        frontier = F.element_at(search["rings"], -1)
+
+        def is_next(task: Column) -> Column:
+            return F.arrays_overlap(task["depends_on"], frontier).eqNullSafe(True)
 
+        ring = F.filter(search["rest"], is_next)["task_key"]
+        widened = F.struct(
+            F.array_append(search["rings"], ring).alias("rings"),
+            F.filter(search["rest"], lambda task: ~is_next(task)).alias("rest"),
+        )
+        return F.when(F.size(frontier) > 0, widened).otherwise(search)
 
-def _blocked_in_runs(task_lists: pa.Array) -> pa.Array:
-    return pa.array(map(_blocked_in_run, task_lists.to_pylist()), pa.list_(_BLOCKED_TASK))
+    others = F.filter(graph, lambda task: task["task_key"] != start)
+    first = F.struct(F.array(F.array(start)).alias("rings"), others.alias("rest"))
+    return F.aggregate(graph, first, widen)["rings"]
 
 
 def blocked_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each failure down a run's task dependencies to every task that it holds up.
 
-    A run's whole graph lies in one row, so it is walked there, and only if a task has failed.
+    A run's whole graph lies in one row, so it is searched there, once from each failed task.
     """
-    graph = f"""
-        transform(
+    listed = f"""
+        reverse(transform(
             filter(tasks, t -> t.task_key IS NOT NULL),
-            t -> struct(t.task_key, t.depends_on, t.result_state IN {FAILED_STATES} AS failed))
-        AS graph"""
-    walk = F.arrow_udf(_blocked_in_runs, from_arrow_type(pa.list_(_BLOCKED_TASK)))
+            t -> struct(t.task_key, t.depends_on, t.result_state IN {FAILED_STATES} AS failed)))
+        AS last_first"""
+    runs = current_runs(read_table(spark, data_dir, "job_runs"), listed)
+    runs = compute_once(
+        runs.where("array_contains(last_first.failed, true)"), keys=F.col("last_first.task_key")
+    )
+    last_entries = F.expr("filter(last_first, (t, n) -> array_position(keys, t.task_key) = n + 1)")
+    rings = F.posexplode(_downstream(F.col("graph"), F.col("blocker"))).alias("distance", "ring")
     return (
-        current_runs(read_table(spark, data_dir, "job_runs"), graph)
-        .where("array_contains(graph.failed, true)")
-        .select("run_id", F.inline(walk("graph")))
+        compute_once(runs, graph=last_entries)
+        .selectExpr("run_id", "graph", "explode(filter(graph, t -> t.failed).task_key) AS blocker")
+        .select("run_id", "blocker", rings)
+        .where("distance > 0")
+        .withColumn("task_key", F.explode("ring"))
+        .groupBy("run_id", "task_key")
+        .agg(
+            F.expr("int(count(*)) AS blocker_count"),
+            F.expr("min(distance) AS distance"),
+            F.expr("min((distance, blocker)).blocker AS nearest_blocker"),
+        )
     )

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
+from demoyard.operators import lookup
 from demoyard.operators.closure import transitive_closure
 from demoyard.operators.forecast import forecast, seasonal_forecast
 from demoyard.operators.latest import keep_greatest
 from demoyard.operators.lookup import fan_out_join, lookup_join
 from demoyard.operators.matching import prefix_join, substring_join
 from demoyard.operators.rolling import STRETCH_DAYS, rolling
-from demoyard.operators.running import count_below, number_rows, running_total
+from demoyard.operators.running import number_rows, running_total
+from demoyard.operators.sieve import sieve
 from demoyard.operators.sizing import is_small
 from demoyard.sources.tables import read_table
 from tests.brute_force.common import grouped, reach
@@ -34,12 +36,35 @@ def hot_rows(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, hot_rows, as_if_large, how):
-    lookup = spark.createDataFrame(
-        [(1, "a"), (1, "b"), (18, "c"), (None, "d")], "key int, v string"
+@pytest.mark.parametrize(("own", "looked_up"), [("id", "v"), ("html", "content")])
+def test_lookup_equals_a_plain_join(spark, hot_rows, as_if_large, how, own, looked_up):
+    rows = hot_rows.withColumnRenamed("id", own)
+    partners = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (18, "c"), (None, "d")], f"key int, {looked_up} string"
     )
-    joined = lookup_join(hot_rows, lookup, ["key"], how, rows_per_slice=500)
-    assert tuples(joined) == tuples(hot_rows.join(lookup, "key", how))
+    joined = lookup_join(rows, partners, ["key"], how, rows_per_slice=500)
+    assert tuples(joined) == tuples(rows.join(partners, "key", how))
+
+
+def test_the_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 10).selectExpr("int(id) AS id")
+    passing = sieve(rows, wanted, ["id"])
+    assert passing.where("id % 10 = 0").count() == 10_000 > 0.99 * passing.count()
+    assert sieve(rows, wanted, ["id"], passing=False).count() == 100_000 - passing.count()
+
+
+def test_costly_rows_are_computed_once_although_they_are_sampled(spark, as_if_large):
+    computed = spark.sparkContext.accumulator(0)
+    costly = F.udf(lambda n: computed.add(1) or [n], "array<bigint>")
+    rows = spark.range(100).select(F.explode_outer(costly("id")).alias("key"))
+    assert lookup_join(rows, spark.range(5).toDF("key"), ["key"]).count() == computed.value == 100
+
+
+def test_fan_out_splits_the_keys_with_the_most_pairs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(lookup, "MOST_HOT_KEYS", 1)
+    left = spark.range(1300).selectExpr("id AS a", "IF(id < 300, 0, 1) AS key")
+    right = spark.range(1300).selectExpr("id AS b", "IF(id < 300, 0, 2) AS key")
+    assert largest_share(fan_out_join(left, right, ["key"], rows_per_slice=50)) < 0.4
 
 
 def test_lookup_spreads_a_hot_key(spark, hot_rows, as_if_large):
@@ -96,13 +121,6 @@ def test_numbering_one_huge_group_uses_many_tasks(spark):
         assert largest_share(right) < 0.3
 
 
-def test_count_below_is_strict(spark):
-    items = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 0)], "k string, v int")
-    probes = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("c", 9)], "k string, top int")
-    counted = count_below(probes, "top", items, "v", ["k"], "below")
-    assert tuples(counted) == [("a", 1, 0), ("a", 2, 1), ("a", 3, 3), ("c", 9, 0)]
-
-
 def test_prefix_join_finds_every_pair(spark):
     rng = random.Random(1)
     texts = [(rng.randint(0, 1), word) for word in words(rng, 200, 6)]

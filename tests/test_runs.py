@@ -3,15 +3,10 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
-import pytest
-
-from demoyard.operators.closure import transitive_closure
-from demoyard.runs import deep_history
-from demoyard.runs.ancestry import compare_with_head
+from demoyard.runs import ancestry
 from demoyard.runs.failures import blocked_tasks, failure_report
 from demoyard.runs.status import job_status_list
 from demoyard.sources.output import Output
-from demoyard.sources.tables import read_table
 from tests.brute_force import runs as brute_force
 from tests.brute_force.common import Tables
 from tests.support import NOON, assert_same_rows, page, tuples
@@ -39,34 +34,40 @@ def history(rng, repo_id, size, disorder):
     return commits
 
 
-@pytest.mark.parametrize("most_per_task", [1000, 20])
-def test_both_ways_of_comparing_with_the_head(spark, tables, most_per_task):
+def assert_compared_as_by_brute_force(spark, tables, commits, used):
+    tasks = [{"used_commit": commit["commit_sha"]} for commit in used]
+    folder = tables(repo_commits=commits, job_runs=[{"run_id": 1, "job_id": 1, "tasks": tasks}])
+    result = tuples(ancestry.commits_behind_head(spark, folder))
+    assert_same_rows(result, brute_force.commits_behind_head(Tables(folder)))
+
+
+def test_tangled_histories_with_gaps_and_cycles(spark, tables):
     rng = random.Random(4)
     shapes = [(size, disorder) for size in (1, 15, 40, 70) for disorder in (0, 0.05, 0.2, 0.6)]
     commits = [commit for n, shape in enumerate(shapes) for commit in history(rng, n, *shape)]
-    used = [{"used_commit": commit["commit_sha"]} for commit in commits if rng.random() < 0.8]
-    folder = tables(repo_commits=commits, job_runs=[{"run_id": 1, "job_id": 1, "tasks": used}])
-    wanted = read_table(spark, folder, "job_runs").selectExpr(
-        "explode(tasks.used_commit) AS commit_sha"
-    )
-    result = compare_with_head(
-        read_table(spark, folder, "repo_commits"), wanted, most_per_task, block_size=50
-    )
-    assert_same_rows(tuples(result), brute_force.commits_behind_head(Tables(folder)))
+    used = [commit for commit in commits if rng.random() < 0.8]
+    assert_compared_as_by_brute_force(spark, tables, commits, used)
 
 
-def test_a_deep_history_with_tied_times_is_not_listed_in_pairs(spark, tables, monkeypatch):
-    def counting_closure(*arguments, **options):
-        pairs = transitive_closure(*arguments, **options)
-        assert pairs.count() == 0
-        return pairs
+def test_a_long_side_branch_with_tied_times_is_not_listed_in_pairs(spark, tables, monkeypatch):
+    def counting(*arguments):
+        listed = side_commits(*arguments)
+        assert listed.count() <= 10_000
+        return listed
 
-    monkeypatch.setattr(deep_history, "transitive_closure", counting_closure)
-    chain = ["head", *map(str, random.Random(5).sample(range(3000), 3000))]
-    commits = [{"commit_sha": sha, "parents": chain[n + 1 : n + 2]} for n, sha in enumerate(chain)]
-    table = read_table(spark, tables(repo_commits=commits), "repo_commits")
-    result = compare_with_head(table, table, most_per_task=100)
-    assert_same_rows(tuples(result), [(sha, 1, "head", n, n, 0) for n, sha in enumerate(chain)])
+    side_commits, rng = ancestry.side_commits, random.Random(5)
+    monkeypatch.setattr(ancestry, "side_commits", counting)
+    names = [str(n) for n in rng.sample(range(13_000), 13_000)]
+    main, side = ["head", *names[:3000]], names[3000:]
+    parents = {sha: line[n + 1 : n + 2] for line in (main, side) for n, sha in enumerate(line)}
+    parents[main[100]].append(side[0])
+    parents[side[5000]].append(main[1500])
+    parents[side[-1]].append(main[2500])
+    commits = [
+        {"commit_sha": sha, "parents": links, "changed_files": [str(rng.randrange(5000))]}
+        for sha, links in parents.items()
+    ]
+    assert_compared_as_by_brute_force(spark, tables, commits, rng.sample(commits, 60))
 
 
 def test_a_failure_blocks_a_chain_of_any_length(spark, tables):
