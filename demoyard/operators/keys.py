@@ -1,26 +1,32 @@
-"""Checking primary and foreign keys. Violations are rows of check_name, key_value, row_count."""
+"""Checking primary and foreign keys. Violations are rows of check_name, key_value, row_count.
+
+A key is a column or a list of columns. One of several columns is null if any of them is.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demoyard.errors import KeyViolation
 
 VIOLATIONS_SHOWN = 5
 
+Key = str | Sequence[str]
+
 
-def primary_key_violations(check_name: str, rows: DataFrame, key: str) -> DataFrame:
+def primary_key_violations(check_name: str, rows: DataFrame, key: Key) -> DataFrame:
     """The values of `key` that several rows hold, and null if any row has it."""
     return _report(check_name, _counts(rows, key).where("row_count > 1 OR key IS NULL"))
 
 
 def foreign_key_violations(
-    check_name: str, rows: DataFrame, key: str, parent: DataFrame, parent_key: str
+    check_name: str, rows: DataFrame, key: Key, parent: DataFrame, parent_key: Key
 ) -> DataFrame:
     """The non-null values of `key` that the parent lacks. Rows are counted before the join."""
-    known = parent.select(F.col(parent_key).alias("key")).distinct()
+    known = parent.select(_value(parent_key)).distinct()
     used = _counts(rows, key).where("key IS NOT NULL")
     return _report(check_name, used.join(known, "key", "left_anti"))
 
@@ -33,8 +39,16 @@ def require_none(table: str, violations: Sequence[DataFrame]) -> None:
         raise KeyViolation(f"{table} breaks its keys: {examples}")
 
 
-def _counts(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(F.col(key).alias("key")).agg(F.expr("count(*) AS row_count"))
+def _value(key: Key) -> Column:
+    parts = [F.col(f"`{name}`") for name in ([key] if isinstance(key, str) else key)]
+    if len(parts) == 1:
+        return parts[0].alias("key")
+    fields = [part.alias(str(place)) for place, part in enumerate(parts)]
+    return F.when(reduce(and_, map(F.isnotnull, parts)), F.struct(*fields)).alias("key")
+
+
+def _counts(rows: DataFrame, key: Key) -> DataFrame:
+    return rows.groupBy(_value(key)).agg(F.expr("count(*) AS row_count"))
 
 
 def _report(check_name: str, counts: DataFrame) -> DataFrame:

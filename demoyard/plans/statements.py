@@ -1,89 +1,208 @@
-"""Running one SQL statement of a demo, including three forms that demos use and Spark lacks."""
+"""Running one SQL statement of a demo, including the few forms that demos use and Spark lacks.
 
+Spark parses the statements. The forms are only spotted by pattern, after comments have been dropped
+and literals and quoted names put aside, so that nothing inside those is ever taken for SQL.
+"""
+
+import hashlib
 import re
 import uuid
 from contextlib import ExitStack
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from demoyard.operators.keys import primary_key_violations, require_none
-from demoyard.sources.folders import scan_folder
+from demoyard.errors import InvalidSpec
+from demoyard.operators.keys import foreign_key_violations, primary_key_violations, require_none
+from demoyard.sources.filesystem import literal
+from demoyard.sources.folders import reader_options
+from demoyard.sources.schemas import quote_text
 from demoyard.sources.scratch import consume
 
-_NAME = r"(?:`[^`]+`|\w+)"
-_TEXT = r"'(?:[^'\\]|\\.)*'"
-_FLAGS = re.IGNORECASE | re.DOTALL
+_FLAGS = re.IGNORECASE | re.DOTALL | re.VERBOSE
+_NAME = r"(?:`\d+`|\w+)"
+_TABLE = rf"(?P<schema>(?:{_NAME}\.)*)(?P<table>{_NAME})"
 
-_READ_FILES = re.compile(
-    r"read_files\(\s*'([^']+)'\s*,\s*format\s*=>\s*'(\w+)'"
-    r"(?:\s*,\s*pathGlobFilter\s*=>\s*'\*\.\2')?\s*\)",
+_QUOTED_OR_COMMENT = re.compile(
+    r"""( \br'[^']*' | \br"[^"]*" | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | (?:`[^`]*`)+ )
+        | --[^\n]* | /\*(?!\+) (?:/\*.*?\*/|.)*? \*/""",
     _FLAGS,
 )
-_SET_TAGS = re.compile(r"\A(\s*ALTER\s+TABLE\s+\S+\s+SET\s+)TAGS\b", _FLAGS)
-_REPLACE_TABLE = re.compile(
-    rf"\s*CREATE\s+OR\s+REPLACE\s+TABLE\s+((?:{_NAME}\.)*)({_NAME})(.*)", _FLAGS
+_READ_FILES = re.compile(r"\bread_files \s* \( ([^()]*) \)", _FLAGS)
+_CREATE_VIEW = re.compile(
+    rf"""CREATE \s+ (?:OR\s+REPLACE\s+)? (?P<temporary>(?:GLOBAL\s+)?TEMP\w*\s+)? VIEW \s+
+         (?:IF\s+NOT\s+EXISTS\s+)? {_TABLE}""",
+    _FLAGS,
 )
-_COLUMNS_AND_QUERY = re.compile(rf"(\s*\((?:{_TEXT}|[^'])*?)\bAS\b(.*)", _FLAGS)
-_KEY_COLUMN = re.compile(
-    rf"{_TEXT}|([(,]\s*({_NAME})(?:{_TEXT}|\([\d\s,]*\)|[^'(,])*?)\bPRIMARY\s+KEY\b", _FLAGS
+_CREATE_TABLE = re.compile(
+    rf"""CREATE \s+ (?P<replace>OR\s+REPLACE\s+)? TABLE \s+ (?P<if_absent>IF\s+NOT\s+EXISTS\s+)?
+         {_TABLE} (?P<definition>.*)""",
+    _FLAGS,
+)
+_SET_TAGS = re.compile(r"\A(ALTER \s+ TABLE \s+ \S+ \s+ SET \s+) TAGS\b", _FLAGS)
+_KEY = re.compile(
+    rf"""(?:\bCONSTRAINT \s+ {_NAME} \s+)?
+         (?: \bPRIMARY \s+ KEY\b (?:\s* \( (?P<primary>[^()]*) \))?
+           | (?:\bFOREIGN \s+ KEY \s* (?:\( (?P<foreign>[^()]*) \) \s*)?)? \bREFERENCES \s+
+             (?P<parent>{_NAME}(?:\.{_NAME})*) (?:\s* \( (?P<referred>[^()]*) \))? )
+         (?:\s+ (?:NOT\s+ENFORCED|DEFERRABLE|INITIALLY\s+DEFERRED|NORELY|RELY|MATCH\s+FULL
+                   |ON\s+\w+\s+NO\s+ACTION)\b)*""",
+    _FLAGS,
 )
+_ADD_KEY = re.compile(rf"ALTER \s+ TABLE \s+ {_TABLE} \s+ ADD \s+ {_KEY.pattern} \Z", _FLAGS)
 
 
 def run_statement(spark: SparkSession, statement: str) -> None:
     """Run one statement to its end.
 
-    `read_files(folder, format => ...)` is a folder scan and `SET TAGS` sets table properties.
-    `CREATE OR REPLACE TABLE` works in any catalog, also with declared columns and a primary key.
+    `read_files(folder, format => ..., option => ...)` is a folder scan, and `SET TAGS` sets table
+    properties. `CREATE [OR REPLACE] TABLE` works in any catalog, also with both columns and a
+    query. Primary and foreign keys, declared there or added later, are checked against the rows
+    and recorded as table properties.
     """
-    with ExitStack() as views:
+    with ExitStack() as cleanup:
+        _Statement(spark, statement, cleanup).run()
 
-        def folder_view(call: re.Match) -> str:
-            name = f"folder_{uuid.uuid4().hex}"
-            scan_folder(spark, call[1], call[2]).createTempView(name)
-            views.callback(spark.catalog.dropTempView, name)
-            return name
 
-        statement = _SET_TAGS.sub(r"\1TBLPROPERTIES", _READ_FILES.sub(folder_view, statement))
-        if replace := _REPLACE_TABLE.match(statement):
-            _replace_table(spark, *replace.groups())
-        elif (result := spark.sql(statement)).columns:
-            consume(result)
+class _Statement:
+    """A statement in whose `text` each literal and quoted name is a number between its quotes."""
 
+    def __init__(self, spark: SparkSession, text: str, cleanup: ExitStack):
+        self.spark, self.cleanup, self.quoted = spark, cleanup, []
+        self.text = _QUOTED_OR_COMMENT.sub(self._put_aside, text).strip().rstrip("; \t\r\n")
 
-def _replace_table(spark: SparkSession, schema: str, table: str, definition: str) -> None:
-    """Build the new table first: it may read the old one, which a failure must leave in place."""
-    declared = _COLUMNS_AND_QUERY.match(definition)
-    if not declared and _catalog_replaces(spark, f"{schema}{table}{definition}"):
-        return
-    draft = f"{schema}draft_{uuid.uuid4().hex}"
-    if declared:
-        _create_declared(spark, draft, table, *declared.groups())
-    else:
-        spark.sql(f"CREATE TABLE {draft}{definition}")
-    spark.sql(f"DROP TABLE IF EXISTS {schema}{table}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
-
-
-def _catalog_replaces(spark: SparkSession, named_definition: str) -> bool:
-    """Let the catalog replace a table; false if it is one that can't."""
-    try:
-        spark.sql(f"CREATE OR REPLACE TABLE {named_definition}")
-    except AnalysisException as error:
-        if error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
-            raise
-        return False
-    return True
-
-
-def _create_declared(spark: SparkSession, draft: str, table: str, columns: str, query: str) -> None:
-    """Create a table with declared columns, fill it, and check the key that Spark can't store."""
-    keys = [found[2] for found in _KEY_COLUMN.finditer(columns) if found[2]]
-    spark.sql(f"CREATE TABLE {draft}{_KEY_COLUMN.sub(lambda found: found[1] or found[0], columns)}")
-    try:
-        spark.sql(f"INSERT INTO {draft} {query}")
-        for key in keys:
-            require_none(table, [primary_key_violations(f"pk_{key}", spark.table(draft), key)])
-    except Exception:
-        spark.sql(f"DROP TABLE {draft}")
-        raise
+    def run(self) -> None:
+        text = _SET_TAGS.sub(r"\1TBLPROPERTIES", _READ_FILES.sub(self._folder_scan, self.text))
+        if create := _CREATE_TABLE.match(text):
+            self._create_table(create)
+        elif key := _ADD_KEY.match(text):
+            self._add_key(key, key["schema"] + key["table"], key)
+        elif (result := self._sql(text)).columns:
+            consume(result)
+
+    def _put_aside(self, found: re.Match) -> str:
+        return self._stand_in(found[1]) if found[1] else " "
+
+    def _stand_in(self, quoted: str) -> str:
+        self.quoted.append(quoted)
+        quote = "`" if quoted.endswith("`") else "'"
+        return f"{quote}{len(self.quoted) - 1}{quote}"
+
+    def _spelled(self, text: str) -> str:
+        return re.sub(r"['`](\d+)['`]", lambda found: self.quoted[int(found[1])], text)
+
+    def _sql(self, text: str) -> DataFrame:
+        return self.spark.sql(self._spelled(text))
+
+    def _folder_scan(self, call: re.Match) -> str:
+        """The name of a view of the files, or of a table if a lasting view is to read it."""
+        arguments = re.sub(r"(\w+)\s*=>([^,]*)", r"\2 AS \1", call[1])
+        (_, folder), *named = self._sql(f"SELECT {arguments}").first().asDict().items()
+        given = {name.lower(): str(value) for name, value in named}
+        if "format" not in given:
+            raise InvalidSpec(f"read_files needs a format: {self._spelled(call[0])}")
+        file_format, layout = given.pop("format"), given.pop("schema", None)
+        options = reader_options(file_format) | given
+        rows = self.spark.read.load(literal(folder), file_format, layout, **options)
+
+        view = _CREATE_VIEW.match(self.text)
+        if view and not view["temporary"]:
+            digest = hashlib.sha256(self._spelled(call[1]).encode()).hexdigest()[:16]
+            name = f"{view['schema']}files_{digest}"
+            if not self.spark.catalog.tableExists(table := self._spelled(name)):
+                self.spark.catalog.createTable(table, folder, file_format, rows.schema, **options)
+            return name
+        rows.createTempView(name := f"files_{uuid.uuid4().hex}")
+        if not view:
+            self.cleanup.callback(self.spark.catalog.dropTempView, name)
+        return name
+
+    def _create_table(self, create: re.Match) -> None:
+        """Build the table as a draft: it may read the old one, which a failure must leave in place."""
+        name, definition = create["schema"] + create["table"], create["definition"]
+        elements, rest = _column_list(definition)
+        columns, keys = _columns_and_keys(elements)
+        clauses, *query = re.split(r"(?i)\bAS\b", rest, maxsplit=1) if elements else [rest]
+        if not keys and not query and self._catalog_runs(create[0]):
+            return
+        if create["if_absent"] and self.spark.catalog.tableExists(self._spelled(name)):
+            return
+
+        draft = f"{create['schema']}draft_{uuid.uuid4().hex}"
+        declared = f"({', '.join(columns)})" if columns else ""
+        self._sql(f"CREATE TABLE {draft} {declared} {clauses}")
+        self.cleanup.callback(self._sql, f"DROP TABLE IF EXISTS {draft}")
+        if query:
+            self._sql(f"INSERT INTO {draft} {query[0]}")
+        for column, key in sorted(keys, key=lambda pair: bool(pair[1]["parent"])):
+            self._add_key(create, draft, key, column)
+        if create["replace"]:
+            self._sql(f"DROP TABLE IF EXISTS {name}")
+        self._sql(f"ALTER TABLE {draft} RENAME TO {create['table']}")
+
+    def _catalog_runs(self, text: str) -> bool:
+        try:
+            self._sql(text)
+        except AnalysisException as error:
+            if error.getCondition() != "UNSUPPORTED_FEATURE.TABLE_OPERATION":
+                raise
+            return False
+        return True
+
+    def _add_key(self, named: re.Match, table: str, key: re.Match, column: str = "") -> None:
+        """Check a key on `table`, which is or will become the `named` one, and record it."""
+        columns = self._names(key["primary"] or key["foreign"] or column)
+        label, rows = ",".join(columns), self._sql(f"TABLE {table}")
+        if parent := key["parent"]:
+            parent = parent if "." in parent else named["schema"] + parent
+            parent_name = self._spelled(parent).replace("`", "")
+            own_name = self._spelled(named["schema"] + named["table"]).replace("`", "")
+            parent = table if parent_name.lower() == own_name.lower() else parent
+            referred = self._names(key["referred"]) if key["referred"] else self._key_of(parent)
+            parents = self._sql(f"TABLE {parent}")
+            violations = foreign_key_violations(f"fk_{label}", rows, columns, parents, referred)
+            record = f"foreign_key.{label}", f"{parent_name}.{','.join(referred)}"
+        else:
+            violations = primary_key_violations(f"pk_{label}", rows, columns)
+            record = "primary_key", label
+        require_none(self._spelled(named["table"]), [violations])
+        setting = " = ".join(self._stand_in(quote_text(text)) for text in record)
+        self._sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({setting})")
+
+    def _key_of(self, table: str) -> list[str]:
+        properties = dict(self._sql(f"SHOW TBLPROPERTIES {table}").collect())
+        if "primary_key" not in properties:
+            raise InvalidSpec(f"{self._spelled(table)} has no primary key to refer to")
+        return properties["primary_key"].split(",")
+
+    def _names(self, listed: str) -> list[str]:
+        return [re.sub("`(`?)", r"\1", self._spelled(name)) for name in re.findall(_NAME, listed)]
+
+
+def _column_list(definition: str) -> tuple[list[str], str]:
+    """The elements between the parentheses with which a definition opens, and what follows."""
+    if not (opening := re.match(r"(?i)\s*\((?!\s*(?:SELECT|WITH)\b)", definition)):
+        return [], definition
+    elements, start, depth = [], opening.end(), 0
+    for sign in re.finditer("[(<,>)]", definition):
+        depth += (sign[0] in "(<") - (sign[0] in ">)")
+        if depth == (sign[0] == ","):
+            elements.append(definition[start : sign.start()].strip())
+            start = sign.end()
+        if not depth:
+            return elements, definition[start:]
+    return [], definition
+
+
+def _columns_and_keys(elements: list[str]) -> tuple[list[str], list[tuple[str, re.Match]]]:
+    """The columns without their keys, and each key with the column that it stands beside."""
+    columns, keys = [], []
+    for element in elements:
+        key = _KEY.fullmatch(element)
+        if key and (key["primary"] or key["foreign"]):
+            keys.append(("", key))
+        else:
+            name, rest = re.match(r"(?s)(\S*)(.*)", element).groups()
+            keys += [(name, key) for key in _KEY.finditer(rest)]
+            columns.append(name + _KEY.sub("", rest))
+    return columns, keys

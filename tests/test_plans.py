@@ -60,7 +60,48 @@ def test_a_table_can_declare_its_columns_and_its_key(spark, schema):
     assert tuples(schema.table("gold")) == [("x", 1), ("x", 2)]
     comments = [column.description for column in spark.catalog.listColumns(schema.sql_name("gold"))]
     assert comments == ["as, it is (no) PRIMARY KEY", "The key, as given"]
-    assert len(spark.catalog.listTables(schema.name)) == 1
+    assert [t.name for t in spark.catalog.listTables(schema.name) if not t.isTemporary] == ["gold"]
+
+
+def test_literals_and_comments_are_never_taken_for_sql(spark, schema):
+    text = "see read_files('/raw', format => 'parquet') -- here"
+    statement = "-- it's first\n/* a /* nested */ note */ " + create("t", f'SELECT "{text}" AS `a;`;')
+    run_batches(spark, [[statement]], schema.template_values())
+    assert [row.asDict() for row in schema.table("t").collect()] == [{"a;": text}]
+
+
+def test_a_folder_scan_takes_reader_options_and_can_feed_a_view(spark, schema, tmp_path):
+    (tmp_path / "a.txt").write_text("1;x\n2;y")
+    options = "sep => ';', format => 'csv', header => false, pathGlobFilter => '*.txt'"
+    query = f"SELECT * FROM read_files('{tmp_path}', {options})"
+    views = [f"CREATE OR REPLACE VIEW {HERE}.v AS {query}", f"CREATE TEMP VIEW scanned AS {query}"]
+    run_batches(spark, [[create("t", query), *views], views[:1]], schema.template_values())
+    for rows in (schema.table("t"), schema.table("v"), spark.table("scanned")):
+        assert tuples(rows) == [(1, "x"), (2, "y")]
+
+
+def test_table_level_and_foreign_keys_are_checked(spark, schema):
+    def run(*statements):
+        run_batches(spark, [[statement] for statement in statements], schema.template_values())
+
+    child = f"""CREATE OR REPLACE TABLE {HERE}.child (
+        a INT, `b c` INT REFERENCES {HERE}.parent (id), tags MAP<INT, INT>,
+        CONSTRAINT child_pk PRIMARY KEY (a, `b c`) NOT ENFORCED) AS VALUES """
+    run(
+        f"CREATE TABLE {HERE}.parent (id BIGINT, PRIMARY KEY (id)) AS VALUES (1), (2)",
+        child + "(1, 1, NULL), (1, 2, NULL)",
+        f"ALTER TABLE {HERE}.child ADD CONSTRAINT fk FOREIGN KEY (a) REFERENCES parent;",
+    )
+    for broken in (
+        child + "(1, 3, NULL)",
+        child + "(1, 1, NULL), (1, 1, NULL)",
+        f"ALTER TABLE {HERE}.child ADD PRIMARY KEY (a)",
+    ):
+        with pytest.raises(KeyViolation):
+            run(broken)
+    keys = dict(spark.sql(f"SHOW TBLPROPERTIES {schema.sql_name('child')}").collect())
+    assert keys["primary_key"] == "a,b c" and keys["foreign_key.a"].endswith("parent.id")
+    assert schema.table("child").count() == 2
 
 
 def test_an_error_about_a_tag_name_is_only_a_warning(spark, schema):
