@@ -8,8 +8,9 @@ from demoyard.functions.text import joined
 
 NOT_AVAILABLE = "N/A"
 
-# Epoch milliseconds of the first and last instant that has a four-digit year.
-CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
+# The calendar repeats itself every 400 years.
+CYCLE_YEARS = 400
+CYCLE_MILLIS = 146_097 * 86_400_000
 
 
 def _epoch() -> Column:
@@ -35,8 +36,12 @@ def utc_date(instant: ColumnOrName) -> Column:
 def format_millis(millis: ColumnOrName) -> Column:
     """Epoch milliseconds as `yyyy-MM-dd HH:mm:ss` in UTC; `N/A` for an unknown time."""
     known = F.nullifzero(millis)
-    seconds = F.when(known.between(*CALENDAR_MILLIS), F.floor(known / 1000))
-    shown = F.timestamp_add("SECOND", seconds, _epoch()).cast("string")
+    # Whole cycles are counted apart, since a timestamp can't hold every year that a bigint can.
+    in_cycle = F.pmod(known, F.lit(CYCLE_MILLIS))
+    time = F.timestamp_add("SECOND", F.floor(in_cycle / 1000), _epoch())
+    cycles = F.round(known / CYCLE_MILLIS - in_cycle / CYCLE_MILLIS).cast("bigint")
+    year = F.format_string("%04d", F.year(time) + cycles * CYCLE_YEARS)
+    shown = F.concat(year, F.substr(time.cast("string"), F.lit(5)))
     return F.coalesce(shown, F.lit(NOT_AVAILABLE))
 
 

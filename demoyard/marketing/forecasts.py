@@ -10,6 +10,7 @@ from demoyard.sources.tables import read_table
 
 HOLDOUT_DAYS = 28
 BASELINE_DAYS = 28
+LONGEST_LULL_DAYS = 35
 METRICS = ("sent", "delivered")
 
 
@@ -48,20 +49,25 @@ def daily_volume(events: DataFrame) -> DataFrame:
 def backtest(volume: DataFrame) -> DataFrame:
     """The holdout days with `forecast` and `baseline`, both learnt from earlier days only.
 
-    A day without any mail on a weekday that mostly has some is an outage and isn't learnt from.
+    Days without mail aren't learnt from if they lie in a long pause that has ended, or fall on a
+    weekday that mostly has some, which makes them an outage.
     """
     before = f"days_left >= {HOLDOUT_DAYS}"
     just_before = f"{before} AND days_left < {HOLDOUT_DAYS + BASELINE_DAYS}"
     per_metric = Window.partitionBy("metric")
     per_weekday = Window.partitionBy("metric", F.dayofweek("date"))
+    mail_day = F.expr(f"IF({before} AND actual > 0, date, NULL)")
+    previous = F.coalesce(
+        F.max(mail_day).over(per_metric.orderBy("date")), F.min("date").over(per_metric)
+    )
+    pause = F.datediff(F.min(mail_day).over(per_metric.orderBy(F.desc("date"))), previous)
     series = (
         volume.withColumn(
             "baseline", F.expr(f"avg(IF({just_before}, actual, NULL))").over(per_metric)
         )
-        .withColumn("active", F.expr(f"avg(IF({before}, int(actual > 0), NULL))").over(per_weekday))
-        .withColumn(
-            "known", F.expr(f"IF({before} AND (actual > 0 OR active < 0.75), actual, NULL)")
-        )
+        .withColumn("counts", F.expr(before) & (F.zeroifnull(pause) <= LONGEST_LULL_DAYS))
+        .withColumn("active", F.expr("avg(IF(counts, int(actual > 0), NULL))").over(per_weekday))
+        .withColumn("known", F.expr("IF(counts AND (actual > 0 OR active < 0.75), actual, NULL)"))
     )
     return (
         seasonal_forecast(series, "known", "date", ["metric"])

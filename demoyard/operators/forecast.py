@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
@@ -10,8 +10,12 @@ from demoyard.errors import InvalidSpec
 # Forecasts closer to zero than this are floating-point noise.
 NOISE = 1e-6
 
-# With fewer observed days than this, a fitted slope would mostly follow the weekly rhythm.
-FEWEST_DAYS_FOR_TREND = 21
+# A day counts half as much as one that is this much more recent.
+HALF_LIFE_DAYS = 120
+
+# A slope fitted to few days would mostly follow the weekly rhythm, so it is shrunk towards 0:
+# to half at this many days, and hardly at all at three times as many.
+HALF_TREND_DAYS = 21
 
 
 def forecast(
@@ -54,26 +58,31 @@ def seasonal_forecast(series: DataFrame, known: str, date: str, keys: Sequence[s
     The model learns from the rows in which `known` is not null and predicts every row. A
     weekday's factor is its mean over the overall mean. The trend is the least-squares line
     through the values divided by their factors, with busy weekdays weighing more because their
-    counts are less noisy. Forecasts are never negative.
+    counts are less noisy. Everywhere, recent days weigh more. Forecasts are never negative.
     """
-    whole = Window.partitionBy(*keys)
-    same_weekday = Window.partitionBy(*keys, F.dayofweek(date))
-    value, day, weight = F.col(known), F.unix_date(date), F.col("_weight")
-
-    def total(term):
-        return F.sum(term).over(whole)
-
-    # Sorting fixes the order of the floating-point sums, so a rerun gives the same digits.
-    whole = whole.orderBy(date).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    factor = F.try_divide(F.avg(value).over(same_weekday), "_mean")
-    slope = F.try_divide(total(value * F.col("_x")), total(weight * F.col("_x") ** 2))
-    has_trend = F.count(value).over(whole) >= FEWEST_DAYS_FOR_TREND
-    level = F.try_divide(total(value), total(weight))
-    trend = level + F.zeroifnull(F.when(has_trend, slope)) * F.col("_x")
+    value, day, weight = F.col(known), F.unix_date(date), F.col("_recency") * F.col("_factor")
+
+    def in_date_order(*parts: Column | str) -> WindowSpec:
+        # Sorting fixes the order of the floating-point sums, so a rerun gives the same digits.
+        ordered = Window.partitionBy(*keys, *parts).orderBy(date)
+        return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def total(term: Column, *parts: Column) -> Column:
+        return F.sum(term).over(in_date_order(*parts))
+
+    def mean(*parts: Column) -> Column:
+        return F.try_divide(total(F.col("_value"), *parts), total(F.col("_recency"), *parts))
+
+    known_day = F.when(F.isnotnull(value), day)
+    age = F.max(known_day).over(in_date_order()) - known_day
+    spread = total(weight * F.col("_x") ** 2) + HALF_TREND_DAYS**3 / 12
+    slope = total(F.col("_value") * F.col("_x")) / spread
+    trend = F.try_divide(total(F.col("_value")), total(weight)) + slope * F.col("_x")
     return (
-        series.withColumn("_mean", F.avg(value).over(whole))
-        .withColumn("_factor", F.coalesce(factor, F.lit(1.0)))
-        .withColumn("_weight", F.when(F.isnotnull(value), F.col("_factor")))
+        series.withColumn("_recency", F.pow(0.5, age / HALF_LIFE_DAYS))
+        .withColumn("_value", value * F.col("_recency"))
+        .withColumn("_mean", mean())
+        .withColumn("_factor", F.nvl(F.try_divide(mean(F.dayofweek(date)), "_mean"), F.lit(1.0)))
         .withColumn("_x", day - F.try_divide(total(weight * day), total(weight)))
         .select(*series.columns, F.greatest(trend * F.col("_factor"), F.lit(0.0)).alias("forecast"))
     )

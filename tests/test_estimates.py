@@ -123,6 +123,17 @@ def test_the_forecast_beats_the_baseline(spark, data_dir, output_dir):
     assert all(row.model_error <= 0.8 * row.baseline_error for row in errors)
 
 
+@pytest.mark.parametrize("event_type", ["open", "sent"])
+def test_one_stray_old_event_does_not_spoil_the_forecast(
+    spark, data_dir, tables, output_dir, event_type
+):
+    stray = {"event_id": -1, "event_type": event_type, "event_ts": NOON.replace(year=1970)}
+    events = [*read_rows(data_dir, "mail_events"), stray]
+    forecast_backtest(spark, tables(mail_events=events), output_dir)
+    errors = Output(spark, output_dir).read("volume_backtest_errors").collect()
+    assert all(row.model_error <= 0.5 * row.baseline_error for row in errors)
+
+
 def test_the_forecast_never_sees_the_holdout(spark, tiny_dir, tables):
     events = read_rows(tiny_dir, "mail_events")
     last = max(event["event_ts"] for event in events if event["event_ts"])
