@@ -31,3 +31,7 @@ class StageFailed(DemoyardError):
     def __init__(self, stage: str, reason: object):
         super().__init__(f"stage '{stage}' failed: {reason}")
         self.stage = stage
+
+
+class LateInput(DemoyardError):
+    """Rows arrived for a period whose result is final, so they could not be counted."""

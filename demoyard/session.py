@@ -33,11 +33,15 @@ def build_session(
     return builder.config(map=chosen).getOrCreate()
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a session that was created elsewhere."""
+def prepare_for_json(spark: SparkSession) -> None:
+    """Add those `REQUIRED_SETTINGS` that a session created elsewhere leaves unset.
+
+    Spark reads them only when a result is computed, so they can't be taken back after a call.
+    A value that the caller has chosen is never changed.
+    """
     for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
-    return spark
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def is_local(spark: SparkSession) -> bool:

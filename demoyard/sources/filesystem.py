@@ -47,8 +47,13 @@ class Location:
 
     def subfolders_holding(self, file_name: str) -> list[str]:
         """The sorted names of the direct subfolders that hold a file of that name."""
-        found = self._fs.globStatus(self._hadoop_path(f"{literal(self._text)}/*/{file_name}"))
-        return sorted(status.getPath().getParent().getName() for status in found or [])
+        return sorted(folder for folder, _ in self.matches(f"*/{file_name}"))
+
+    def matches(self, pattern: str) -> list[list[str]]:
+        """The segments of each relative path below this folder that fits a glob pattern."""
+        found = self._fs.globStatus(self._hadoop_path(f"{literal(self._text)}/{pattern}"))
+        depth = pattern.count("/") + 1
+        return [status.getPath().toString().split("/")[-depth:] for status in found or []]
 
 
 def literal(path: str) -> str:

@@ -6,8 +6,8 @@ keeps its rows, and no write has to delete anything. A table has one writer at a
 """
 
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,8 @@ from demoyard.errors import InvalidSpec
 from demoyard.operators.lookup import lookup_join
 from demoyard.sources.filesystem import Location, literal
 
-# An upsert that finds this many others since the last full write folds them into a new one.
-UPSERTS_BEFORE_COMPACTION = 16
+# A table or part that consists of more writes than this is folded into one before the next.
+WRITES_BEFORE_COMPACTION = 16
 
 
 class _Write(NamedTuple):
@@ -33,15 +33,26 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """The table kept in one folder."""
+    """The table kept in one folder.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    `part` is an SQL expression that deals rows into numbered parts, such as weeks or buckets of a
+    key; rows that replace each other must get the same. Parts are read and compacted by themselves,
+    so a stream's batch costs only those that it touches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", part: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self._file_format = file_format
+        self._part = part
         self._schema = None
         complete = Location(spark, path).subfolders_holding("_SUCCESS")
         self._writes = [_Write(*name.split("-")) for name in complete]
+        self._parts = defaultdict(list)
+        for name, part_folder in Location(spark, path).matches("*/part=*") if complete else []:
+            self._parts[f"{path}/{name}"].append(part_folder)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -55,9 +66,12 @@ class StoredTable:
         """The table's current rows."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        upserts = [write for write in self._live() if write.kind == "upsert"]
-        base = self._scan([write for write in self._live() if write.kind != "upsert"])
-        return self._apply(base, upserts) if upserts else base
+        return self._read(self._live())
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those parts into which the given rows fall."""
+        touched = rows.selectExpr(f"'part=' || ({self._part})").distinct().collect()
+        return self._read([part for (part,) in touched])
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -78,7 +92,7 @@ class StoredTable:
 
         For a stream's batch that has been written before, the rows of that time are returned.
         """
-        if any(write.kind == "upsert" for write in self._live()):
+        if self._upserts():
             raise InvalidSpec(f"{self.path} is kept by key; upsert into it instead")
         return self._write_once(rows, "append", (), batch_id)
 
@@ -89,40 +103,60 @@ class StoredTable:
 
         Only the given rows are written. They are returned as by `append`.
         """
-        pending = [write for write in self._live() if write.kind == "upsert"]
+        pending = self._upserts()
         if pending and pending[0].keys != ".".join(keys):
             raise InvalidSpec(f"{self.path} is kept by the keys {pending[0].keys}")
-        if len(pending) >= UPSERTS_BEFORE_COMPACTION:
-            self.compact()
         return self._write_once(rows, "upsert" if self.exists() else "full", keys, batch_id)
 
-    def compact(self) -> None:
-        """Fold appends and upserts into one full write, so that reading is a single scan."""
-        self.replace(self.read().hint("rebalance"))
+    def compact(self, most_writes: int = 1) -> None:
+        """Fold each part that consists of more writes than this into a single one."""
+        crowded = [part for part, writes in self._live().items() if len(writes) > most_writes]
+        if crowded:
+            rows = self._read(crowded)
+            self._write(rows if self._part else rows.hint("rebalance"), "fold")
 
     def current_folders(self) -> list[str]:
-        """The subfolders that make up the table now."""
-        return [self._folder(write) for write in self._live()]
+        """The folders that make up the table now."""
+        return self._folders(self._live(), lambda _: True)
 
     def superseded_folders(self) -> list[str]:
         """Subfolders that a retention job may remove once nobody reads them any more."""
-        last_batch = [write for write in self._writes if write.batch][-1:]
-        return [self._folder(w) for w in self._writes if w not in self._live() + last_batch]
-
-    def _live(self) -> list[_Write]:
-        full = [place for place, write in enumerate(self._writes) if write.kind == "full"]
-        return self._writes[max(full, default=0) :]
+        needed = {write for writes in self._live().values() for write in writes}
+        needed.update([write for write in self._writes if write.batch][-1:])
+        return [self._folder(write) for write in self._writes if write not in needed]
+
+    def _live(self) -> dict[str, list[_Write]]:
+        """The writes that make up each part. A table without parts has the single part ''."""
+        live = defaultdict(list)
+        for write in self._writes:
+            if write.kind == "full":
+                live.clear()
+            for part in self._parts.get(self._folder(write), [] if any(live) else [""]):
+                if write.kind == "fold":
+                    live[part].clear()
+                live[part].append(write)
+        return dict(live)
+
+    def _upserts(self) -> list[_Write]:
+        return [w for writes in self._live().values() for w in writes if w.kind == "upsert"]
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{'-'.join(write)}"
 
+    def _folders(self, parts: Collection[str], test: Callable[[_Write], bool]) -> list[str]:
+        live = self._live()
+        pieces = [(w, part) for part in parts for w in live.get(part, []) if test(w)]
+        return sorted(f"{self._folder(write)}/{part}".rstrip("/") for write, part in pieces)
+
     def _write_once(
         self, rows: DataFrame, kind: str, keys: Sequence[str], batch_id: int | None
     ) -> DataFrame:
-        if self.has_batch(batch_id):
-            return self._scan([write for write in self._writes if write.batch == str(batch_id)])
-        self._write(rows, kind, keys, batch_id)
-        return self._scan(self._writes[-1:])
+        if not self.has_batch(batch_id):
+            self.compact(WRITES_BEFORE_COMPACTION)
+            self._write(rows, kind, keys, batch_id)
+        (*_, write) = (w for w in self._writes if batch_id is None or w.batch == str(batch_id))
+        folder = self._folder(write)
+        return self._scan([f"{folder}/{part}" for part in self._parts.get(folder, [""])])
 
     def _write(
         self,
@@ -137,28 +171,42 @@ class StoredTable:
         token = uuid.uuid4().hex[:8]
         write = _Write(f"{number:09d}", kind, ".".join(keys), batch, token, self._file_format)
         folder = self._folder(write)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", not check)
-        writer.save(folder, self._file_format)
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        if self._part:
+            parted = rows.withColumn("part", F.expr(self._part))
+            parted.write.save(folder, self._file_format, partitionBy="part", **unmarked)
+            for (part,) in Location(self.spark, folder).matches("part=*"):
+                self._parts[folder].append(part)
+            # Without rows there is no part, and an empty file has to tell the columns.
+            if folder not in self._parts:
+                rows.limit(0).write.save(folder, self._file_format, "append", **unmarked)
+        elif any(self._live()) and kind != "full":
+            raise InvalidSpec(f"{self.path} is kept in parts; say how its rows are dealt")
+        else:
+            rows.write.save(folder, self._file_format, **unmarked)
         if check:
             check(self.spark.read.load(literal(folder), self._file_format, rows.schema))
-            Location(self.spark, f"{folder}/_SUCCESS").touch()
+        Location(self.spark, f"{folder}/_SUCCESS").touch()
         self._writes.append(write)
         self._schema = rows.schema
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        folders = [literal(self._folder(write)) for write in writes]
-        rows = self.spark.read.load(folders, writes[0].file_format, self._schema)
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [literal(folder) for folder in folders]
+        rows = self.spark.read.load(paths, self._writes[-1].file_format, self._schema)
         self._schema = self._schema or rows.schema
         return rows
 
-    def _apply(self, base: DataFrame, upserts: list[_Write]) -> DataFrame:
-        key = F.struct(*upserts[0].keys.split("."))
-        changes = reduce(
-            DataFrame.unionByName,
-            [self._scan([w]).withColumns({"_key": key, "_at": F.lit(w.number)}) for w in upserts],
-        )
+    def _read(self, parts: Collection[str]) -> DataFrame:
+        written = self._folders(parts, lambda write: write.kind != "upsert")
+        upserted = self._folders(parts, lambda write: write.kind == "upsert")
+        base = self._scan(written) if written else self._scan(self.current_folders()[-1:]).limit(0)
+        if not upserted:
+            return base
+        key = F.struct(*self._upserts()[0].keys.split("."))
+        number = F.regexp_extract("_metadata.file_path", r".*/(\d+)-upsert-", 1)
+        changes = self._scan(upserted).withColumns({"_key": key, "_at": number})
         newest = changes.groupBy("_key").agg(F.max("_at").alias("_at"))
-        if len(upserts) > 1:
+        if len(upserted) > 1:
             changes = lookup_join(changes, newest, ["_key", "_at"], "left_semi")
         untouched = lookup_join(base.withColumn("_key", key), newest, ["_key"], "left_anti")
         return untouched.drop("_key").unionByName(changes.drop("_key", "_at"))

@@ -7,7 +7,7 @@ that is still empty. Timestamps carry no zone and mean UTC.
 from pyspark.sql import DataFrame, SparkSession
 
 from demoyard.operators.sizing import spread
-from demoyard.session import prepare
+from demoyard.session import prepare_for_json
 
 SCHEMAS = {
     "raw_campaigns": """
@@ -73,12 +73,19 @@ SCHEMAS = {
         error_summary string, description string, branch string, files_changed array<string>,
         fix_result string""",
     "usage_hits": "hit_id bigint, hit_ts timestamp_ntz, received_at timestamp_ntz, url string",
+    "install_callers": "install_id bigint, cluster_id string",
+    "stored_blobs": """
+        blob_id bigint, store string, file_path string, http_status int, content_base64 string""",
 }
 
+HOLDING_JSON = ("demo_catalog", "stored_files", "notebook_exports")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if name in HOLDING_JSON:
+        prepare_for_json(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -95,8 +102,20 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but takes a pattern that matches only it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def arrives_in_order(spark: SparkSession, data_dir: str, name: str, column: str) -> bool:
+    """Whether a stream, which takes a table's files oldest first, sees `column` only rise."""
+    spans = (
+        read_table(spark, data_dir, name)
+        .groupBy("_metadata.file_path", F.col("_metadata.file_modification_time").alias("modified"))
+        .agg(F.min(column).alias("low"), F.max(column).alias("high"))
+    )
+    # Files of equal age may come in any order, so the worst is assumed.
+    before = F.expr("lag(high) OVER (ORDER BY modified, high DESC, low DESC)")
+    return spans.withColumn("before", before).where("before > low").isEmpty()

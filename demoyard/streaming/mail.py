@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.functions.text import non_empty, normalized
@@ -18,9 +18,10 @@ from demoyard.marketing.events import (
 )
 from demoyard.operators.rolling import rolling
 from demoyard.sources.output import Output
+from demoyard.sources.scratch import materialize
 from demoyard.sources.stored import StoredTable
 from demoyard.sources.tables import read_table, stream_table
-from demoyard.streaming.runner import run_available, upsert_available
+from demoyard.streaming.runner import bucket_of, run_available, upsert_available, week_of
 
 CAMPAIGN_DAY = ["campaign_id", "date"]
 RATE_DAYS = 7
@@ -31,14 +32,9 @@ REJECT_REASON = f"""
          WHEN NOT campaign_known THEN 'unknown_campaign' END AS reject_reason"""
 
 
-def _within_span(rows: DataFrame, column: str) -> Column:
-    """Whether a time lies between the least and the greatest in `rows`.
-
-    A copy has the times of its original. With this filter, looking for originals skips the stored
-    files of all other times.
-    """
-    ends = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    return F.col(column).between(*[F.lit(end).cast(rows.schema[column].dataType) for end in ends])
+def _by_week(rows: DataFrame, time: str) -> DataFrame:
+    """The rows dealt so that a week makes few files. Spark splits a week that is too large."""
+    return rows.withColumn("week", F.expr(week_of(time))).hint("rebalance", "week").drop("week")
 
 
 def _ingest(
@@ -51,11 +47,11 @@ def _ingest(
     """Append the events of a batch that neither table has yet."""
     classified = with_campaign_known(with_clean_type(batch), campaigns)
     fresh = classified.selectExpr(*batch.columns, REJECT_REASON).distinct()
-    stored = [table.read() for table in (quarantine, silver) if table.exists()]
-    if stored:
-        in_span = _within_span(batch, "received_at")
-        for rows in stored:
-            fresh = fresh.join(rows.where(in_span).select("event_id"), "event_id", "left_anti")
+    # A copy has the times of its original, so only the weeks of this batch are searched.
+    for table in (quarantine, silver):
+        if table.exists():
+            fresh = fresh.join(table.read_beside(batch).select("event_id"), "event_id", "left_anti")
+    fresh = materialize(_by_week(fresh, "received_at"))
     quarantine.append(fresh.where("reject_reason IS NOT NULL"), batch_id)
     silver.append(fresh.where("reject_reason IS NULL").drop("reject_reason"), batch_id)
 
@@ -72,7 +68,10 @@ def mail_ingest_stream(
     tables serve as that memory instead. Returns their rows together.
     """
     output = Output(spark, output_dir)
-    silver, quarantine = output.table("ingested_events"), output.table("quarantined_events")
+    silver, quarantine = (
+        output.table(name, part=week_of("received_at"))
+        for name in ("ingested_events", "quarantined_events")
+    )
     write = partial(_ingest, silver, quarantine, read_table(spark, data_dir, "raw_campaigns"))
     events = stream_table(spark, data_dir, "mail_events", files_per_batch)
     accepted = run_available(events, "append", silver, write)
@@ -85,12 +84,13 @@ def _count_batch(
     """Add what is new in a batch to its days, and rate those days and the following ones anew."""
     fresh = occurrences(batch, ["campaign_id"])
     if counted.exists():
-        fresh = fresh.subtract(counted.read().where(_within_span(dated_events(batch), "date")))
-    added = counted.append(fresh, batch_id).groupBy(*CAMPAIGN_DAY).agg(*counter_columns())
+        fresh = fresh.subtract(counted.read_beside(dated_events(batch)))
+    fresh = counted.append(_by_week(fresh, "date"), batch_id)
+    added = fresh.groupBy(*CAMPAIGN_DAY).agg(*counter_columns())
     days = added.withColumn("changed", F.lit(True))
     if metrics.exists():
-        reach = F.expr(f"explode(array(date - {RATE_DAYS - 1}, date + {RATE_DAYS - 1})) AS date")
-        nearby = metrics.read().where(_within_span(added.select(reach), "date"))
+        reach = F.expr(f"explode(sequence(date - {RATE_DAYS - 1}, date + {RATE_DAYS - 1})) AS date")
+        nearby = metrics.read_beside(added.select(reach))
         days = (
             days.union(nearby.select(*added.columns, F.lit(False)))
             .groupBy(*CAMPAIGN_DAY)
@@ -118,7 +118,9 @@ def campaign_metrics_stream(
     counted is remembered in `counted_events`.
     """
     output = Output(spark, output_dir)
-    counted, metrics = output.table("counted_events"), output.table("campaign_metrics")
+    counted, metrics = (
+        output.table(name, part=week_of("date")) for name in ("counted_events", "campaign_metrics")
+    )
     events = stream_table(spark, data_dir, "mail_events", files_per_batch)
     return run_available(events, "append", metrics, partial(_count_batch, counted, metrics))
 
@@ -141,4 +143,5 @@ def customer_upsert_stream(
         "newest.customer_segment",
         "version_count",
     )
-    return upsert_available(customers, Output(spark, output_dir).table("current_customers"), ["id"])
+    table = Output(spark, output_dir).table("current_customers", part=bucket_of("id"))
+    return upsert_available(customers, table, ["id"])

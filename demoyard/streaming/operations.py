@@ -9,9 +9,9 @@ from demoyard.operators.sizing import measured
 from demoyard.release.log import DEMO_IN_RELEASE, evidence, merge_evidence, release_states
 from demoyard.runs.history import FAILED_STATES, USED_COMMIT, current_runs, latest_per_job
 from demoyard.sources.output import Output
-from demoyard.sources.scratch import consume
-from demoyard.sources.tables import stream_table
-from demoyard.streaming.runner import run_available
+from demoyard.sources.scratch import consume, materialize
+from demoyard.sources.tables import arrives_in_order, stream_table
+from demoyard.streaming.runner import bucket_of, run_available
 from demoyard.usage.tracker import EVENTS, with_parameters
 
 LATEST_HIT_HOURS = 24
@@ -29,12 +29,15 @@ def release_status_stream(
     Merging something twice changes nothing, which makes copies and repeated batches harmless.
     """
     output = Output(spark, output_dir)
-    saved, states = output.table("live_release_evidence"), output.table("live_release_status")
+    saved, states = (
+        output.table(name, part=bucket_of(*DEMO_IN_RELEASE))
+        for name in ("live_release_evidence", "live_release_status")
+    )
 
     def write(batch: DataFrame, batch_id: int | None) -> None:
         if saved.exists():
             touched = measured(batch.select(*DEMO_IN_RELEASE).distinct())
-            earlier = lookup_join(saved.read(), touched, DEMO_IN_RELEASE, "left_semi")
+            earlier = lookup_join(saved.read_beside(touched), touched, DEMO_IN_RELEASE, "left_semi")
             batch = batch.unionByName(earlier)
         merged = saved.upsert(merge_evidence(batch), DEMO_IN_RELEASE, batch_id)
         states.upsert(release_states(merged), DEMO_IN_RELEASE, batch_id)
@@ -51,22 +54,34 @@ def run_history_stream(
 ) -> DataFrame:
     """Keep each run as last polled in `runs`, and each job's latest run in `latest_runs`.
 
-    A later poll may move a run's start back, so the latest run of a job that a batch touches is
-    chosen anew among all its runs. Returns the runs with `is_latest`.
+    A batch's runs only challenge the stored latest run of their job. The history is read just when
+    a later poll moves the start of a latest run back, or gives it to another job. Returns the runs
+    with `is_latest`.
     """
     output = Output(spark, output_dir)
-    runs, latest = output.table("runs"), output.table("latest_runs")
+    runs = output.table("runs", part=bucket_of("run_id"))
+    latest, ranked = output.table("latest_runs"), ["job_id", "start_time", "run_id"]
 
     def write(changed: DataFrame, batch_id: int | None) -> None:
         if runs.has_batch(batch_id):
             consume(changed)
-        candidates = changed = runs.upsert(changed, ["run_id"], batch_id)
+        candidates = changed = runs.upsert(changed, ["run_id"], batch_id).select(*ranked)
         if latest.exists():
-            earlier = latest.read().join(changed, "run_id", "left_semi")
-            touched = changed.select("job_id").union(earlier.select("job_id")).distinct()
-            candidates = lookup_join(runs.read(), touched, ["job_id"], "left_semi")
-        chosen = latest_per_job(candidates.select("job_id", "start_time", "run_id"))
-        latest.upsert(chosen.drop("start_time"), ["job_id"], batch_id)
+            holders, news = latest.read(), changed.select("run_id", F.struct(*ranked).alias("new"))
+            demoted = materialize(
+                holders.join(news, "run_id")
+                .where("job_id <> new.job_id OR struct(new.start_time) < struct(start_time)")
+                .select("job_id")
+            )
+            unchanged = holders.join(changed, "run_id", "left_anti")
+            challenged = unchanged.join(changed.select("job_id").distinct(), "job_id", "left_semi")
+            # The empty row of a demoted job stays only if the job has no run left.
+            for more in (challenged, demoted):
+                candidates = candidates.unionByName(more, allowMissingColumns=True)
+            if not demoted.isEmpty():
+                history = lookup_join(runs.read().select(*ranked), demoted, ["job_id"], "left_semi")
+                candidates = candidates.unionByName(history)
+        latest.upsert(latest_per_job(candidates), ["job_id"], batch_id)
 
     failed_tasks = f"zeroifnull(array_size(filter(tasks, t -> t.result_state IN {FAILED_STATES})))"
     changes = current_runs(
@@ -76,7 +91,9 @@ def run_history_stream(
         USED_COMMIT,
         f"{failed_tasks} AS failed_tasks",
     )
-    marks = run_available(changes, "update", latest, write).withColumn("is_latest", F.lit(True))
+    marks = run_available(changes, "update", latest, write).selectExpr(
+        "job_id", "run_id", "true AS is_latest"
+    )
     return runs.read().join(marks, ["job_id", "run_id"], "left").selectExpr(
         *changes.drop("start_time").columns, "is_latest IS TRUE AS is_latest"
     )
@@ -91,9 +108,12 @@ def usage_counts_stream(
     """Append each day's usage counts to `closed_usage_days` once, when no more hits can come.
 
     A hit counts if it was received within a day of happening. That is a property of the hit, so
-    with files in order of receipt the watermark never drops one, wherever batches end. All state
-    is keyed by day and is discarded when the day closes.
+    with files in order of receipt the watermark never drops one, wherever batches end. Files that
+    are out of that order are all taken in one batch, and a hit for a day that an earlier call has
+    closed raises `LateInput`. All state is keyed by day and is discarded when the day closes.
     """
+    if files_per_batch and not arrives_in_order(spark, data_dir, "usage_hits", "received_at"):
+        files_per_batch = None
     timely = f"received_at BETWEEN hit_ts AND hit_ts + INTERVAL {LATEST_HIT_HOURS} HOURS"
     hits = stream_table(spark, data_dir, "usage_hits", files_per_batch).where(timely)
     group = ["day", "category", "event"]

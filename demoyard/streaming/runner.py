@@ -3,8 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from demoyard.errors import InvalidSpec
+from demoyard.errors import InvalidSpec, LateInput
 from demoyard.session import fallback_settings, is_local
 from demoyard.sources.filesystem import Location
 from demoyard.sources.scratch import consume
@@ -20,6 +21,9 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Stored tables keep the number of buckets that they were begun with, so it can't change under them.
+KEY_BUCKETS = 32
+
 WriteBatch = Callable[[DataFrame, int | None], None]
 
 
@@ -28,7 +32,8 @@ def run_available(stream: DataFrame, mode: str, table: StoredTable, write: Write
 
     `write` must write to `table` last, under the batch's id. Progress is saved beside the table.
     After a stop Spark repeats the unfinished batch; if the table has it already, the batch is only
-    computed, to bring the stream's state up to date.
+    computed, to bring the stream's state up to date. If a watermark dropped any row, all else is
+    stored and then `LateInput` is raised.
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -49,11 +54,28 @@ def run_available(stream: DataFrame, mode: str, table: StoredTable, write: Write
         query.awaitTermination()
     finally:
         query.stop()
+    if dropped := _dropped_as_late(query):
+        raise LateInput(f"{dropped} rows for {table.path} came after their period was closed")
     if not table.exists():
         write(spark.createDataFrame([], stream.schema), None)
     return table.read()
 
 
+def _dropped_as_late(query: StreamingQuery) -> int:
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    return sum(state.numRowsDroppedByWatermark for state in states)
+
+
+def week_of(time: str) -> str:
+    """The `part` of a stored table that a stream reads and changes by time."""
+    return f"unix_date(date({time})) div 7"
+
+
+def bucket_of(*keys: str) -> str:
+    """The `part` of a stored table that a stream reads and changes by key."""
+    return f"pmod(hash({', '.join(keys)}), {KEY_BUCKETS})"
+
+
 def upsert_available(changes: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame:
     """Keep `table` equal to a streaming aggregate, writing only the rows that a batch changed."""
     return run_available(changes, "update", table, lambda rows, n: table.upsert(rows, keys, n))

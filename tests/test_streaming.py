@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from demoyard.errors import InvalidSpec
+from demoyard.errors import InvalidSpec, LateInput
 from demoyard.jobs import all_jobs
 from demoyard.plain_sql import statement
 from demoyard.sources.output import Output
 from demoyard.sources.stored import StoredTable
-from demoyard.streaming.mail import campaign_metrics_stream
+from demoyard.streaming.mail import campaign_metrics_stream, mail_ingest_stream
 from demoyard.streaming.operations import run_history_stream, usage_counts_stream
 from tests.support import NOON, assert_matches_sql, read_rows, tuples, write_rows
 
@@ -81,8 +81,42 @@ def test_a_late_event_rewrites_only_its_day_and_the_next_six(spark, arrive, outp
     metrics = campaign_metrics_stream(spark, arrive("mail_events", [late]), output_dir)
     rates = [row.ctr_t7d for row in metrics.orderBy("date").collect()]
     assert rates == [0] * 8 + [1 / 7] * 7 + [0] * 5
-    last_write = Output(spark, output_dir).table("campaign_metrics").current_folders()[-1]
-    assert spark.read.parquet(last_write).count() == 7
+    last_part = Output(spark, output_dir).table("campaign_metrics").current_folders()[-1]
+    assert spark.read.parquet(str(Path(last_part).parent)).count() == 7
+
+
+def test_a_batch_reads_no_more_files_as_the_history_grows(spark, arrive, output_dir, monkeypatch):
+    def counting_scan(table, folders):
+        rows = scan(table, folders)
+        if table.path.endswith("ingested_events"):
+            files_read.append(len(rows.inputFiles()))
+        return rows
+
+    scan, files_read = StoredTable._scan, []
+    monkeypatch.setattr(StoredTable, "_scan", counting_scan)
+    events = [
+        {"event_id": n, "campaign_id": 1, "event_type": "sent", "event_ts": NOON}
+        | {"received_at": NOON + timedelta(3 * n)}
+        for n in range(50)
+    ]
+    for event in events:
+        arrive("mail_events", [event, events[0]])
+    folder = arrive("raw_campaigns", [{"campaign_id": 1}])
+    assert mail_ingest_stream(spark, folder, output_dir, files_per_batch=1).count() == 50
+    *in_batches, whole_table = files_read
+    assert max(in_batches) <= 6 and whole_table == 50
+
+
+def test_usage_files_out_of_order_lose_no_hit(spark, data_dir, arrive, output_dir):
+    hits = sorted(read_rows(data_dir, "usage_hits"), key=lambda hit: hit["received_at"])
+    size = len(hits) // 4 + 1
+    for part in (3, 2, 1, 0):
+        folder = arrive("usage_hits", hits[part * size : (part + 1) * size])
+    counts = usage_counts_stream(spark, folder, output_dir, files_per_batch=1)
+    assert_matches_sql(counts, statement("usage_counts_stream"), data_dir)
+    arrive("usage_hits", [{"hit_ts": NOON, "url": "?event=LIST"}])
+    with pytest.raises(LateInput):
+        usage_counts_stream(spark, folder, output_dir)
 
 
 def test_the_latest_run_follows_a_corrected_start(spark, arrive, output_dir):
@@ -91,6 +125,9 @@ def test_the_latest_run_follows_a_corrected_start(spark, arrive, output_dir):
     correction = {"poll_id": 3, "run_id": 2, "job_id": 1, "start_time": 5}
     runs = run_history_stream(spark, arrive("job_runs", [correction]), output_dir)
     assert tuples(runs.select("run_id", "is_latest")) == [(1, True), (2, False)]
+    moved = {"poll_id": 4, "run_id": 1, "job_id": 2, "start_time": 10}
+    runs = run_history_stream(spark, arrive("job_runs", [moved]), output_dir)
+    assert tuples(runs.select("run_id", "is_latest")) == [(1, True), (2, True)]
 
 
 def test_a_day_closes_exactly_a_day_after_its_end(spark, arrive, output_dir):
