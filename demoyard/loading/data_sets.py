@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demoyard.functions.json_values import members, parse_strict, value_at
+from demoyard.functions.paths import folder_of
 from demoyard.functions.text import non_empty
-from demoyard.loading.inventory import files_by_ending, folder_routes
+from demoyard.loading.inventory import folder_routes
+from demoyard.loading.landing import choose_sources
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
-from demoyard.operators.sizing import measured
 from demoyard.sources.output import Output
-from demoyard.sources.records import LINE_FORMATS
+from demoyard.sources.records import LINE_FORMATS, without_byte_order_mark
+from demoyard.sources.stores import with_content
 from demoyard.sources.tables import read_tables
 
 DATA_SET = ["folder", "source_format"]
@@ -34,7 +36,8 @@ def untyped_records(files: DataFrame) -> DataFrame:
     doesn't fit its header, or is no object, has its text in `bad_record` instead.
     """
     is_csv = F.expr("source_format = 'csv'")
-    split = compute_once(files, lines=F.split("content", r"\r?\n")).drop("content")
+    text = without_byte_order_mark("content")
+    split = compute_once(files, lines=F.split(text, r"\r?\n")).drop("content")
     lines = (
         compute_once(split, header=F.when(is_csv, _csv_fields(F.get("lines", 0))))
         .select("*", F.posexplode("lines").alias("number", "line"))
@@ -62,21 +65,29 @@ def declared_data_sets(catalog: DataFrame) -> DataFrame:
 
 
 def load_data_sets(declared: DataFrame, files: DataFrame, output: Output) -> DataFrame:
-    """Replace `data_set_records` by the records of the declared folders, and count them."""
+    """Replace `data_set_records` by the records of the declared folders, and count them.
+
+    A file comes from the mirror or the origin as in a landing. One that can't be fetched adds to
+    `failed_files`.
+    """
     wanted = declared.groupBy(*DATA_SET).agg(F.expr("count(*) AS demo_count"))
-    available = files_by_ending(files.where("http_status = 200")).selectExpr(
-        "folder", "substr(ending, 2) AS source_format", "file_path", "content"
+    ending = F.regexp_extract("file_path", r"\.(\w+)\z", 1)
+    listed = choose_sources(files).withColumns(
+        {"folder": folder_of("file_path"), "source_format": ending}
+    )
+    chosen = with_content(lookup_join(listed, wanted, DATA_SET, "left_semi"), files)
+    failures = chosen.where("source = 'error'").groupBy(*DATA_SET).agg(
+        F.expr("count(*) AS failed_files")
     )
-    records = untyped_records(lookup_join(available, measured(wanted), DATA_SET, "left_semi"))
     counts = (
-        output.publish("data_set_records", records)
+        output.publish("data_set_records", untyped_records(chosen.drop("file_id", "source")))
         .groupBy(*DATA_SET)
         .agg(
             F.expr("count(*) - count(bad_record) AS row_count"),
             F.expr("count(bad_record) AS bad_count"),
         )
     )
-    return wanted.join(counts, DATA_SET, "left").fillna(0)
+    return wanted.join(counts, DATA_SET, "left").join(failures, DATA_SET, "left").fillna(0)
 
 
 def load_demo_data_sets(

@@ -67,6 +67,8 @@ def folder_routes(catalog: DataFrame) -> DataFrame:
         "CASE route WHEN 'table' THEN table_name WHEN 'landing' THEN landing_folder END AS target",
         "source_format",
         "folder",
+        "table_name",
+        "landing_folder",
         "CASE route WHEN 'table' THEN '.' || source_format WHEN 'landing' THEN '' END AS ending",
     )
 

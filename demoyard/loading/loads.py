@@ -1,22 +1,29 @@
 """Loading folders of files into tables, once."""
 
 import dataclasses
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demoyard.functions.paths import base_name, lies_directly_in
 from demoyard.loading.landing import check_landable, land_folder
-from demoyard.loading.scans import fetch_and_scan, source_files
+from demoyard.loading.scans import fetch_and_scan, scan_copies, source_files
 from demoyard.loading.specs import FEEDBACK, SPEND, FolderSpec
 from demoyard.plans.concurrency import run_together
-from demoyard.sources.folders import original_path, scan_folder
+from demoyard.sources.folders import UNSCANNABLE_NAME, scan_folder
 from demoyard.sources.output import Output
 from demoyard.sources.schemas import Schema, TableSpec
 from demoyard.sources.scratch import materialize
+from demoyard.sources.stores import origin_files
 from demoyard.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LOADS_AT_ONCE = 3
 
 
@@ -53,7 +60,7 @@ def load_folder(
         records = scan_folder(target.spark, folder, file_format, layout)
         if "bad_record" not in records.columns:
             return records
-        path = F.concat(F.lit(f"{folder}/"), original_path("file_name"))
+        path = F.concat(F.lit(f"{folder}/"), "file_name")
         return records.withColumn("file_path", path).drop("file_name")
 
     return load_once(target, table_name, scan)
@@ -61,25 +68,46 @@ def load_folder(
 
 def load_through_landing(target: Schema, files: DataFrame, spec: FolderSpec) -> DataFrame:
     """Land a folder of the stores, then create its table from the landed files if it is absent."""
-    folder = land_folder(files, spec, Output(target.spark, target.folder))
+    folder, landed = land_folder(files, spec, Output(target.spark, target.folder))
+    if not landed.where(base_name("file_path").rlike(UNSCANNABLE_NAME)).isEmpty():
+        return load_once(target, spec.table_name, partial(scan_copies, landed, spec))
     return load_folder(target, spec.table_name, folder, spec.source_format, spec.layout)
 
 
+def load_or_land(target: Schema, files: DataFrame, spec: FolderSpec) -> DataFrame:
+    """Load a table directly, or through the landing zone if the origin refuses or spoils a file."""
+    listed = origin_files(files).where(lies_directly_in("file_path", spec.source_folder))
+    wanted = listed.where(F.col("file_path").endswith(f".{spec.source_format}"))
+    if wanted.where("http_status IS DISTINCT FROM 200").isEmpty():
+        try:
+            return load_once(target, spec.table_name, partial(fetch_and_scan, files, spec))
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("%s can't be read directly: %.300s", spec.source_folder, error)
+    return load_through_landing(target, files, spec)
+
+
 def load_folders(
-    target: Schema, files: DataFrame, specs: Sequence[FolderSpec], create_schema: bool = True
+    target: Schema,
+    files: DataFrame,
+    specs: Sequence[FolderSpec],
+    create_schema: bool = True,
+    fall_back: bool = False,
 ) -> None:
     """Take each folder of the stores to its table, its landing folder, or one through the other.
 
-    Tables that exist are left alone, so a rerun after a stop loads only the missing ones.
+    Tables that exist are left alone, so a rerun after a stop loads only the missing ones. A direct
+    load takes the files that the origin hands out, or with `fall_back` works as `load_or_land`.
     """
 
     def load(spec: FolderSpec) -> None:
-        if not spec.landing_folder:
-            load_once(target, spec.table_name, partial(fetch_and_scan, files, spec))
-        elif spec.table_name:
+        if not spec.table_name:
+            land_folder(files, spec, Output(target.spark, target.folder))
+        elif spec.landing_folder:
             load_through_landing(target, files, spec)
+        elif fall_back:
+            load_or_land(target, files, spec)
         else:
-            land_folder(files, spec, Output(target.spark, target.folder))
+            load_once(target, spec.table_name, partial(fetch_and_scan, files, spec))
 
     for spec in specs:
         if spec.landing_folder:

@@ -38,16 +38,19 @@ def fetch_and_scan(files: DataFrame, spec: FolderSpec) -> DataFrame:
     With a layout, the result equals `stored_records`. Going through files also serves specs
     without one, whose columns Spark's readers infer.
     """
+    return scan_copies(available_files(files, spec.source_folder), spec)
+
+
+def scan_copies(files: DataFrame, spec: FolderSpec) -> DataFrame:
+    """Scan working copies of files, named by id since Spark hides or misreads some real names."""
     spark = files.sparkSession
     folder = scratch_folder(spark)
-    available = available_files(files, spec.source_folder)
-    # Copies are named by id and ending, since Spark hides or misreads some names that stores allow.
-    name = F.concat("file_id", F.regexp_extract("file_path", r"\.\w+\z", 0))
-    write_files(available, folder, name, "content")
+    name = F.concat("file_id", F.regexp_extract("file_path", r"\.\w{1,20}\z", 0))
+    write_files(files, folder, name, "content")
     records = scan_folder(spark, folder, spec.source_format, spec.layout)
     if "bad_record" not in records.columns:
         return records
-    paths = measured(available.select(name.alias("file_name"), "file_path"))
+    paths = measured(files.select(name.alias("file_name"), "file_path"))
     named = lookup_join(records, paths, ["file_name"])
     return named.select("file_path", *records.drop("file_name").columns)
 

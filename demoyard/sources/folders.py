@@ -1,24 +1,22 @@
 """Reading and writing folders of plain files."""
 
 import errno
-import hashlib
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demoyard.functions import ColumnOrName
-from demoyard.functions.text import replace_each
-from demoyard.functions.urls import percent_decode, percent_encode
+from demoyard.functions import ColumnOrName, as_column
 from demoyard.sources.filesystem import Location, literal
 from demoyard.sources.records import LINE_FORMATS, parse_records, record_lines
-from demoyard.sources.scratch import consume
+from demoyard.sources.scratch import materialize
 
 # Csv files up to this size are read in one piece; larger ones are split between tasks.
 WHOLE_FILE_BYTES = 32 << 20
@@ -26,6 +24,43 @@ WHOLE_FILE_BYTES = 32 << 20
 # What a disk says to a name that is too long, or that is both a file and a folder.
 UNUSABLE_PATH_ERRORS = (errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST)
 
+# The file names that Spark's readers pass over or fail on.
+UNSCANNABLE_NAME = r"\A[._]|:|\._COPYING_\z"
+
+
+class StoredFolder:
+    """A tree of plain files that is replaced as a whole.
+
+    Each version is written to a new subfolder and counts once it is complete. So nothing of an
+    earlier version shows in the current one, although nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def current(self) -> str:
+        """The root of the newest complete version."""
+        if not (versions := self._versions()):
+            raise FileNotFoundError(f"no files have been written to {self.path}")
+        return f"{self.path}/{versions[-1]}/files"
+
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """An unused root to write to. It becomes current if the block ends without an error."""
+        number = max((int(name.partition("-")[0]) for name in self._versions()), default=0) + 1
+        version = f"{self.path}/{number:09d}-{uuid.uuid4().hex[:8]}"
+        yield f"{version}/files"
+        Location(self.spark, f"{version}/_SUCCESS").touch()
+
+    def _versions(self) -> list[str]:
+        return Location(self.spark, self.path).subfolders_holding("_SUCCESS")
+
+
+def reader_options(file_format: str) -> dict[str, str]:
+    """The options, in lower case, that read a folder's files of one format with their own columns."""
+    for_csv = {"header": "true", "inferschema": "true", "escape": '"'}
+    return {"pathglobfilter": f"*.{file_format}"} | (for_csv if file_format == "csv" else {})
+
 
 def scan_folder(
     spark: SparkSession, folder: str, file_format: str, layout: str | None = None
@@ -35,12 +70,9 @@ def scan_folder(
     Csv and JSON lines with a declared `layout` give its fields between `file_name` and
     `bad_record`. In every other case the columns are those of the files.
     """
-    options = {"pathGlobFilter": f"*.{file_format}"}
     if layout is None or file_format not in LINE_FORMATS:
-        if file_format == "csv":
-            options |= {"header": "true", "inferSchema": "true", "escape": '"'}
-        return spark.read.load(literal(folder), file_format, layout, **options)
-    read_text = partial(spark.read.text, literal(folder), **options)
+        return spark.read.load(literal(folder), file_format, layout, **reader_options(file_format))
+    read_text = partial(spark.read.text, literal(folder), pathGlobFilter=f"*.{file_format}")
     if file_format == "csv":
         lines = _csv_lines(read_text(wholetext=True), read_text(lineSep="\n"))
     else:
@@ -82,52 +114,40 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def portable_path(path: ColumnOrName) -> Column:
-    """A reversible spelling of a path that any file system stores and Spark doesn't hide.
-
-    Letters, digits and `/._-` stay, and every other byte is written as `~` and two hex digits.
-    A segment that starts with `.` or `_` gets a leading `~`.
-    """
-    encoded = replace_each(percent_encode(path), [("%2F", "/"), ("*", "%2A"), ("%", "~")])
-    return F.regexp_replace(encoded, "(?<![^/])[._]", "~$0")
-
-
-def original_path(portable: ColumnOrName) -> Column:
-    """The inverse of `portable_path`. Characters that it never writes stand for themselves."""
-    text = F.regexp_replace(replace_each(portable, [("%", "%25")]), "(?<![^/])~(?=[._])", "")
-    return percent_decode(F.regexp_replace(text, "~(?=[0-9A-F]{2})", "%"))
-
-
-def write_files(files: DataFrame, root: str, path: ColumnOrName, content: ColumnOrName) -> None:
-    """Write one UTF-8 file per row below `root`, in place of any file of the same path.
+def write_files(
+    files: DataFrame, root: str, path: ColumnOrName, content: ColumnOrName
+) -> DataFrame:
+    """Write one file per row below `root`, and return the `path` of each that can't be written.
 
-    The executors do the writing, and a task that is repeated writes the same bytes again.
-    Empty, `.` and `..` segments get a leading `~`, so that no path can lead out of `root`.
-    A file whose path the disk can't hold is put into `root` under the hash of that path.
+    Those are the paths that the disk refuses, and those with an empty, `.` or `..` segment. No
+    file is ever renamed. The executors do the writing, and a task that is repeated writes the same
+    bytes again.
     """
     target = Location(files.sparkSession, root)
     target.make_folder()
     rows = files.select(
-        F.regexp_replace(path, r"(?<![^/])\.{0,2}(?![^/])", "~$0").alias("path"),
-        F.coalesce(content, F.lit("")).cast("binary").alias("content"),
+        as_column(path).alias("path"),
+        F.coalesce(as_column(content).cast("binary"), F.lit(b"")).alias("content"),
     )
     uri = re.sub("^s3[an]:", "s3:", target.uri())
-    consume(rows.mapInArrow(partial(_write_batches, uri), "files long"))
+    return materialize(rows.mapInArrow(partial(_write_batches, uri), "path string"))
 
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = pyarrow.fs.FileSystem.from_uri(uri)
     for batch in batches:
+        refused = []
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            if "\0" in path or {"", ".", ".."} & set(path.split("/")):
+                refused.append(path)
+                continue
             try:
                 _put(store, f"{root}/{path}", content.as_buffer())
             except OSError as error:
                 if error.errno not in UNUSABLE_PATH_ERRORS:
                     raise
-                ending = posixpath.splitext(path)[1][:16]
-                stand_in = f"~{hashlib.sha256(path.encode()).hexdigest()}{ending}"
-                _put(store, f"{root}/{stand_in}", content.as_buffer())
-        yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
+                refused.append(path)
+        yield pa.record_batch({"path": pa.array(refused, pa.string())})
 
 
 def _put(store: pyarrow.fs.FileSystem, path: str, content: pa.Buffer) -> None:

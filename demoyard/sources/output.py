@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from demoyard.plans.concurrency import run_together
+from demoyard.sources.folders import StoredFolder
 from demoyard.sources.schemas import Schema
 from demoyard.sources.scratch import shared_folder
 from demoyard.sources.stored import StoredTable
@@ -29,9 +30,15 @@ class Output:
         """The path of something inside the folder."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, file_format: str = "parquet") -> StoredTable:
+    def table(
+        self, name: str, file_format: str = "parquet", part: str | None = None
+    ) -> StoredTable:
         """The stored table of that name, which need not exist yet."""
-        return StoredTable(self.spark, self.path(name), file_format)
+        return StoredTable(self.spark, self.path(name), file_format, part)
+
+    def files(self, name: str) -> StoredFolder:
+        """The stored tree of plain files of that name, which need not exist yet."""
+        return StoredFolder(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table that a job has written here."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demoyard.errors import InvalidSpec
+from demoyard.functions import ColumnOrName
 from demoyard.functions.json_values import elements, is_absent, members, parse_strict, value_at
 from demoyard.functions.text import non_empty
 from demoyard.functions.times import iso_date
@@ -21,9 +22,15 @@ from demoyard.operators.projection import compute_once
 LINE_FORMATS = ("csv", "json")
 
 
+def without_byte_order_mark(content: ColumnOrName) -> Column:
+    """A file's text as Spark's line reader sees it."""
+    return F.regexp_replace(content, "\\A\ufeff", "")
+
+
 def record_lines(files: DataFrame, file_format: str) -> DataFrame:
     """Replace the column `content` by `line`, one row per line, leaving out a csv header."""
-    lines = files.select("*", F.posexplode(F.split("content", "\n")).alias("_number", "line"))
+    split = F.split(without_byte_order_mark("content"), "\n")
+    lines = files.select("*", F.posexplode(split).alias("_number", "line"))
     if file_format == "csv":
         lines = lines.where("_number > 0")
     return lines.drop("content", "_number")

@@ -4,9 +4,11 @@ The catalog entries are external tables over stored tables. Replacing one writes
 first and then points the name at them, and dropping one leaves its files alone.
 """
 
+import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,6 +19,8 @@ from demoyard.operators.keys import foreign_key_violations, primary_key_violatio
 from demoyard.sources.filesystem import Location
 from demoyard.sources.stored import StoredTable
 
+DROPPED_MARK = "_DROPPED"
+
 
 class Field(NamedTuple):
     """A declared column."""
@@ -95,6 +99,11 @@ class Schema:
 
     def drop(self) -> None:
         """Take the schema and its tables out of the catalog. A missing schema is fine."""
+        if self.spark.catalog.databaseExists(self.sql_name()):
+            for table in self.spark.sql(f"SHOW TABLES IN {self.sql_name()}").collect():
+                stored = StoredTable(self.spark, f"{self.folder}/{table.tableName}")
+                for folder in [] if table.isTemporary else stored.current_folders():
+                    Location(self.spark, f"{folder}/{DROPPED_MARK}").touch()
         self.spark.sql(f"DROP SCHEMA IF EXISTS {self.sql_name()} CASCADE")
 
     def has_table(self, name: str) -> bool:
@@ -114,13 +123,26 @@ class Schema:
         return self._register(spec, stored, written)
 
     def restore(self, spec: TableSpec) -> bool:
-        """Whether a table exists. One that was written but isn't in the catalog is entered now."""
+        """Whether a table exists. One that was written but never entered is entered now.
+
+        That finishes a load that was stopped. A table that this catalog once had, and so has been
+        dropped from it, stays gone.
+        """
         if self.has_table(spec.name):
             return True
         stored = StoredTable(self.spark, f"{self.folder}/{spec.name}")
-        if stored.exists():
-            self._register(spec, stored, stored.read())
-        return stored.exists()
+        marks = product(stored.current_folders(), (DROPPED_MARK, self._entered_mark()))
+        if not stored.exists() or any(Location(self.spark, "/".join(m)).exists() for m in marks):
+            return False
+        self._register(spec, stored, stored.read())
+        return True
+
+    def _entered_mark(self) -> str:
+        """The file that says a table was entered here. An in-memory catalog is new each time."""
+        lasting = self.spark.conf.get("spark.sql.catalogImplementation") == "hive"
+        lasting = lasting or self.catalog != "spark_catalog"
+        owner = self.sql_name() + ("" if lasting else self.spark.sparkContext.applicationId)
+        return f"_ENTERED_{hashlib.sha256(owner.encode()).hexdigest()[:16]}"
 
     def _check_keys(self, spec: TableSpec, rows: DataFrame) -> None:
         checks = [
@@ -148,6 +170,7 @@ class Schema:
             f"COMMENT {quote_text(spec.comment)} "
             + (f"TBLPROPERTIES ({properties})" if properties else "")
         )
+        Location(self.spark, f"{folder}/{self._entered_mark()}").touch()
         return self.table(spec.name)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demoyard.functions import ColumnOrName
 from demoyard.operators.latest import keep_greatest
+from demoyard.operators.lookup import attach
 
 # The endings of code files, with the language that each stands for.
 CODE_LANGUAGES = {".py": "python", ".sql": "sql"}
@@ -32,6 +33,20 @@ def by_path(objects: DataFrame, *columns: ColumnOrName) -> DataFrame:
     )
 
 
+def with_content(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the `content` of each row's `file_id`, which is null or an id that `files` has."""
+    return attach(rows, files.select("file_id", "content"), "file_id")
+
+
+def data_files(files: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The stored files and the Parquet blobs as one table with binary `content` and ids of its own."""
+    shared = ["store", "file_path", "http_status"]
+    # Text that isn't base64 is kept as it is, and later found to be no Parquet file.
+    decoded = "nvl(try_to_binary(content_base64, 'base64'), binary(content_base64))"
+    texts = files.selectExpr("2BD * file_id file_id", *shared, "object_type", "binary(content) content")
+    return texts.union(blobs.selectExpr("2BD * blob_id + 1", *shared, "'FILE'", decoded))
+
+
 def code_language(path: ColumnOrName) -> Column:
     """The language of a code file; null for any other path."""
     return F.coalesce(

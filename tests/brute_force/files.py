@@ -1,10 +1,14 @@
+import base64
 import csv
+import io
 import re
 from collections import Counter
 from datetime import date
 from decimal import Decimal
 from statistics import fmean
 
+import pyarrow.parquet as pq
+
 from tests.brute_force.common import grouped, load_json, present
 
 FEEDBACK_TYPES = {
@@ -26,7 +30,8 @@ def fetched(t, folder, ending):
 
 
 def lines(content, skip=0):
-    return [line for line in re.split("\r?\n", content or "")[skip:] if line]
+    text = (content or "").removeprefix("\ufeff")
+    return [line for line in re.split("\r?\n", text)[skip:] if line]
 
 
 def spend_record(line):
@@ -90,13 +95,16 @@ def load_data_folders(t):
         yield name, len(fetched(t, f"marketing/{name}", ending)), good, len(records) - good
 
 
+def landed_copy(file, mirror):
+    copy = mirror.get(file["file_path"], {"http_status": 404})
+    chosen = file if copy["http_status"] == 404 else copy
+    return chosen if chosen["http_status"] == 200 else None
+
+
 def land_then_table(t):
-    mirror, records = t.store("mirror"), []
-    for file in in_folder(t, "marketing/feedback", ".json"):
-        copy = mirror.get(file["file_path"], {"http_status": 404})
-        chosen = file if copy["http_status"] == 404 else copy
-        if chosen["http_status"] == 200:
-            records += present([feedback_record(line) for line in lines(chosen["content"])])
+    listed, records = in_folder(t, "marketing/feedback", ".json"), []
+    for file in present([landed_copy(file, t.store("mirror")) for file in listed]):
+        records += present([feedback_record(line) for line in lines(file["content"])])
     for code, group in grouped(records, lambda record: record[1]).items():
         ratings = present([record[3] for record in group])
         yield code, len(group), len(ratings), fmean(ratings) if ratings else None
@@ -134,12 +142,51 @@ def data_sets_of(demo):
     }
 
 
+def verdicts_of(file, file_format):
+    """For each record of a file, whether it is good."""
+    if file_format != "parquet":
+        records = lines(file.get("content"), skip=int(file_format == "csv"))
+        return [is_good_untyped(line, file["content"], file_format) for line in records]
+    if not (content := file.get("content_base64") or file.get("content")):
+        return []
+    try:
+        return [True] * len(pq.ParquetFile(io.BytesIO(base64.b64decode(content))).read())
+    except (ValueError, OSError):
+        return [False]
+
+
+def record_counts(files, file_format):
+    verdicts = [verdict for file in present(files) for verdict in verdicts_of(file, file_format)]
+    return verdicts.count(True), verdicts.count(False)
+
+
 def load_demo_data_sets(t):
     declared = Counter(data_set for demo in t.demo_catalog for data_set in data_sets_of(demo))
+    mirror = t.store("mirror")
     for (folder, file_format), users in declared.items():
-        verdicts = [
-            is_good_untyped(line, file["content"], file_format)
-            for file in fetched(t, folder, f".{file_format}")
-            for line in lines(file["content"], skip=int(file_format == "csv"))
-        ]
-        yield folder, file_format, users, verdicts.count(True), verdicts.count(False)
+        files = [landed_copy(file, mirror) for file in in_folder(t, folder, f".{file_format}")]
+        yield folder, file_format, users, *record_counts(files, file_format), files.count(None)
+
+
+def load_demo_tables(t):
+    t.stored_files += [blob | {"object_type": "FILE"} for blob in t.stored_blobs]
+    mirror = t.store("mirror")
+    for demo in t.demo_catalog:
+        for n, spec in enumerate(present(demo["data_folders"])):
+            table, file_format = spec["target_table_name"], spec["source_format"]
+            usable = file_format in ("csv", "json", "parquet")
+            target = table or usable and spec["target_volume_folder"] or None
+            files, ending = [], f".{file_format}" if table else ""
+            if target and usable and spec["source_folder"]:
+                files = in_folder(t, spec["source_folder"], ending)
+                files = [file for file in files if not file["file_path"].endswith("/")]
+            if not (table or spec["target_volume_folder"]):
+                route = "no_target"
+            elif not files:
+                route = "no_files" if usable else "bad_format"
+            elif table and all(file["http_status"] == 200 for file in files):
+                route = "direct"
+            else:
+                route, files = "landing", [landed_copy(file, mirror) for file in files]
+            records = record_counts(files if table else [], file_format)
+            yield demo["demo_name"], n, target, route, len(present(files)), files.count(None), *records

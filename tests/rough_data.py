@@ -220,6 +220,7 @@ def _add_awkward_rows(tables, rng):
         },
         {"file_path": "marketing/spend/.csv", "content": "\n".join(["", *SPEND_LINES])},
         {"file_path": "marketing/feedback/.odd +.json", "content": "\r\n".join(FEEDBACK_LINES)},
+        {"file_path": "marketing/feedback/marked.json", "content": "\ufeff" + FEEDBACK_LINES[0]},
         {"file_path": "top-level.txt", "content": "x"},
         {"file_path": "../../outside//x", "content": "x"},
     ] + [

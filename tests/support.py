@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from demoyard.sources.output import Output
 from demoyard.sources.tables import SCHEMAS
 
 NOON = datetime(2025, 3, 1, 12)
@@ -48,6 +49,7 @@ FILLERS = {
         "received_at": NOON,
     },
     "usage_hits": {"received_at": NOON},
+    "stored_blobs": {"store": "origin", "http_status": 200},
 }
 
 
@@ -74,6 +76,12 @@ def read_rows(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 
 
+def stored_files(spark, output_dir, name):
+    """The text of each file in the current version of a stored folder."""
+    root = Path(Output(spark, output_dir).files(name).current())
+    return {str(file.relative_to(root)): file.read_text() for file in root.rglob("*") if file.is_file()}
+
+
 def page(*cells, **fields):
     """An exported page. A cell is its text or all its fields."""
     commands = [{"command": cell} if isinstance(cell, str) else cell for cell in cells]

@@ -1,17 +1,24 @@
+import base64
 import dataclasses
+import io
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from demoyard.errors import InvalidSpec, MissingSchema
 from demoyard.loading.data_sets import untyped_records
+from demoyard.loading.demo_tables import load_demo_tables, set_up_demo
 from demoyard.loading.landing import land_raw_folders
 from demoyard.loading.loads import land_then_table, load_data_folders, load_folder, load_folders
 from demoyard.loading.scans import fetch_and_scan, stored_records
 from demoyard.loading.specs import FEEDBACK, SPEND, FolderSpec
 from demoyard.sources.output import Output
-from demoyard.sources.tables import read_table
-from tests.support import tuples
+from demoyard.sources.schemas import Schema
+from demoyard.sources.stores import data_files
+from demoyard.sources.tables import read_table, read_tables
+from tests.support import stored_files, tuples
 
 SPEND_FILE = {"file_path": "marketing/spend/a.csv", "content": "header\ns1,c,2025-01-01,1.00,\nbad"}
 FEEDBACK_FILE = {"file_path": "marketing/feedback/a.json", "content": '{"rating": 4}'}
@@ -27,12 +34,27 @@ def test_the_first_load_wins(spark, tmp_path, output_dir):
     assert load_folder(schema, "second", folder, "parquet").count() == 5
 
 
+def test_a_dropped_table_is_loaded_anew_but_a_stopped_load_is_finished(spark, tmp_path, output_dir):
+    def add_and_load(rows):
+        spark.range(rows).write.mode("append").parquet(folder)
+        return load_folder(schema.ensure(), "t", folder, "parquet").count()
+
+    schema, folder = Output(spark, output_dir).schema(), str(tmp_path / "raw")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Schema, "_register", lambda *_: 1 / 0)
+        add_and_load(3)
+    assert add_and_load(50) == 3
+    schema.drop()
+    assert add_and_load(50) == 103
+    spark.sql(f"DROP TABLE {schema.sql_name('t')}")
+    assert add_and_load(1) == 104
+
+
 def test_a_rerun_loads_only_missing_tables_and_keeps_bad_records(spark, tables, output_dir):
     schema = Output(spark, output_dir).schema()
     load_folders(
         schema, read_table(spark, tables(stored_files=[SPEND_FILE]), "stored_files"), [SPEND]
     )
-    schema.drop()
     changed = tables(stored_files=[{**SPEND_FILE, "content": "header"}, FEEDBACK_FILE])
     summary = load_data_folders(spark, changed, output_dir)
     assert tuples(summary) == [("feedback", 1, 1, 0), ("spend", 1, 1, 1)]
@@ -57,7 +79,7 @@ def test_each_spec_takes_its_own_route(spark, tables, output_dir):
     landed_only = dataclasses.replace(FEEDBACK, table_name=None, landing_folder="raw")
     load_folders(schema, files, [inferred, landed_only])
     assert schema.table("feedback").dtypes == [("rating", "bigint")]
-    assert Path(output_dir, "landing/raw/a.json").read_text() == FEEDBACK_FILE["content"]
+    assert stored_files(spark, output_dir, "landing/raw") == {"a.json": FEEDBACK_FILE["content"]}
 
 
 @pytest.mark.parametrize("spec", [SPEND, FEEDBACK])
@@ -74,8 +96,7 @@ def test_landing_prefers_the_mirror_and_overwrites(spark, tables, output_dir, ca
             {"store": "mirror", "file_path": "c/only", "content": copied},
         ]
         land_raw_folders(spark, tables(stored_files=files), output_dir)
-        zone = Path(output_dir, "landing")
-        return {str(p.relative_to(zone)): p.read_text() for p in zone.rglob("*") if p.is_file()}
+        return stored_files(spark, output_dir, "landing")
 
     assert land("a long old copy") == {"a/x": "a long old copy", "a/y": "origin"}
     assert land("new") == {"a/x": "new", "a/y": "origin"}
@@ -83,13 +104,85 @@ def test_landing_prefers_the_mirror_and_overwrites(spark, tables, output_dir, ca
     assert tuples(Output(spark, output_dir).read("failed_folders")) == [("b", 1)]
 
 
+def test_landed_files_keep_their_names_and_none_stays_stale(spark, tables, output_dir):
+    paths = ["x/sales 2025 é.csv", "x/" + "数" * 30 + ".csv", "x/_a:b.csv", "y/gone.csv"]
+    land_raw_folders(spark, tables(stored_files=[{"file_path": p} for p in paths]), output_dir)
+    assert set(stored_files(spark, output_dir, "landing")) == set(paths)
+    later = [{"file_path": path} for path in (paths[0], "z/" + "n" * 300)]
+    later.append({"file_path": paths[3], "http_status": 500})
+    landed = land_raw_folders(spark, tables(stored_files=later), output_dir)
+    assert set(stored_files(spark, output_dir, "landing")) == {paths[0]}
+    assert tuples(landed.select("folder", "folder_ok")) == [("x", True), ("y", False), ("z", False)]
+
+
+@pytest.fixture
+def demo_with_folders(tables):
+    def folder(name, file_format, **targets):
+        return {"source_folder": f"data/{name}", "source_format": file_format, **targets}
+
+    pq.write_table(pa.table({"n": [5, 6]}), parquet := io.BytesIO())
+    here = "`{{CATALOG}}`.`{{SCHEMA}}`"
+    total = f"""
+        CREATE OR REPLACE TABLE {here}.total COMMENT 'by {{{{CURRENT_USER}}}}' AS SELECT sum(n) AS n
+        FROM (TABLE {here}.near UNION ALL TABLE {here}.far
+              UNION ALL SELECT n FROM json.`/Volumes/{{{{CATALOG}}}}/raw/notes`)"""
+    folders = [
+        folder("a", "csv", target_table_name="near"),
+        folder("b", "parquet", target_table_name="far"),
+        folder("notes", "json", target_volume_folder="raw_notes"),
+        folder("a", "avro", target_table_name="odd"),
+        folder("none", "csv", target_table_name="empty"),
+    ]
+    return tables(
+        demo_catalog=[{"demo_name": "one", "data_folders": folders, "sql_queries": [[total], None]}],
+        stored_files=[
+            {"file_path": "data/a/1.csv", "content": "n\n1\n2"},
+            {"file_path": "data/notes/1.json", "content": '{"n": 100}'},
+            {"file_path": "data/notes/2.json", "http_status": 500},
+        ],
+        stored_blobs=[
+            {"file_path": "data/b/1.parquet", "http_status": 403},
+            {
+                "store": "mirror",
+                "file_path": "data/b/1.parquet",
+                "content_base64": base64.b64encode(parquet.getvalue()).decode(),
+            },
+        ],
+    )
+
+
+def test_declared_folders_are_loaded_or_reported(spark, demo_with_folders, output_dir):
+    assert tuples(load_demo_tables(spark, demo_with_folders, output_dir).drop("demo_name")) == [
+        (0, "near", "direct", 1, 0, 2, 0),
+        (1, "far", "landing", 1, 0, 2, 0),
+        (2, "raw_notes", "landing", 1, 1, 0, 0),
+        (3, "odd", "bad_format", 0, 0, 0, 0),
+        (4, "empty", "no_files", 0, 0, 0, 0),
+    ]
+    output = Output(spark, output_dir)
+    records = output.read("demo_tables").select("table_name", "fields.n")
+    assert tuples(records) == [("far", "5"), ("far", "6"), ("near", "1"), ("near", "2")]
+    assert tuples(output.read("skipped_files")) == [("one", 2, "data/notes/2.json", "not_fetched")]
+    assert Path(output.files("demo_landing").current(), "one/raw_notes/1.json").exists()
+
+
+def test_a_demo_gets_typed_tables_and_runs_its_own_sql(spark, demo_with_folders, output_dir, caplog):
+    names = ("demo_catalog", "stored_files", "stored_blobs")
+    catalog, *stores = read_tables(spark, demo_with_folders, *names)
+    schema = Output(spark, output_dir).schema()
+    set_up_demo(schema, catalog, data_files(*stores), "one", "ann@example.test")
+    assert tuples(schema.table("total")) == [(114,)]
+    assert spark.catalog.getTable(schema.sql_name("total")).description == "by ann@example.test"
+    assert "data/none is skipped (no_files)" in caplog.text
+
+
 def test_a_second_load_through_the_landing_zone_changes_no_table(spark, tables, output_dir):
     assert tuples(
         land_then_table(spark, tables(stored_files=[FEEDBACK_FILE]), output_dir)
     ) == [(None, 1, 1, 4.0)]
     changed = tables(stored_files=[{**FEEDBACK_FILE, "content": "{}"}])
     assert tuples(land_then_table(spark, changed, output_dir)) == [(None, 1, 1, 4.0)]
-    assert Path(output_dir, "landing/raw_feedback/a.json").read_text() == "{}"
+    assert stored_files(spark, output_dir, "landing/raw_feedback") == {"a.json": "{}"}
 
 
 def test_records_of_unknown_layout_are_keyed_by_their_own_names(spark):

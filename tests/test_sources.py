@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec, KeyViolation, MissingSchema
+from demoyard.session import REQUIRED_SETTINGS
 from demoyard.sources import folders, stored
 from demoyard.sources.folders import list_files, scan_folder, write_files
 from demoyard.sources.output import Output
@@ -14,6 +15,7 @@ from demoyard.sources.records import parse_records
 from demoyard.sources.schemas import Field, ForeignKey, Schema, TableSpec
 from demoyard.sources.scratch import materialize, shared_folder
 from demoyard.sources.stored import StoredTable
+from demoyard.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of, settings, tuples
 
 
@@ -33,7 +35,7 @@ def test_upsert_replaces_whole_keys_and_treats_nulls_as_equal(spark, pairs, outp
 
 
 def test_many_upserts_are_compacted(spark, pairs, output_dir, monkeypatch):
-    monkeypatch.setattr(stored, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(stored, "WRITES_BEFORE_COMPACTION", 2)
     table = StoredTable(spark, output_dir)
     for n in range(6):
         table.upsert(pairs((n % 2, str(n))), ["k"], batch_id=n)
@@ -42,6 +44,30 @@ def test_many_upserts_are_compacted(spark, pairs, output_dir, monkeypatch):
     assert not set(table.current_folders()) & set(table.superseded_folders())
 
 
+def test_only_touched_parts_are_read_and_rewritten(spark, pairs, output_dir, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_BEFORE_COMPACTION", 2)
+    table = StoredTable(spark, output_dir, part="k % 10")
+    assert tuples(table.upsert(pairs(), ["k"])) == tuples(StoredTable(spark, output_dir).read()) == []
+    table.upsert(pairs(*[(k, "old") for k in range(30)]), ["k"])
+    for n in range(5):
+        table.upsert(pairs((3, str(n))), ["k"])
+    beside = table.read_beside(pairs((43, "any")))
+    assert_same_rows(tuples(beside), [(3, "4"), (13, "old"), (23, "old")])
+    assert all("part=3" in file for file in beside.inputFiles()) and len(beside.inputFiles()) <= 3
+    assert len(list(Path(output_dir).glob("*/part=4"))) == 1
+    assert StoredTable(spark, output_dir).read().count() == 30
+
+
+def test_reading_keeps_the_settings_that_a_caller_chose(spark, tiny_dir):
+    own, (name,) = spark.newSession(), REQUIRED_SETTINGS
+    own.conf.set(name, "false")
+    read_table(own, tiny_dir, "demo_catalog")
+    assert own.conf.get(name) == "false"
+    own.conf.unset(name)
+    read_table(own, tiny_dir, "mail_events")
+    assert own.conf.get(name, None) is None
+
+
 def test_a_repeated_batch_is_written_once(spark, pairs, output_dir):
     StoredTable(spark, output_dir).append(pairs((1, "first")), batch_id=0)
     again = StoredTable(spark, output_dir)
@@ -140,17 +166,19 @@ def test_json_records_are_checked_at_every_depth(spark):
 def test_written_files_stay_below_their_root(spark, tmp_path, capsys):
     rows = [("a/b.txt.gz", "é"), ("../../up", "x"), ("/top", "y"), ("none", None)]
     root = tmp_path / "deep" / "site root"
-    write_files(spark.createDataFrame(rows, "p string, c string"), str(root), "p", "c")
+    refused = write_files(spark.createDataFrame(rows, "p string, c string"), str(root), "p", "c")
     files = [file for file in tmp_path.rglob("*") if file.is_file()]
     written = {str(file.relative_to(root)): file.read_text() for file in files}
-    assert written == {"a/b.txt.gz": "é", "~../~../up": "x", "~/top": "y", "none": ""}
+    assert written == {"a/b.txt.gz": "é", "none": ""}
+    assert tuples(refused) == [("../../up",), ("/top",)]
     listing = list_files(spark, str(Path(root, "a")))
     assert tuples(listing.select("file_name", "size")) == [("b.txt.gz", 2)]
     assert "content" not in plan_of(listing, capsys)
 
 
-def test_no_file_is_lost_to_a_path_that_the_disk_refuses(spark, tmp_path):
+def test_a_path_that_the_disk_refuses_is_reported_and_not_renamed(spark, tmp_path):
     paths = ["x" * 300 + ".json", "a", "a/b", "a/b/c", "d/e", "d"]
-    write_files(spark.createDataFrame(zip(paths), "p string").coalesce(1), str(tmp_path), "p", "p")
-    assert sorted(f.read_text() for f in tmp_path.rglob("*") if f.is_file()) == sorted(paths)
-    assert len(list(tmp_path.glob("*.json"))) == 1
+    files = spark.createDataFrame(zip(paths), "p string").coalesce(1)
+    refused = [row.path for row in write_files(files, str(tmp_path), "p", "p").collect()]
+    assert sorted(f.read_text() for f in tmp_path.rglob("*") if f.is_file()) == ["a", "d/e"]
+    assert refused == [paths[0], "a/b", "a/b/c", "d"]
