@@ -21,6 +21,7 @@ CLUSTER_DEFAULTS = "resources/default_cluster_config.json"
 CLOUD_DEFAULTS = {cloud: f"resources/default_cluster_config-{cloud}.json" for cloud in CLOUDS}
 JOB_CLUSTER_DEFAULTS = "resources/default_cluster_job_config.json"
 SERVERLESS_CLIENT = "2"
+NODE_TYPE_KEYS = ("node_type_id", "driver_node_type_id")
 
 
 def _default_layers(files: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -46,7 +47,14 @@ def cloud_defaults(files: DataFrame, general_file: str) -> Column:
     return _default_layers(files, [general_file, *CLOUD_DEFAULTS.values()]).select(merged).scalar()
 
 
-def _without_workers_if_single_node(settings: Column) -> Column:
+def default_settings(files: DataFrame, path: str) -> Column:
+    """The leaves of one file of defaults."""
+    return _default_layers(files, [path]).select(_layer(path)).scalar()
+
+
+def without_workers_if_single_node(settings: Column) -> Column:
+    """Settings in which a single-node cluster has no autoscaling and no workers."""
+
     def is_single_node(one: Column) -> Column:
         profile = one["path"] == F.lit(["spark_conf", "spark.cluster.profile"])
         return profile & (one["value"] == "singleNode")
@@ -72,7 +80,7 @@ def cluster_settings(catalog: DataFrame, files: DataFrame) -> DataFrame:
         .select(
             "demo_name",
             "cloud",
-            let(overlay("defaults", "own"), _without_workers_if_single_node).alias("settings"),
+            let(overlay("defaults", "own"), without_workers_if_single_node).alias("settings"),
         )
     )
 
@@ -96,7 +104,6 @@ def job_cluster_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     What the workflow sets itself always stays, even an explicit null.
     """
     catalog, files = read_tables(spark, data_dir, "demo_catalog", "stored_files")
-    defaults = _default_layers(files, [JOB_CLUSTER_DEFAULTS]).select(_layer(JOB_CLUSTER_DEFAULTS))
     # Settings are taken from the text, as parsed values forget the order of keys inside lists.
     as_written = F.from_json("workflow.definition", "settings struct<job_clusters array<string>>")
     clusters = (
@@ -113,7 +120,7 @@ def job_cluster_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     own = compute_once(compute_once(clusters, text=text), own=leaves_of("text", "workflow"))
     keys = ("demo_name", "workflow_index", "cluster_index")
     return (
-        own.withColumn("defaults", defaults.scalar())
+        own.withColumn("defaults", default_settings(files, JOB_CLUSTER_DEFAULTS))
         .select(*keys, F.explode(overlay("defaults", "own")).alias("leaf"))
         .select(*keys, *setting_columns("leaf"), F.expr("leaf.layer = 'default' AS from_default"))
     )

@@ -21,6 +21,7 @@ from demoyard.functions.json_values import (
 )
 from demoyard.functions.text import replace_matches
 from demoyard.operators.latest import keep_greatest
+from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
 from demoyard.sources.output import Output
 from demoyard.sources.scratch import materialize
@@ -105,7 +106,15 @@ def scan_bundle_configs(
 
 
 def _revised_rows(incoming: DataFrame, existing: DataFrame, schema: StructType) -> DataFrame:
-    """Catalogue rows for incoming configs. What a config doesn't state stays as it was."""
+    """Catalogue rows for incoming configs. What a config doesn't state stays as it was.
+
+    A new demo belongs to the repository of the demos in its top folder, if they agree on one.
+    """
+    top_folder = F.substring_index("demo_path", "/", 1)
+    owners = existing.groupBy(top_folder.alias("top_folder")).agg(
+        F.expr("IF(min(repo_id) = max(repo_id), min(repo_id), NULL) AS folder_repo")
+    )
+    incoming = lookup_join(incoming.withColumn("top_folder", top_folder), owners, ["top_folder"])
     before = existing.select("demo_name", F.struct("*").alias("before"))
     merged = compute_once(incoming.join(before, "demo_name", "left"), stated=F.parse_json("config"))
 
@@ -113,7 +122,8 @@ def _revised_rows(incoming: DataFrame, existing: DataFrame, schema: StructType)
         if name in ("demo_name", *DESCRIBING_COLUMNS):
             return F.col(name)
         stated = value_at("stated", f"$.{name}", schema[name].dataType.simpleString())
-        return F.coalesce(stated, f"before.{name}").alias(name)
+        derived = ["folder_repo"] if name == "repo_id" else []
+        return F.coalesce(stated, f"before.{name}", *derived).alias(name)
 
     return merged.select(*map(value, schema.names))
 
@@ -142,9 +152,14 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge freshly scanned bundle configs into the catalogue by name.
 
     The stored copy `demo_catalog` starts as the input table. Merging the same configs again
-    leaves it unchanged.
+    leaves it unchanged. `demos_without_repository` lists the new demos whose repository can't be
+    told from their config or folder; somebody has to name it.
     """
     files, catalog = read_tables(spark, data_dir, "stored_files", "demo_catalog")
-    stored = Output(spark, output_dir).table("demo_catalog")
+    output = Output(spark, output_dir)
+    stored = output.table("demo_catalog")
     stored.create_if_absent(lambda: catalog)
-    return merge_configs(stored, read_configs(files))
+    merged = merge_configs(stored, read_configs(files))
+    unplaced = stored.read().where("repo_id IS NULL").select("demo_name", "demo_path")
+    output.publish("demos_without_repository", unplaced)
+    return merged

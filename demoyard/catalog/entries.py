@@ -10,6 +10,10 @@ from demoyard.operators.projection import compute_once
 
 INIT_JOB = "init-job"
 
+# Where a dashboard's definition lies in its demo's folder, before and after its id.
+DASHBOARD_FOLDER = "_resources/dashboards"
+DASHBOARD_ENDING = ".lvdash.json"
+
 
 def notebook_entries(flag: str | None = None) -> Column:
     """A demo's notebooks, code files and folders; only those with `flag` set, if one is named."""

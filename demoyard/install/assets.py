@@ -24,7 +24,7 @@ def upsert_assets(stored: StoredTable, wanted: DataFrame, keys: Sequence[str]) -
     """Merge wanted assets, one per `keys`, and return them with their `asset_id` and `action`.
 
     Of the stored assets with those keys, the one with the least id is updated: it keeps its id and
-    takes every column that `wanted` has. Without one the asset is created. Merging again finds
+    takes every value that `wanted` has. Without one the asset is created. Merging again finds
     what was created, so nothing is ever doubled.
     """
     existing = stored.read()
@@ -32,8 +32,11 @@ def upsert_assets(stored: StoredTable, wanted: DataFrame, keys: Sequence[str]) -
         F.min_by(F.struct("*"), F.struct("asset_id")).alias("found")
     )
     matched = materialize(wanted.join(first, list(keys), "left"))
-    columns = [name if name in wanted.columns else f"found.{name}" for name in existing.columns]
-    stored.upsert(matched.select(*columns), ASSET_IDENTITY)
+    columns = [
+        f"coalesce({name}, found.{name}) AS {name}" if name in wanted.columns else f"found.{name}"
+        for name in existing.columns
+    ]
+    stored.upsert(matched.selectExpr(*columns), ASSET_IDENTITY)
     return matched.selectExpr(
         *wanted.columns, "found.asset_id", "IF(found IS NULL, 'create', 'update') AS action"
     )

@@ -78,7 +78,7 @@ def delivered_entries(accepted: DataFrame, catalog: DataFrame) -> DataFrame:
     ).selectExpr("install_id", "entry_index", "demo_folder || '/' || path AS target_path")
 
 
-def _record(table: StoredTable, rows: DataFrame, install_id: int | None) -> None:
+def record_installs(table: StoredTable, rows: DataFrame, install_id: int | None) -> None:
     """Replace the whole table, or only what it says about one install."""
     if install_id is None or not table.exists():
         table.replace(rows)
@@ -110,7 +110,6 @@ def install_demos(
         "installed_entries": delivered_entries(accepted, catalog),
     }
     output = Output(spark, output_dir)
-    run_together(
-        spark, [partial(_record, output.table(n), rows, install_id) for n, rows in tables.items()]
-    )
+    writes = [partial(record_installs, output.table(n), r, install_id) for n, r in tables.items()]
+    run_together(spark, writes)
     return calls

@@ -3,27 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demoyard.catalog.entries import clean_paths
+from demoyard.catalog.entries import DASHBOARD_ENDING, DASHBOARD_FOLDER, clean_paths
 from demoyard.functions.arrays import entries
 from demoyard.functions.paths import lineage, parent_of
 from demoyard.functions.templates import fill_keys, unknown_keys
 from demoyard.functions.text import joined, replace_first
-from demoyard.install.context import NAMESPACE_COLUMNS, for_each_install, template_values
+from demoyard.install.context import (
+    NAMESPACE_COLUMNS,
+    for_each_install,
+    installed_only,
+    template_values,
+)
 from demoyard.install.namespaces import retarget_code, retarget_dashboard
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
 from demoyard.sources.output import Output
-from demoyard.sources.stores import by_path, code_files, store_objects
+from demoyard.sources.stores import by_path, code_files, store_objects, with_content
 from demoyard.sources.tables import read_tables
 from demoyard.usage.tracker import tracker_url
 
-DASHBOARD_FOLDER = "/_resources/dashboards/"
-DASHBOARD_ENDING = ".lvdash.json"
-
 # The place in a dashboard's definition that waits for the uid of its room.
 ROOM_SLOT = r'"overrideId"\s*:\s*""'
 
 
+def tailor_code_files(installs: DataFrame, catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per install and Python or SQL file of its demo, with the rewritten `content`."""
+    in_folders = code_files(files).select(
+        "file_id", "file_path", F.explode(lineage(parent_of("file_path"))).alias("demo_path")
+    )
+    demos = installed_only(catalog.select("demo_name", "demo_path", *NAMESPACE_COLUMNS), installs)
+    listed = lookup_join(in_folders, demos, ["demo_path"], "inner")
+    return for_each_install(installs, with_content(listed, code_files(files))).select(
+        "install_id", "demo_path", "file_path", retarget_code("content").alias("content")
+    )
+
+
 def install_code_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -31,42 +45,24 @@ def install_code_files(
 
     Writes `installed_code_files`, one row per install and file.
     """
-    installs, catalog, files = read_tables(
-        spark, data_dir, "installs", "demo_catalog", "stored_files"
-    )
-    in_folders = code_files(files).select(
-        "file_path", "content", F.explode(lineage(parent_of("file_path"))).alias("demo_path")
-    )
-    demos = catalog.select("demo_name", "demo_path", *NAMESPACE_COLUMNS)
-    demo_files = lookup_join(in_folders, demos, ["demo_path"], "inner")
-    tailored = for_each_install(installs, demo_files).select(
-        "install_id", "file_path", retarget_code("content").alias("content")
-    )
+    tables = read_tables(spark, data_dir, "installs", "demo_catalog", "stored_files")
+    tailored = tailor_code_files(*tables).drop("demo_path")
     return Output(spark, output_dir).publish("installed_code_files", tailored)
 
 
-def install_dashboards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Tailor each dashboard to every install: its catalog and schema, its room and a legal name.
-
-    Writes `installed_dashboards`, and `missing_dashboards` for definitions that the repository
-    lacks.
-    """
-    installs, catalog, files = read_tables(
-        spark, data_dir, "installs", "demo_catalog", "stored_files"
-    )
-    path = joined(F.col("demo_path"), DASHBOARD_FOLDER, F.col("board.id"), DASHBOARD_ENDING)
-    listed = catalog.select(
+def tailor_dashboards(installs: DataFrame, catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per install and dashboard, whose `definition` is null if its file is missing."""
+    path = joined(F.col("demo_path"), f"/{DASHBOARD_FOLDER}/", F.col("board.id"), DASHBOARD_ENDING)
+    listed = installed_only(catalog, installs).select(
         "demo_name",
         "demo_path",
         *NAMESPACE_COLUMNS,
         F.posexplode(entries("dashboards")).alias("dashboard_index", "board"),
-    ).withColumn("file_path", path)
+    )
     stored = store_objects(files, "repo").where(F.col("file_path").endswith(DASHBOARD_ENDING))
-    boards = lookup_join(listed, by_path(stored, "content"), ["file_path"])
+    boards = lookup_join(listed.withColumn("file_path", path), by_path(stored), ["file_path"])
     pairs = compute_once(
-        for_each_install(installs, boards),
+        for_each_install(installs, with_content(boards, stored)),
         room_uid=F.expr(
             "get(filter(created, c -> c.kind = 'room' AND c.id = board.room_id), 0).uid"
         ),
@@ -76,18 +72,27 @@ def install_dashboards(
         "retargeted", ROOM_SLOT, joined('"overrideId": "', F.col("room_uid"), '"')
     )
     definition = F.when(F.expr("room_uid <> ''"), with_room).otherwise(F.col("retargeted"))
-    output = Output(spark, output_dir)
-    tailored = output.publish(
-        "installed_dashboards",
-        pairs.select(
-            "install_id",
-            "dashboard_index",
-            F.expr("replace(board.name, '/', '') AS display_name"),
-            "room_uid",
-            definition.alias("definition"),
-            "file_path",
-        ),
+    return pairs.select(
+        "install_id",
+        "dashboard_index",
+        F.expr("replace(board.name, '/', '') AS display_name"),
+        "room_uid",
+        definition.alias("definition"),
+        "file_path",
     )
+
+
+def install_dashboards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tailor each dashboard to every install: its catalog and schema, its room and a legal name.
+
+    Writes `installed_dashboards`, and `missing_dashboards` for definitions that the repository
+    lacks.
+    """
+    tables = read_tables(spark, data_dir, "installs", "demo_catalog", "stored_files")
+    output = Output(spark, output_dir)
+    tailored = output.publish("installed_dashboards", tailor_dashboards(*tables))
     missing = tailored.where("definition IS NULL").select(
         "install_id", "dashboard_index", "file_path"
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import first_where, map_of
 from demoyard.functions.text import replace_each, user_name
-from demoyard.operators.lookup import fan_out_join
-from demoyard.operators.sizing import WORK_BYTES, spread
+from demoyard.operators.lookup import fan_out_join, lookup_join
+from demoyard.operators.sizing import spread
 
 # The columns of a demo that decide where its data lives.
 NAMESPACE_COLUMNS = ("custom_schema_supported", "default_catalog", "default_schema")
@@ -20,14 +20,17 @@ DEMO_FOLDER = "current_folder || '/' || demo_name"
 ON_CURRENT_CLUSTER = "(use_current_cluster OR serverless OR startswith(demo_name, 'aibi')) IS TRUE"
 
 
-def for_each_install(
-    installs: DataFrame, per_demo: DataFrame, bytes_per_task: int = WORK_BYTES
-) -> DataFrame:
+def for_each_install(installs: DataFrame, per_demo: DataFrame) -> DataFrame:
     """Pair every install with the rows of the demo that it names exactly.
 
     Whatever depends on the demo alone should be worked out in `per_demo`, before it is multiplied.
     """
-    return fan_out_join(spread(installs, "install_id", bytes_per_task), per_demo, ["demo_name"])
+    return fan_out_join(spread(installs, "install_id"), per_demo, ["demo_name"])
+
+
+def installed_only(per_demo: DataFrame, installs: DataFrame) -> DataFrame:
+    """The rows of those demos that some install names exactly."""
+    return lookup_join(per_demo, installs.select("demo_name").distinct(), ["demo_name"], "left_semi")
 
 
 def template_values() -> Column:

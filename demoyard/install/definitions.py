@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demoyard.catalog.compute import (
     JOB_CLUSTER_DEFAULTS,
+    NODE_TYPE_KEYS,
     SERVERLESS_CLIENT,
     cloud_defaults,
     cluster_settings,
@@ -14,10 +15,11 @@ from demoyard.catalog.compute import (
     task_packages,
 )
 from demoyard.catalog.entries import workflows
-from demoyard.functions.arrays import entries, let
+from demoyard.functions.arrays import entries, let, map_of
 from demoyard.functions.json_values import elements, members, with_members, without_members
 from demoyard.functions.settings import leaf, leaves_of, overlay, settings_json
 from demoyard.functions.templates import fill_json_keys
+from demoyard.functions.text import non_empty
 from demoyard.install.compute import cluster_name, pick_warehouses, with_cloud
 from demoyard.install.context import (
     NAMESPACE_COLUMNS,
@@ -32,10 +34,9 @@ from demoyard.sources.tables import read_tables
 
 Edit = Callable[[Column], Column]
 
-NODE_TYPE_KEYS = ("node_type_id", "driver_node_type_id")
-
-# The install calls don't record the caller's cluster, so this key is left for the caller to fill.
-CURRENT_CLUSTER = "{{DYNAMIC_CURRENT_CLUSTER_ID}}"
+# Job templates hold this key until the caller's cluster is known.
+CURRENT_CLUSTER_KEY = "DYNAMIC_CURRENT_CLUSTER_ID"
+UNKNOWN_CLUSTER = "local"
 
 
 def _with_node_types_of_cloud(settings: Column) -> Column:
@@ -50,15 +51,8 @@ def _with_node_types_of_cloud(settings: Column) -> Column:
     return F.array_compact(F.transform(settings, narrowed))
 
 
-def install_cluster_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write out the cluster of every install that gets one, as the JSON to create it from.
-
-    The layers are merged, node types are chosen for the install's cloud and templates are filled.
-    `definition` is null on a cloud for which there are no defaults or no node type.
-    """
-    installs, catalog, files = read_tables(
-        spark, data_dir, "installs", "demo_catalog", "stored_files"
-    )
+def cluster_definitions(installs: DataFrame, catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """The `cluster_name` and JSON `definition` of every install that gets a cluster."""
     demos = catalog.where("create_cluster IS NOT FALSE")
     name = F.array(leaf(F.lit(["cluster_name"]), F.lit("{{CLUSTER_NAME}}"), "text", "install"))
     merged = compute_once(
@@ -73,10 +67,23 @@ def install_cluster_definitions(spark: SparkSession, data_dir: str) -> DataFrame
     )
     values = F.map_concat(template_values(), F.create_map(F.lit("CLUSTER_NAME"), cluster_name()))
     return lookup_join(calls, templates, ["demo_name", "cloud"]).select(
-        "install_id", "cloud", fill_json_keys("template", values).alias("definition")
+        "install_id",
+        "cloud",
+        cluster_name().alias("cluster_name"),
+        fill_json_keys("template", values).alias("definition"),
     )
 
 
+def install_cluster_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out the cluster of every install that gets one, as the JSON to create it from.
+
+    The layers are merged, node types are chosen for the install's cloud and templates are filled.
+    `definition` is null on a cloud for which there are no defaults or no node type.
+    """
+    tables = read_tables(spark, data_dir, "installs", "demo_catalog", "stored_files")
+    return cluster_definitions(*tables).drop("cluster_name")
+
+
 def _each_object(items: Column, edit: Edit) -> Column:
     """A JSON list with `edit` applied to the members of each element that is an object."""
 
@@ -109,9 +116,8 @@ def _on_serverless(task: Column) -> Column:
 
 
 def _on_current_cluster(task: Column) -> Column:
-    moved = with_members(
-        without_members(task, "job_cluster_key"), existing_cluster_id=F.lit(CURRENT_CLUSTER)
-    )
+    cluster = F.lit("{{" + CURRENT_CLUSTER_KEY + "}}")
+    moved = with_members(without_members(task, "job_cluster_key"), existing_cluster_id=cluster)
     return F.when(F.map_contains_key(task, "job_cluster_key"), moved).otherwise(task)
 
 
@@ -155,16 +161,10 @@ def job_templates(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn("template", F.to_json(F.to_variant_object(finished)))
 
 
-def install_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write out every workflow of every install as the JSON settings to create its job from.
-
-    Job clusters get the defaults of the install's cloud. On the caller's own cluster they are
-    dropped, and on serverless compute libraries become environments too. Template keys are filled,
-    those for dataflows and for the chosen warehouse included; a key without a value stays.
-    """
-    installs, catalog, files, assets = read_tables(
-        spark, data_dir, "installs", "demo_catalog", "stored_files", "workspace_assets"
-    )
+def job_definitions(
+    installs: DataFrame, callers: DataFrame, catalog: DataFrame, files: DataFrame, assets: DataFrame
+) -> DataFrame:
+    """The JSON `definition` of every readable workflow of every install."""
     calls = with_cloud(installs).withColumn("runs_on", F.expr(RUNS_ON))
     # The JSON is reworked once per demo, cloud and kind of compute, not once per install.
     variant = ["demo_name", "cloud", "runs_on"]
@@ -177,11 +177,27 @@ def install_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     templates = job_templates(jobs).select(*variant, "workflow_index", "template")
-    calls = for_each_install(calls, catalog.select("demo_name", *NAMESPACE_COLUMNS)).join(
-        pick_warehouses(installs, assets).select("install_id", "warehouse_id"), "install_id"
+    calls = (
+        for_each_install(calls, catalog.select("demo_name", *NAMESPACE_COLUMNS))
+        .join(pick_warehouses(installs, assets).select("install_id", "warehouse_id"), "install_id")
+        .join(callers, "install_id", "left")
     )
-    warehouse = F.expr("map('SHARED_WAREHOUSE_ID', string(warehouse_id))")
-    filled = fill_json_keys("template", F.map_concat(template_values(), warehouse))
+    compute = {
+        "SHARED_WAREHOUSE_ID": F.col("warehouse_id").cast("string"),
+        CURRENT_CLUSTER_KEY: F.coalesce(non_empty("cluster_id"), F.lit(UNKNOWN_CLUSTER)),
+    }
+    filled = fill_json_keys("template", F.map_concat(template_values(), map_of(compute)))
     return lookup_join(calls, templates, variant, "inner").select(
         "install_id", "workflow_index", "runs_on", with_dataflow_uids(filled).alias("definition")
     )
+
+
+def install_job_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out every workflow of every install as the JSON settings to create its job from.
+
+    Job clusters get the defaults of the install's cloud. On the caller's own cluster they give way
+    to its id, and on serverless compute libraries become environments. Template keys are filled,
+    those for dataflows and for the chosen warehouse included; a key without a value stays.
+    """
+    names = ("installs", "install_callers", "demo_catalog", "stored_files", "workspace_assets")
+    return job_definitions(*read_tables(spark, data_dir, *names))

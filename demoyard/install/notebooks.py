@@ -14,6 +14,7 @@ from demoyard.install.context import (
     ON_CURRENT_CLUSTER,
     created_uid,
     for_each_install,
+    installed_only,
 )
 from demoyard.install.namespaces import retarget_code
 from demoyard.notebooks.pages import (
@@ -30,7 +31,7 @@ from demoyard.notebooks.pages import (
 from demoyard.notebooks.rewrites import TRACKER_URL, without_workspace_links
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
-from demoyard.operators.sizing import HEAVY_WORK_BYTES, measured
+from demoyard.operators.sizing import measured
 from demoyard.sources.output import Output
 from demoyard.sources.tables import read_exports, read_table, read_tables
 from demoyard.usage.tracker import tracker_url
@@ -145,8 +146,9 @@ def tailor_pages(installs: DataFrame, catalog: DataFrame, exports: DataFrame) ->
     All three are null for a page that can't be read.
     """
     view_url = tracker_url(F.lit("VIEW"), joined("/", F.col("notebook_path")))
+    pages = _prepared_pages(exports, installed_only(catalog, installs))
     pairs = compute_once(
-        for_each_install(installs, _prepared_pages(exports, catalog), HEAVY_WORK_BYTES),
+        for_each_install(installs, pages),
         links=resolved_links("tagged"),
         pixel=joined(PIXEL_OPENING, view_url, '"'),
         shipped=F.transform(editable_cells("model"), without_workspace_links),

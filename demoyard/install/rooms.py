@@ -18,6 +18,13 @@ SECTION_DIGITS = {
 }
 ID_LENGTH = 32
 
+# Besides its instructions, a room has these lists of texts and of pairs of texts.
+TEXT_LISTS = ("table_identifiers", "curated_questions", "function_names")
+TEXT_PAIRS = {
+    "sql_instructions": ("title", "content"),
+    "benchmarks": ("question_text", "answer_text"),
+}
+
 PLACEHOLDER_MARK = "mock_table"
 
 
@@ -35,6 +42,29 @@ def _section(
     return json_text(F.transform(entries(items), entry))
 
 
+def room_texts(room: Column) -> Column:
+    """All the texts that go into a room's definition."""
+    lists = [room[name] for name in TEXT_LISTS]
+    lists += [room[name][field] for name, fields in TEXT_PAIRS.items() for field in fields]
+    return F.concat(*map(entries, [F.array(room["instructions"]), *lists]))
+
+
+def with_room_texts(room: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """A room with `rewrite` applied to each of its `room_texts`."""
+
+    def pairs(name: str) -> Column:
+        fields = TEXT_PAIRS[name]
+        return F.transform(
+            entries(room[name]), lambda pair: F.struct(*[rewrite(pair[f]).alias(f) for f in fields])
+        )
+
+    return F.struct(
+        rewrite(room["instructions"]).alias("instructions"),
+        *[F.transform(room[name], rewrite).alias(name) for name in TEXT_LISTS],
+        *[pairs(name).alias(name) for name in TEXT_PAIRS],
+    )
+
+
 def room_payload(room: Column) -> Column:
     """The JSON definition of a room. Optional sections without entries are left out."""
 

@@ -160,4 +160,5 @@ def require_successful_setup(statuses: DataFrame) -> None:
         for row in problems.take(PROBLEMS_SHOWN)
     ]
     if lines:
-        raise GateFailed("set-up is not complete; the first problems are\n" + "\n".join(lines))
+        heading = f"set-up is not complete for {problems.count()} installs; the first are"
+        raise GateFailed("\n".join([heading, *lines]))

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from demoyard.catalog.entries import bundled
 from demoyard.errors import GateFailed
-from demoyard.notebooks.pages import readable_pages
-from demoyard.operators.latest import keep_greatest
+from demoyard.functions.arrays import let
+from demoyard.notebooks.pages import commands, readable_pages, with_model, with_page
 from demoyard.operators.lookup import lookup_join
-from demoyard.operators.sizing import measured
 from demoyard.plans.stages import stage
-from demoyard.release.packaging import package_pages
+from demoyard.release.packaging import has_old_setup, package_pages, without_build_traces
 from demoyard.runs.history import demo_jobs, with_test_run
 from demoyard.sources.output import Output
 from demoyard.sources.scratch import materialize
@@ -39,26 +38,40 @@ def assess_demos(demos: DataFrame, assets: DataFrame, polls: DataFrame) -> DataF
     )
 
 
-def bundle_files(passed: DataFrame, catalog: DataFrame, exports: DataFrame) -> DataFrame:
-    """The `file` and `content` rows of the bundles of demos given with their test's `run_id`.
+def choose_pages(passed: DataFrame, exports: DataFrame) -> DataFrame:
+    """Each readable page of the demos that are given with their test's `run_id`, without its html.
 
-    Of a notebook's readable pages, the one with that run's results is preferred, then the newest.
+    `rejected` marks those that include the old shared set-up.
     """
-    demos = catalog.join(passed.selectExpr("demo_name", "run_id AS test_run"), "demo_name")
-    tests = measured(demos.select("demo_name", "test_run", "env_version"))
-    candidates = (
-        lookup_join(exports, tests, ["demo_name"], "inner")
-        .where("run_id IS NULL OR run_id = test_run")
-        .drop("test_run", "task_key")
+    tests = passed.selectExpr("demo_name", "explode(array_distinct(array(run_id, NULL))) run_id")
+    origin = F.struct("demo_name", "run_id")
+    candidates = lookup_join(
+        exports.withColumn("origin", origin),
+        tests.select(origin.alias("origin")),
+        ["origin"],
+        "left_semi",
     )
-    preference = ["run_id", "exported_at", "export_id"]
-    pages = package_pages(readable_pages(candidates)).selectExpr(
-        "demo_name", "notebook_path || '.html' AS file", "html AS content", *preference
+    cleaned = F.transform(commands("model"), lambda text: without_build_traces(text))
+    page = ["demo_name", "notebook_path", "run_id", "exported_at", "export_id"]
+    return readable_pages(candidates).select(*page, let(cleaned, has_old_setup).alias("rejected"))
+
+
+def bundle_files(demos: DataFrame, pages: DataFrame, exports: DataFrame) -> DataFrame:
+    """The `file` and `content` rows of the demos' bundles, from pages as by `choose_pages`.
+
+    Of a notebook's pages, the one with the test's results is preferred, then the newest. Only that
+    one is cleaned and encoded.
+    """
+    winners = (
+        pages.where("NOT rejected")
+        .groupBy("demo_name", "notebook_path")
+        .agg(F.expr("max((run_id, exported_at, export_id)).export_id AS export_id"))
     )
-    settings = demos.select(
-        "demo_name", F.lit(SETTINGS_FILE), F.to_json(F.struct(*catalog.columns))
+    versioned = lookup_join(winners, demos.select("demo_name", "env_version"), ["demo_name"])
+    packaged = package_pages(with_model(with_page(versioned, exports))).selectExpr(
+        "demo_name", "notebook_path || '.html' AS file", "html AS content"
     )
-    return keep_greatest(pages, ["demo_name", "file"], preference).drop(*preference).union(settings)
+    return packaged.union(demos.select("demo_name", F.lit(SETTINGS_FILE), F.to_json(F.struct("*"))))
 
 
 def release_all_demos(
@@ -68,6 +81,7 @@ def release_all_demos(
 
     Each packaged demo's pages and settings replace its earlier ones in `bundles`; the bundles of a
     release with a failure stay as they were. `failed_demos` names the job and run to look at.
+    Pages that include the old shared set-up are not shipped, but listed in `rejected_pages`.
     """
     output = Output(spark, output_dir)
     with stage("gather"):
@@ -84,10 +98,20 @@ def release_all_demos(
         )
         output.publish("failed_demos", failed)
     with stage("package"):
-        bundles = output.table("bundles")
-        files = bundle_files(assessed.where("packaged"), catalog, read_exports(spark, data_dir))
-        bundles.upsert(files, ["demo_name"])
-    pages = bundles.read().where(F.col("file") != SETTINGS_FILE).groupBy("demo_name").count()
-    return assessed.join(pages, "demo_name", "left").selectExpr(
-        "* EXCEPT (job_id, count)", "IF(packaged, zeroifnull(count), 0) AS page_count"
+        passed = assessed.where("packaged")
+        pages = materialize(choose_pages(passed, read_exports(spark, data_dir)))
+        demos = catalog.join(passed, "demo_name", "left_semi")
+        files = bundle_files(demos, pages, read_table(spark, data_dir, "notebook_exports"))
+        output.table("bundles").upsert(files, ["demo_name"])
+        rejected = pages.where("rejected").select("demo_name", "notebook_path", "export_id")
+        output.publish("rejected_pages", rejected)
+    counts = (
+        pages.groupBy("demo_name", "notebook_path")
+        .agg(F.every("rejected").alias("rejected"))
+        .groupBy("demo_name")
+        .agg(
+            F.expr("count_if(NOT rejected) AS page_count"),
+            F.expr("count_if(rejected) AS rejected_count"),
+        )
     )
+    return assessed.drop("job_id").join(counts, "demo_name", "left").fillna(0, counts.columns[1:])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from demoyard.catalog.entries import notebook_entries
 from demoyard.functions import ColumnOrName, as_column
 from demoyard.functions.arrays import let
+from demoyard.functions.exact_json import parse_exact, unmarked
 from demoyard.functions.json_values import is_true, member, members, value_at, with_members
 from demoyard.functions.paths import clean_path, collapse_climbs
 from demoyard.functions.text import replace_each
@@ -39,18 +40,17 @@ UNCOMMENT_MARK = "UNCOMMENT_FOR_DEMO"
 HIDE_MARK = "#hide_this_code"
 DRY_RUN_RESULT = "This query is syntactically valid"
 
+SOURCE_COLUMNS = ("pre_run", "run_id", "object_type", "file_id")
 
-def package_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+
+def manifest_entries(
+    catalog: DataFrame, assets: DataFrame, polls: DataFrame, files: DataFrame
 ) -> DataFrame:
-    """Find the source of every entry of every bundle, and name its packaged file.
+    """Every entry of every bundle with its `status`, its source and its `bundle_file`.
 
     A notebook that the test runs is taken from its task, results included; anything else comes
-    from the repository. Writes `manifest`, and `blocking_entries` for those without a source.
+    from the repository.
     """
-    catalog, assets, polls, files = read_tables(
-        spark, data_dir, "demo_catalog", "workspace_assets", "job_runs", "stored_files"
-    )
     ran = "transform(tasks, task -> struct(task.task_key, task.notebook_path)) AS ran"
     demos = catalog.where("bundle").select("demo_name", "demo_path", "notebooks")
     listed = (
@@ -62,6 +62,7 @@ def package_manifest(
             "entry_index",
             "clean_path",
             "entry.pre_run",
+            "run_id",
             "result_state",
             F.expr("get(filter(ran, task -> endswith(task.notebook_path, clean_path)), 0) AS task"),
             collapse_climbs(F.expr("demo_path || '/' || entry.path")).alias("file_path"),
@@ -73,7 +74,7 @@ def package_manifest(
              WHEN object_type IS NULL THEN 'missing'
              WHEN object_type IN ('NOTEBOOK', 'DIRECTORY', 'FILE') THEN 'ok'
              ELSE 'unsupported' END"""
-    manifest = (
+    return (
         lookup_join(listed, by_path(store_objects(files, "repo"), "object_type"), ["file_path"])
         .withColumn("status", F.expr(status))
         .selectExpr(
@@ -86,10 +87,23 @@ def package_manifest(
                                   WHEN pre_run OR object_type = 'NOTEBOOK' THEN '.html'
                                   WHEN object_type = 'DIRECTORY' THEN '.zip'
                                   ELSE '' END AS bundle_file""",
+            *SOURCE_COLUMNS,
         )
     )
+
+
+def package_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find the source of every entry of every bundle, and name its packaged file.
+
+    Writes `manifest`, and `blocking_entries` for those without a source.
+    """
+    tables = read_tables(
+        spark, data_dir, "demo_catalog", "workspace_assets", "job_runs", "stored_files"
+    )
     output = Output(spark, output_dir)
-    manifest = output.publish("manifest", manifest)
+    manifest = output.publish("manifest", manifest_entries(*tables).drop(*SOURCE_COLUMNS))
     output.publish(
         "blocking_entries", manifest.where("status <> 'ok'").drop("task_key", "bundle_file")
     )
@@ -113,10 +127,10 @@ def _with_clean_results(cell: Column) -> Column:
     def clean(results: Column) -> Column:
         # Results nest freely, so they are rewritten as JSON text, where line breaks are escapes.
         text = without_build_traces(results, white_space=r"(?: |\\[tnfr]|\\u000B)")
-        changed = let(text, lambda new: F.when(new != results, F.try_parse_json(new)))
+        changed = let(text, lambda new: F.when(new != results, parse_exact(new)))
         return let(changed, lambda new: F.when(F.isnotnull(new), with_fields(cell, results=new)))
 
-    return F.coalesce(let(F.to_json(member(cell["source"], "results")), clean), cell)
+    return F.coalesce(let(unmarked(F.to_json(member(cell["source"], "results"))), clean), cell)
 
 
 def _with_hide_flags(cell: Column) -> Column:
@@ -133,6 +147,15 @@ def _with_hide_flags(cell: Column) -> Column:
     )
 
 
+def _mentions(texts: ColumnOrName, name: str) -> Column:
+    return F.exists(texts, lambda text: text.contains(name))
+
+
+def has_old_setup(cleaned_texts: ColumnOrName) -> Column:
+    """Whether a page's cleaned commands include the old shared set-up and not the new one."""
+    return ~_mentions(cleaned_texts, GLOBAL_SETUP) & _mentions(cleaned_texts, OLD_GLOBAL_SETUP)
+
+
 def package_pages(pages: DataFrame) -> DataFrame:
     """Clean pages that have their `model` and their demo's `env_version` for shipping.
 
@@ -152,10 +175,6 @@ def package_pages(pages: DataFrame) -> DataFrame:
             F.coalesce("env_version", F.lit(DEFAULT_ENV_VERSION)),
         ),
     )
-
-    def mentions(name: str) -> Column:
-        return F.exists("cells.text", lambda text: text.contains(name))
-
     environment = with_members(
         members("model", "$.environmentMetadata"), client=F.col("env_client").cast("string")
     )
@@ -164,11 +183,15 @@ def package_pages(pages: DataFrame) -> DataFrame:
     )
     status = (
         F.when(F.isnull("model"), "unreadable")
-        .when(~F.col("needs_global_setup") & mentions(OLD_GLOBAL_SETUP), "rejected")
+        .when(has_old_setup("cells.text"), "rejected")
         .otherwise("ok")
     )
-    return pages.withColumn("needs_global_setup", mentions(GLOBAL_SETUP)).withColumns(
-        {"status": status, "html": F.when(F.isnotnull("model"), encoded)}
+    return pages.withColumns(
+        {
+            "needs_global_setup": _mentions("cells.text", GLOBAL_SETUP),
+            "status": status,
+            "html": F.when(F.isnotnull("model"), encoded),
+        }
     )
 
 
@@ -191,6 +214,7 @@ def package_notebooks(
         )
 
     versions = read_table(spark, data_dir, "demo_catalog").select("demo_name", "env_version")
+    versions = versions.where(F.col("env_version") != DEFAULT_ENV_VERSION)
     exports = lookup_join(read_exports(spark, data_dir), measured(versions), ["demo_name"])
     pages = package_pages(with_model(exports))
     page, shipped = ("export_id", "demo_name", "notebook_path", "status"), F.expr("status = 'ok'")

@@ -1,7 +1,5 @@
 """The static site that shows each demo to people who haven't installed it."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +22,9 @@ from demoyard.notebooks.pages import (
 from demoyard.notebooks.rewrites import without_robots_tag
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.projection import compute_once
-from demoyard.plans.concurrency import run_together
 from demoyard.sources.folders import write_files
 from demoyard.sources.output import Output
-from demoyard.sources.stores import by_path, code_files, code_language
+from demoyard.sources.stores import by_path, code_files, code_language, with_content
 from demoyard.sources.tables import read_table, read_tables
 
 
@@ -90,26 +87,35 @@ def _document(title: Column, *body: Column | str) -> Column:
     )
 
 
-def _notebook_pages(paths: DataFrame, exports: DataFrame) -> DataFrame:
-    newest = exports.groupBy("demo_name", F.col("notebook_path").alias("clean_path")).agg(
-        F.expr("max((exported_at, export_id)).export_id AS export_id")
-    )
-    pages = compute_once(
-        with_model(with_page(paths.join(newest, ["demo_name", "clean_path"], "left"), exports)),
-        cells=rewrite_commands(without_marked_cells(editable_cells("model")), with_site_links),
-    )
+def with_site_page(pages: DataFrame) -> DataFrame:
+    """Add to pages with their `model` the `cells` that the site shows, and the finished `page`."""
+    shown = rewrite_commands(without_marked_cells(editable_cells("model")), with_site_links)
     summary = summary_html(markdown_commands("cells.text"))
     page = replace_first(
         encode_page(without_robots_tag("html"), "model", "cells"),
         r"<body>|\z",
         joined('<body><section id="summary" hidden>', summary, "</section>"),
     )
-    return pages.select(
+    return compute_once(pages, cells=shown).withColumn("page", F.when(F.isnotnull("model"), page))
+
+
+def code_page(path: str, code: str) -> Column:
+    """The page that shows a code file."""
+    listing = joined('<pre><code class="', code_language(path), '">', escape_html(code))
+    return _document(base_name(path), listing, "</code></pre>")
+
+
+def _notebook_pages(paths: DataFrame, exports: DataFrame) -> DataFrame:
+    newest = exports.groupBy("demo_name", F.col("notebook_path").alias("clean_path")).agg(
+        F.expr("max((exported_at, export_id)).export_id AS export_id")
+    )
+    pages = with_model(with_page(paths.join(newest, ["demo_name", "clean_path"], "left"), exports))
+    return with_site_page(pages).select(
         "demo_name",
         "clean_path",
         F.lit("notebook").alias("page_kind"),
         F.col("export_id").alias("source_id"),
-        F.when(F.isnotnull("model"), page).alias("html"),
+        F.col("page").alias("html"),
         F.array_size(markdown_commands(commands("model"))).alias("markdown_count"),
         F.array_size("cells").alias("cell_count"),
     )
@@ -117,14 +123,13 @@ def _notebook_pages(paths: DataFrame, exports: DataFrame) -> DataFrame:
 
 def _code_pages(paths: DataFrame, files: DataFrame) -> DataFrame:
     wanted = paths.withColumn("file_path", F.expr("demo_path || '/' || clean_path"))
-    language, code = code_language("clean_path"), escape_html("content")
-    listing = joined('<pre><code class="', language, '">', code, "</code></pre>")
-    return lookup_join(wanted, by_path(code_files(files), "content"), ["file_path"]).select(
+    found = lookup_join(wanted, by_path(code_files(files)), ["file_path"])
+    return with_content(found, code_files(files)).select(
         "demo_name",
         "clean_path",
         F.lit("code").alias("page_kind"),
         F.col("file_id").alias("source_id"),
-        _document(base_name("clean_path"), listing).alias("html"),
+        code_page("clean_path", "content").alias("html"),
     )
 
 
@@ -171,7 +176,8 @@ def index_pages(catalog: DataFrame, pages: DataFrame) -> DataFrame:
     )
     menu = F.concat_ws("\n", "menu.item")
     return catalog.where("bundle").join(menus, "demo_name", "left").select(
-        F.expr("demo_name || IF(name_taken, '/index.htm', '/index.html') AS site_path"),
+        "demo_name",
+        F.expr("IF(name_taken, 'index.htm', 'index.html') AS file_name"),
         _document(
             F.col("title"), "<p>", escape_html("description"), "</p>\n<ul>", menu, "</ul>"
         ).alias("html"),
@@ -181,25 +187,25 @@ def index_pages(catalog: DataFrame, pages: DataFrame) -> DataFrame:
 def build_minisite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each demo's static site from its published notebooks and code files.
 
-    Writes the pages and an index per demo as files below `site`, the table `site_pages`, and
-    `site_problems` for the sources that are missing or can't be read.
+    The pages and an index per demo are written as a whole new version of the folder `site`, so a
+    page that is no longer published is gone from it. Also writes the table `site_pages`, and
+    `site_problems` for sources that are missing or unreadable and pages that can't be written.
     """
     catalog, exports, files = read_tables(
         spark, data_dir, "demo_catalog", "notebook_exports", "stored_files"
     )
     output = Output(spark, output_dir)
     pages = output.publish("site_pages", site_pages(catalog, exports, files))
-    finished = pages.where("status = 'ok'")
-    problems = pages.where("status <> 'ok'").select(
-        "demo_name", "clean_path", "source_id", "status"
-    )
-    write_site = partial(write_files, root=output.path("site"), path="site_path", content="html")
-    run_together(
-        spark,
-        [
-            partial(write_site, finished),
-            partial(write_site, index_pages(catalog, finished)),
-            partial(output.publish, "site_problems", problems),
-        ],
+    with output.files("site").new_version() as root:
+        refused = write_files(pages.where("status = 'ok'"), root, "site_path", "html")
+        marks = refused.selectExpr("path AS site_path", "'unwritable' AS problem").distinct()
+        outcomes = lookup_join(pages.drop("html"), marks, ["site_path"]).selectExpr(
+            "demo_name", "clean_path", "source_id", "coalesce(problem, status) AS status"
+        )
+        indexes = index_pages(catalog, outcomes.where("status = 'ok'"))
+        refused = write_files(indexes, root, F.concat_ws("/", "demo_name", "file_name"), "html")
+    without_index = refused.select(
+        parent_of("path"), base_name("path"), F.lit(None), F.lit("unwritable")
     )
+    output.publish("site_problems", outcomes.where("status <> 'ok'").union(without_index))
     return pages.drop("html")

@@ -1,10 +1,23 @@
 """The job that tests each demo before it is packaged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demoyard.catalog.compute import (
+    CLUSTER_DEFAULTS,
+    NODE_TYPE_KEYS,
+    default_settings,
+    without_workers_if_single_node,
+)
 from demoyard.catalog.entries import bundled, notebook_entries
+from demoyard.functions.arrays import let
+from demoyard.functions.json_values import json_object, json_string
+from demoyard.functions.settings import leaf, leaves_of, overlay, settings_json
+from demoyard.functions.text import quote_regex
 from demoyard.install.assets import stored_assets, upsert_assets
+from demoyard.operators.projection import compute_once
 from demoyard.runs.changes import HISTORY_TABLES, demo_changes, with_commit_time
 from demoyard.runs.history import JOB_PREFIX, USED_COMMIT, demo_jobs, with_test_run
 from demoyard.sources.output import Output
@@ -13,6 +26,16 @@ from demoyard.sources.tables import read_table, read_tables
 # 'normal' reuses a success if the demo is unchanged since, 'force' never does and 'skip' always.
 RUN_MODES = ("normal", "force", "skip")
 
+TEST_USER = "tester@staff.example.test"
+TEST_CLOUD = "AWS"
+TEST_CLUSTER_KEY = "field_demo_test"
+
+# The settings of a test's cluster, below the defaults and the demo's own.
+TEST_CLUSTER = {"num_workers": 3, "data_security_mode": "NONE", "runtime_engine": "STANDARD"}
+
+# The key for the demo's name, in a JSON string that is a value and no name.
+_NAME_IN_VALUE = r'\{\{DEMO_NAME\}\}(?!(?:[^"\\]|\\.)*+":)'
+
 # Tests keep the demo's data unless a notebook's own parameters say otherwise.
 _TASKS = """
     transform(to_run, (entry, n) -> struct(
@@ -30,7 +53,8 @@ _TASKS = """
 def wanted_test_jobs(catalog: DataFrame) -> DataFrame:
     """The list of `tasks` of each demo that is to be released and has notebooks to run."""
     demos = bundled(catalog).where("task_count > 0")
-    return demos.withColumn("to_run", notebook_entries("pre_run")).selectExpr("demo_name", _TASKS)
+    to_run = demos.withColumn("to_run", notebook_entries("pre_run"))
+    return to_run.selectExpr("demo_name", "cluster_conf", _TASKS)
 
 
 def bundle_job_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +68,82 @@ def bundle_job_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fixed_settings(values: Mapping[str, str | int]) -> Column:
+    kinds = {str: "text", int: "other"}
+    leaves = [leaf(F.lit([k]), F.lit(str(v)), kinds[type(v)], "test") for k, v in values.items()]
+    return F.array(*leaves)
+
+
+def _for_test_job(settings: Column) -> Column:
+    """Settings less those that only a lasting cluster has, with the node types of `TEST_CLOUD`."""
+
+    def narrowed(one: Column) -> Column:
+        path = one["path"]
+        wanted = F.array(path[0], F.lit(TEST_CLOUD))
+        per_cloud = F.exists(settings, lambda other: F.slice(other["path"], 1, 2) == wanted)
+        own = one.withField("path", F.filter(path, lambda _, place: place != 1))
+        chosen = F.when(F.slice(path, 1, 2) == wanted, own)
+        return F.when(path[0].isin(*NODE_TYPE_KEYS) & per_cloud, chosen).when(
+            ~path[0].isin("cluster_name", "idle_minutes"), one
+        )
+
+    return F.array_compact(F.transform(settings, narrowed))
+
+
+def _task_definition(task: Column) -> Column:
+    given = task["parameters"]
+    names = F.sort_array(F.map_keys(given))
+    parameters = F.map_from_arrays(names, F.transform(names, lambda n: F.nvl(given[n], F.lit(""))))
+    notebook = F.struct(
+        parameters.alias("base_parameters"),
+        task["notebook_path"].alias("notebook_path"),
+        F.lit("GIT").alias("source"),
+    )
+    before = F.array(F.struct(task["depends_on"].alias("task_key")))
+    return F.struct(
+        F.when(F.isnotnull(task["depends_on"]), before).alias("depends_on"),
+        F.lit(TEST_CLUSTER_KEY).alias("job_cluster_key"),
+        notebook.alias("notebook_task"),
+        task["task_key"].alias("task_key"),
+        F.lit(0).alias("timeout_seconds"),
+    )
+
+
+def bundle_job_definitions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, user: str = TEST_USER
+) -> DataFrame:
+    """Write out each demo's whole test job, with its cluster, user and tasks, as JSON.
+
+    The cluster is the demo's own over the defaults, on the test cloud and bound to `user`. Keys are
+    sorted. Each definition replaces the demo's earlier one in `test_jobs`.
+    """
+    catalog, files = read_tables(spark, data_dir, "demo_catalog", "stored_files")
+    jobs = wanted_test_jobs(catalog).withColumn("shared", default_settings(files, CLUSTER_DEFAULTS))
+    jobs = compute_once(
+        jobs,
+        defaults=overlay(_fixed_settings(TEST_CLUSTER), "shared"),
+        own=leaves_of("cluster_conf", "demo"),
+    )
+    merged = let(let(overlay("defaults", "own"), without_workers_if_single_node), _for_test_job)
+    template = settings_json(overlay("merged", _fixed_settings({"single_user_name": user})))
+    name = F.regexp_extract(json_string("demo_name"), '(?s)"(.*)"', 1)
+    cluster = json_object(
+        job_cluster_key=json_string(F.lit(TEST_CLUSTER_KEY)),
+        new_cluster=F.regexp_replace(template, _NAME_IN_VALUE, quote_regex(name)),
+    )
+    definition = json_object(
+        format=F.lit('"MULTI_TASK"'),
+        job_clusters=F.format_string("[%s]", cluster),
+        max_concurrent_runs=F.lit("1"),
+        name=json_string(F.concat(F.lit(JOB_PREFIX), "demo_name")),
+        run_as=json_object(user_name=json_string(F.lit(user))),
+        tasks=F.to_json(F.transform("tasks", _task_definition), {"ignoreNullFields": "true"}),
+        timeout_seconds=F.lit("0"),
+    )
+    defined = compute_once(jobs, merged=merged).select("demo_name", definition.alias("definition"))
+    return Output(spark, output_dir).table("test_jobs").upsert(defined, ["demo_name"])
+
+
 def bundle_job_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,15 @@
 import json
 import re
 
-from tests.brute_force.common import compact, dig, entries, greatest, load_json, present
+from tests.brute_force.common import (
+    compact,
+    dig,
+    entries,
+    greatest,
+    load_json,
+    present,
+    with_sorted_keys,
+)
 
 DESCRIBED = ("name", "category", "title", "description")
 
@@ -102,6 +110,37 @@ def cluster_config_merge(t):
                 yield demo["demo_name"], cloud, setting, value, origin[setting]
 
 
+def cluster_for_test(t, demo, user):
+    cluster = {"num_workers": 3, "data_security_mode": "NONE", "runtime_engine": "STANDARD"}
+    own = dig(load_json(demo["cluster_conf"]), kind=dict) or {}
+    cluster = merged(merged(cluster, defaults(t, "config")), own) | {"single_user_name": user}
+    unwanted = ["cluster_name", "idle_minutes"]
+    if dig(cluster, "spark_conf", "spark.cluster.profile") == "singleNode":
+        cluster["num_workers"], unwanted = 0, [*unwanted, "autoscale"]
+    for key in ("node_type_id", "driver_node_type_id"):
+        if "AWS" in (dig(cluster, key, kind=dict) or {}):
+            cluster[key] = cluster[key]["AWS"]
+    return with_sorted_keys({k: v for k, v in cluster.items() if k not in unwanted}, False)
+
+
+def bundle_job_definitions(t):
+    user, shared = "tester@staff.example.test", {"job_cluster_key": "field_demo_test"}
+    rows = {row[:2]: row[2:5] for row in bundle_job_tasks(t)}
+    for demo in [demo for demo in t.demo_catalog if (demo["demo_name"], 0) in rows]:
+        name, tasks = demo["demo_name"], []
+        for n, entry in enumerate(entries(demo, "pre_run")):
+            key, path, before = rows[name, n]
+            given = {"reset_all_data": "false"} | {k: v or "" for k, v in entry["parameters"] or []}
+            notebook = {"notebook_path": path, "base_parameters": given, "source": "GIT"}
+            task = {"task_key": key, **shared, "timeout_seconds": 0, "notebook_task": notebook}
+            tasks.append(task | ({"depends_on": [{"task_key": before}]} if before else {}))
+        job = {"name": f"field-demos_{name}", "format": "MULTI_TASK", "max_concurrent_runs": 1}
+        job |= {"timeout_seconds": 0, "run_as": {"user_name": user}, "tasks": tasks}
+        job = with_sorted_keys(job | {"job_clusters": [{**shared, "new_cluster": "CLUSTER"}]}, True)
+        cluster = compact(cluster_for_test(t, demo, user)).replace("{{DEMO_NAME}}", name)
+        yield name, compact(job).replace('"CLUSTER"', cluster)
+
+
 def workflow_lists(demo, name):
     return [
         (w, n, element)

@@ -1,20 +1,23 @@
 import hashlib
 import json
 import re
+from types import SimpleNamespace
 from urllib.parse import urlencode
 
 from demoyard.plain_sql import statement
-from tests.brute_force import files
-from tests.brute_force.catalog import defaults, merged, packages_of, workflow_lists
+from tests.brute_force.catalog import defaults, install_rooms, merged, packages_of, workflow_lists
 from tests.brute_force.common import (
+    Tables,
     compact,
     dig,
     entries,
     first_given,
+    greatest,
     grouped,
     load_json,
     present,
     texts,
+    with_sorted_keys,
 )
 from tests.brute_force.pages import TRACKED
 from tests.support import run_sql
@@ -121,18 +124,22 @@ def filled(text, values):
     return re.sub(r"\{\{(.*?)\}\}", lambda match: first_given(values.get(match[1]), match[0]), text)
 
 
+def unknown_keys(text, values):
+    return sorted(
+        key
+        for key in set(re.findall(r"\{\{(.*?)\}\}", text))
+        if values.get(key) is None
+        and not key.startswith(("DYNAMIC", "SHARED_WAREHOUSE"))
+        and "Drift_detection" not in key
+    )
+
+
 def render_templates(t):
     for i in t.known_installs():
         values = template_values(i)
         for b, batch in enumerate(present(i["sql_queries"])):
             for n, text in enumerate(present(batch)):
-                unknown = sorted(
-                    key
-                    for key in set(re.findall(r"\{\{(.*?)\}\}", text))
-                    if values.get(key) is None
-                    and not key.startswith(("DYNAMIC", "SHARED_WAREHOUSE"))
-                    and "Drift_detection" not in key
-                )
+                unknown = unknown_keys(text, values)
                 outcome = (None, ",".join(unknown)) if unknown else (filled(text, values), None)
                 yield i["install_id"], b, n, *outcome
 
@@ -240,14 +247,6 @@ def install_cloud_nodes(t):
         yield i["install_id"], seen, cloud, status, *(nodes if status == "custom" else [None, None])
 
 
-def with_sorted_keys(value, in_lists):
-    if isinstance(value, dict):
-        return {key: with_sorted_keys(value[key], in_lists) for key in sorted(value)}
-    if isinstance(value, list) and in_lists:
-        return [with_sorted_keys(item, in_lists) for item in value]
-    return value
-
-
 def filled_json(value, values, sort_in_lists=False):
     text = compact(with_sorted_keys(value, sort_in_lists))
     escaped = {key: v and json.dumps(v, ensure_ascii=False)[1:-1] for key, v in values.items()}
@@ -296,10 +295,12 @@ def tailored_job(settings, compute, base):
 def install_job_definitions(t):
     picks = run_sql(statement("warehouse_pick"), t.folder).to_pylist()
     warehouses = {p["install_id"]: p["warehouse_id"] and str(p["warehouse_id"]) for p in picks}
+    callers = {row["install_id"]: row["cluster_id"] for row in t.install_callers}
     for i in t.known_installs():
         base = merged(defaults(t, "job_config"), defaults(t, f"config-{clouds(i)[1]}"))
         values = template_values(i) | dataflow_keys(i)
         values["SHARED_WAREHOUSE_ID"] = warehouses[i["install_id"]]
+        values["DYNAMIC_CURRENT_CLUSTER_ID"] = callers.get(i["install_id"]) or "local"
         for n, workflow in enumerate(present(i["workflows"])):
             settings = dig(load_json(workflow["definition"]), "settings", kind=dict)
             if settings is not None:
@@ -307,20 +308,66 @@ def install_job_definitions(t):
                 yield i["install_id"], n, runs_on(i), filled_json(job, values, sort_in_lists=True)
 
 
-def run_demo_init_jobs(t):
-    rows = {row[:2]: row[3] for row in files.load_demo_data_sets(t)}
-    for i in t.known_installs():
-        declared = [
-            ("workflow", job["id"], job["start_on_install"])
-            for job in present(i["workflows"])
-            if dig(load_json(job["definition"]), "settings", "name") is not None
-        ] + [
-            ("dataflow", flow["id"], flow["run_after_creation"])
-            for flow in present(i["dataflows"])
-            if flow["name"] is not None
-        ]
-        started = [(kind, key) for kind, key, flag in declared if flag or key == "init-job"]
-        blocked = [first_given(*created(i, *entry)) for entry in started].count(None)
-        loaded = [rows[data_set] for data_set in files.data_sets_of(i)]
-        runs = (len(started) - blocked, blocked)
-        yield i["install_id"], i["demo_name"], len(loaded), sum(loaded), *runs
+def filled_throughout(value, values):
+    """A nested value with every text filled; a key that can't be filled is a KeyError."""
+    if isinstance(value, dict):
+        return {key: filled_throughout(inner, values) for key, inner in value.items()}
+    if isinstance(value, list):
+        return [filled_throughout(inner, values) for inner in value]
+    if value and (unknown := unknown_keys(value, values)):
+        raise KeyError(unknown)
+    return value and filled(value, values)
+
+
+def filled_items(i):
+    def payload(room):
+        demo = {"demo_name": "", "rooms": [room]}
+        return next(install_rooms(SimpleNamespace(demo_catalog=[demo])))[3]
+
+    rooms = [room | {"id": None, "display_name": None} for room in present(i["rooms"])]
+    names, items = [flow["name"] for flow in present(i["dataflows"])], []
+    for kind, listed, finish in (("room", rooms, payload), ("dataflow", names, lambda name: name)):
+        for n, value in enumerate(listed):
+            try:
+                items.append((kind, str(n), finish(filled_throughout(value, template_values(i)))))
+            except KeyError:
+                items.append((kind, str(n), None))
+    return items
+
+
+def install_deliveries(t):
+    calls = {c["install_id"]: c for c in run_sql(statement("install_demos"), t.folder).to_pylist()}
+    settled, taken = Tables(t.folder), set()
+    settled.installs = []
+    for install in sorted(t.installs, key=lambda install: install["install_id"]):
+        call = calls[install["install_id"]]
+        name, folder, status = call["resolved_name"], call["demo_folder"], call["status"]
+        if (install["org_id"], folder) in taken:
+            status = "folder_exists"
+        if status == "ok":
+            taken.add((install["org_id"], folder))
+            base = folder.removesuffix(f"/{name}")
+            settled.installs.append(install | {"demo_name": name, "current_folder": base})
+        yield install["install_id"], status, "call", install["demo_name"], None
+
+    def by_install(job):
+        return grouped(job(settled), lambda row: row[0])
+
+    cells = grouped(install_notebooks(settled), lambda row: row[:2])
+    from_repo = [export for export, _ in t.readable_pages() if export["run_id"] is None]
+    pages = greatest(from_repo, ["demo_name", "notebook_path"], ["exported_at", "export_id"])
+    jobs = (install_code_files, install_cluster_definitions, install_dashboards, install_job_definitions)
+    code, clusters, boards, workflows = map(by_install, jobs)
+    for i in settled.known_installs():
+        key, values, items = i["install_id"], template_values(i), filled_items(i)
+        folder, definitions = values["DEMO_FOLDER"], {row[1]: row[3] for row in workflows[key]}
+        for path in {entry["clean"] for entry in entries(i)}:
+            if export := pages.get((i["demo_name"], path)):
+                text = "\n".join(row[3] for row in cells[key, export["export_id"]])
+                items.append(("notebook", f"{folder}/{path}", text))
+        items += [("file", folder + p.removeprefix(i["demo_path"]), c) for _, p, c in code[key]]
+        cluster = f"demos-{i['demo_name']}-{values['CURRENT_USER_NAME']}"
+        items += [("cluster", cluster, row[2]) for row in clusters[key]]
+        items += [("dashboard", str(row[1]), row[4]) for row in boards[key]]
+        items += [("job", str(n), definitions.get(n)) for n in range(len(present(i["workflows"])))]
+        yield from ((key, "ok", *item) for item in items)

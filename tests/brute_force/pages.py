@@ -159,12 +159,17 @@ def packaged_text(text):
     return re.sub(r"(\.\./)*_resources/00-global-setup-v2", "./00-global-setup-v2", text)
 
 
+def is_rejected(model):
+    cleaned = "\n".join(map(packaged_text, texts(model)))
+    return "00-global-setup" in cleaned and "00-global-setup-v2" not in cleaned
+
+
 def package_notebooks(t):
     versions = {demo["demo_name"]: demo["env_version"] for demo in t.demo_catalog}
     for export, model in t.readable_pages():
         cleaned = [packaged_text(text) for text in texts(model)]
         needs_setup = any("00-global-setup-v2" in text for text in cleaned)
-        if not needs_setup and any("00-global-setup" in text for text in cleaned):
+        if is_rejected(model):
             continue
         client = str(dig(model, "environmentMetadata", "client"))
         stored = int(client) if re.fullmatch("[0-9]{1,9}", client) else 0

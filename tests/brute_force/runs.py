@@ -5,14 +5,16 @@ from fractions import Fraction
 from tests.brute_force.common import (
     FAILED,
     decode,
+    dig,
     entries,
     greatest,
     grouped,
     present,
     reach,
+    texts,
     walk,
 )
-from tests.brute_force.pages import errors_of
+from tests.brute_force.pages import errors_of, is_rejected, packaged_text
 
 
 def shown_time(millis):
@@ -126,9 +128,7 @@ def package_manifest(t):
 
 
 def release_all_demos(t):
-    pages = grouped(
-        (export for export, _ in t.readable_pages()), lambda export: export["demo_name"]
-    )
+    pages = grouped(t.readable_pages(), lambda page: page[0]["demo_name"])
     for repo, demos in grouped(
         [d for d in t.demo_catalog if d["bundle"]], lambda d: d["repo_id"]
     ).items():
@@ -144,9 +144,59 @@ def release_all_demos(t):
         counts = [outcomes.count(outcome) for outcome in ("succeeded", "failed", "skipped")]
         packaged = "failed" not in outcomes
         for name, (outcome, run_id) in results.items():
-            paths = {
-                e["notebook_path"]
-                for e in pages[name]
-                if packaged and e["run_id"] in (None, run_id)
-            }
-            yield name, repo, outcome, run_id, *counts, packaged, len(paths)
+            own = [(e, m) for e, m in pages[name] if packaged and e["run_id"] in (None, run_id)]
+            shipped = {e["notebook_path"] for e, model in own if not is_rejected(model)}
+            rejected = {e["notebook_path"] for e, _ in own} - shipped
+            yield name, repo, outcome, run_id, *counts, packaged, len(shipped), len(rejected)
+
+
+def page_part(exports):
+    export = greatest(exports, [], ["exported_at", "export_id"]).get(())
+    if not export or not (model := decode(export["html"])):
+        return "unreadable" if export else "missing", export and export["export_id"], None
+    if is_rejected(model):
+        return "rejected", export["export_id"], None
+    return "ok", export["export_id"], "\n".join(map(packaged_text, texts(model)))
+
+
+def stored_part(row):
+    if not row or row["object_type"] == "DIRECTORY":
+        return "ok" if row else "missing", row and row["file_id"], None
+    return "unreadable" if row["content"] is None else "ok", row["file_id"], row["content"]
+
+
+def package_bundles(t):
+    repo, setup = t.store("repo"), "_resources/00-global-setup-v2"
+    manifest = {row[:2]: row for row in package_manifest(t)}
+    outcomes = {row[0]: row[2:4] for row in release_all_demos(t)}
+    exports = grouped(t.notebook_exports, lambda e: (e["demo_name"], e["notebook_path"], e["run_id"]))
+    for demo in t.demo_catalog:
+        name, parts = demo["demo_name"], {}
+        outcome, run_id = outcomes.get(name, ("failed", None))
+        if outcome == "failed":
+            continue
+        for n, entry in reversed(list(enumerate(entries(demo)))):
+            path, status, task = manifest[name, n][2:5]
+            stored = repo.get(walk([], f"{demo['demo_path']}/{entry['path']}".split("/")))
+            if status != "ok":
+                part = status, None, None
+            elif entry["pre_run"]:
+                ran = exports[name, path, run_id]
+                part = page_part([e for e in ran if task is not None and e["task_key"] == task])
+            elif stored["object_type"] == "NOTEBOOK":
+                part = page_part(exports[name, path, None])
+            else:
+                part = stored_part(stored)
+            is_page = entry["pre_run"] or dig(stored, "object_type") == "NOTEBOOK"
+            parts["entry", path] = (*part, is_page and "00-global-setup-v2" in (part[2] or ""))
+        if any(part[3] for part in parts.values()):
+            others = [d["demo_name"] for d in t.demo_catalog if d["repo_id"] == demo["repo_id"]]
+            status, source, _ = page_part([e for one in others for e in exports[one, setup, None]])
+            parts["setup", setup] = status.replace("rejected", "ok"), source, None
+        for key in present([board["id"] for board in present(demo["dashboards"])]):
+            path = f"_resources/dashboards/{key}.lvdash.json"
+            stored = repo.get(f"{demo['demo_path']}/{path}")
+            is_file = dig(stored, "object_type") == "FILE"
+            parts["dashboard", path] = stored_part(stored if is_file else None)
+        complete = all(part[0] == "ok" for part in parts.values())
+        yield from ((name, *key, *part[:3], complete) for key, part in parts.items())

@@ -72,3 +72,21 @@ def test_missing_or_broken_default_files_are_empty_layers(spark, tables):
         ("AZURE", "a/b", None, "demo"),
         ("GCP", "a/b", None, "demo"),
     ]
+
+
+def test_numbers_in_settings_stay_as_written(spark, tables):
+    numbers = ["0.0001", "0.12345678901234567890", "1E+400", "[1.50,-0]"]
+    conf = "{" + ", ".join(f'"{place}": {number}' for place, number in enumerate(numbers)) + "}"
+    folder = tables(demo_catalog=[{"demo_name": "one", "cluster_conf": conf}])
+    merged = cluster_config_merge(spark, folder).where("cloud = 'AWS'").orderBy("setting")
+    assert [row.setting_value for row in merged.collect()] == numbers
+
+
+def test_a_new_demo_gets_the_repository_of_its_folder_or_is_reported(spark, tables, output_dir):
+    configs = [config_file(f"{top}/x", CONFIG.replace('"one"', f'"{top}"')) for top in ("demos", "far")]
+    known = {"demo_name": "one", "repo_id": 7}
+    catalog_upsert(spark, tables(demo_catalog=[known], stored_files=configs), output_dir)
+    output = Output(spark, output_dir)
+    stored = output.read("demo_catalog").select("demo_name", "repo_id")
+    assert tuples(stored) == [("demos", 7), ("far", None), ("one", 7)]
+    assert tuples(output.read("demos_without_repository")) == [("far", "far/x")]

@@ -4,6 +4,7 @@ from demoyard.errors import GateFailed
 from demoyard.install.calls import install_demos
 from demoyard.install.compute import cluster_listing, install_cluster_upsert
 from demoyard.install.content import install_dashboards
+from demoyard.install.deliveries import install_deliveries
 from demoyard.install.rooms import create_placeholders, drop_placeholders
 from demoyard.install.workflows import (
     install_status_check,
@@ -11,7 +12,8 @@ from demoyard.install.workflows import (
     require_successful_setup,
 )
 from demoyard.sources.output import Output
-from tests.support import tuples
+from tests.brute_force.common import decode, texts
+from tests.support import page, tuples
 
 INIT_JOB = {"id": "init-job", "definition": '{"settings": {"name": "init {{CURRENT_USER_NAME}}"}}'}
 ONE = {"demo_name": "one"}
@@ -35,6 +37,41 @@ def test_a_single_install_replaces_only_its_own_records(spark, tables, output_di
     assert install({"demo_name": "none"}, 1) == ([second], [(1, "not_found")])
 
 
+def test_whole_installs_follow_renames_and_respect_taken_folders(spark, tables, output_dir):
+    demo = {**ONE, "former_names": ["old"], "workflows": [INIT_JOB], "dashboards": [{"id": "d"}]}
+    folder = tables(
+        demo_catalog=[{**demo, "notebooks": [{"path": p} for p in ("intro", "a.py", "gone")]}],
+        installs=[{"demo_name": "old"}, {**ONE, "user_email": "bo@x.test"}, {**ONE, "target_schema": "s"}],
+        notebook_exports=[{"html": page("older")}, {"html": page("a", "b")}, {"html": "unreadable"}],
+        stored_files=[{"store": "repo", "file_path": "demos/one/a.py", "content": "pass"}],
+    )
+    output = Output(spark, output_dir)
+    for _ in range(2):
+        listed = install_deliveries(spark, folder, output_dir)
+    assert tuples(listed.drop("content")) == [
+        (1, "ok", "call", "old"),
+        (1, "ok", "cluster", "demos-one-ann"),
+        (1, "ok", "dashboard", "0"),
+        (1, "ok", "file", "/home/one/a.py"),
+        (1, "ok", "job", "0"),
+        (1, "ok", "notebook", "/home/one/intro"),
+        (2, "folder_exists", "call", "one"),
+        (3, "custom_schema_unsupported", "call", "one"),
+    ]
+    (notebook,) = output.read("delivered_items").where("kind = 'notebook'").collect()
+    assert texts(decode(notebook.content)) == ["a", "b"]
+    assert tuples(output.read("assets").select("asset_name")) == [("demos-one-ann",), ("init ann",)]
+    assert tuples(output.read("start_requests")) == [(1, "org", "job", "init ann", "run_now")]
+    assert tuples(output.read("undelivered_items")) == [
+        (1, "dashboard", "0", "missing"),
+        (1, "notebook", "/home/one/gone", "missing"),
+    ]
+
+    install_deliveries(spark, folder, output_dir, install_id=2, overwrite=True)
+    assert {row.install_id for row in output.read("delivered_items").collect()} == {2}
+    assert tuples(output.read("refused_calls")) == [(3, "custom_schema_unsupported")]
+
+
 def test_clusters_are_upserted_and_other_assets_left_alone(spark, tables, output_dir):
     folder = tables(
         demo_catalog=[{**ONE, "cluster_conf": '{"a": 1}'}],
@@ -91,7 +128,7 @@ def test_the_gate_names_job_and_run(spark, tables):
     gate("SUCCESS")
     with pytest.raises(GateFailed, match=r"failed, job 'init ann' \(7\), run 70"):
         gate("FAILED")
-    with pytest.raises(GateFailed, match="job_missing, job 'init ann'"):
+    with pytest.raises(GateFailed, match="for 1 installs.*\n.*job_missing, job 'init ann'"):
         gate(None)
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from demoyard.jobs import all_jobs
 from demoyard.runs.changes import demo_changes
@@ -10,6 +11,14 @@ from demoyard.sources.tables import read_tables
 from tests.support import plan_of
 
 JOBS = all_jobs()
+TEXT_JOBS = (
+    "build_minisite",
+    "install_code_files",
+    "install_dashboards",
+    "install_notebooks",
+    "land_raw_folders",
+    "release_all_demos",
+)
 
 
 def operators(plan):
@@ -41,6 +50,40 @@ def test_work_on_single_rows_needs_no_shuffle(spark, tiny_dir, capsys, name):
     assert "Exchange" not in operators(plan_of(JOBS[name](spark, tiny_dir), capsys))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during a test, working tables included."""
+    plans, write = [], DataFrame.write.fget
+
+    def recording(rows):
+        plans.append(rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return write(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording))
+    return plans
+
+
+def moves_text(plan, exchange):
+    return re.search(rf"(?m)^\(\d+\) {exchange}\nInput .*\b(html|model|wrapper|content)#", plan)
+
+
+@pytest.mark.parametrize("name", TEXT_JOBS)
+def test_pages_and_files_are_never_broadcast(spark, tiny_dir, written_plans, capsys, name):
+    plans = [plan_of(JOBS[name](spark, tiny_dir), capsys), *written_plans]
+    assert not [plan for plan in plans if moves_text(plan, "BroadcastExchange")]
+
+
+@pytest.mark.parametrize("name", ["release_all_demos", "failure_report", "package_notebooks"])
+def test_pages_are_sieved_before_any_shuffle(spark, tiny_dir, as_if_large, written_plans, name):
+    JOBS[name](spark, tiny_dir)
+    shuffling = [plan for plan in written_plans if moves_text(plan, "Exchange")]
+    assert shuffling and all("_bits" in plan for plan in shuffling)
+
+
+def test_blocked_tasks_are_traced_in_the_jvm(spark, tiny_dir, capsys):
+    assert not re.search("Python|Arrow", plan_of(JOBS["blocked_tasks"](spark, tiny_dir), capsys))
+
+
 def test_recent_runs_are_limited_before_the_shuffle(spark, tiny_dir, capsys):
     assert "row_number(), 5, Partial" in plan_of(JOBS["recent_runs"](spark, tiny_dir), capsys)
 

@@ -1,18 +1,20 @@
+import io
 import json
-from pathlib import Path
+import zipfile
 
 import pytest
 
 from demoyard.errors import StageFailed
 from demoyard.plain_sql import statement
+from demoyard.release.assembly import SETUP_PATH, package_bundles
 from demoyard.release.bundles import release_all_demos
 from demoyard.release.log import read_release, release_status_fold
 from demoyard.release.packaging import package_manifest
 from demoyard.release.site import build_minisite
-from demoyard.release.testing import bundle_job_upsert
+from demoyard.release.testing import bundle_job_definitions, bundle_job_upsert
 from demoyard.sources.output import Output
 from tests.brute_force.common import decode, texts
-from tests.support import assert_matches_sql, page, plan_of, read_rows, tuples
+from tests.support import assert_matches_sql, page, plan_of, read_rows, stored_files, tuples
 
 
 def demo(name, *paths, **more):
@@ -96,8 +98,7 @@ def test_the_site_is_written_as_files(spark, tables, output_dir):
         stored_files=[{"store": "repo", "file_path": "demos/one/z/code é.py", "content": "a<b"}],
     )
     build_minisite(spark, folder, output_dir)
-    root = Path(output_dir, "site")
-    site = {str(file.relative_to(root)): file.read_text() for file in root.rglob("*.htm*")}
+    site = stored_files(spark, output_dir, "site")
     assert set(site) == {
         "one/index.html",
         "one/intro.html",
@@ -119,6 +120,74 @@ def test_the_site_is_written_as_files(spark, tables, output_dir):
     ]
 
 
+def test_a_new_site_has_no_old_page_and_reports_an_unwritable_one(spark, tables, output_dir):
+    exports = [{"notebook_path": path, "html": page("x")} for path in ("old", "new", "n" * 260)]
+    for shown in (["old", "new"], ["new", "n" * 260]):
+        folder = tables(demo_catalog=[demo("one", *shown)], notebook_exports=exports)
+        build_minisite(spark, folder, output_dir)
+    site = stored_files(spark, output_dir, "site")
+    assert set(site) == {"one/index.html", "one/new.html"} and "nnn" not in site["one/index.html"]
+    problems = Output(spark, output_dir).read("site_problems")
+    assert tuples(problems) == [("one", "n" * 260, 3, "unwritable")]
+
+
+def test_a_rejected_page_is_reported_and_not_shipped(spark, tables, output_dir):
+    pages = [("a", "fine"), ("a", "%run ./00-global-setup"), ("b", "%run ./00-global-setup")]
+    exports = [{"notebook_path": path, "html": page(text)} for path, text in pages]
+    folder = tables(demo_catalog=[demo("one")], notebook_exports=exports)
+    assert tuples(release_all_demos(spark, folder, output_dir))[0][-2:] == (1, 1)
+    output = Output(spark, output_dir)
+    shipped = dict(tuples(output.read("bundles").drop("demo_name")))
+    assert set(shipped) == {"a.html", "settings.json"} and texts(decode(shipped["a.html"])) == ["fine"]
+    assert tuples(output.read("rejected_pages")) == [("one", "a", 2), ("one", "b", 3)]
+
+
+def test_a_bundle_is_published_whole_or_not_at_all(spark, tables, output_dir):
+    def package(*paths):
+        listed = [{"path": path, "publish_on_website": True} for path in paths]
+        stored = {"run.py": "a<b", "kit/in/x.txt": "x", "_resources/dashboards/d.lvdash.json": "{}"}
+        files = [{"file_path": f"demos/one/{path}", "content": text} for path, text in stored.items()]
+        files += [
+            {"file_path": "demos/one/intro", "object_type": "NOTEBOOK"},
+            {"file_path": "demos/one/kit", "object_type": "DIRECTORY"},
+        ]
+        folder = tables(
+            demo_catalog=[demo("one", notebooks=listed, dashboards=[{"id": "d"}]), demo("two")],
+            stored_files=[{"store": "repo", **file} for file in files],
+            notebook_exports=[
+                {"html": page(f"%run ../{SETUP_PATH}")},
+                {"demo_name": "two", "notebook_path": SETUP_PATH, "html": setup},
+            ],
+        )
+        package_bundles(spark, folder, output_dir, demo_name="one")
+        return dict(tuples(Output(spark, output_dir).read("bundle_files").drop("demo_name")))
+
+    setup = page("demos__build stays")
+    bundle = package("intro", "run.py", "kit")
+    always = {"_resources/dashboards/d.lvdash.json", "settings.json", "site/index.html"}
+    pages = {"intro.html", f"{SETUP_PATH}.html", "site/intro.html", "site/run.py.html"}
+    assert set(bundle) == always | pages | {"run.py", "kit.zip"}
+    assert texts(decode(bundle["intro.html"].decode())) == ["%run ./00-global-setup-v2"]
+    assert bundle[f"{SETUP_PATH}.html"].decode() == setup and b"a&lt;b" in bundle["site/run.py.html"]
+    assert zipfile.ZipFile(io.BytesIO(bundle["kit.zip"])).read("in/x.txt") == b"x"
+    entries = json.loads(bundle["settings.json"])["notebooks"]
+    assert [entry["object_type"] for entry in entries] == ["NOTEBOOK", "FILE", "DIRECTORY", "NOTEBOOK"]
+    assert package("intro", "gone") == bundle
+    gaps = Output(spark, output_dir).read("bundle_gaps")
+    assert tuples(gaps) == [("one", "entry", "gone", "missing", None)]
+    assert set(package()) == always
+
+
+def test_a_test_job_gets_its_cluster_and_replaces_the_stored_one(spark, tables, output_dir):
+    for conf in ("{}", '{"{{DEMO_NAME}}": ["{{DEMO_NAME}}"], "node_type_id": {"AWS": "a", "GCP": 1}}'):
+        folder = tables(demo_catalog=[demo('o"$1', "a", cluster_conf=conf)])
+        bundle_job_definitions(spark, folder, output_dir, user="ann@example.test")
+    (stored,) = Output(spark, output_dir).read("test_jobs").collect()
+    cluster = json.loads(stored.definition)["job_clusters"][0]["new_cluster"]
+    assert (cluster["{{DEMO_NAME}}"], cluster["node_type_id"]) == (['o"$1'], "a")
+    assert (cluster["num_workers"], cluster["single_user_name"]) == (3, "ann@example.test")
+
+
 def test_the_fold_goes_on_from_its_saved_state(spark, data_dir, tables, output_dir, capsys):
     events = read_rows(data_dir, "release_events")
     for part in (events[:1000], events[700:]):
