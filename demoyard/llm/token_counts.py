@@ -1,29 +1,34 @@
 """Token counts under a unigram model, without building any list of tokens.
 
 A unigram tokenizer takes the likeliest way to spell a text in its pieces. The best score of a
-prefix doesn't depend on what follows, so each task keeps its distinct pre-tokens in a trie and
-computes the forward score once per node. A pre-token's last node stores its number of tokens.
+prefix doesn't depend on what follows, so a task puts the distinct pre-tokens of a chunk into a trie
+and computes the forward score once per node. A pre-token's last node stores its token count.
 Counting a corpus is one scan with no shuffle.
 """
 
-import math
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 
+from demoyard.llm import ragged
 from demoyard.llm.inputs import read_file
-from demoyard.llm.texts import Words, text_function
+from demoyard.llm.texts import Words, code_points, text_function
 
 # How SentencePiece writes a space, and how far below its rarest piece it scores an unknown one.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-# A task starts a new trie when it has this many nodes. That costs time but changes no count.
-MOST_NODES = 600_000
+# The trie is computed a level at a time down to here. Below, a word goes on as a path of its own.
+SHARED_LEVELS = 64
+
+# The first code points that take one, two, three and four bytes.
+UTF8_LENGTH_STARTS = (0, 0x80, 0x800, 0x10000)
 
 
 class UnigramCounter:
@@ -35,10 +40,8 @@ class UnigramCounter:
     """
 
     def __init__(self, log_probabilities: Mapping[str, float]):
-        pieces = {key.replace(SPACE_MARK, " "): value for key, value in log_probabilities.items()}
-        # Every ending of a piece is listed, so a search backwards knows when to stop.
-        endings = {piece[at:]: -math.inf for piece in pieces for at in range(1, len(piece))}
-        self._trie = _Trie(endings | pieces, min(pieces.values(), default=0) - UNKNOWN_PENALTY)
+        scores = {key.replace(SPACE_MARK, " "): value for key, value in log_probabilities.items()}
+        self._pieces = _Pieces(scores)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "UnigramCounter":
@@ -65,9 +68,9 @@ class UnigramCounter:
     def _count(self, texts: pa.Array) -> pa.Array:
         spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts, SPACE_MARK, " "), "")
         words = Words.cut(pc.if_else(pc.equal(texts, ""), texts, spaced), _first_spaces)
-        terminals = [self._trie.insert(word) for word in words.distinct.to_pylist()]
-        scores, counts = np.array(terminals).reshape(-1, 2).T
-        columns = [words.counts, words.total(counts.astype(np.int64), np.int64), words.total(scores)]
+        trie = _Trie(words.distinct)
+        scores, counts = (found[trie.terminals] for found in _forward(trie, self._pieces.steps(trie)))
+        columns = [words.counts, words.total(counts, np.int64), words.total(scores)]
         return pa.StructArray.from_arrays(columns, ["n_pre_tokens", "n_tokens", "log_probability"])
 
 
@@ -77,43 +80,76 @@ def _first_spaces(data: np.ndarray) -> np.ndarray:
 
 
 class _Trie:
-    """Prefixes of pre-tokens, each with the score and token count of its best spelling."""
-
-    def __init__(self, endings: dict[str, float], unknown_score: float):
-        self._endings, self._unknown_score = endings, unknown_score
-        self._clear()
-
-    def _clear(self) -> None:
-        # Nodes are numbered from the root, 0. An edge is its parent's number and a code point.
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = [0.0], [0]
-
-    def insert(self, word: str) -> tuple[float, int]:
-        """The score and count at the word's last node. Only new nodes are computed."""
-        if len(self._scores) > MOST_NODES:
-            self._clear()
-        children, node, path = self._children, 0, [0]
-        for character in word:
-            edge = node << 21 | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._extend(word, path)
-            path.append(node)
-        return self._scores[node], self._counts[node]
-
-    def _extend(self, word: str, path: list[int]) -> int:
-        """Add the node below `path`, by trying each piece that ends there after an ancestor."""
-        scores, endings, end = self._scores, self._endings, len(path)
-        best, origin, tokens = -math.inf, 0, 1
-        if endings.get(word[end - 1], best) == best:
-            origin, tokens = path[-1], len(word[end - 1].encode())
-            best = scores[origin] + self._unknown_score
-        for start in range(end - 1, -1, -1):
-            piece_score = endings.get(word[start:end])
-            if piece_score is None:
-                break
-            if (score := scores[path[start]] + piece_score) >= best:
-                best, origin, tokens = score, path[start], 1
-        scores.append(best)
-        self._counts.append(self._counts[origin] + tokens)
-        return len(scores) - 1
+    """The prefixes of some words as nodes, numbered level by level from the root, 0."""
+
+    def __init__(self, words: pa.Array):
+        self.points, bounds = code_points(words)
+        self.node_at = np.zeros(len(self.points), np.int64)
+        self.level_ends = [1]
+        places, ends, parents = bounds[:-1], bounds[1:], np.zeros(len(words), np.int64)
+        while len(places) and len(self.level_ends) <= SHARED_LEVELS:
+            children, edges = pd.factorize(parents << 21 | self.points[places])
+            self.node_at[places] = parents = children + self.level_ends[-1]
+            self.level_ends.append(self.level_ends[-1] + len(edges))
+            going_on = places + 1 < ends
+            places, ends, parents = places[going_on] + 1, ends[going_on], parents[going_on]
+        tails = ragged.ranges(places, ends - places)
+        self.node_at[tails] = self.level_ends[-1] + np.arange(len(tails))
+        self.terminals = self.node_at[bounds[1:] - 1]
+
+        # Each node is seen at the last character of one of the words that share it.
+        self.place_of = np.zeros(self.level_ends[-1] + len(tails), np.int64)
+        self.place_of[self.node_at] = np.arange(len(self.points))
+        self.parent_at = np.roll(self.node_at, 1)
+        self.parent_at[bounds[:-1]] = 0
+
+
+class _Pieces:
+    """The vocabulary as a trie of endings, to be read backwards from any character."""
+
+    def __init__(self, scores: dict[str, float]):
+        endings = sorted({piece[at:] for piece in scores for at in range(len(piece))})
+        states = {ending: state for state, ending in enumerate(["", *endings])}
+        self._edges = pd.Index([states[e[1:]] << 21 | ord(e[0]) for e in endings], np.int64)
+        self._scores = np.array([-np.inf, *[scores.get(ending, -np.inf) for ending in endings]])
+        self._unknown_score = min(scores.values(), default=0) - UNKNOWN_PENALTY
+
+    def steps(self, trie: _Trie) -> list[np.ndarray]:
+        """Node, ancestor, score and tokens of each piece that leads from the one to the other.
+
+        They come by node, and for each node the shortest piece first.
+        """
+        nodes, places = np.arange(1, len(trie.place_of)), trie.place_of[1:]
+        states, found = np.zeros(len(nodes), np.int64), []
+        while len(nodes) or not found:
+            points, origins = trie.points[places], trie.parent_at[places]
+            states = self._edges.get_indexer(states << 21 | points) + 1
+            scores, tokens = self._scores[states], np.ones(len(nodes), np.int8)
+            if not found:
+                unknown = scores == -np.inf
+                scores[unknown] = self._unknown_score
+                tokens[unknown] = np.searchsorted(UTF8_LENGTH_STARTS, points[unknown], "right")
+            pieces = np.flatnonzero(scores > -np.inf)
+            found.append([column[pieces] for column in (nodes, origins, scores, tokens)])
+            going_on = np.flatnonzero((states > 0) & (origins > 0))
+            nodes, places, states = nodes[going_on], places[going_on] - 1, states[going_on]
+        columns = [np.concatenate(column) for column in zip(*found)]
+        order = np.argsort(columns[0], kind="stable")
+        return [column[order] for column in columns]
+
+
+def _forward(trie: _Trie, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The score and the token count of the best spelling up to each node."""
+    best, counts = np.full(len(trie.place_of), -np.inf), np.zeros(len(trie.place_of), np.int64)
+    best[0] = 0
+    cuts = np.searchsorted(steps[0], trie.level_ends)
+    for start, end in pairwise(cuts):
+        nodes, origins, scores, tokens = (column[start:end] for column in steps)
+        offers = best[origins] + scores
+        np.maximum.at(best, nodes, offers)
+        winners = np.flatnonzero(offers == best[nodes])
+        counts[nodes[winners]] = counts[origins[winners]] + tokens[winners]
+    for node, origin, score, tokens in zip(*[column[cuts[-1] :] for column in steps]):
+        if (offer := best[origin] + score) >= best[node]:
+            best[node], counts[node] = offer, counts[origin] + tokens
+    return best, counts

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demoyard.errors import InvalidSpec
-from demoyard.llm import queries, token_counts
+from demoyard.llm import queries
 from demoyard.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from demoyard.llm.token_counts import UnigramCounter
 from tests.llm.support import prose, tokenizer_file
@@ -96,8 +96,7 @@ def test_a_vocabulary_is_read_through_spark_too_and_needs_all_bytes(spark):
         BytePairCodec({b"a": 0})
 
 
-def test_counts_equal_those_of_the_library_as_a_unigram_tokenizer(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(token_counts, "MOST_NODES", 5000)
+def test_counts_equal_those_of_the_library_as_a_unigram_tokenizer(spark, data_dir):
     proto = tokenizer_file(queries.PIECE_FILE).read_bytes() + AS_UNIGRAM
     # The library sums scores in single precision, so they must be small and the texts short.
     proto = proto.replace(struct.pack("<f", -1e9), struct.pack("<f", -9999))
