@@ -35,7 +35,7 @@ LONGEST_NAME = 50_000
 
 
 def parse_exact(text: ColumnOrName) -> Column:
-    """Like `parse_strict`, with fragile values marked. JSON beyond the parser's limits is an error."""
+    """Like `parse_strict`, with fragile values marked. JSON beyond the limits is an error."""
 
     def parsed(raw: Column) -> Column:
         odd_number = raw.rlike(r"[:,\[]\s*+-?[\d.]++(?:[eE]|(?<=[\d.]{19}))")

@@ -30,7 +30,8 @@ def for_each_install(installs: DataFrame, per_demo: DataFrame) -> DataFrame:
 
 def installed_only(per_demo: DataFrame, installs: DataFrame) -> DataFrame:
     """The rows of those demos that some install names exactly."""
-    return lookup_join(per_demo, installs.select("demo_name").distinct(), ["demo_name"], "left_semi")
+    names = installs.select("demo_name").distinct()
+    return lookup_join(per_demo, names, ["demo_name"], "left_semi")
 
 
 def template_values() -> Column:

@@ -89,7 +89,9 @@ def load_demo_tables(
 def plan_loads(catalog: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The entries with their `route`, and their files with the `file_id` that this route takes."""
     entries, usable = folder_routes(catalog), f"source_format IN {LANDING_FORMATS}"
-    listed = files_by_ending(files).select("folder", "ending", "file_path", "file_id", "http_status")
+    listed = files_by_ending(files).select(
+        "folder", "ending", "file_path", "file_id", "http_status"
+    )
     selected = materialize(fan_out_join(entries.where(usable), listed, ["folder", "ending"]))
     answers = selected.groupBy(*ENTRY).agg(F.expr("every(http_status <=> 200) AS all_answer"))
     route = f"""

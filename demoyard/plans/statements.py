@@ -118,7 +118,7 @@ class _Statement:
         return name
 
     def _create_table(self, create: re.Match) -> None:
-        """Build the table as a draft: it may read the old one, which a failure must leave in place."""
+        """Build a draft first: it may read the old table, which a failure must leave in place."""
         name, definition = create["schema"] + create["table"], create["definition"]
         elements, rest = _column_list(definition)
         columns, keys = _columns_and_keys(elements)

@@ -131,7 +131,8 @@ def _dashboards(demos: DataFrame, files: DataFrame) -> DataFrame:
         F.lit("ok").alias("listed"),
         joined(F.col("demo_path"), "/", path).alias("file_path"),
     )
-    stored = store_objects(files, "repo", "FILE").where(F.col("file_path").endswith(DASHBOARD_ENDING))
+    is_dashboard = F.col("file_path").endswith(DASHBOARD_ENDING)
+    stored = store_objects(files, "repo", "FILE").where(is_dashboard)
     return lookup_join(listed, by_path(stored), ["file_path"]).drop("file_path")
 
 

@@ -1,8 +1,8 @@
 """How far the commits that runs used lie behind the head of their repository.
 
 Listing each commit's history would take space quadratic in the size of a repository. Instead, first
-parents cut the commits into *chains*, along which `depth` grows and histories are nested. The head's
-chain is the *spine*, and two numbers describe most of any history:
+parents cut the commits into *chains*, along which `depth` grows and histories are nested. The
+head's chain is the *spine*, and two numbers describe most of any history:
 
   merged  for a commit in the head's history, the least depth at which the spine has it
   base    the greatest depth of the spine that a commit has
@@ -215,6 +215,6 @@ def _side_files(side: DataFrame, touches: DataFrame) -> DataFrame:
         F.expr("max(arrival) AS arrival"),
         F.expr("max(merged) AS merged"),
     )
-    others = touches.selectExpr("repo_id", "file", "rank", "(merged AS base, -1L AS depth) AS other")
+    others = touches.selectExpr("repo_id", "file", "rank", "(merged base, -1L depth) AS other")
     completed = files.where("rank > 1").join(others, ["repo_id", "file", "rank"], "left")
     return completed.withColumn("arrival", F.greatest("arrival", "other"))

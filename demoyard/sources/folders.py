@@ -57,7 +57,7 @@ class StoredFolder:
 
 
 def reader_options(file_format: str) -> dict[str, str]:
-    """The options, in lower case, that read a folder's files of one format with their own columns."""
+    """The options, in lower case, that read the files of one format with their own columns."""
     for_csv = {"header": "true", "inferschema": "true", "escape": '"'}
     return {"pathglobfilter": f"*.{file_format}"} | (for_csv if file_format == "csv" else {})
 

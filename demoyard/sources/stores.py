@@ -39,11 +39,13 @@ def with_content(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def data_files(files: DataFrame, blobs: DataFrame) -> DataFrame:
-    """The stored files and the Parquet blobs as one table with binary `content` and ids of its own."""
+    """The stored files and the Parquet blobs as one table, with binary `content` and new ids."""
     shared = ["store", "file_path", "http_status"]
     # Text that isn't base64 is kept as it is, and later found to be no Parquet file.
     decoded = "nvl(try_to_binary(content_base64, 'base64'), binary(content_base64))"
-    texts = files.selectExpr("2BD * file_id file_id", *shared, "object_type", "binary(content) content")
+    texts = files.selectExpr(
+        "2BD * file_id AS file_id", *shared, "object_type", "binary(content) AS content"
+    )
     return texts.union(blobs.selectExpr("2BD * blob_id + 1", *shared, "'FILE'", decoded))
 
 

@@ -189,4 +189,5 @@ def load_demo_tables(t):
             else:
                 route, files = "landing", [landed_copy(file, mirror) for file in files]
             records = record_counts(files if table else [], file_format)
-            yield demo["demo_name"], n, target, route, len(present(files)), files.count(None), *records
+            counts = (len(present(files)), files.count(None), *records)
+            yield demo["demo_name"], n, target, route, *counts

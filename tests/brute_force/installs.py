@@ -356,8 +356,8 @@ def install_deliveries(t):
     cells = grouped(install_notebooks(settled), lambda row: row[:2])
     from_repo = [export for export, _ in t.readable_pages() if export["run_id"] is None]
     pages = greatest(from_repo, ["demo_name", "notebook_path"], ["exported_at", "export_id"])
-    jobs = (install_code_files, install_cluster_definitions, install_dashboards, install_job_definitions)
-    code, clusters, boards, workflows = map(by_install, jobs)
+    code, clusters = by_install(install_code_files), by_install(install_cluster_definitions)
+    boards, workflows = by_install(install_dashboards), by_install(install_job_definitions)
     for i in settled.known_installs():
         key, values, items = i["install_id"], template_values(i), filled_items(i)
         folder, definitions = values["DEMO_FOLDER"], {row[1]: row[3] for row in workflows[key]}

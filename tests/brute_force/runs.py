@@ -1,6 +1,7 @@
 import re
 from datetime import datetime, timedelta
 from fractions import Fraction
+from operator import itemgetter
 
 from tests.brute_force.common import (
     FAILED,
@@ -169,7 +170,7 @@ def package_bundles(t):
     repo, setup = t.store("repo"), "_resources/00-global-setup-v2"
     manifest = {row[:2]: row for row in package_manifest(t)}
     outcomes = {row[0]: row[2:4] for row in release_all_demos(t)}
-    exports = grouped(t.notebook_exports, lambda e: (e["demo_name"], e["notebook_path"], e["run_id"]))
+    exports = grouped(t.notebook_exports, itemgetter("demo_name", "notebook_path", "run_id"))
     for demo in t.demo_catalog:
         name, parts = demo["demo_name"], {}
         outcome, run_id = outcomes.get(name, ("failed", None))

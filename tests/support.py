@@ -79,7 +79,8 @@ def read_rows(folder, name):
 def stored_files(spark, output_dir, name):
     """The text of each file in the current version of a stored folder."""
     root = Path(Output(spark, output_dir).files(name).current())
-    return {str(file.relative_to(root)): file.read_text() for file in root.rglob("*") if file.is_file()}
+    files = [file for file in root.rglob("*") if file.is_file()]
+    return {str(file.relative_to(root)): file.read_text() for file in files}
 
 
 def page(*cells, **fields):
@@ -95,8 +96,9 @@ def page_around(encoded_model):
 
 def run_sql(sql, folder):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.register(name, pq.read_table(Path(folder, f"{name}.parquet")))
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         return connection.sql(sql).to_arrow_table()
 
 

@@ -83,7 +83,7 @@ def test_numbers_in_settings_stay_as_written(spark, tables):
 
 
 def test_a_new_demo_gets_the_repository_of_its_folder_or_is_reported(spark, tables, output_dir):
-    configs = [config_file(f"{top}/x", CONFIG.replace('"one"', f'"{top}"')) for top in ("demos", "far")]
+    configs = [config_file(f"{top}/x", CONFIG.replace("one", top)) for top in ("demos", "far")]
     known = {"demo_name": "one", "repo_id": 7}
     catalog_upsert(spark, tables(demo_catalog=[known], stored_files=configs), output_dir)
     output = Output(spark, output_dir)

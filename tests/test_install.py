@@ -39,10 +39,13 @@ def test_a_single_install_replaces_only_its_own_records(spark, tables, output_di
 
 def test_whole_installs_follow_renames_and_respect_taken_folders(spark, tables, output_dir):
     demo = {**ONE, "former_names": ["old"], "workflows": [INIT_JOB], "dashboards": [{"id": "d"}]}
+    demo["cluster_conf"] = '{"node_type_id": "small"}'
     folder = tables(
         demo_catalog=[{**demo, "notebooks": [{"path": p} for p in ("intro", "a.py", "gone")]}],
-        installs=[{"demo_name": "old"}, {**ONE, "user_email": "bo@x.test"}, {**ONE, "target_schema": "s"}],
-        notebook_exports=[{"html": page("older")}, {"html": page("a", "b")}, {"html": "unreadable"}],
+        installs=[
+            {"demo_name": "old"}, {**ONE, "user_email": "bo@x.test"}, {**ONE, "target_schema": "s"}
+        ],
+        notebook_exports=[{"html": html} for html in (page("older"), page("a", "b"), "unreadable")],
         stored_files=[{"store": "repo", "file_path": "demos/one/a.py", "content": "pass"}],
     )
     output = Output(spark, output_dir)

@@ -134,7 +134,9 @@ def demo_with_folders(tables):
         folder("none", "csv", target_table_name="empty"),
     ]
     return tables(
-        demo_catalog=[{"demo_name": "one", "data_folders": folders, "sql_queries": [[total], None]}],
+        demo_catalog=[
+            {"demo_name": "one", "data_folders": folders, "sql_queries": [[total], None]}
+        ],
         stored_files=[
             {"file_path": "data/a/1.csv", "content": "n\n1\n2"},
             {"file_path": "data/notes/1.json", "content": '{"n": 100}'},
@@ -166,7 +168,7 @@ def test_declared_folders_are_loaded_or_reported(spark, demo_with_folders, outpu
     assert Path(output.files("demo_landing").current(), "one/raw_notes/1.json").exists()
 
 
-def test_a_demo_gets_typed_tables_and_runs_its_own_sql(spark, demo_with_folders, output_dir, caplog):
+def test_a_demo_gets_typed_tables_and_runs_its_sql(spark, demo_with_folders, output_dir, caplog):
     names = ("demo_catalog", "stored_files", "stored_blobs")
     catalog, *stores = read_tables(spark, demo_with_folders, *names)
     schema = Output(spark, output_dir).schema()

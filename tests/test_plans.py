@@ -65,7 +65,8 @@ def test_a_table_can_declare_its_columns_and_its_key(spark, schema):
 
 def test_literals_and_comments_are_never_taken_for_sql(spark, schema):
     text = "see read_files('/raw', format => 'parquet') -- here"
-    statement = "-- it's first\n/* a /* nested */ note */ " + create("t", f'SELECT "{text}" AS `a;`;')
+    comments = "-- it's first\n/* a /* nested */ note */ "
+    statement = comments + create("t", f'SELECT "{text}" AS `a;`;')
     run_batches(spark, [[statement]], schema.template_values())
     assert [row.asDict() for row in schema.table("t").collect()] == [{"a;": text}]
 

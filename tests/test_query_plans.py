@@ -56,7 +56,8 @@ def written_plans(monkeypatch):
     plans, write = [], DataFrame.write.fget
 
     def recording(rows):
-        plans.append(rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
         return write(rows)
 
     monkeypatch.setattr(DataFrame, "write", property(recording))

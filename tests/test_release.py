@@ -138,7 +138,8 @@ def test_a_rejected_page_is_reported_and_not_shipped(spark, tables, output_dir):
     assert tuples(release_all_demos(spark, folder, output_dir))[0][-2:] == (1, 1)
     output = Output(spark, output_dir)
     shipped = dict(tuples(output.read("bundles").drop("demo_name")))
-    assert set(shipped) == {"a.html", "settings.json"} and texts(decode(shipped["a.html"])) == ["fine"]
+    assert set(shipped) == {"a.html", "settings.json"}
+    assert texts(decode(shipped["a.html"])) == ["fine"]
     assert tuples(output.read("rejected_pages")) == [("one", "a", 2), ("one", "b", 3)]
 
 
@@ -146,7 +147,7 @@ def test_a_bundle_is_published_whole_or_not_at_all(spark, tables, output_dir):
     def package(*paths):
         listed = [{"path": path, "publish_on_website": True} for path in paths]
         stored = {"run.py": "a<b", "kit/in/x.txt": "x", "_resources/dashboards/d.lvdash.json": "{}"}
-        files = [{"file_path": f"demos/one/{path}", "content": text} for path, text in stored.items()]
+        files = [{"file_path": f"demos/one/{p}", "content": text} for p, text in stored.items()]
         files += [
             {"file_path": "demos/one/intro", "object_type": "NOTEBOOK"},
             {"file_path": "demos/one/kit", "object_type": "DIRECTORY"},
@@ -168,10 +169,11 @@ def test_a_bundle_is_published_whole_or_not_at_all(spark, tables, output_dir):
     pages = {"intro.html", f"{SETUP_PATH}.html", "site/intro.html", "site/run.py.html"}
     assert set(bundle) == always | pages | {"run.py", "kit.zip"}
     assert texts(decode(bundle["intro.html"].decode())) == ["%run ./00-global-setup-v2"]
-    assert bundle[f"{SETUP_PATH}.html"].decode() == setup and b"a&lt;b" in bundle["site/run.py.html"]
+    assert bundle[f"{SETUP_PATH}.html"].decode() == setup
+    assert b"a&lt;b" in bundle["site/run.py.html"]
     assert zipfile.ZipFile(io.BytesIO(bundle["kit.zip"])).read("in/x.txt") == b"x"
     entries = json.loads(bundle["settings.json"])["notebooks"]
-    assert [entry["object_type"] for entry in entries] == ["NOTEBOOK", "FILE", "DIRECTORY", "NOTEBOOK"]
+    assert [e["object_type"] for e in entries] == ["NOTEBOOK", "FILE", "DIRECTORY", "NOTEBOOK"]
     assert package("intro", "gone") == bundle
     gaps = Output(spark, output_dir).read("bundle_gaps")
     assert tuples(gaps) == [("one", "entry", "gone", "missing", None)]
@@ -179,7 +181,8 @@ def test_a_bundle_is_published_whole_or_not_at_all(spark, tables, output_dir):
 
 
 def test_a_test_job_gets_its_cluster_and_replaces_the_stored_one(spark, tables, output_dir):
-    for conf in ("{}", '{"{{DEMO_NAME}}": ["{{DEMO_NAME}}"], "node_type_id": {"AWS": "a", "GCP": 1}}'):
+    own = '{"{{DEMO_NAME}}": ["{{DEMO_NAME}}"], "node_type_id": {"AWS": "a", "GCP": 1}}'
+    for conf in ("{}", own):
         folder = tables(demo_catalog=[demo('o"$1', "a", cluster_conf=conf)])
         bundle_job_definitions(spark, folder, output_dir, user="ann@example.test")
     (stored,) = Output(spark, output_dir).read("test_jobs").collect()

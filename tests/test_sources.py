@@ -47,7 +47,8 @@ def test_many_upserts_are_compacted(spark, pairs, output_dir, monkeypatch):
 def test_only_touched_parts_are_read_and_rewritten(spark, pairs, output_dir, monkeypatch):
     monkeypatch.setattr(stored, "WRITES_BEFORE_COMPACTION", 2)
     table = StoredTable(spark, output_dir, part="k % 10")
-    assert tuples(table.upsert(pairs(), ["k"])) == tuples(StoredTable(spark, output_dir).read()) == []
+    assert table.upsert(pairs(), ["k"]).isEmpty()
+    assert StoredTable(spark, output_dir).read().columns == ["k", "v"]
     table.upsert(pairs(*[(k, "old") for k in range(30)]), ["k"])
     for n in range(5):
         table.upsert(pairs((3, str(n))), ["k"])
