@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_components(rows: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
-    """Add component_id, the least id that links lead to, and kept: whether that is the row's own."""
+    """Add component_id, the least id that links lead to, and kept: whether it is the row's own."""
     components = connected_components(links).withColumnRenamed("id", id_column)
     return (
         rows.join(components, id_column, "left")

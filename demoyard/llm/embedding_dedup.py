@@ -48,7 +48,7 @@ _TALLIES = "first_id bigint, root bigint, links bigint"
 def embedding_duplicates(
     rows: DataFrame, threshold: float = 0.9, tile_rows: int = 8192
 ) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for each row; a link is a cosine of `threshold` or more.
+    """(vec_id, n_links, component_id, kept) for each row; a cosine of `threshold` or more links.
 
     `rows` has vec_id and embedding; other columns are ignored. n_links counts the other ids linked
     directly, and component_id is the least id that links lead to. Rows that `usable_vectors` leaves
@@ -165,7 +165,9 @@ class _Staged:
             for at in range(0, len(axes), step)
         ]
 
-    def links(self, left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    def links(
+        self, left: np.ndarray, right: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The linked pairs of a left and a greater right index."""
         partial = np.zeros((len(left), len(right)), np.float32)
         if left[-1] >= right[0]:

@@ -37,7 +37,7 @@ LEAST_THRESHOLD = 0.6
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Logits are scaled by `sharpness * evidence ** growth`; scores below `threshold` are rejected."""
+    """Logits are scaled by `sharpness * evidence ** growth`; a score must reach `threshold`."""
 
     languages: list[str]
     embeddings: np.ndarray

@@ -70,7 +70,8 @@ def _within_blocks(
     )
     fields = "group long, id long, load long, root long, divided boolean, settled boolean"
     work = partial(_settle_block, matcher)
-    return map_groups(dealt, ["group", "block"], ["id", "payload"], work, StructType.fromDDL(fields))
+    schema = StructType.fromDDL(fields)
+    return map_groups(dealt, ["group", "block"], ["id", "payload"], work, schema)
 
 
 def _across_blocks(

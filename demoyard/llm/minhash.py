@@ -163,7 +163,8 @@ class _Sketcher:
         sets = self.sets(texts)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
         signatures = np.zeros((len(sets), len(self.addends)), np.uint16)
-        signatures[sizes > 0] = self._minima(np.concatenate(sets), ragged.bounds_of(sizes[sizes > 0]))
+        bounds = ragged.bounds_of(sizes[sizes > 0])
+        signatures[sizes > 0] = self._minima(np.concatenate(sets), bounds)
         columns = [
             sizes,
             pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary()),

@@ -50,7 +50,7 @@ def source_targets(
     none is above. A null source is a source like any other. A source whose weight is missing,
     null or negative gets nothing; one that is listed twice gets the greater weight.
     """
-    totals = sizes.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("size"))
+    totals = sizes.groupBy("source").agg(F.expr("count(*) documents"), F.expr("sum(size) size"))
     sources = materialize(
         totals.unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         .groupBy("source")

@@ -69,7 +69,8 @@ class UnigramCounter:
         spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts, SPACE_MARK, " "), "")
         words = Words.cut(pc.if_else(pc.equal(texts, ""), texts, spaced), _first_spaces)
         trie = _Trie(words.distinct)
-        scores, counts = (found[trie.terminals] for found in _forward(trie, self._pieces.steps(trie)))
+        at_nodes = _forward(trie, self._pieces.steps(trie))
+        scores, counts = (values[trie.terminals] for values in at_nodes)
         columns = [words.counts, words.total(counts, np.int64), words.total(scores)]
         return pa.StructArray.from_arrays(columns, ["n_pre_tokens", "n_tokens", "log_probability"])
 

@@ -45,6 +45,7 @@ SECOND_PERSON = tuple(
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 OUTER_SIGNS = PROSE_SIGNS + "!?¡¿#%&*|[]{}<>_"
 
+STYLE_KINDS = (UPPER, PUNCTUATION, EXCLAMATION, SYMBOL)
 STEM_LETTERS = 4
 NEAR_WORDS = 4
 FOLDS = 5
@@ -154,7 +155,7 @@ class _Wording:
         characters = np.maximum(words.total(kinds.sum(axis=0)), 1)
         shouted = (kinds[UPPER] > 1) & (kinds[LOWER] == 0)
         self.style = [
-            *[words.total(kinds[k]) / characters for k in (UPPER, PUNCTUATION, EXCLAMATION, SYMBOL)],
+            *[words.total(kinds[kind]) / characters for kind in STYLE_KINDS],
             *[words.total(marked) / self.count for marked in (shouted, self.disguised, pronouns)],
         ]
 

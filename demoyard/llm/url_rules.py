@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     candidates = lookup_join(sieve(tokens, index, ["token"]), index, ["token"], "inner")
     fitting = candidates.where(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
     ranked = F.struct(F.length("rule"), "verdict", "rule").alias("fit")
-    # Rows meet their fits in one aggregate, which reduces even a very common URL before the shuffle.
+    # Rows meet their fits in an aggregate, which reduces even a very common URL before the shuffle.
     judged = (
         urls.unionByName(fitting.select(*urls.columns, ranked), allowMissingColumns=True)
         .groupBy(*urls.columns)

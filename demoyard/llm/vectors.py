@@ -90,7 +90,7 @@ def cut_into_tiles(
         nodes, places = np.ones(len(points), np.int32), np.arange(len(points))
         for _ in range(depth):
             nodes = 2 * nodes + (points[places, axes[nodes]] >= cuts[nodes])
-        lists = pa.FixedSizeListArray.from_arrays(points.ravel(), width).cast(pa.list_(pa.float64()))
+        lists = pa.ListArray.from_arrays(np.arange(len(points) + 1) * width, points.ravel())
         return pa.StructArray.from_arrays([nodes - len(cuts), lists], ["region", "point"])
 
     located = vectors.withColumn("place", locate("embedding"))

@@ -7,13 +7,12 @@ import re
 from itertools import combinations
 from pathlib import Path
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from demoyard.plain_sql import statement
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_matches_sql
 
 DOCUMENT_FIELDS = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string"}
 VECTOR_FIELDS = {"vec_id": "int64", "embedding": pa.list_(pa.float32())}
@@ -60,12 +59,7 @@ def tokenizer_file(name):
 
 
 def assert_matches_statement(result, name, folder):
-    with duckdb.connect() as connection:
-        for table in TABLE_FIELDS:
-            connection.register(table, pq.read_table(Path(folder, f"{table}.parquet")))
-        expected = connection.sql(statement(name)).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_same_rows(tuples(result), tuples(expected))
+    assert_matches_sql(result, statement(name), folder)
 
 
 def prose(seed, words, syllables=("ta", "ri", "mo", "ne", "su", "la", "ko", "be")):

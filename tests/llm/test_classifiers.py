@@ -23,7 +23,8 @@ OTHER_SYLLABLES = ("xy", "qu", "wz", "ögh", "vic", "djé")
 
 
 def held_out_pairs(rows, predicted, truth):
-    return [(row[predicted], truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    unseen = [row for row in rows if row.held_out and row.doc_id in truth]
+    return [(row[predicted], truth[row.doc_id]) for row in unseen]
 
 
 def recall(pairs, label):
@@ -31,7 +32,7 @@ def recall(pairs, label):
 
 
 def test_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
-    docs = frame(spark, [(n, f"text {n:04}") for n in range(1000)] + [(0, "text 0000"), (None, "x")])
+    docs = frame(spark, [(n, f"text {n:04}") for n in (0, *range(1000))] + [(None, "x")])
     labels = label_frame(spark, [(n, int(n < 100)) for n in range(1000)] + [(5, None), (None, 1)])
     sample = draw_sample(docs, labels, max_rows=120, max_bytes=10_000)
     assert len(sample.texts) == 120 and 40 < sample.labels.sum() < 80
@@ -114,10 +115,12 @@ def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark):
         return prose(seed, 20).upper().replace(" ", "$$$ ")
 
     docs = [(n, "\n".join(map(good if n % 2 else junk, range(n, n + 5)))) for n in range(120)]
-    model = fit_quality_model(frame(spark, docs), label_frame(spark, [(n, n % 2) for n in range(120)]))
+    labels = label_frame(spark, [(n, n % 2) for n in range(120)])
+    model = fit_quality_model(frame(spark, docs), labels)
     lines = [good(1), good(2), good(3), " ", junk(4), junk(5)]
     many_lines = "\n".join(map(junk, range(100))) + "\n" + "\n".join(map(good, range(30_000)))
-    mixed, null, blank, long = evaluate(spark, model.assess, ["\n".join(lines), None, "\n ", many_lines])
+    texts = ["\n".join(lines), None, "\n ", many_lines]
+    mixed, null, blank, long = evaluate(spark, model.assess, texts)
     assert [score and round(score) for score in mixed.line_scores] == [1, 1, 1, None, 0, 0]
     weighted = sum(len(line) * (score or 0) for line, score in zip(lines, mixed.line_scores))
     assert mixed.score == pytest.approx(weighted / (sum(map(len, lines)) - 1))
@@ -150,7 +153,7 @@ def test_toxicity_of_held_out_documents(spark):
 
 def test_toxicity_learns_new_insults_and_sees_through_disguises(spark):
     # "grobnik" is an insult made up for this test.
-    docs = [(n, f"{prose(n, 30 + n)} {'grobnik' * (n % 4 == 0)} {prose(-n, 9)}") for n in range(200)]
+    docs = [(n, f"{prose(n, 30 + n)} {'grobnik' * (n % 4 < 1)} {prose(-n, 9)}") for n in range(200)]
     docs += [(n, f"{prose(500, 80)} grobnik copy{n}") for n in range(200, 280, 4)]
     labels = label_frame(spark, [(n, int(n % 4 == 0)) for n, _ in docs])
     model = fit_toxicity_model(frame(spark, docs), labels)

@@ -52,7 +52,8 @@ def test_excess_is_shared_anew_until_no_target_is_above_its_limit(spark):
 
 def test_a_deep_tree_meets_the_targets_whatever_the_partitioning(spark, as_if_large):
     draw = random.Random(0)
-    rows = [(n, draw.choice(["hot"] * 6 + ["a", "b", None]), draw.randint(0, 60)) for n in range(900)]
+    sources = ["hot"] * 6 + ["a", "b", None]
+    rows = [(n, draw.choice(sources), draw.randint(0, 60)) for n in range(900)]
     sizes = size_table(spark, rows)
     targets = mixing.source_targets(sizes, mixing.repeating_weights(sizes, (2, 1, 3)), 0.9, 2)
     plan = mixing.plan_mix(sizes, targets, fan_in=6).collect()
@@ -66,7 +67,8 @@ def test_a_deep_tree_meets_the_targets_whatever_the_partitioning(spark, as_if_la
 
 
 def test_odd_rows_are_repeated_whole(spark):
-    rows = [(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, " "), (4, "word " * 500_000, "en", "s")]
+    long = (4, "word " * 500_000, "en", "s")
+    rows = [(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, " "), long]
     docs = frame(spark, rows)
     sizes = mixing.document_sizes(docs)
     targets = mixing.source_targets(sizes, mixing.repeating_weights(sizes, (1,)), 2, 2)
@@ -91,5 +93,6 @@ def test_sample_documents(spark, data_dir):
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
         shares.append((target, source_size, (5, 2, 1)[place % 3]))
     per_weight = max(target / weight for target, _, weight in shares)
-    assert [s[0] for s in shares] == pytest.approx([min(w * per_weight, 2 * n) for _, n, w in shares])
+    capped = [min(weight * per_weight, 2 * size) for _, size, weight in shares]
+    assert [share[0] for share in shares] == pytest.approx(capped)
     assert sum(share[0] for share in shares) == pytest.approx(1.5 * sum(s[1] for s in shares))

@@ -68,7 +68,8 @@ def test_hot_groups_and_odd_texts_equal_all_pairs(spark, shingle_words, block_do
         *[prose(4, 30)] * 150,
         *[f"{passage} {prose(n, 3 + n % 12)}" for n in range(10, 110)],
         *[numbered_words(n, n + 60) for n in range(0, 200, 5)],
-        *[None, "", " \t\n", "", "One two", "one  TWO", "one two three", "É", "é", "a\u00a0b", "a b"],
+        *[None, "", " \t\n", "", "One two", "one  TWO", "one two three"],
+        *["É", "é", "a\u00a0b", "a b"],
         # Exactly at the threshold, and just below it.
         *[numbered_words(1000, 999 + shingle_words + n) for n in (40, 50)],
         *[numbered_words(2000, 1999 + shingle_words + n) for n in (399, 500)],

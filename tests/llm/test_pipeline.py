@@ -29,8 +29,8 @@ QUERIES = {
 ODD_TABLES = {
     "documents": [(n, prose(n, 40), "aa", "s") for n in (1, 1, 2, 3)]
     + [(None, prose(4, 9), "aa"), (None,), (5,), (6, ""), (7, "\x00\n")],
-    "labels": [(1, 1, 0), (1, 1, 0), (2, 1, 1), (3, None, None), (5, 0, 1), (None, 0, 0), (99, 0, 0)],
-    "embeddings": [*enumerate(UNUSABLE_VECTORS), (20, [1.0]), (20, [1.0]), (None, [1.0]), (21, [2.0])],
+    "labels": [(1, 1, 0), (1, 1, 0), (2, 1, 1), (3,), (5, 0, 1), (None, 0, 0), (99, 0, 0)],
+    "embeddings": [*enumerate(UNUSABLE_VECTORS), *[(20, [1.0])] * 2, (None, [1.0]), (21, [2.0])],
     "pages": [(1, "http://a.net/"), (1, "http://a.net/"), (None, "x"), (2,)],
 }
 
@@ -67,4 +67,6 @@ def test_empty_and_odd_tables(spark, tmp_path_factory, query):
     odd = query(spark, write_corpus(tmp_path_factory.mktemp("odd"), **ODD_TABLES))
     assert empty.collect() == [] and empty.dtypes == odd.dtypes
     found = Counter(row[0] for row in odd.collect())
-    assert found == Counter(row[0] for row in ODD_TABLES[QUERIES[query]]) if QUERIES[query] else found
+    assert found
+    if table := QUERIES[query]:
+        assert found == Counter(row[0] for row in ODD_TABLES[table])

@@ -34,7 +34,8 @@ ODD_URLS = [
 
 def test_sample_pages(spark, data_dir, capsys):
     result = queries.url_verdicts(spark, data_dir)
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD|NestedLoop|Cartesian", plan_of(result, capsys))
+    plan = plan_of(result, capsys)
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|NestedLoop|Cartesian", plan)
     assert_matches_statement(result, "url_verdicts", data_dir)
 
 
@@ -65,7 +66,8 @@ def test_the_index_loses_no_rule(spark, as_if_large):
         _, verdict, rule = max(fitting, default=(0, "block", None))
         expected.append((n, host, path, rule, verdict))
     urls = [(n, f"http://{host}{path}") for n, (host, path) in enumerate(places)]
-    judged = judge_urls(frame(spark, urls, TABLE_FIELDS["pages"]), rule_table(spark, rules), "block")
+    pages = frame(spark, urls, TABLE_FIELDS["pages"])
+    judged = judge_urls(pages, rule_table(spark, rules), "block")
     assert_same_rows(tuples(judged), expected)
 
 
@@ -73,6 +75,8 @@ def test_repeated_rows_ties_and_incomplete_rules(spark):
     pages = frame(spark, [(1, "x://a.test/b")] * 2 + [(None, "x://c.test")], TABLE_FIELDS["pages"])
     rules = [("allow", "A.test", "/"), ("block", "a.test", "/"), ("block", "a.test", "/")]
     rules += [("block", "c.test", None), (None, "a.test", "/b"), ("allow", None, "/b")]
-    expected = [(1, "a.test", "/b", "a.test/", "block")] * 2 + [(None, "c.test", "", "c.test", "block")]
+    repeated = (1, "a.test", "/b", "a.test/", "block")
+    expected = [repeated, repeated, (None, "c.test", "", "c.test", "block")]
     assert_same_rows(tuples(judge_urls(pages, rule_table(spark, rules))), expected)
-    assert [row.verdict for row in judge_urls(pages, rule_table(spark, [])).collect()] == ["allow"] * 3
+    without_rules = judge_urls(pages, rule_table(spark, []))
+    assert [row.verdict for row in without_rules.collect()] == ["allow"] * 3
