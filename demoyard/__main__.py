@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import get_args, get_origin
 
 from demoyard.errors import DemoyardError
-from demoyard.jobs import all_jobs
+from demoyard.jobs import Jobs, all_jobs
 from demoyard.session import build_session
 
 
@@ -21,11 +21,11 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {"type": int if is_number else str, "default": parameter.default}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One command per job. Parameters that are keyword-only are for Python callers alone."""
     parser = argparse.ArgumentParser(prog="demoyard", description="Run one of the jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -38,9 +38,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that the arguments name, by default one of `all_jobs`."""
+    options = vars(build_parser(jobs or all_jobs()).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("demoyard").setLevel(logging.INFO)

@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,19 +23,25 @@ PACKAGES = (
     "usage",
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> Jobs:
     """Every job, package by package."""
     jobs = {}
     for name in PACKAGES:
         package = importlib.import_module(f"demoyard.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for job_name, member in vars(importlib.import_module(found.name)).items():
-                if _is_job(member, found.name) and not job_name.startswith("_"):
-                    jobs[job_name] = member
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> Jobs:
+    """The jobs that one module defines."""
+    public = {name: member for name, member in vars(module).items() if not name.startswith("_")}
+    return {name: member for name, member in public.items() if _is_job(member, module.__name__)}
+
+
 def _is_job(member: object, module: str) -> bool:
     if not inspect.isfunction(member) or member.__module__ != module:
         return False
