@@ -6,17 +6,18 @@ window around the seam. Once the window's outer tokens come out unchanged, every
 an encoding already had, and nothing outside the window can change. No merge crosses a border of
 the split pattern, so there the window is empty and the join is concatenation.
 
-Both directions are column functions that need no shuffle.
+Both directions are column functions that need no shuffle. A task works on the distinct pre-tokens
+of a chunk all at once, one level of the tree at a time.
 """
 
 import base64
 import heapq
-import math
 from collections.abc import Callable, Mapping
-from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +25,20 @@ from pyspark.sql import functions as F
 from demoyard.errors import InvalidSpec
 from demoyard.llm import ragged
 from demoyard.llm.inputs import read_file
-from demoyard.llm.texts import Words, raw_bytes, text_function
+from demoyard.llm.texts import Words, from_raw_bytes, raw_bytes, text_function
 
 # The pattern that splits a text into the pre-tokens of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# About how much memory a task spends on encodings that it may need again.
-REMEMBERED_BYTES = 96 << 20
-
-# In a longer window, a heap finds the next merge faster than a scan.
-LONGEST_SCANNED = 64
-
+# Strings up to this length are the leaves of the tree, and are merged from their bytes.
+LEAF_BYTES = 8
 IDS_PER_LEAF = 4096
 
-Tokens = tuple[int, ...]
+# Windows up to this length are merged side by side, longer ones one by one with a heap.
+SHORT_WINDOW = 24
+
+# Greater than any id. It stands where no token starts, and for a pair that doesn't merge.
+NO_TOKEN = np.iinfo(np.int32).max
 
 
 class BytePairCodec:
@@ -46,13 +47,9 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise InvalidSpec("a byte-level vocabulary must hold every single byte")
-        self._ranks = dict(ranks)
-        self._tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self._tokens[rank] = token
-        self._pre_tokens = regex.compile(SPLIT_PATTERN)
-        self._known: dict[bytes | str, Tokens] = {}
-        self._known_bytes = 0
+        spellings = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
+        self._merges = _Merges(ranks)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "BytePairCodec":
@@ -62,7 +59,7 @@ class BytePairCodec:
 
     def encode(self, text: Column) -> Column:
         """The ids of each whole text; none for a null or empty one."""
-        return text_function(text, self._encode_texts, "array<int>")
+        return text_function(text, self.encode_chunk, "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes of each list of ids; null if it is null or holds a null or unknown id."""
@@ -70,113 +67,181 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def decoded(lists: pa.Array) -> pa.Array:
-            table = pa.array(tokens, pa.binary())
-            return pa.array((_decode(row.values, table) for row in lists), pa.binary())
+            return _decode_lists(lists, tokens)
 
         return decoded(ids)
 
-    def encode_bytes(self, data: bytes) -> Tokens:
-        """The merged tokens of non-empty bytes: those of the two halves, joined."""
-        tokens = self._known.get(data)
-        if tokens is None:
-            if len(data) == 1:
-                return (self._ranks[data],)
-            half = len(data) // 2
-            tokens = self.join(self.encode_bytes(data[:half]), self.encode_bytes(data[half:]))
-            self._remember(data, tokens)
-        return tokens
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two neighbouring strings, from the encoding of each."""
-        if not left or not right:
-            return left + right
-        back = ahead = 1
-        while True:
-            before = left[-back:] + right[:ahead]
-            after = self._merge(b"".join([self._tokens[token] for token in before]))
-            left_stable = after[0] == before[0] or back >= len(left)
-            right_stable = after[-1] == before[-1] or ahead >= len(right)
-            if left_stable and right_stable:
-                return left[:-back] + after + right[ahead:]
-            if not left_stable:
-                back *= 2
-            if not right_stable:
-                ahead *= 2
-
-    def _merge(self, window: bytes) -> Tokens:
-        """Encode a window from its bytes: merge the leftmost pair of least rank until none is left."""
-        tokens = self._known.get(window)
-        if tokens is None:
-            merge = _merge_by_scan if len(window) <= LONGEST_SCANNED else _merge_by_heap
-            tokens = self._remember(window, merge(window, self._ranks.get))
-        return tokens
-
-    def _remember(self, key: bytes | str, tokens: Tokens) -> Tokens:
-        self._known_bytes += 160 + 8 * len(key)
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known.clear()
-            self._known_bytes = 0
-        self._known[key] = tokens
-        return tokens
-
-    def _encode_word(self, word: str) -> Tokens:
-        tokens = []
-        for pre_token in self._pre_tokens.findall(word):
-            data = pre_token.encode()
-            # A pre-token that is in the vocabulary is that token, even if no merges lead to it.
-            tokens += (self._ranks[data],) if data in self._ranks else self.encode_bytes(data)
-        return self._remember(word, tuple(tokens))
-
-    def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        words, known = Words.cut(texts, _sure_borders), self._known.get
-        encoded = [known(word) or self._encode_word(word) for word in words.distinct.to_pylist()]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        places = ragged.ranges(ragged.bounds_of(lengths)[words.codes], lengths[words.codes])
-        bounds = ragged.bounds_of(words.total(lengths, np.int64))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids[places])
-
-
-def _merge_by_scan(data: bytes, rank: Callable) -> Tokens:
-    never = math.inf
-    parts = [data[at : at + 1] for at in range(len(data))]
-    pairs = [rank(data[at : at + 2], never) for at in range(len(data) - 1)]
-    while pairs and (least := min(pairs)) is not never:
-        at = pairs.index(least)
-        merged = parts[at] = parts[at] + parts.pop(at + 1)
-        del pairs[at]
-        if at:
-            pairs[at - 1] = rank(parts[at - 1] + merged, never)
-        if at < len(pairs):
-            pairs[at] = rank(merged + parts[at + 1], never)
-    return tuple(map(rank, parts))
-
-
-def _merge_by_heap(data: bytes, rank: Callable) -> Tokens:
-    # A part runs from a live position to `after` of it. A merged position has no `after`.
-    after, before = [*range(1, len(data) + 1), None], list(range(-1, len(data)))
-    pairs = []
-
-    def offer(start: int) -> None:
-        end = after[after[start]] if start >= 0 else None
-        if end and (found := rank(data[start:end])) is not None:
-            heapq.heappush(pairs, (found, start, end))
-
-    for start in range(len(data)):
-        offer(start)
+    def round_trip(self, text: Column) -> Column:
+        """A struct of each text's `ids` and the bytes `decoded` from them.
+
+        Asked for `encode` and for `decode` of it in one query, Spark would encode twice.
+        """
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_chunk(texts)
+            decoded = _decode_lists(ids, self._tokens)
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return text_function(text, there_and_back, "ids array<int>, decoded binary")
+
+    def encode_chunk(self, texts: pa.Array) -> pa.Array:
+        """What `encode` does inside a task."""
+        words = Words.cut(texts, _sure_borders)
+        data, word_bounds = raw_bytes(words.distinct)
+        bounds = _pre_token_bounds(words.distinct, word_bounds)
+        # A pre-token that is in the vocabulary is that token, even if no merges lead to it.
+        found = pc.index_in(from_raw_bytes(data, bounds), self._tokens)
+        whole = found.fill_null(NO_TOKEN).to_numpy()
+        tree = _Tree(data, self._merges)
+        tree.ids[bounds[:-1]] = whole
+        tree.encode(bounds[:-1][whole == NO_TOKEN], bounds[1:][whole == NO_TOKEN])
+
+        starts = tree.ids != NO_TOKEN
+        lengths = ragged.sums(starts, word_bounds, np.int32)
+        per_word = pa.ListArray.from_arrays(ragged.bounds_of(lengths), tree.ids[starts])
+        per_text = ragged.bounds_of(words.total(lengths, np.int64))
+        return pa.ListArray.from_arrays(per_text, per_word.take(words.codes).flatten())
+
+
+class _Tree:
+    """Encodings of ranges of `data`, held in `ids` as each token's id at its first byte."""
+
+    def __init__(self, data: np.ndarray, merges: "_Merges"):
+        self.data, self.merges = data, merges
+        self.ids = np.full(len(data), NO_TOKEN, np.int32)
+
+    def encode(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode each range: a leaf from its bytes, any other by joining its halves."""
+        is_leaf = ends - starts <= LEAF_BYTES
+        self._encode_windows(starts[is_leaf], ends[is_leaf])
+        if not is_leaf.all():
+            starts, ends = starts[~is_leaf], ends[~is_leaf]
+            seams = (starts + ends) // 2
+            self.encode(np.concatenate([starts, seams]), np.concatenate([seams, ends]))
+            self._join(starts, seams, ends)
+
+    def _join(self, starts: np.ndarray, seams: np.ndarray, ends: np.ndarray) -> None:
+        """Re-encode a window around each seam, doubling it on either side until that is stable."""
+        places = np.flatnonzero(np.append(self.ids != NO_TOKEN, True))
+        before = self.ids[places[:-1]]
+        numbers = np.zeros(len(self.ids) + 1, np.int64)
+        numbers[places] = np.arange(len(places))
+        # From here on, positions count the tokens of the halves.
+        least, seam, most = numbers[starts], numbers[seams], numbers[ends]
+        low, high = seam - 1, seam + 1
+        while len(seam):
+            self._encode_windows(places[low], places[high])
+            left_open = (low > least) & (self.ids[places[low]] != before[low])
+            right_open = (high < most) & (self.ids[places[high - 1]] != before[high - 1])
+            low = np.where(left_open, np.maximum(least, 2 * low - seam), low)
+            high = np.where(right_open, np.minimum(most, 2 * high - seam), high)
+            going_on = np.flatnonzero(left_open | right_open)
+            least, low, seam, high, most = (at[going_on] for at in (least, low, seam, high, most))
+
+    def _encode_windows(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        lengths = ends - starts
+        places = ragged.ranges(starts, lengths)
+        windows = from_raw_bytes(self.data[places], ragged.bounds_of(lengths)).dictionary_encode()
+        data, bounds = raw_bytes(windows.dictionary)
+        merged = self.merges.apply(data, bounds)
+        self.ids[places] = merged[ragged.ranges(bounds[windows.indices.to_numpy()], lengths)]
+
+
+class _Merges:
+    """The rule of BPE: merge the leftmost pair of least rank, until no pair has one."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int64)
+        self._pairs = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._index = pd.Index(self._pairs, np.int64)
+        self._merged = np.array([*self._pairs.values(), NO_TOKEN], np.int32)
+
+    def apply(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For windows of bytes, each token's id at its first byte."""
+        ids, lengths = self._byte_ids[data], np.diff(bounds)
+        is_short = lengths <= SHORT_WINDOW
+        in_short = np.repeat(is_short, lengths)
+        ids[in_short] = self._side_by_side(ids[in_short], lengths[is_short])
+        for start, end in zip(bounds[:-1][~is_short], bounds[1:][~is_short]):
+            ids[start:end] = _merge_by_heap(ids[start:end].tolist(), self._pairs.get)
+        return ids
+
+    def _side_by_side(self, byte_ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each window is a row, with an empty cell at either end, and makes one merge per step."""
+        width, rows = lengths.max(initial=0) + 2, np.arange(len(lengths))
+        cells = ragged.ranges(rows * width + 1, lengths)
+        ids, ranks = (np.full(len(rows) * width, NO_TOKEN, kind) for kind in (np.int64, np.int32))
+        before, after = (np.arange(step, len(ids) + step, dtype=np.int32) for step in (-1, 1))
+
+        def rank_pairs(at: np.ndarray) -> None:
+            ranks[at] = self._merged[self._index.get_indexer(ids[at] << 32 | ids[after[at]])]
+
+        ids[cells] = byte_ids
+        rank_pairs(cells)
+        while len(rows):
+            at = rows * width + ranks.reshape(-1, width).take(rows, axis=0).argmin(axis=1)
+            merging = ranks[at] != NO_TOKEN
+            rows, at = rows[merging], at[merging]
+            gone = after[at]
+            ids[at], ids[gone], ranks[gone] = ranks[at], NO_TOKEN, NO_TOKEN
+            after[at], before[after[gone]] = after[gone], at
+            rank_pairs(np.concatenate([before[at], at]))
+        return ids[cells]
+
+
+def _merge_by_heap(byte_ids: list[int], rank_of: Callable[[int], int | None]) -> list[int]:
+    ids, pairs = [NO_TOKEN, *byte_ids, NO_TOKEN], []
+    before, after = (list(range(step, len(ids) + step)) for step in (-1, 1))
+
+    def rank_at(at: int) -> int | None:
+        return rank_of(ids[at] << 32 | ids[after[at]])
+
+    def offer(*places: int) -> None:
+        for at in places:
+            if (rank := rank_at(at)) is not None:
+                heapq.heappush(pairs, (rank, at))
+
+    offer(*range(1, len(byte_ids)))
     while pairs:
-        _, start, end = heapq.heappop(pairs)
-        if (middle := after[start]) and after[middle] == end:
-            after[start], after[middle], before[end] = end, None, start
-            offer(before[start])
-            offer(start)
-    return tuple(rank(data[start:end]) for start, end in enumerate(after) if end)
+        rank, at = heapq.heappop(pairs)
+        if rank_at(at) == rank:
+            gone = after[at]
+            ids[at], ids[gone] = rank, NO_TOKEN
+            after[at], before[after[gone]] = after[gone], at
+            offer(before[at], at)
+    return ids[1:-1]
 
 
 def _sure_borders(data: np.ndarray) -> np.ndarray:
-    """Where `SPLIT_PATTERN` splits in any context: at a blank beside a visible ASCII character."""
+    """Bytes before which `SPLIT_PATTERN` splits in any context.
+
+    It does so at a blank beside a visible ASCII character, and where ASCII letters end.
+    """
     visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
-    return (space | (data == 0x0A)) & np.roll(visible, 1) | space & np.roll(visible, -1)
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    at_blank = (space | (data == 0x0A)) & np.roll(visible, 1) | space & np.roll(visible, -1)
+    return at_blank | np.roll(letter, 1) & ~letter & (data < 0x80)
+
+
+def _pre_token_bounds(words: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """The byte bounds of words, cut further wherever `SPLIT_PATTERN` splits one."""
+    plain = pc.and_(
+        pc.utf8_is_alpha(pc.ascii_ltrim(words, " ")), pc.invert(pc.starts_with(words, "  "))
+    )
+    mixed, split = pc.indices_nonzero(pc.invert(plain)), regex.compile(SPLIT_PATTERN).findall
+    pieces = pa.array(map(split, words.take(mixed).to_numpy(False)), pa.list_(pa.string()))
+    starts, firsts = raw_bytes(pieces.values)[1], pieces.offsets.to_numpy()
+    shifts = np.repeat(bounds[mixed.to_numpy()] - starts[firsts[:-1]], np.diff(firsts))
+    return ragged.sorted_distinct(np.concatenate([bounds, starts[:-1] + shifts]))
+
+
+def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    return pa.array((_decode(ids.values, tokens) for ids in lists), pa.binary())
 
 
 def _decode(ids: pa.Array | None, tokens: pa.Array) -> bytes | None:

@@ -69,7 +69,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose 4-word shingles overlap by 0.8, and keep the first of each group."""
+    """Group the documents whose 4-word shingles overlap by 0.8, and keep the first of each."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return near_duplicates(spread(docs, "doc_id"), shingle_words=4, threshold=0.8)
 
@@ -100,12 +100,12 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode every document and decode its ids again, and give digests of both."""
     codec = byte_pair_codec(spark, tokenizer_dir)
-    docs, ids = read_corpus_table(spark, data_dir, "documents"), F.col("it")
-    return _per_document(docs, codec.encode(F.col("text"))).select(
+    docs, ids = read_corpus_table(spark, data_dir, "documents"), F.col("it.ids")
+    return _per_document(docs, codec.round_trip(F.col("text"))).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("it.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -56,6 +56,12 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def from_raw_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of `raw_bytes`, as Arrow binaries."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of strings as numbers, and their bounds."""
     wide = raw_bytes(strings)[0].tobytes().decode().encode("utf-32-le")
@@ -104,7 +110,8 @@ class Words:
         words = lists.flatten()
         filled = pc.binary_length(words).to_numpy() > 0
         counts = ragged.sums(filled, lists.offsets.to_numpy(), np.int64)
-        return cls._encoded(words if filled.all() else words.filter(filled), ragged.bounds_of(counts))
+        words = words if filled.all() else words.filter(filled)
+        return cls._encoded(words, ragged.bounds_of(counts))
 
     @classmethod
     def cut(cls, texts: pa.Array, starts_word: Callable[[np.ndarray], np.ndarray]) -> "Words":
@@ -112,9 +119,8 @@ class Words:
         data, bounds = raw_bytes(texts)
         marked = np.append(starts_word(data), True)
         marked[bounds] = True
-        starts = np.flatnonzero(marked).astype(np.int32)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.string(), len(starts) - 1, buffers)
+        starts = np.flatnonzero(marked)
+        pieces = from_raw_bytes(data, starts).view(pa.string())
         return cls._encoded(pieces, np.searchsorted(starts, bounds))
 
     @classmethod

@@ -5,7 +5,9 @@ import hashlib
 import math
 import random
 import struct
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -20,8 +22,10 @@ from tests.llm.support import prose, tokenizer_file
 from tests.support import evaluate, read_rows, tuples
 
 # Made up to hit every branch of the split pattern.
-FRAGMENTS = [*"aeT19 \n\t\r'.!é中😀\u00a0\u3000\u0085\x1c\x00\u0301", "  ", "'s", "'ll", " the", "ing"]
-ODD_TEXTS = ["", " ", "<|endoftext|>", "a" * 200_001, "-" * 9999, " " * 5000 + "x", "ab" * 9999, prose(1, 500_000)]
+CHARACTERS = "aeT19 \n\t\r'.!é中😀\u00a0\u3000\u0085\x1c\x00\u0301"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", "'ll", " the", "ing"]
+RUNS = ["a" * 200_001, "-" * 9999, " " * 5000 + "x", "ab" * 9999]
+ODD_TEXTS = ["", " ", "<|endoftext|>", *RUNS, prose(1, 500_000)]
 
 # Appended to a SentencePiece model, these bytes set its type to unigram.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
@@ -71,27 +75,30 @@ def test_ids_that_name_no_token_decode_to_null(spark, codec):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.data())
-def test_joining_is_associative_and_equals_plain_merging_for_any_vocabulary(tokens, data):
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=60))
+def test_the_tree_equals_plain_merging_for_any_vocabulary(tokens, text):
     spellings = [bytes([value]) for value in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(spellings)}
-    texts = [data.draw(st.text("ab", min_size=1, max_size=90)).encode() for _ in range(3)]
-    parts = [bytes([value]) for value in b"".join(texts)]
-    while merges := [
-        (ranks[pair], at) for at in range(len(parts) - 1) if (pair := parts[at] + parts[at + 1]) in ranks
-    ]:
-        rank, at = min(merges)
-        parts[at : at + 2] = [spellings[rank]]
-    codec = BytePairCodec(ranks)
-    a, b, c = map(codec.encode_bytes, texts)
-    expected = tuple(ranks[part] for part in parts)
-    assert codec.join(codec.join(a, b), c) == codec.join(a, codec.join(b, c)) == expected
-    assert codec.join(a, ()) == codec.join((), a) == a
+
+    def pairs_of(parts):
+        return map(b"".join, pairwise(parts))
+
+    def merged(word):
+        parts = [bytes([value]) for value in word.encode()]
+        while ranked := [(ranks[p], at) for at, p in enumerate(pairs_of(parts)) if p in ranks]:
+            rank, at = min(ranked)
+            parts[at : at + 2] = [spellings[rank]]
+        return [ranks[part] for part in parts]
+
+    # Each length puts the seams in other places.
+    words = [text[:length] for length in (6, 9, 17, 33, 59, len(text))]
+    encoded = BytePairCodec(ranks).encode_chunk(pa.array(words))
+    assert encoded.to_pylist() == list(map(merged, words))
 
 
 def test_a_vocabulary_is_read_through_spark_too_and_needs_all_bytes(spark):
     codec = BytePairCodec.from_file(spark, tokenizer_file(queries.BYTE_PAIR_FILE).as_uri())
-    assert codec.encode_bytes(b" the") == (262,)
+    assert codec.encode_chunk(pa.array([" the"])).to_pylist() == [[262]]
     with pytest.raises(InvalidSpec):
         BytePairCodec({b"a": 0})
 
@@ -105,7 +112,7 @@ def test_counts_equal_those_of_the_library_as_a_unigram_tokenizer(spark, data_di
     ids = [n for n in range(len(library)) if not any(test(n) for test in reserved)]
     counter = UnigramCounter({library.id_to_piece(n): library.get_score(n) for n in ids})
     texts = [" ".join(doc["text"].split()[:60]) for doc in read_rows(data_dir, "documents")]
-    texts += ["line\nfeed", "中文 😀 ꙮ"]
+    texts += ["line\nfeed", "中文 😀 ꙮ", texts[0].replace(" ", "")]
     counts = [row.n_tokens for row in evaluate(spark, counter.count, texts)]
     assert counts == [len(ids) for ids in library.encode(texts)]
 
@@ -133,7 +140,7 @@ def test_counts_of_odd_texts(spark):
 
 
 def test_counts_of_documents_come_close_to_those_of_the_merges(spark, data_dir):
-    library = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(queries.PIECE_FILE)))
+    library = sentencepiece.SentencePieceProcessor(str(tokenizer_file(queries.PIECE_FILE)))
     texts = [doc["text"] for doc in read_rows(data_dir, "documents")]
     rows = queries.document_token_counts(spark, data_dir).collect()
     assert len(rows) == len(texts)
