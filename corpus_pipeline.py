@@ -46,15 +46,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, and tell whether they decode to its text (null: empty)."""
-    codec, ids = byte_pair_codec(spark), F.col("token_ids")
-    text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode(text).alias("token_ids"))
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size(ids).cast("long"),
-            "round_trips": codec.decode(ids) == text.cast("binary"),
-        }
-    ).drop("text")
+    coded = byte_pair_codec(spark).round_trip(F.col("text")).alias("coded")
+    return docs.select("doc_id", "lang", "source", "text", coded).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "coded.ids AS token_ids",
+        "bigint(size(coded.ids)) AS n_tokens",
+        "coded.decoded = binary(coalesce(text, '')) AS round_trips",
+    )
 
 
 STAGES = [
