@@ -29,8 +29,11 @@ def text_function(text: Column, work: Callable[[pa.Array], pa.Array], result_typ
     """
 
     @F.arrow_udf(result_type)
-    def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(chunk) for chunk in chunks(texts)])
+    def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(work, chunks(texts))
+        # Workers outlive their tasks, and would hold on to this memory while they are idle.
+        pa.default_memory_pool().release_unused()
 
     return on_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
