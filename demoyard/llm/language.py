@@ -33,6 +33,8 @@ CALIBRATION_SPANS = 3000
 # Confidence grows with the number of subwords up to about that of the longest span.
 FULL_EVIDENCE = 1500
 LEAST_THRESHOLD = 0.6
+# Words count as clear if this share of the kept-back texts has less clear ones.
+UNCLEAR_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,15 @@ class LanguageModel:
     sharpness: float = 1.0
     growth: float = 0.0
     threshold: float = LEAST_THRESHOLD
+    least_clarity: float = LEAST_THRESHOLD
 
     def identify(self, text: Column) -> Column:
         """A struct of lang, score (its calibrated probability) and rejected for each whole text.
 
         A text that is null or has no letter is `und`, scores 0 and is rejected. Any other gets
-        the likeliest learned language even if rejected. A model that has learned no language
-        calls every text `und`, but rejects only those without a letter.
+        the likeliest learned language. It is rejected for a low score, unless its single words
+        are as clear as usual, which makes it a mixture of known languages. A model that has
+        learned no language calls every text `und`, but rejects only those without a letter.
         """
         return text_function(text, self._identify, "lang string, score double, rejected boolean")
 
@@ -68,20 +72,27 @@ class LanguageModel:
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = Words.split(texts)
         buckets, bounds = _subwords(words.distinct)
-        counts = words.total(np.diff(bounds))
+        known = words.total(np.diff(bounds)) > 0
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        rejected = counts == 0
+        rejected = ~known
         if self.languages:
-            known = ~rejected
-            totals = [words.total(per_word) for per_word in _sums(self.embeddings, buckets, bounds)]
-            means = np.column_stack(totals)[known] / counts[known, None]
-            chances = self.probabilities(means, counts[known])
-            names[known] = np.array(self.languages, object)[chances.argmax(axis=1)]
-            scores[known] = chances.max(axis=1)
-            rejected = scores < self.threshold
+            chances, clarity = self.weigh(words, buckets, bounds)
+            names[known] = np.array(self.languages, object)[chances[known].argmax(axis=1)]
+            scores[known] = chances[known].max(axis=1)
+            rejected |= (scores < self.threshold) & (clarity < self.least_clarity)
         columns = [pa.array(names, pa.string()), scores, rejected]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "rejected"])
 
+    def weigh(
+        self, words: Words, buckets: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's probabilities, and its clarity: the mean score of its words taken singly."""
+        sizes, sums = np.diff(bounds), _sums(self.embeddings, buckets, bounds)
+        counts = np.maximum(words.total(sizes), 1)
+        singly = self.probabilities((np.array(sums) / np.maximum(sizes, 1)).T, sizes)
+        together = self.probabilities((np.array([*map(words.total, sums)]) / counts).T, counts)
+        return together, words.total(singly.max(axis=1) * sizes) / counts
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -92,7 +103,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the text and non-null lang of a sample of `docs`, bounded as in `draw_sample`.
 
-    The temperature and the rejection threshold are fitted on texts kept back from training.
+    The temperature and the bars for rejection are fitted on texts kept back from training.
     `error_cost` is how many right answers one would reject to avoid a wrong one.
     """
     sample = draw_sample(docs, docs.selectExpr("doc_id", "lang AS label"), max_rows, max_bytes)
@@ -104,7 +115,12 @@ def fit_language_model(
         kept_back[texts[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
 
     model = LanguageModel(sample.classes, *_descend(spans, ~kept_back, len(sample.classes), random))
-    return _calibrated(model, *spans.draw(kept_back, CALIBRATION_SPANS), error_cost)
+    buckets, bounds, labels = spans.draw(kept_back, CALIBRATION_SPANS)
+    if not len(labels):
+        return model
+    model = _calibrated(model, buckets, bounds, labels, error_cost)
+    clarity = model.weigh(spans.words, spans.buckets, spans.bounds)[1][kept_back]
+    return replace(model, least_clarity=max(LEAST_THRESHOLD, np.quantile(clarity, UNCLEAR_SHARE)))
 
 
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -187,8 +203,6 @@ def _calibrated(
     error_cost: float,
 ) -> LanguageModel:
     """Choose the temperature of least log loss, then the threshold of least cost."""
-    if not len(labels):
-        return model
     counts = np.diff(bounds)
     means = np.column_stack(_sums(model.embeddings, buckets, bounds)) / counts[:, None]
 

@@ -22,6 +22,8 @@ from demoyard.llm.texts import LOWER, UPPER, Words, flags, kind_counts, text_fun
 TRAINING_CHAIN = 8
 SPLICED_SHARE = 0.2
 
+FIRST_LINE_FEATURE = 0
+
 SENTENCE_ENDS = [".", "?", "!", '"', "”", "。"]
 
 
@@ -68,10 +70,15 @@ def fit_quality_model(
     if len(features):
         centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05
 
-    good = (np.array(sample.classes) == 1)[sample.labels][ragged.owners(lines.bounds)]
+    good = (np.array(sample.classes) == 1)[sample.labels]
     order, bounds = _training_chains(lines.bounds, np.random.default_rng(seed))
     chained = _with_neighbours((features[order] - centre) / spread, bounds)
-    return QualityModel(fit_chain_crf(chained, good[order].astype(int), bounds), centre, spread)
+    crf = fit_chain_crf(chained, good[ragged.owners(lines.bounds)][order].astype(int), bounds)
+    if good.any() and not good.all():
+        # The sample evens out the classes. Their true odds go back in at each text's first line.
+        odds = sample.weights[good].mean() / sample.weights[~good].mean()
+        crf.weights[FIRST_LINE_FEATURE] += np.log(odds)
+    return QualityModel(crf, centre, spread)
 
 
 class _Lines:
@@ -134,7 +141,7 @@ def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     first = chain_starts(bounds)[:, None]
     last = np.roll(first, -1)
     before, after = np.roll(features, 1, axis=0) * ~first, np.roll(features, -1, axis=0) * ~last
-    return np.hstack([features, before, after, first, last, np.ones_like(first)])
+    return np.hstack([first, last, np.ones_like(first), features, before, after])
 
 
 def _training_chains(

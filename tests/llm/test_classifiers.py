@@ -63,6 +63,16 @@ def test_language_of_odd_texts(spark):
     assert found[5].lang in ("aa", "bb") and found[5].rejected
 
 
+def test_mixtures_of_known_languages_are_kept_and_gibberish_is_not(spark, data_dir):
+    docs = read_rows(data_dir, "documents")
+    english, french = (" ".join(d["text"] for d in docs if d["lang"] == x) for x in ("en", "fr"))
+    mixtures = [f"{english[:3000]} {french[:size]}" for size in range(500, 6000, 100)]
+    model = queries.language_model(read_corpus_table(spark, data_dir, "documents"))
+    *mixed, gibberish = evaluate(spark, model.identify, [*mixtures, prose(0, 200, "жыщ")])
+    assert min(row.score for row in mixed) < model.threshold
+    assert gibberish.rejected and not any(row.rejected for row in mixed)
+
+
 def test_language_scores_are_calibrated_on_single_words(spark, data_dir):
     docs = read_corpus_table(spark, data_dir, "documents")
     unseen = docs.where(queries.LANGUAGE_HELD_OUT)
