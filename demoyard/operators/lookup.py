@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
 from demoyard.operators.sieve import sieve
-from demoyard.operators.sizing import is_bulky, is_small, reusable, shuffle_width
+from demoyard.operators.sizing import is_bulky, is_costly, is_small, reusable, shuffle_width
 from demoyard.sources.scratch import materialize
 
 # How many rows of a key one task takes from a side, if they find few partners or many.
@@ -40,18 +40,21 @@ def lookup_join(
     """The result of `rows.join(lookup, keys, how)`, for a lookup with few rows per key."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise InvalidSpec(f"a lookup can't be a {how} join")
-    if not is_bulky(lookup) and (is_small(lookup) or is_small(lookup := reusable(lookup))):
+    lookup, is_light = _weighed(lookup)
+    if is_light:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
+    def joined(some: DataFrame) -> DataFrame:
+        slices = _hot_keys([some], keys, rows_per_slice or LOOKUP_SLICE_ROWS)
+        return _sliced_join(some, lookup, keys, how, slices)
+
+    if how in ("inner", "left_semi"):
+        return joined(_likely_matches(rows, lookup, keys))
     rows = reusable(rows)
-    drops_unmatched = how in ("inner", "left_semi")
-    candidates = sieve(rows, lookup, keys) if drops_unmatched or is_bulky(rows) else rows
-    partners = sieve(lookup, rows, keys) if is_bulky(lookup) else lookup
-    slices = _hot_keys([candidates], keys, rows_per_slice or LOOKUP_SLICE_ROWS)
-    joined = _sliced_join(candidates, partners, keys, how, slices)
-    if drops_unmatched or not is_bulky(rows):
-        return joined
-    return joined.unionByName(sieve(rows, lookup, keys, passing=False), allowMissingColumns=True)
+    if not is_bulky(rows):
+        return joined(rows)
+    unmatched = sieve(rows, lookup, keys, passing=False)
+    return joined(sieve(rows, lookup, keys)).unionByName(unmatched, allowMissingColumns=True)
 
 
 def fan_out_join(
@@ -61,11 +64,10 @@ def fan_out_join(
 
     Both sides are sliced, so a hot key's result is computed as a grid of small blocks.
     """
-    if not is_bulky(right) and (is_small(right) or is_small(right := reusable(right))):
+    right, is_light = _weighed(right)
+    if is_light:
         return left.join(F.broadcast(right), list(keys))
-    left, right = reusable(left), reusable(right)
-    if is_bulky(left):
-        left = sieve(left, right, keys)
+    left = _likely_matches(left, right, keys) if is_bulky(left) else reusable(left)
     slices = _hot_keys([left, right], keys, rows_per_slice or FAN_OUT_SLICE_ROWS)
     return _sliced_join(left, right, keys, "inner", slices)
 
@@ -81,6 +83,19 @@ def attach(rows: DataFrame, bulky: DataFrame, key: str) -> DataFrame:
     return found.unionByName(chosen.where(F.isnull(key)), allowMissingColumns=True)
 
 
+def _weighed(side: DataFrame) -> tuple[DataFrame, bool]:
+    """The side, written down if that tells its own size, and whether it may be broadcast."""
+    if not is_bulky(side) and is_small(side):
+        return side, True
+    side = reusable(side)
+    return side, not is_bulky(side) and is_small(side)
+
+
+def _likely_matches(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sieved = sieve(rows, partners, keys)
+    return materialize(sieved) if is_costly(rows) else sieved
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 

@@ -47,11 +47,15 @@ def is_bulky(rows: DataFrame) -> bool:
     return not BULKY_COLUMNS.isdisjoint(rows.columns)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """The rows, written down first if reading them twice would cost more than a second scan."""
+def is_costly(rows: DataFrame) -> bool:
+    """Whether reading the rows twice would cost more than a second scan."""
     plan = rows._jdf.queryExecution().analyzed().treeString()
-    costly = re.search(r"(?m)^[ :+-]*(Join|Aggregate|Deduplicate|Generate|Window) ", plan)
-    return materialize(rows) if costly else rows
+    return bool(re.search(r"(?m)^[ :+-]*(Join|Aggregate|Deduplicate|Generate|Window) ", plan))
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows, written down first if they are costly."""
+    return materialize(rows) if is_costly(rows) else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:

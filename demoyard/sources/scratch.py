@@ -10,6 +10,8 @@ from demoyard.errors import InvalidSpec
 from demoyard.session import is_local
 from demoyard.sources.filesystem import Location, literal
 
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -43,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal(folder))
 
 

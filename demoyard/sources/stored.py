@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from demoyard.errors import InvalidSpec
 from demoyard.operators.lookup import lookup_join
 from demoyard.sources.filesystem import Location, literal
+from demoyard.sources.scratch import WITHOUT_SUCCESS_FILE
 
 # A table or part that consists of more writes than this is folded into one before the next.
 WRITES_BEFORE_COMPACTION = 16
@@ -171,19 +172,19 @@ class StoredTable:
         token = uuid.uuid4().hex[:8]
         write = _Write(f"{number:09d}", kind, ".".join(keys), batch, token, self._file_format)
         folder = self._folder(write)
-        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         if self._part:
             parted = rows.withColumn("part", F.expr(self._part))
-            parted.write.save(folder, self._file_format, partitionBy="part", **unmarked)
+            parted.write.save(folder, self._file_format, partitionBy="part", **WITHOUT_SUCCESS_FILE)
             for (part,) in Location(self.spark, folder).matches("part=*"):
                 self._parts[folder].append(part)
             # Without rows there is no part, and an empty file has to tell the columns.
             if folder not in self._parts:
-                rows.limit(0).write.save(folder, self._file_format, "append", **unmarked)
+                writer = rows.limit(0).write.options(**WITHOUT_SUCCESS_FILE)
+                writer.save(folder, self._file_format, "append")
         elif any(self._live()) and kind != "full":
             raise InvalidSpec(f"{self.path} is kept in parts; say how its rows are dealt")
         else:
-            rows.write.save(folder, self._file_format, **unmarked)
+            rows.write.save(folder, self._file_format, **WITHOUT_SUCCESS_FILE)
         if check:
             check(self.spark.read.load(literal(folder), self._file_format, rows.schema))
         Location(self.spark, f"{folder}/_SUCCESS").touch()

@@ -21,7 +21,7 @@ STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Stored tables keep the number of buckets that they were begun with, so it can't change under them.
+# A stored table must keep the number of buckets with which it was begun.
 KEY_BUCKETS = 32
 
 WriteBatch = Callable[[DataFrame, int | None], None]
