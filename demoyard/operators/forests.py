@@ -15,19 +15,23 @@ HOPS = 6
 UNREACHED = 1 << 60
 
 
-def cut_into_chains(forest: DataFrame) -> DataFrame:
-    """Add `depth`, the links to the root, and `chain`, the greatest node at or below each node.
+def cut_into_chains(forest: DataFrame, tips: DataFrame) -> DataFrame:
+    """Add `depth`, the links to the root, and `chain`, the greatest tip at or below each node.
 
-    The nodes of one chain form a path, which starts at the node that names it. Pointers that go
-    round a cycle are cut at its least node, whose `up` becomes null.
+    Nodes are positive. Tips are the nodes in `tips` and those that none points at, so a chain is
+    a path that starts at the tip that names it. Pointers that go round a cycle are cut at its
+    least node, whose `up` becomes null.
     """
-    start = forest.selectExpr("node", "up", "up AS reach", "bigint(up IS NOT NULL) AS total")
-    climbed, circling = _climb(materialize(start.withColumn("chain", F.col("node"))))
+    inner = forest.selectExpr("up AS node").subtract(tips).withColumn("below", F.lit(True))
+    start = forest.join(inner, "node", "left").selectExpr(
+        "node", "up", "up AS reach", "bigint(up IS NOT NULL) total", "IF(below, -node, node) chain"
+    )
+    climbed, circling = _climb(materialize(start))
     if not circling:
         return climbed.selectExpr("node", "up", "total AS depth", "chain")
     cuts = climbed.groupBy("chain").agg(F.min("reach").alias("node"), F.lit(True).alias("cut"))
     marked = climbed.join(cuts, ["chain", "node"], "left")
-    return cut_into_chains(marked.selectExpr("node", "IF(cut, NULL, up) AS up"))
+    return cut_into_chains(marked.selectExpr("node", "IF(cut, NULL, up) AS up"), tips)
 
 
 def least_values(edges: DataFrame, forest: DataFrame) -> DataFrame:

@@ -128,7 +128,8 @@ def side_commits(placed: DataFrame, edges: DataFrame) -> DataFrame:
 def _placed(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each commit with its place on a chain, its repository's head and the values of `_LAYERS`."""
     first_parents = edges.groupBy("node").agg(F.min_by("parent", "place").alias("up"))
-    chains = cut_into_chains(nodes.select("node").join(first_parents, "node", "left"))
+    newest = nodes.groupBy("repo_id").agg(F.max("node").alias("node")).select("node")
+    chains = cut_into_chains(nodes.select("node").join(first_parents, "node", "left"), newest)
     children = chains.dropna().selectExpr("up AS node", "chain", "node AS child")
     chained = chains.join(nodes.select("node", "repo_id", "commit_sha", "used"), "node")
     heads = chained.groupBy("repo_id").agg(
