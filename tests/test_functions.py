@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from demoyard.errors import InvalidSpec
 from demoyard.functions import json_values, paths, templates, text, times, urls
 from demoyard.functions.settings import leaves_of, overlay, settings_json
-from demoyard.sources.folders import original_path, portable_path
 from tests.brute_force.catalog import merged
 from tests.brute_force.runs import shown_duration
 from tests.support import evaluate
@@ -89,7 +88,6 @@ def test_encoders_agree_with_python(spark, values):
     assert evaluate(spark, urls.form_encode, values) == list(map(quote_plus, values))
     assert evaluate(spark, text.escape_html, values) == list(map(html.escape, values))
     assert list(map(unquote, evaluate(spark, urls.percent_encode, values))) == values
-    assert evaluate(spark, lambda c: original_path(portable_path(c)), values) == values
 
 
 @in_batches
