@@ -1,11 +1,12 @@
 """A balanced kd-tree over the points that one task holds."""
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
-FIRST_STEP = 32
-LARGEST_STEP = 1024
+FIRST_STEP = 128
+GROWTH = 8
 
 
 def box_gaps(lows: np.ndarray, highs: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -29,29 +30,39 @@ class KdTree:
             members = members[np.argsort(points[members, axis], kind="stable")]
             cells[2 * node], cells[2 * node + 1] = np.split(members, [len(members) // 2])
             self.axes[node], self.cuts[node] = axis, points[cells[2 * node + 1][0], axis]
-        self._points, self._leaves = points, list(cells.values())
-        self._lows = np.array([points[leaf].min(axis=0) for leaf in self._leaves])
-        self._highs = np.array([points[leaf].max(axis=0) for leaf in self._leaves])
+        leaves = list(cells.values())
+        self._lows = np.array([points[leaf].min(axis=0) for leaf in leaves])
+        self._highs = np.array([points[leaf].max(axis=0) for leaf in leaves])
+        # Leaves differ in size by one at most. A spare place holds a point that is infinitely far.
+        self._members = np.full((len(leaves), max(map(len, leaves))), -1)
+        for row, leaf in zip(self._members, leaves):
+            row[: len(leaf)] = leaf
+        self._points = points[self._members]
+        self._squares = np.where(self._members < 0, np.inf, (self._points**2).sum(axis=2))
 
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Growing batches of (indexes, squared distances) of all points, by rising distance.
+    def nearest_first(self, point: np.ndarray, reach: Callable[[], float]) -> Iterator[np.ndarray]:
+        """Growing batches of indexes, each nearer to `point` than the next.
 
-        Leaves are opened in the order of their boxes, and only as far as the caller reads. A
-        point waits until no closed leaf can hold a nearer one.
+        They end at the squared distance `reach()`, which may shrink between batches. Leaves are
+        opened in the order of their boxes, and a point waits until no closed leaf can hold a
+        nearer one.
         """
         gaps = box_gaps(self._lows, self._highs, point, point)
         closed, opening, step = np.argsort(gaps), 1, FIRST_STEP
         waiting, distances = np.zeros(0, np.intp), np.zeros(0)
         while len(closed):
-            fresh = np.concatenate([self._leaves[leaf] for leaf in closed[:opening]])
-            closed, opening = closed[opening:], 4 * opening
-            offsets = self._points.take(fresh, axis=0) - point
-            waiting = np.concatenate([waiting, fresh])
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
-
-            is_ready = distances <= (gaps[closed[0]] if len(closed) else np.inf)
-            ready = np.flatnonzero(is_ready)[np.argsort(distances[is_ready])]
-            while len(ready):
-                yield waiting[ready[:step]], distances[ready[:step]]
-                ready, step = ready[step:], min(2 * step, LARGEST_STEP)
-            waiting, distances = waiting[~is_ready], distances[~is_ready]
+            fresh, closed, opening = closed[:opening], closed[opening:], GROWTH * opening
+            products = self._points[fresh].reshape(-1, len(point)) @ (-2 * point) + point @ point
+            waiting = np.concatenate([waiting, self._members[fresh].ravel()])
+            distances = np.concatenate([distances, self._squares[fresh].ravel() + products])
+            while True:
+                closed = closed[gaps[closed] <= reach()]
+                horizon = gaps[closed[0]] if len(closed) else min(reach(), sys.float_info.max)
+                ready = distances <= horizon
+                if np.count_nonzero(ready) > step:
+                    ready = distances <= np.partition(distances, step)[step]
+                if not ready.any():
+                    break
+                places = np.flatnonzero(ready)
+                yield waiting[places]
+                distances[places], step = np.inf, min(GROWTH * step, len(self._members.flat))

@@ -131,33 +131,48 @@ class _Search:
         """For each query of the block, the best vectors of the tile that reach its floor."""
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(tile) and len(block):
-            ids, vectors = tile["vec_id"].to_numpy(), self.matrix(tile["embedding"])
-            points = self.project_vectors(tile["embedding"])
-            tree = KdTree(points, math.ceil(len(tile) / LEAF_POINTS))
+            index = _TileIndex(self, tile)
             queries = zip(self.matrix(block["embedding"]), self.project_queries(block["embedding"]))
-            for row, (query, point) in zip(block.drop_columns("embedding").to_pylist(), queries):
-                best = self._verify(tree.nearest_first(point), ids, vectors, query, row)
+            for row, (query, point) in zip(block.select(["vec_id", "floor"]).to_pylist(), queries):
+                best = index.search(row["vec_id"], query, point, row["floor"])
                 found.append((np.full(len(best[0]), row["vec_id"]), *best))
         columns = [np.concatenate(column) for column in zip(*found)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    def _verify(self, batches, ids, vectors, query, row: dict) -> tuple[np.ndarray, np.ndarray]:
-        best_ids, best_scores, floor = ids[:0], np.zeros(0), row["floor"]
-        for members, distances in batches:
-            members = members[distances <= self.reach(floor, row["norm"])]
-            if not len(members):
-                break
+
+class _TileIndex:
+    """One tile's vectors, and the kd-tree of their projections."""
+
+    def __init__(self, search: _Search, tile: pa.Table):
+        self._search = search
+        self._ids, self._vectors = tile["vec_id"].to_numpy(), search.matrix(tile["embedding"])
+        self._rough = (self._vectors / search.longest).astype(np.float32)
+        leaves = math.ceil(len(tile) / LEAF_POINTS)
+        self._tree = KdTree(search.project_vectors(tile["embedding"]), leaves)
+
+    def search(
+        self, query_id: int, query: np.ndarray, point: np.ndarray, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Verify projected neighbours until the stopping test holds; give the best ids and scores.
+
+        A product in single precision clears away those that are surely below the floor.
+        """
+        search, norm = self._search, np.linalg.norm(query)
+        rough_query, rounding = (query / norm).astype(np.float32), (len(query) + 2) * 2.0**-23
+        ids, scores = self._ids[:0], np.zeros(0)
+        for members in self._tree.nearest_first(point, lambda: search.reach(floor, norm)):
+            rough = self._rough.take(members, axis=0) @ rough_query
+            members = members[rough >= floor / norm / search.longest - rounding]
+            members = members[self._ids[members] != query_id]
             # Unlike a matrix product, einsum gives equal vectors equal scores wherever they lie.
-            scores = np.einsum("ij,j->i", vectors.take(members, axis=0), query)
-            contending = (scores >= floor) & (ids[members] != row["vec_id"])
-            if contending.any():
-                best_ids = np.concatenate([best_ids, ids[members[contending]]])
-                best_scores = np.concatenate([best_scores, scores[contending]])
-                order = np.lexsort([best_ids, -best_scores])[: self.k]
-                best_ids, best_scores = best_ids[order], best_scores[order]
-                if len(order) == self.k:
-                    floor = best_scores[-1]
-        return best_ids, best_scores
+            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors[members], query)])
+            ids = np.concatenate([ids, self._ids[members]])
+            order = np.lexsort([ids, -scores])[: search.k]
+            order = order[scores[order] >= floor]
+            ids, scores = ids[order], scores[order]
+            if len(order) == search.k:
+                floor = scores[-1]
+        return ids, scores
 
 
 def _to_nearest_region(queries: DataFrame, search: _Search, regions: Regions) -> DataFrame:
@@ -168,7 +183,8 @@ def _to_nearest_region(queries: DataFrame, search: _Search, regions: Regions) ->
         points = search.project_queries(embeddings)
         return pa.array([regions.gaps(point, point).argmin() for point in points], pa.int32())
 
-    return queries.withColumns({"regions": F.array(nearest("embedding")), "floor": F.lit(-math.inf)})
+    home = F.array(nearest("embedding"))
+    return queries.withColumns({"regions": home, "floor": F.lit(-math.inf)})
 
 
 def _to_other_regions(queries: DataFrame, search: _Search, regions: Regions) -> DataFrame:

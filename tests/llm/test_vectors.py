@@ -1,5 +1,7 @@
 """Neighbour search and embedding deduplication, held to comparing all pairs."""
 
+from itertools import chain, pairwise
+
 import numpy as np
 import pytest
 
@@ -57,11 +59,13 @@ def test_chi_square_quantiles_are_the_tabled_ones():
 
 
 @pytest.mark.parametrize("count", [1, 5, 3000])
-def test_the_tree_hands_out_all_points_by_rising_distance(count):
+@pytest.mark.parametrize("reach", [1.005, np.inf])
+def test_the_tree_hands_out_all_points_within_reach_by_rising_distance(count, reach):
     points = np.random.default_rng(0).normal(size=(count, 3)).round(1)
-    members, distances = map(np.concatenate, zip(*KdTree(points, 40).nearest_first(np.ones(3))))
-    assert sorted(members) == list(range(count)) and (np.diff(distances) >= -1e-12).all()
-    assert distances == pytest.approx(((points[members] - 1) ** 2).sum(axis=1))
+    distances = ((points - 1) ** 2).sum(axis=1)
+    batches = list(KdTree(points, 40).nearest_first(np.ones(3), lambda: reach))
+    assert sorted(chain(*batches)) == np.flatnonzero(distances <= reach).tolist()
+    assert all(distances[a].max() <= distances[b].min() + 1e-12 for a, b in pairwise(batches))
 
 
 def test_tiles_stay_small_although_a_third_of_the_vectors_are_equal(spark):
@@ -80,7 +84,8 @@ def test_recall_on_the_sample(spark, data_dir):
 def test_recall_across_many_tiles_and_blocks(spark):
     rows = clustered_rows(900, 0.3) + ODD_ROWS
     vectors = frame(spark, rows, VECTOR_FIELDS)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 8, tile_rows=100, block_rows=40)
+    asking = vectors.where("vec_id % 5 = 0")
+    found = nearest_neighbours(vectors, asking, 8, tile_rows=100, block_rows=40)
     assert_recall(tuples(found), true_neighbours(rows, range(-50, 9999, 5), 8))
 
 
