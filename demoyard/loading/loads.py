@@ -19,7 +19,7 @@ from demoyard.sources.folders import UNSCANNABLE_NAME, scan_folder
 from demoyard.sources.output import Output
 from demoyard.sources.schemas import Schema, TableSpec
 from demoyard.sources.scratch import materialize
-from demoyard.sources.stores import origin_files
+from demoyard.sources.stores import origin_files, with_content
 from demoyard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,8 @@ def load_through_landing(target: Schema, files: DataFrame, spec: FolderSpec) ->
     """Land a folder of the stores, then create its table from the landed files if it is absent."""
     folder, landed = land_folder(files, spec, Output(target.spark, target.folder))
     if not landed.where(base_name("file_path").rlike(UNSCANNABLE_NAME)).isEmpty():
-        return load_once(target, spec.table_name, partial(scan_copies, landed, spec))
+        copies = partial(scan_copies, with_content(landed, files), spec)
+        return load_once(target, spec.table_name, copies)
     return load_folder(target, spec.table_name, folder, spec.source_format, spec.layout)
 
 

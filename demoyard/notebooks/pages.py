@@ -7,11 +7,10 @@ every rewrite with the value that they had.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from demoyard.functions import ColumnOrName
 from demoyard.functions.arrays import let
@@ -72,10 +71,14 @@ def readable_pages(pages: DataFrame) -> DataFrame:
 
 def cells(model: ColumnOrName, fields: str) -> Column:
     """The cells as structs of the given fields, for reading. A field that doesn't fit is null."""
-    texts = [field.name for field in StructType.fromDDL(fields) if field.dataType == StringType()]
 
     def with_plain_texts(cell: Column) -> Column:
-        return reduce(lambda new, name: new.withField(name, plain_text(cell[name])), texts, cell)
+        def read(field: StructField) -> Column:
+            value = cell[field.name]
+            is_text = field.dataType == StringType()
+            return (plain_text(value) if is_text else value).alias(field.name)
+
+        return F.struct(*map(read, StructType.fromDDL(fields)))
 
     return F.transform(value_at(model, "$.commands", f"array<struct<{fields}>>"), with_plain_texts)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from demoyard.operators.forests import UNREACHED, cut_into_chains, least_values
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.running import number_rows, running_total
+from demoyard.plans.concurrency import run_together
 from demoyard.sources.scratch import materialize
 from demoyard.sources.tables import read_tables
 
@@ -70,10 +71,11 @@ def compare_with_head(commits: DataFrame, wanted: DataFrame) -> DataFrame:
     history = placed.where("steps IS NOT NULL").select("repo_id", "node", "merged")
     files = nodes.selectExpr("node", "explode(array_distinct(array_compact(changed_files))) file")
     latest_first = [F.desc("merged"), "node"]
-    touches = materialize(
-        number_rows(history.join(files, "node"), ["repo_id", "file"], latest_first, "rank")
+    ranked = number_rows(history.join(files, "node"), ["repo_id", "file"], latest_first, "rank")
+    touches, side = run_together(
+        commits.sparkSession, [lambda: materialize(ranked), lambda: side_commits(placed, edges)]
     )
-    lacking = _lacking(placed.where("used"), history, touches, side_commits(placed, edges))
+    lacking = _lacking(placed.where("used"), history, touches, side)
     return lacking.join(nodes.select("node", "commit_sha"), "node").selectExpr(
         "commit_sha",
         "repo_id",
