@@ -86,12 +86,20 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs`, with all their columns, that `near_duplicates` keeps.
 
-    Of rows that repeat a kept id one stays, and rows without an id all stay.
+    Of rows that repeat a kept id one stays, and rows without an id all stay. Rows that a Bloom
+    filter clears of being dropped or repeated pass without a shuffle.
     """
-    dropped = near_duplicates(docs, **options).where("NOT kept").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
-    place = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text)")
-    return rows.withColumn("place", place).where("place = 1 OR doc_id IS NULL").select("row.*")
+    by_id = near_duplicates(docs, **options).dropna().groupBy("doc_id", "kept").count()
+    affected = materialize(by_id.where("count > 1 OR NOT kept"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    staying = (
+        sieve(rows, affected, ["doc_id"])
+        .join(affected.where("NOT kept"), "doc_id", "left_anti")
+        .withColumn("place", F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text)"))
+        .where("place = 1 OR doc_id IS NULL")
+    )
+    cleared = sieve(rows, affected, ["doc_id"], passing=False)
+    return cleared.select("row.*").union(staying.select("row.*"))
 
 
 def least_agreement(minima: int, threshold: float) -> int:

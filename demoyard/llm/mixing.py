@@ -112,7 +112,8 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, fan_in: int = 512, seed: int
 def with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Two struct columns: each `row` as it is, and the `plan` for its doc_id and source."""
     key = F.struct("doc_id", "source").alias("key")
-    planned = plan.select(key, F.struct("*").alias("plan"))
+    # The plan grows with the corpus and compresses too well for Spark to judge it by its files.
+    planned = plan.select(key, F.struct("*").alias("plan")).hint("shuffle_hash")
     return rows.select(key, F.struct("*").alias("row")).join(planned, "key").drop("key")
 
 
