@@ -4,8 +4,12 @@ A group is dealt into blocks that fit a task, and one member, the pivot, joins e
 that turn out connected to the pivot are settled: comparing them with each other can add nothing.
 So a large group of near copies costs time in proportion to its size. Only the members that are
 still loose then meet the other blocks. No pair is given up, and tasks return only spanning trees.
+
+That last step is quadratic in a *crowded* group, one with very many loose members. Such a group can
+be handed back to the caller, to be split by other means.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -25,19 +29,39 @@ PROBES_AT_ONCE = 64
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_load: int
-) -> DataFrame:
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    block_load: int,
+    most_loose_blocks: float = math.inf,
+) -> tuple[DataFrame, DataFrame | None]:
     """Links (id, root) that connect exactly the ids that matches within groups connect.
 
     `members` has group, id and load, `payloads` id and payload; all but that are whole numbers.
     A block's members have about `block_load` in all, and a task holds two blocks at most.
+
+    Groups whose loose members fill more than `most_loose_blocks` get only some of their links.
+    All their members are the second result, which is None if there is no such group.
     """
     first = materialize(_within_blocks(members, payloads, matcher, block_load))
-    links = first.select("id", "root")
-    divided = first.where("divided")
-    if divided.where("NOT settled").isEmpty():
-        return links
-    return links.union(_across_blocks(divided, payloads, matcher, block_load))
+    links, divided = first.select("id", "root"), first.where("divided")
+    settled, loose_blocks = F.col("settled"), F.col("loose_blocks")
+    loose = divided.where(~settled).groupBy("group").agg(_blocks(~settled, block_load).alias("n"))
+    loosest = loose.agg(F.max("n")).first()[0]
+    if not loosest:
+        return links, None
+    sized = with_group_values(
+        divided.select("group", "id", "load", "settled").distinct(),
+        "group",
+        "id",
+        loose_blocks=_blocks(~settled, block_load),
+        settled_blocks=_blocks(settled, block_load),
+    )
+    unfinished = sized.where(loose_blocks.between(1, most_loose_blocks))
+    links = links.union(_across_blocks(unfinished, payloads, matcher))
+    if loosest <= most_loose_blocks:
+        return links, None
+    return links, materialize(sized.where(loose_blocks > most_loose_blocks).select(members.columns))
 
 
 def _blocks(counted: Column, block_load: int) -> Column:
@@ -74,24 +98,14 @@ def _within_blocks(
     return map_groups(dealt, ["group", "block"], ["id", "payload"], work, schema)
 
 
-def _across_blocks(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_load: int
-) -> DataFrame:
+def _across_blocks(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Number a group's loose blocks first and its settled ones after; each loose one meets all."""
     settled, draw = F.col("settled"), F.xxhash64("id", "group")
     loose_blocks, all_blocks = F.col("loose_blocks"), F.expr("loose_blocks + settled_blocks")
-    sized = with_group_values(
-        members.select("group", "id", "load", "settled").distinct(),
-        "group",
-        "id",
-        loose_blocks=_blocks(~settled, block_load),
-        settled_blocks=_blocks(settled, block_load),
-    )
     own = F.when(settled, loose_blocks + F.pmod(draw, "settled_blocks"))
     last_partner = F.when(settled, loose_blocks).otherwise(all_blocks) - 1
     dealt = (
-        sized.where(loose_blocks > 0)
-        .join(payloads, "id")
+        members.join(payloads, "id")
         .withColumn("own", own.otherwise(F.pmod(draw, loose_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .selectExpr(

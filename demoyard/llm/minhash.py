@@ -7,8 +7,10 @@
 3. Only the texts of clustered documents are read again, to confirm links on their full sets.
 4. Large-star and small-star steps turn the confirmed links into components.
 
-Buckets and clusters may have any size; `linking` works through them in blocks. A shingle stands
-for its 64-bit hash.
+Buckets and clusters may have any size; `linking` works through them in blocks. Boilerplate can
+crowd one with documents that are alike but no duplicates. A crowded bucket becomes a cluster as a
+whole, and `rare_shingles` splits a crowded cluster without losing a link, so neither is compared
+pair by pair. A shingle stands for its 64-bit hash.
 """
 
 from collections.abc import Callable
@@ -20,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
@@ -28,6 +30,7 @@ from demoyard.llm import ragged
 from demoyard.llm.components import connected_components, with_components
 from demoyard.llm.groups import with_group_values
 from demoyard.llm.linking import link_within_groups
+from demoyard.llm.rare_shingles import possible_links
 from demoyard.llm.texts import Words, text_function
 from demoyard.operators.sieve import sieve
 from demoyard.sources.scratch import materialize
@@ -41,6 +44,9 @@ SHINGLES_AT_ONCE = 32_768
 # In a block of full sets, a document counts once for every so many shingles.
 SHINGLES_PER_LOAD = 512
 
+# A bucket or cluster is crowded if its unlinked members fill more blocks than this.
+MOST_LOOSE_BLOCKS = 8
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -86,19 +92,25 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs`, with all their columns, that `near_duplicates` keeps.
 
-    Of rows that repeat a kept id one stays, and rows without an id all stay. Rows that a Bloom
-    filter clears of being dropped or repeated pass without a shuffle.
+    Of rows that repeat a kept id the one with the least text stays, and the other columns break
+    ties. Rows without an id all stay. They pass without a shuffle, like those that a Bloom filter
+    clears of being dropped or repeated.
     """
     by_id = near_duplicates(docs, **options).dropna().groupBy("doc_id", "kept").count()
     affected = materialize(by_id.where("count > 1 OR NOT kept"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
+    named = rows.where("doc_id IS NOT NULL")
+    least_first = Window.partitionBy("doc_id").orderBy(
+        "row.text", F.to_json(F.col("row").dropFields("text"))
+    )
+    # Ranking comes before the join, so that each task sends on only one row of a much-repeated id.
     staying = (
-        sieve(rows, affected, ["doc_id"])
+        sieve(named, affected, ["doc_id"])
+        .withColumn("place", F.row_number().over(least_first))
+        .where("place = 1")
         .join(affected.where("NOT kept"), "doc_id", "left_anti")
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text)"))
-        .where("place = 1 OR doc_id IS NULL")
     )
-    cleared = sieve(rows, affected, ["doc_id"], passing=False)
+    cleared = sieve(named, affected, ["doc_id"], passing=False).union(rows.where("doc_id IS NULL"))
     return cleared.select("row.*").union(staying.select("row.*"))
 
 
@@ -120,12 +132,18 @@ def _clusters(
     shared = buckets.groupBy("group").count().where("count > 1")
     members = materialize(sieve(buckets, shared, ["group"]))
     matcher = partial(_signature_matcher, least_agreement(bands * band_rows, threshold))
-    likely = link_within_groups(members, distinct.select("id", "payload"), matcher, block_docs)
+    payloads = distinct.select("id", "payload")
+    likely, crowded = link_within_groups(members, payloads, matcher, block_docs, MOST_LOOSE_BLOCKS)
+    if crowded is not None:
+        whole = with_group_values(crowded, "group", "id", root=F.min("id"))
+        likely = likely.union(whole.select("id", "root"))
+    loads = distinct.select("id", F.ceil(F.col("n_shingles") / SHINGLES_PER_LOAD).alias("load"))
+    return _linked_groups(likely, loads)
 
+
+def _linked_groups(links: DataFrame, loads: DataFrame) -> DataFrame:
     ends = ["component_id AS `group`", "explode(array(id, component_id)) AS id"]
-    clustered = connected_components(likely).selectExpr(*ends).distinct()
-    loads = distinct.select("id", F.ceil(F.col("n_shingles") / SHINGLES_PER_LOAD).alias("load"))
-    return materialize(clustered.join(loads, "id"))
+    return materialize(connected_components(links).selectExpr(*ends).distinct().join(loads, "id"))
 
 
 def _confirmed_links(
@@ -133,8 +151,14 @@ def _confirmed_links(
 ) -> DataFrame:
     shingles = text_function(F.col("text"), sketcher.packed_sets, "binary")
     sets = materialize(sieve(texts, clusters, ["id"]).select("id", shingles.alias("payload")))
-    matcher = partial(_set_matcher, Fraction(threshold).limit_denominator(1_000_000))
-    return link_within_groups(clusters, sets, matcher, block_docs)
+    least = Fraction(threshold).limit_denominator(1_000_000)
+    matcher = partial(_set_matcher, least)
+    links, crowded = link_within_groups(clusters, sets, matcher, block_docs, MOST_LOOSE_BLOCKS)
+    if crowded is None:
+        return links
+    possible = possible_links(sets.join(crowded, "id", "left_semi"), least)
+    parts = _linked_groups(possible, crowded.drop("group"))
+    return links.union(link_within_groups(parts, sets, matcher, block_docs)[0])
 
 
 @dataclass(frozen=True)

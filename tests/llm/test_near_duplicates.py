@@ -1,14 +1,17 @@
 """MinHash deduplication and its parts, held to comparing all pairs."""
 
 import random
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from demoyard.llm import queries
+from demoyard.llm import linking, queries
 from demoyard.llm.components import connected_components
 from demoyard.llm.linking import link_within_groups
 from demoyard.llm.minhash import drop_near_duplicates, near_duplicates
+from demoyard.llm.rare_shingles import possible_links
 from tests.llm.support import (
     assert_matches_statement,
     frame,
@@ -48,8 +51,9 @@ def test_large_groups_are_linked_in_small_blocks_without_listing_pairs(spark):
     members = spark.range(len(values)).selectExpr("7L AS `group`", "id", "1L AS load")
     rows = [(n, b"%d" % value) for n, value in enumerate(values)]
     payloads = spark.createDataFrame(rows, "id long, payload binary")
-    links = tuples(link_within_groups(members, payloads, within_one, block_load=25))
-    ids = range(len(values))
+    found, crowded = link_within_groups(members, payloads, within_one, block_load=25)
+    links, ids = tuples(found), range(len(values))
+    assert crowded is None
     expected = [(a, b) for a in ids for b in ids if abs(values[a] - values[b]) <= 1]
     assert least_reachable(ids, links) == least_reachable(ids, expected)
     assert len(links) < len(expected) / 10
@@ -81,6 +85,46 @@ def test_hot_groups_and_odd_texts_equal_all_pairs(spark, shingle_words, block_do
     assert_same_rows(tuples(found), near_duplicate_rows(texts, shingle_words))
 
 
+def test_rare_shingles_connect_every_similar_pair(spark):
+    draw = random.Random(0)
+    sets = [set(draw.sample(range(n // 6 * 9, n // 6 * 9 + 12), 8 + n % 5)) for n in range(240)]
+    # Exactly at the threshold: one within the other, and two of equal size.
+    sets += [set(range(*ends)) for ends in [(900, 940), (900, 950), (1000, 1009), (1001, 1010)]]
+    alike = range(len(sets), len(sets) + 50)
+    sets += [{*range(-85, 0), *range(100 * n, 100 * n + 15)} for n in alike]
+    rows = [(n, np.array([*members], np.int64).tobytes()) for n, members in enumerate(sets)]
+    table = spark.createDataFrame([*rows, *rows[:9], (-1, b"")], "id long, payload binary")
+    roots = least_reachable(range(len(sets)), tuples(possible_links(table, Fraction(4, 5))))
+    similar = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    assert len(similar) > 100 and all(roots[a] == roots[b] for a, b in similar)
+    assert all(roots[n] == n for n in alike)
+
+
+def test_documents_crowded_by_boilerplate_are_not_compared_block_by_block(spark, monkeypatch):
+    def counting(rows, *arguments):
+        dealt.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    dealt, map_groups = [], linking.map_groups
+    monkeypatch.setattr(linking, "map_groups", counting)
+    own = [numbered_words(100 * n, 100 * n + 14) for n in range(1, 801)]
+    texts = [f"{numbered_words(0, 80)} {words}" for words in own]
+    texts = dict(enumerate([*texts, *[f"{text} again" for text in texts[::40]]]))
+    found = near_duplicates(frame(spark, texts.items()), bands=8, block_docs=8)
+    assert_same_rows(tuples(found), near_duplicate_rows(texts, 5))
+    assert sum(dealt) < 20 * len(texts)
+
+
+def test_other_columns_break_ties_among_rows_of_one_id(spark):
+    rows = [(1, "same words", "en", f"source{n % 7}") for n in range(3, 3000)]
+    kept = drop_near_duplicates(frame(spark, rows))
+    assert tuples(kept.select("doc_id", "source")) == [(1, "source0")]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [(2, text), (2, text), (3, edited(text, 0, 1)), (None, text), (None, text), (4, None)]
