@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from demoyard.errors import InvalidSpec, LateInput
 from demoyard.session import fallback_settings, is_local
@@ -37,11 +37,15 @@ def run_available(stream: DataFrame, mode: str, table: StoredTable, write: Write
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
+        # Spark keeps only the latest reports, so each batch takes note of the one before.
+        if query and (report := query.lastProgress):
+            late[report.batchId] = _dropped_as_late(report)
         if table.has_batch(batch_id):
             consume(batch)
         else:
             write(batch, batch_id)
 
+    query, late = None, {}
     spark, progress = stream.sparkSession, f"{table.path}_progress"
     if table.exists() and not Location(spark, progress).exists():
         raise InvalidSpec(f"{progress} is gone, so the stream can't tell what the table holds")
@@ -54,16 +58,16 @@ def run_available(stream: DataFrame, mode: str, table: StoredTable, write: Write
         query.awaitTermination()
     finally:
         query.stop()
-    if dropped := _dropped_as_late(query):
+    late.update({report.batchId: _dropped_as_late(report) for report in query.recentProgress})
+    if dropped := sum(late.values()):
         raise LateInput(f"{dropped} rows for {table.path} came after their period was closed")
     if not table.exists():
         write(spark.createDataFrame([], stream.schema), None)
     return table.read()
 
 
-def _dropped_as_late(query: StreamingQuery) -> int:
-    states = [state for batch in query.recentProgress for state in batch.stateOperators]
-    return sum(state.numRowsDroppedByWatermark for state in states)
+def _dropped_as_late(report: StreamingQueryProgress) -> int:
+    return sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
 
 
 def week_of(time: str) -> str:

@@ -14,7 +14,7 @@ from demoyard.sources.output import Output
 from demoyard.sources.stored import StoredTable
 from demoyard.streaming.mail import campaign_metrics_stream, mail_ingest_stream
 from demoyard.streaming.operations import run_history_stream, usage_counts_stream
-from tests.support import NOON, assert_matches_sql, read_rows, tuples, write_rows
+from tests.support import NOON, assert_matches_sql, read_rows, settings, tuples, write_rows
 
 SOURCES = {
     "mail_ingest_stream": "mail_events",
@@ -119,6 +119,20 @@ def test_usage_files_out_of_order_lose_no_hit(spark, data_dir, arrive, output_di
         usage_counts_stream(spark, folder, output_dir)
 
 
+def test_a_late_hit_is_reported_however_many_batches_follow(spark, arrive, output_dir):
+    def deliver(*days):
+        for day in days:
+            at = NOON + timedelta(day)
+            hit = {"hit_id": day, "hit_ts": at, "received_at": at, "url": "?event=LIST"}
+            folder = arrive("usage_hits", [hit])
+        usage_counts_stream(spark, folder, output_dir, files_per_batch=1)
+
+    deliver(10)
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        with pytest.raises(LateInput):
+            deliver(0, 11, 12)
+
+
 def test_the_latest_run_follows_a_corrected_start(spark, arrive, output_dir):
     polls = [{"run_id": n, "job_id": 1, "start_time": 10 * n} for n in (1, 2)]
     run_history_stream(spark, arrive("job_runs", polls), output_dir)
