@@ -25,8 +25,10 @@ from demoyard.llm.vectors import (
     as_matrix,
     cut_into_tiles,
     per_region,
+    rows_per_piece,
     unit_rows,
     usable_vectors,
+    wanted_tasks,
 )
 from demoyard.operators.latest import keep_first
 from demoyard.operators.sizing import shuffle_width
@@ -47,7 +49,7 @@ def nearest_neighbours(
     projections: int = 12,
     confidence: float = 0.97,
     tile_rows: int = 16_384,
-    block_rows: int = 1024,
+    block_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) of the `k` vectors found with the largest inner product.
@@ -56,7 +58,8 @@ def nearest_neighbours(
     `usable_vectors`, and shorter vectors are filled up with zeros. A query never finds its own
     id. Scores are exact, ties go to the smaller vec_id, and with fewer than `k` candidates all
     are returned. Each true neighbour is found with a probability of at least `confidence`.
-    A task holds one tile of `tile_rows` vectors and one block of `block_rows` queries.
+    A task holds one tile of `tile_rows` vectors and one block of `block_rows` queries. By default
+    blocks grow with the work, within a fixed bound, so that tiles are copied less often.
     """
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise InvalidSpec("k and projections must be positive, and confidence between 0 and 1")
@@ -204,13 +207,16 @@ def _to_other_regions(queries: DataFrame, search: _Search, regions: Regions) ->
 
 
 def _search_tiles(
-    tiles: DataFrame, regions: Regions, routed: DataFrame, search: _Search, block_rows: int
+    tiles: DataFrame, regions: Regions, routed: DataFrame, search: _Search, block_rows: int | None
 ) -> DataFrame:
     """Search each region as a grid of its tiles by the blocks of the queries that visit it."""
     visits = routed.withColumn("region", F.explode("regions")).drop("regions")
-    blocks = np.zeros(len(regions.tiles), np.int64)
-    for region, visitors in visits.groupBy("region").count().collect():
-        blocks[region] = math.ceil(visitors / block_rows)
+    visitors = np.zeros(len(regions.tiles), np.int64)
+    for region, count in visits.groupBy("region").count().collect():
+        visitors[region] = count
+    searches = int(visitors @ regions.tiles)
+    block_rows = block_rows or rows_per_piece(searches, wanted_tasks(tiles), len(search.gaussians))
+    blocks = -(-visitors // block_rows)
 
     cell, width = ["region", "tile", "block"], shuffle_width(tiles.sparkSession)
     tiles = tiles.where(per_region(blocks) > 0).withColumn(

@@ -18,6 +18,13 @@ from demoyard.sources.scratch import materialize
 MOST_REGIONS = 1024
 SAMPLED_PER_REGION = 64
 
+# A tile is copied once for each partner, so tiles are as large as keeps every core busy with this
+# many tasks. They stop growing at so many numbers, or so many rows if the vectors are wide.
+TASKS_PER_CORE = 4
+LEAST_TILE_ROWS = 1024
+MOST_TILE_NUMBERS = 1 << 22
+WIDE_TILE_ROWS = 8192
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """(vec_id, embedding, norm) of the rows with an id and a vector of finite, positive length.
@@ -51,6 +58,17 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def wanted_tasks(rows: DataFrame) -> int:
+    """How many tasks keep the cluster busy."""
+    return TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def rows_per_piece(count: int, pieces: float, width: int) -> int:
+    """The size that cuts `count` vectors into so many pieces, as far as a task's memory allows."""
+    most = max(MOST_TILE_NUMBERS // width, WIDE_TILE_ROWS)
+    return min(max(math.ceil(count / pieces), LEAST_TILE_ROWS), most)
+
+
 def per_region(values: np.ndarray, region: str = "region") -> Column:
     """Look a row's region up in an array with one whole number for each."""
     return F.expr(f"array({', '.join(str(int(value)) for value in values)})[{region}]")
