@@ -3,8 +3,8 @@
 After a rotation onto the principal axes, most of a dot product lies in its first terms, and the
 rest is at most the product of the two suffix norms. Tiles accumulate the leading dimensions first
 and drop every vector that can no longer reach the threshold. Tiles whose boxes are too far apart
-on the leading axes never meet. Both bounds are safe, so no link is missed; how much work they save
-depends on how unevenly the variance is spread over the axes.
+on the leading axes never meet, nor do such patches of two tiles. Both bounds are safe, so no link
+is missed; how much work they save depends on how unevenly the variance is spread over the axes.
 
 Equal vectors are compared once, and a pair of tiles returns only counts and a spanning forest.
 """
@@ -12,7 +12,6 @@ Equal vectors are compared once, and a pair of tiles returns only counts and a s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
+from demoyard.llm import ragged
 from demoyard.llm.components import unite, with_components
 from demoyard.llm.groups import with_group_values
+from demoyard.llm.kd_tree import KdTree, box_gaps
 from demoyard.llm.vectors import (
     Regions,
     as_matrix,
     cut_into_tiles,
     per_region,
+    rows_per_piece,
     unit_rows,
     usable_vectors,
+    wanted_tasks,
 )
 from demoyard.operators.sizing import shuffle_width
 from demoyard.sources.scratch import materialize
@@ -46,14 +49,15 @@ _TALLIES = "first_id bigint, root bigint, links bigint"
 
 
 def embedding_duplicates(
-    rows: DataFrame, threshold: float = 0.9, tile_rows: int = 8192
+    rows: DataFrame, threshold: float = 0.9, tile_rows: int | None = None
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row; a cosine of `threshold` or more links.
 
     `rows` has vec_id and embedding; other columns are ignored. n_links counts the other ids linked
     directly, and component_id is the least id that links lead to. Rows that `usable_vectors` leaves
     out link with nothing and are kept, rows that repeat an id share one result, and shorter vectors
-    are filled up with zeros. A task holds two tiles of about `tile_rows` vectors.
+    are filled up with zeros. A task holds two tiles of about `tile_rows` vectors; by default that
+    suits the table and the cluster, within a fixed bound. The result doesn't depend on it.
     """
     if not 0 < threshold <= 1:
         raise InvalidSpec("the cosine threshold must be above 0 and at most 1")
@@ -88,13 +92,14 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(moments.reshape(width, width), UPLO="L")[1][:, ::-1].copy()
 
 
-def _tallies(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _tallies(distinct: DataFrame, threshold: float, tile_rows: int | None) -> DataFrame:
     """Per pair of tiles and linked vector: its links there, and the root of its local tree."""
     spark = distinct.sparkSession
     count, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return spark.createDataFrame([], _TALLIES)
     comparison = _Comparison(principal_axes(distinct, width), threshold)
+    tile_rows = tile_rows or rows_per_piece(count, math.isqrt(2 * wanted_tasks(distinct)), width)
     tiles, regions = cut_into_tiles(distinct, count, comparison.leading, tile_rows)
 
     def numbered(region: str, tile: str):
@@ -113,12 +118,16 @@ def _tallies(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame
     return materialize(pairs.applyInArrow(lambda pair: comparison.tally(pair), _TALLIES))
 
 
+def _reach(threshold: float) -> float:
+    """The squared distance beyond which unit vectors are surely not linked."""
+    return 2 - 2 * threshold + SLACK
+
+
 def _near_regions(regions: Regions, threshold: float) -> pa.Table:
     """For each region, those near enough to hold a link; at most `MOST_REGIONS` squared in all."""
     filled = np.flatnonzero(regions.tiles)
-    reach = 2 - 2 * threshold + SLACK
     gaps = (regions.gaps(regions.lows[region], regions.highs[region]) for region in filled)
-    near = [np.flatnonzero(gap <= reach).astype(np.int32) for gap in gaps]
+    near = [np.flatnonzero(gap <= _reach(threshold)).astype(np.int32) for gap in gaps]
     return pa.table({"region": filled.astype(np.int32), "near": near})
 
 
@@ -133,24 +142,35 @@ class _Comparison:
     def tally(self, pair: pa.Table) -> pa.Table:
         """Compare the first tile with the second, or a tile with itself."""
         pair = pair.sort_by([("second", "ascending"), ("first_id", "ascending")])
-        ids, copies = pair["first_id"].to_numpy(), pair["copies"].to_numpy()
-        staged = _Staged(as_matrix(pair["embedding"], len(self.axes)), self.axes)
+        points = self.leading(pair["embedding"])
         border = len(pair) - int(pair["second"].to_numpy().sum())
-        lefts = _patches(0, border)
-        rights = lefts if pair["low"][0] == pair["high"][0] else _patches(border, len(pair))
+        firsts = _patches(points, 0, border)
+        patches = firsts + _patches(points, border, len(pair))
+        order, bounds = np.concatenate(patches), ragged.bounds_of([*map(len, patches)])
+        lows, highs = (end.reduceat(points[order], bounds[:-1]) for end in (np.minimum, np.maximum))
 
+        pair, places = pair.take(order), np.split(np.arange(len(pair)), bounds[1:-1])
+        ids, copies = pair["first_id"].to_numpy(), pair["copies"].to_numpy()
+        staged = _Staged(as_matrix(pair["embedding"], len(self.axes)), self.axes)
+        with_itself = pair["low"][0] == pair["high"][0]
         roots, links = np.arange(len(pair)), np.zeros(len(pair), np.int64)
-        for left, right in product(lefts, rights):
-            if left[0] <= right[0]:
-                one, other = staged.links(left, right, self.threshold)
+        for left in range(len(firsts)):
+            near = box_gaps(lows, highs, lows[left], highs[left]) <= _reach(self.threshold)
+            near[: left if with_itself else len(firsts)] = False
+            for right in np.flatnonzero(near):
+                one, other = staged.links(places[left], places[right], self.threshold)
                 np.add.at(links, one, copies[other])
                 np.add.at(links, other, copies[one])
                 roots = unite(roots, one, other)
         return pa.table({"first_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
 
-def _patches(start: int, end: int) -> list[np.ndarray]:
-    return [np.arange(at, min(at + PATCH_ROWS, end)) for at in range(start, end, PATCH_ROWS)]
+def _patches(points: np.ndarray, start: int, end: int) -> list[np.ndarray]:
+    """The indexes from `start` to `end`, in groups of nearby points."""
+    if start == end:
+        return []
+    tree = KdTree(points[start:end], math.ceil((end - start) / PATCH_ROWS))
+    return [start + leaf for leaf in tree.leaves]
 
 
 class _Staged:

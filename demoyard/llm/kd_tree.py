@@ -30,7 +30,7 @@ class KdTree:
             members = members[np.argsort(points[members, axis], kind="stable")]
             cells[2 * node], cells[2 * node + 1] = np.split(members, [len(members) // 2])
             self.axes[node], self.cuts[node] = axis, points[cells[2 * node + 1][0], axis]
-        leaves = list(cells.values())
+        self.leaves = leaves = list(cells.values())
         self._lows = np.array([points[leaf].min(axis=0) for leaf in leaves])
         self._highs = np.array([points[leaf].max(axis=0) for leaf in leaves])
         # Leaves differ in size by one at most. A spare place holds a point that is infinitely far.

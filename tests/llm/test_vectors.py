@@ -3,13 +3,14 @@
 from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from demoyard.llm import queries
+from demoyard.llm import embedding_dedup, queries
 from demoyard.llm.embedding_dedup import embedding_duplicates, principal_axes
 from demoyard.llm.kd_tree import KdTree
 from demoyard.llm.neighbours import chi_square_quantile, nearest_neighbours
-from demoyard.llm.vectors import as_matrix, cut_into_tiles
+from demoyard.llm.vectors import as_matrix, cut_into_tiles, rows_per_piece
 from tests.llm.support import UNUSABLE_VECTORS, VECTOR_FIELDS, frame, least_reachable, usable_matrix
 from tests.support import assert_same_rows, read_rows, tuples
 
@@ -75,6 +76,12 @@ def test_tiles_stay_small_although_a_third_of_the_vectors_are_equal(spark):
     assert sum(sizes) == 900 and max(sizes) < 90
 
 
+def test_tiles_grow_with_the_table_up_to_a_bound():
+    cases = [(100, 64), (200_000, 64), (10**12, 64), (10**12, 4096)]
+    sizes = [rows_per_piece(count, 10, width) for count, width in cases]
+    assert sizes == [1024, 20_000, 65_536, 8192]
+
+
 def test_recall_on_the_sample(spark, data_dir):
     rows = [(row["vec_id"], row["embedding"]) for row in read_rows(data_dir, "embeddings")]
     expected = true_neighbours(rows, range(0, len(rows), 20), 20)
@@ -111,7 +118,7 @@ def test_principal_axes_come_in_the_order_of_their_energy(spark):
     assert axes.T @ axes == pytest.approx(np.eye(3))
 
 
-@pytest.mark.parametrize("tile_rows", [70, 8192])
+@pytest.mark.parametrize("tile_rows", [70, 8192, None])
 def test_duplicates_equal_those_of_all_pairs(spark, tile_rows):
     rows = clustered_rows(1200, 0.45) + ODD_ROWS
     expected = true_components(rows, 0.9)
@@ -120,6 +127,23 @@ def test_duplicates_equal_those_of_all_pairs(spark, tile_rows):
     assert_same_rows(tuples(found), expected)
 
 
+def test_distant_patches_of_a_tile_are_not_compared(monkeypatch):
+    def counting(staged, left, right, threshold):
+        compared.append(len(left) * len(right))
+        return links(staged, left, right, threshold)
+
+    links, compared, count = embedding_dedup._Staged.links, [], 20_000
+    monkeypatch.setattr(embedding_dedup._Staged, "links", counting)
+    angles = np.random.default_rng(0).permutation(count) * 2 * np.pi / count
+    ring = np.column_stack([np.cos(angles), np.sin(angles)]).tolist()
+    same = {"low": 0, "high": 0, "second": False, "copies": 1}
+    rows = [{"first_id": n, "embedding": vector, **same} for n, vector in enumerate(ring)]
+    comparison = embedding_dedup._Comparison(np.eye(2), np.cos(3.5 * 2 * np.pi / count))
+    tallies = comparison.tally(pa.Table.from_pylist(rows))
+    assert tallies["links"].to_pylist() == [6] * count and len(tallies["root"].unique()) == 1
+    assert sum(compared) < count**2 / 20
+
+
 def test_a_chain_of_links_is_one_component_across_distant_tiles(spark):
     angles = np.linspace(0, 5, 200)
     ids = np.random.default_rng(0).permutation(200).tolist()
