@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demoyard.errors import InvalidSpec
 from demoyard.operators.sieve import sieve
-from demoyard.operators.sizing import is_bulky, is_costly, is_small, reusable, shuffle_width
+from demoyard.operators.sizing import is_bulky, is_costly, may_broadcast, reusable, shuffle_width
 from demoyard.sources.scratch import materialize
 
 # How many rows of a key one task takes from a side, if they find few partners or many.
@@ -85,10 +85,10 @@ def attach(rows: DataFrame, bulky: DataFrame, key: str) -> DataFrame:
 
 def _weighed(side: DataFrame) -> tuple[DataFrame, bool]:
     """The side, written down if that tells its own size, and whether it may be broadcast."""
-    if not is_bulky(side) and is_small(side):
+    if may_broadcast(side):
         return side, True
-    side = reusable(side)
-    return side, not is_bulky(side) and is_small(side)
+    written = reusable(side)
+    return written, written is not side and may_broadcast(written)
 
 
 def _likely_matches(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:

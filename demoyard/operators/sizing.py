@@ -2,15 +2,19 @@
 
 import math
 import re
+from collections import defaultdict
+from functools import lru_cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demoyard.sources.filesystem import Location
+from demoyard.sources.filesystem import Location, literal
 from demoyard.sources.scratch import materialize
 
-# Input of more files than this counts as large without asking for each file's size.
+# Input of more files or tables than this counts as large without asking for the size of each.
 MOST_FILES_MEASURED = 64
+MOST_TABLES_MEASURED = 5
 
 # With this much input per core, Spark's own file splits keep every core busy.
 SELF_SPLITTING_BYTES = 4 << 20
@@ -19,6 +23,9 @@ SELF_SPLITTING_BYTES = 4 << 20
 # nothing about their own.
 BULKY_COLUMNS = {"html", "model", "wrapper", "content"}
 
+# Decoded, a broadcast may be this many times as large as the threshold that its files must meet.
+MOST_EXPANSION = 16
+
 # How much compressed input is worth a task of its own, for costly and for very costly rows.
 WORK_BYTES = 128 << 10
 HEAVY_WORK_BYTES = 16 << 10
@@ -37,9 +44,21 @@ def is_small(rows: DataFrame) -> bool:
 
     This bounds the rows only if they all come from those files and aren't multiplied by a join.
     """
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return input_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return input_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are small both in their files and decoded, and carry no pages or files.
+
+    Compression can hide any amount of text, so it is measured by a scan of the small files.
+    Costly rows are not computed for that; the whole tables behind them are measured instead.
+    """
+    if is_bulky(rows) or not is_small(rows):
+        return False
+    if not _unbounded_columns(rows):
+        return True
+    decoded = _decoded_input_bytes(rows) if is_costly(rows) else _decoded_bytes(rows)
+    return decoded <= MOST_EXPANSION * _broadcast_threshold(rows.sparkSession)
 
 
 def is_bulky(rows: DataFrame) -> bool:
@@ -79,3 +98,39 @@ def spread(rows: DataFrame, unique_key: str, bytes_per_task: int = WORK_BYTES) -
     if not 2 * bytes_per_task <= size < cores * SELF_SPLITTING_BYTES:
         return rows
     return rows.repartition(min(cores, int(size // bytes_per_task)), unique_key)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def _unbounded_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if re.search("string|binary|variant|<", kind)]
+
+
+def _decoded_bytes(rows: DataFrame) -> int:
+    """The size of all values of no fixed width, nested ones counted as their text."""
+    texts = [rows[f"`{name}`"].cast("string") for name in _unbounded_columns(rows)]
+    sizes = [F.zeroifnull(F.sum(F.octet_length(text))) for text in texts]
+    return sum(rows.agg(*sizes).first()) if sizes else 0
+
+
+def _decoded_input_bytes(rows: DataFrame) -> float:
+    """`_decoded_bytes` of the tables behind the rows; infinite unless they are few and Parquet."""
+    spark, tables = rows.sparkSession, defaultdict(list)
+    for file in sorted(map(unquote, rows.inputFiles())):
+        if not file.endswith(".parquet"):
+            return math.inf
+        folder, name = re.fullmatch(r"(?s)(.*?)(?:/[^/=]*=[^/]*)*/([^/]*)", file).groups()
+        is_part = name.startswith("part-") or folder.endswith(".parquet")
+        tables[folder if is_part else file].append((file, Location(spark, file).version()))
+    if len(tables) > MOST_TABLES_MEASURED:
+        return math.inf
+    return sum(_decoded_table_bytes(spark, tuple(files)) for files in tables.values())
+
+
+@lru_cache(maxsize=1024)
+def _decoded_table_bytes(spark: SparkSession, versioned_files: tuple) -> int:
+    return _decoded_bytes(spark.read.parquet(*[literal(file) for file, _ in versioned_files]))

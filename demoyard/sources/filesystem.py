@@ -30,6 +30,11 @@ class Location:
         """The length of the file in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
 
+    def version(self) -> tuple[int, int]:
+        """A value that changes when the file is written anew."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getModificationTime(), status.getLen()
+
     def touch(self) -> None:
         """Create an empty file."""
         self._fs.createNewFile(self._path)

@@ -18,7 +18,7 @@ from demoyard.operators.sieve import sieve
 from demoyard.operators.sizing import is_small
 from demoyard.sources.tables import read_table
 from tests.brute_force.common import grouped, reach
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, plan_of, settings, tuples
 
 
 def largest_share(rows):
@@ -95,6 +95,21 @@ def test_only_measured_input_counts_as_small(spark, tiny_dir):
         assert not is_small(events)
 
 
+@pytest.mark.parametrize("costly", [False, True])
+def test_text_that_compresses_well_is_not_broadcast(spark, tmp_path, capsys, costly):
+    def plan_with_notes_of(length):
+        notes = spark.range(0, 40, 1, 1).selectExpr("id", f"array(repeat('x', {length})) AS notes")
+        notes.write.parquet(str(tmp_path / str(length)))
+        side = spark.read.parquet(str(tmp_path / str(length)))
+        assert is_small(side)
+        joined = lookup_join(spark.range(10**6), side.distinct() if costly else side, ["id"])
+        return plan_of(joined, capsys)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100KB"}):
+        assert "BroadcastExchange" in plan_with_notes_of(10)
+        assert "BroadcastExchange" not in plan_with_notes_of(100_000)
+
+
 def test_greatest_row_takes_null_as_least(spark):
     rows = [(None, None, 1), (None, -5, 0), ("a", None, 1), ("a", None, 2)]
     kept = keep_greatest(spark.createDataFrame(rows, "k string, x int, y int"), ["k"], ["x", "y"])
