@@ -6,6 +6,7 @@ A *forest* is a table in which each `node` points `up` to at most one other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demoyard.operators.sizing import shuffled
 from demoyard.sources.scratch import materialize
 
 # In each pass a pointer comes to reach this many times as far.
@@ -22,15 +23,16 @@ def cut_into_chains(forest: DataFrame, tips: DataFrame) -> DataFrame:
     a path that starts at the tip that names it. Pointers that go round a cycle are cut at its
     least node, whose `up` becomes null.
     """
-    inner = forest.selectExpr("up AS node").subtract(tips).withColumn("below", F.lit(True))
-    start = forest.join(inner, "node", "left").selectExpr(
+    pointed_at = forest.selectExpr("up AS node", "true AS below").distinct()
+    inner = pointed_at.join(shuffled(tips), "node", "left_anti")
+    start = forest.join(shuffled(inner), "node", "left").selectExpr(
         "node", "up", "up AS reach", "bigint(up IS NOT NULL) total", "IF(below, -node, node) chain"
     )
     climbed, circling = _climb(materialize(start))
     if not circling:
         return climbed.selectExpr("node", "up", "total AS depth", "chain")
     cuts = climbed.groupBy("chain").agg(F.min("reach").alias("node"), F.lit(True).alias("cut"))
-    marked = climbed.join(cuts, ["chain", "node"], "left")
+    marked = climbed.join(shuffled(cuts), ["chain", "node"], "left")
     return cut_into_chains(marked.selectExpr("node", "IF(cut, NULL, up) AS up"), tips)
 
 
@@ -44,7 +46,7 @@ def least_values(edges: DataFrame, forest: DataFrame) -> DataFrame:
     """
     while True:
         reached = forest.where(F.col("value") < UNREACHED).selectExpr("node AS source", "value")
-        offers = edges.join(reached, "source").selectExpr(
+        offers = edges.join(shuffled(reached), "source").selectExpr(
             "target AS node", "value + cost AS value", "true AS switched", "source AS up", "cost"
         )
         best = materialize(
@@ -72,15 +74,19 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, int]:
 def _jump(nodes: DataFrame) -> DataFrame:
     """Take `HOPS` steps at once. A `chain` is handed to every node on the way."""
     # Each side of these joins has a shuffle of its own, so Spark splits a much-used target.
-    steps = nodes.selectExpr("node AS reach", "reach AS further", "total AS more")
-    moved = nodes.withColumn("passed", F.array("node"))
+    steps = shuffled(nodes.selectExpr("node AS via", "reach AS further", "total AS more"))
+    # Nodes that arrive on the way keep a key of their own, or all of them would meet in one task.
+    onward = F.expr("nvl(reach, node) = via AND reach IS NOT NULL")
+    nodes = nodes.withColumn("passed", F.array("node"))
+    moved = nodes.where("reach IS NOT NULL")
     for _ in range(HOPS - 1):
-        moved = moved.join(steps, "reach", "left").selectExpr(
-            "* EXCEPT (reach, total, passed, further, more)",
+        moved = moved.join(steps, onward, "left").selectExpr(
+            "* EXCEPT (reach, total, passed, via, further, more)",
             "further AS reach",
             "total + zeroifnull(more) AS total",
             "array_append(passed, reach) AS passed",
         )
+    moved = moved.unionByName(nodes.where("reach IS NULL"))
     if "chain" not in nodes.columns:
         return moved.drop("passed")
     visits = moved.selectExpr("*", "explode(array_compact(passed)) AS visited")

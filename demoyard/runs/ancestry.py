@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from demoyard.operators.forests import UNREACHED, cut_into_chains, least_values
 from demoyard.operators.lookup import lookup_join
 from demoyard.operators.running import number_rows, running_total
+from demoyard.operators.sizing import shuffled
 from demoyard.plans.concurrency import run_together
 from demoyard.sources.scratch import materialize
 from demoyard.sources.tables import read_tables
@@ -55,7 +56,7 @@ def commits_behind_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_with_head(commits: DataFrame, wanted: DataFrame) -> DataFrame:
     """Compare each commit whose `commit_sha` is in `wanted` with its repository's newest commit."""
     marks = wanted.selectExpr("commit_sha", "true AS used").distinct()
-    marked = commits.join(marks, "commit_sha", "left")
+    marked = commits.join(shuffled(marks), "commit_sha", "left")
     repositories = marked.where("used").select("repo_id").distinct()
     relevant = lookup_join(marked, repositories, ["repo_id"], "left_semi")
     nodes = materialize(number_rows(relevant, [], ["committed_at", "commit_sha"], "node"))
@@ -70,13 +71,13 @@ def compare_with_head(commits: DataFrame, wanted: DataFrame) -> DataFrame:
     placed = _placed(nodes, edges)
     history = placed.where("steps IS NOT NULL").select("repo_id", "node", "merged")
     files = nodes.selectExpr("node", "explode(array_distinct(array_compact(changed_files))) file")
-    latest_first = [F.desc("merged"), "node"]
-    ranked = number_rows(history.join(files, "node"), ["repo_id", "file"], latest_first, "rank")
+    changed, latest_first = history.join(shuffled(files), "node"), [F.desc("merged"), "node"]
+    ranked = number_rows(changed, ["repo_id", "file"], latest_first, "rank")
     touches, side = run_together(
         commits.sparkSession, [lambda: materialize(ranked), lambda: side_commits(placed, edges)]
     )
     lacking = _lacking(placed.where("used"), history, touches, side)
-    return lacking.join(nodes.select("node", "commit_sha"), "node").selectExpr(
+    return lacking.join(shuffled(nodes.select("node", "commit_sha")), "node").selectExpr(
         "commit_sha",
         "repo_id",
         "head_commit",
@@ -98,9 +99,9 @@ def side_commits(placed: DataFrame, edges: DataFrame) -> DataFrame:
     bottoms = side.groupBy(*stretch).agg(F.min("depth").alias("bottom"))
     side = materialize(lookup_join(side, bottoms, stretch, "inner"))
     exits = (
-        edges.join(side.selectExpr("node", "up", "depth > bottom AS stays"), "node")
+        edges.join(shuffled(side.selectExpr("node", "up", "depth > bottom AS stays")), "node")
         .where("NOT (stays AND parent <=> up)")
-        .join(side.selectExpr("node AS parent", *entry[1:]), "parent")
+        .join(shuffled(side.selectExpr("node AS parent", *entry[1:])), "parent")
         .select("node", *entry[1:])
     )
     downwards = Window.partitionBy("branch", *stretch).orderBy(F.desc("depth"))
@@ -112,10 +113,10 @@ def side_commits(placed: DataFrame, edges: DataFrame) -> DataFrame:
         covered = materialize(
             entries.withColumns({"low": low, "arrival": F.min("arrival").over(downwards)})
             .selectExpr("branch", "arrival", "chain", "explode(sequence(low, depth)) AS depth")
-            .join(side.select("chain", "depth", "node"), ["chain", "depth"])
+            .join(shuffled(side.select("chain", "depth", "node")), ["chain", "depth"])
             .select("branch", "arrival", "node")
         )
-        offered = covered.join(exits, "node").where("merged > arrival.base")
+        offered = covered.join(shuffled(exits), "node").where("merged > arrival.base")
         entries = materialize(
             entries.selectExpr(*entry, "arrival", "false AS new")
             .union(offered.selectExpr(*entry, "arrival", "true"))
@@ -131,9 +132,10 @@ def _placed(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each commit with its place on a chain, its repository's head and the values of `_LAYERS`."""
     first_parents = edges.groupBy("node").agg(F.min_by("parent", "place").alias("up"))
     newest = nodes.groupBy("repo_id").agg(F.max("node").alias("node")).select("node")
-    chains = cut_into_chains(nodes.select("node").join(first_parents, "node", "left"), newest)
-    children = chains.dropna().selectExpr("up AS node", "chain", "node AS child")
-    chained = chains.join(nodes.select("node", "repo_id", "commit_sha", "used"), "node")
+    forest = nodes.select("node").join(shuffled(first_parents), "node", "left")
+    chains = cut_into_chains(forest, newest)
+    children = shuffled(chains.dropna().selectExpr("up AS node", "chain", "node AS child"))
+    chained = chains.join(shuffled(nodes.select("node", "repo_id", "commit_sha", "used")), "node")
     heads = chained.groupBy("repo_id").agg(
         F.expr("max(node) AS head"),
         F.expr("max_by(depth, node) AS head_depth"),
@@ -163,7 +165,8 @@ def _placed(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "merged": F.expr(f"coalesce(merged, {UNREACHED})"),
         "base": F.expr("coalesce(-minus_base, -1)"),
     }
-    return materialize(chained.join(values, "node", "left").withColumns(unknown_as_extremes))
+    placed = chained.join(shuffled(values), "node", "left")
+    return materialize(placed.withColumns(unknown_as_extremes))
 
 
 def _lacking(used: DataFrame, history: DataFrame, touches: DataFrame, side: DataFrame) -> DataFrame:
@@ -183,10 +186,11 @@ def _lacking(used: DataFrame, history: DataFrame, touches: DataFrame, side: Data
 
     always, on_arrival = "-1L, -1L", "arrival.base, arrival.depth"
     line, place = ["scope", "line", "measure"], ["base", "depth"]
+    on_side = side.join(shuffled(history), "node")
     changes = (
         spans(history, "repo_id", "commits", always, 1)
         .union(spans(touches.where("rank = 1"), "repo_id", "files", always, 1))
-        .union(spans(side.join(history, "node"), "branch", "commits", on_arrival, -1))
+        .union(spans(on_side, "branch", "commits", on_arrival, -1))
         .union(spans(_side_files(side, touches), "branch", "files", on_arrival, -1))
         .groupBy(*line, *place)
         .agg(F.sum("change").alias("change"))
@@ -212,12 +216,13 @@ def _side_files(side: DataFrame, touches: DataFrame) -> DataFrame:
 
     It gets the changes that are not on its side chains when its base passes the latest of them.
     """
-    own = number_rows(side.join(touches, "node"), ["branch", "file"], ["rank"], "own_rank")
+    touched = side.join(shuffled(touches), "node")
+    own = number_rows(touched, ["branch", "file"], ["rank"], "own_rank")
     files = own.groupBy("branch", "repo_id", "file").agg(
         F.expr("count_if(rank = own_rank) + 1 AS rank"),
         F.expr("max(arrival) AS arrival"),
         F.expr("max(merged) AS merged"),
     )
     others = touches.selectExpr("repo_id", "file", "rank", "(merged base, -1L depth) AS other")
-    completed = files.where("rank > 1").join(others, ["repo_id", "file", "rank"], "left")
+    completed = files.where("rank > 1").join(shuffled(others), ["repo_id", "file", "rank"], "left")
     return completed.withColumn("arrival", F.greatest("arrival", "other"))

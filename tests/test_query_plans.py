@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from demoyard.jobs import all_jobs
+from demoyard.operators.forests import UNREACHED, cut_into_chains, least_values
 from demoyard.runs.changes import demo_changes
+from demoyard.sources.scratch import materialize
 from demoyard.sources.tables import read_tables
 from tests.support import plan_of
 
@@ -81,6 +83,21 @@ def test_pages_are_sieved_before_any_shuffle(spark, tiny_dir, as_if_large, writt
     assert shuffling and all("_bits" in plan for plan in shuffling)
 
 
+def test_passes_over_a_graph_do_not_broadcast_it(spark, written_plans):
+    size = 200_000
+    nodes = spark.range(1, size + 1, numPartitions=4)
+    paths = materialize(nodes.selectExpr("id AS node", "IF(id % 4 = 1, NULL, id - 1) AS up"))
+    chains = cut_into_chains(paths, paths.select("node").where("node % 4 = 0"))
+    assert chains.where("depth = (node - 1) % 4 AND chain = node - depth + 3").count() == size
+
+    edges = paths.dropna().selectExpr("up AS source", "node AS target", "1L AS cost")
+    guess = paths.selectExpr(
+        "*", "IF(up IS NULL, 0L, 1L) AS cost", f"IF(up IS NULL, 0L, {UNREACHED}) AS value"
+    )
+    assert least_values(edges, guess).where("value = (node - 1) % 4").count() == size
+    assert not [plan for plan in written_plans if "BroadcastExchange" in plan]
+
+
 def test_blocked_tasks_are_traced_in_the_jvm(spark, tiny_dir, capsys):
     assert not re.search("Python|Arrow", plan_of(JOBS["blocked_tasks"](spark, tiny_dir), capsys))
 
